@@ -11,9 +11,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blotter.plans import reports
-from blotter.sources.schemas import OLDER_EXTRACT
+from blotter.operators.joins import STRATEGIES
+from blotter.plans import enrichment, prepared, quality, reports, summaries
+from blotter.sources.schemas import EXTRACTS, OLDER_EXTRACT
+from blotter.sources.sinks import write_and_read, write_table
 from blotter.sources.tables import Tables
+from blotter.sources.workspace import output_dir
 
 
 def peak_months(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,3 +63,229 @@ def nearest_distance_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_distance_by_division(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     return reports.nearest_distance_by_division(t.incidents, t.stations)
+
+
+# ----------------------------------------------------------------- summaries
+
+def count_incidents_by_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return summaries.count_by_extract({n: t.extract(n) for n in EXTRACTS})
+
+
+def monthly_counts_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.monthly_counts_by_area(Tables(spark, data_dir).incidents)
+
+
+def peak_months_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.peak_months_by_area(Tables(spark, data_dir).incidents)
+
+
+def part_of_day_by_premise(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.part_of_day_by_premise(Tables(spark, data_dir).incidents)
+
+
+def part_of_day_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.part_of_day_by_year(Tables(spark, data_dir).incidents)
+
+
+def firearm_share_by_area_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.firearm_share_by_area_year(Tables(spark, data_dir).incidents)
+
+
+def station_monthly_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return summaries.station_monthly_load(t.incidents, t.stations)
+
+
+def mocode_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.mocode_frequency(Tables(spark, data_dir).incidents)
+
+
+def busiest_divisions_top_n(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return summaries.busiest_divisions(t.incidents, t.stations, n=20)
+
+
+def descent_by_zip(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return summaries.descent_by_zip(t.incidents, t.geocodes)
+
+
+def incidents_by_income_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return summaries.incidents_by_income_band(t.incidents, t.geocodes, t.incomes)
+
+
+def report_delay_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.report_delay_by_year(Tables(spark, data_dir).incidents)
+
+
+def late_reports_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.late_reports_by_area(Tables(spark, data_dir).incidents)
+
+
+def clean_incomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return prepared.clean_incomes(Tables(spark, data_dir).incomes)
+
+
+def income_extreme_zips(spark: SparkSession, data_dir: str) -> DataFrame:
+    return prepared.income_extremes(Tables(spark, data_dir).incomes, 3)
+
+
+def reverse_geocode_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return summaries.reverse_geocode(t.incidents, t.geocodes)
+
+
+def incident_station_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return summaries.incident_station_distance(t.incidents, t.stations)
+
+
+def nearest_station_per_incident(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return summaries.nearest_station_per_incident(t.incidents, t.stations)
+
+
+def incident_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.incident_timestamps(Tables(spark, data_dir).incidents)
+
+
+def load_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the typed, stacked incident table and return it as written."""
+    path = output_dir(spark, "typed_incidents")
+    typed = summaries.typed_incidents(Tables(spark, data_dir).incidents)
+    return write_and_read(spark, typed, path)
+
+
+# ------------------------------------------------------------------- quality
+
+def duplicate_incident_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return quality.duplicate_incident_ids({n: t.extract(n) for n in EXTRACTS})
+
+
+def distinct_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.distinct_incidents(Tables(spark, data_dir).incidents)
+
+
+def merge_incident_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the older extract, then upsert the newer one, keyed by ``dr_no``.
+
+    Conflicting identifiers and all their rows go to a quarantine table.
+    Returns the merged table as written.
+    """
+    t = Tables(spark, data_dir)
+    root = output_dir(spark, "merged_incidents")
+    table, conflicts = quality.upsert_by_id(None, t.older)
+    first = write_and_read(spark, table, f"{root}/step1")
+    table, later_conflicts = quality.upsert_by_id(first, t.incidents)
+    merged = write_and_read(spark, table, f"{root}/table")
+    write_table(later_conflicts, f"{root}/conflicts")
+    return merged.select(*quality.MERGED_COLUMNS)
+
+
+def quarantine_invalid_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the clean and quarantined rows; return the quarantine (dr_no, reasons)."""
+    root = output_dir(spark, "quarantine")
+    clean, bad = quality.quarantine_split(Tables(spark, data_dir).incidents)
+    write_table(clean, f"{root}/clean")
+    return write_and_read(spark, bad, f"{root}/quarantine").select("dr_no", "reasons")
+
+
+def data_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return quality.data_quality_summary({n: t.extract(n) for n in EXTRACTS})
+
+
+def crime_code_description_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.code_description_conflicts(Tables(spark, data_dir).incidents)
+
+
+def premise_text_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.premise_text_variants(Tables(spark, data_dir).incidents)
+
+
+# ---------------------------------------------------------------- enrichment
+
+def enrich_income_zip(spark: SparkSession, data_dir: str, strategy: str = "broadcast") -> DataFrame:
+    t = Tables(spark, data_dir)
+    df = enrichment.enrich_income_zip(t.extract(OLDER_EXTRACT), t.geocodes, t.incomes, strategy)
+    return write_and_read(spark, df, output_dir(spark, f"enrich_income_zip/{strategy}"))
+
+
+def enrich_assigned_station(spark: SparkSession, data_dir: str, strategy: str = "broadcast") -> DataFrame:
+    t = Tables(spark, data_dir)
+    df = enrichment.enrich_assigned_station(t.incidents, t.stations, strategy)
+    return write_and_read(spark, df, output_dir(spark, f"enrich_assigned_station/{strategy}"))
+
+
+def enrich_nearest_distance(spark: SparkSession, data_dir: str, strategy: str = "broadcast") -> DataFrame:
+    t = Tables(spark, data_dir)
+    df = enrichment.enrich_nearest_distance(t.incidents, t.stations, strategy)
+    return write_and_read(spark, df, output_dir(spark, f"enrich_nearest_distance/{strategy}"))
+
+
+def incident_enrichment_full(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    df = enrichment.incident_enrichment_full(t.incidents, t.stations, t.geocodes, t.incomes)
+    return write_and_read(spark, df, output_dir(spark, "incident_enrichment_full"))
+
+
+ENRICHMENT_JOBS = {
+    "enrich_income_zip": enrich_income_zip,
+    "enrich_assigned_station": enrich_assigned_station,
+    "enrich_nearest_distance": enrich_nearest_distance,
+}
+
+
+def join_strategy_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run each enrichment under every strategy; compare each output with broadcast's.
+
+    Each run's physical plan is written next to its output.  Outputs are
+    compared as multisets with ``exceptAll`` in both directions.
+    """
+    rows = []
+    plan_root = output_dir(spark, "join_strategy_plans")
+    for job, fn in ENRICHMENT_JOBS.items():
+        outputs = {s: fn(spark, data_dir, s) for s in STRATEGIES}
+        base = outputs["broadcast"]
+        for s, df in outputs.items():
+            t = Tables(spark, data_dir)
+            plan_df = {"enrich_income_zip": lambda: enrichment.enrich_income_zip(
+                           t.extract(OLDER_EXTRACT), t.geocodes, t.incomes, s),
+                       "enrich_assigned_station": lambda: enrichment.enrich_assigned_station(t.incidents, t.stations, s),
+                       "enrich_nearest_distance": lambda: enrichment.enrich_nearest_distance(t.incidents, t.stations, s),
+                       }[job]()
+            plan = enrichment.physical_plan(plan_df)
+            spark.createDataFrame([(job, s, plan)], "job string, strategy string, plan string") \
+                .write.mode("overwrite").json(f"{plan_root}/{job}/{s}")
+            same = df.exceptAll(base).isEmpty() and base.exceptAll(df).isEmpty()
+            rows.append((job, s, df.count(), same))
+    return spark.createDataFrame(rows, "job string, strategy string, row_count bigint, same_as_broadcast boolean")
+
+
+REPORTS = {
+    "peak_months": peak_months,
+    "peak_months_sql": peak_months_sql,
+    "street_by_part_of_day": street_by_part_of_day,
+    "descent_by_income_extremes": descent_by_income_extremes,
+    "assigned_distance_by_year": assigned_distance_by_year,
+    "assigned_distance_by_division": assigned_distance_by_division,
+    "nearest_distance_by_year": nearest_distance_by_year,
+    "nearest_distance_by_division": nearest_distance_by_division,
+    "street_by_part_of_day_rdd": street_by_part_of_day_rdd,
+}
+
+
+def publish_reports(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
+    """Write each of the nine reports in full to its own folder, replacing earlier output.
+
+    Returns one row per report with the number of rows written.
+    """
+    root = out_root or output_dir(spark, "reports")
+    counts = []
+    for name, fn in REPORTS.items():
+        written = write_and_read(spark, fn(spark, data_dir), f"{root.rstrip('/')}/{name}")
+        counts.append((name, written.count()))
+    return spark.createDataFrame(counts, "report string, row_count bigint")

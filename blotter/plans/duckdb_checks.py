@@ -185,6 +185,130 @@ SELECT division, round(avg(min_distance), 3) AS average_distance, count(*) AS in
 FROM ({_NEAREST}) GROUP BY division ORDER BY incident_count DESC, division
 """
 
+_OCC = parse_date('date_occ')
+_RPTD = parse_date('date_rptd')
+_INCOMES = f"(SELECT zip_code, community, {income()} AS income FROM zip_incomes)"
+
+COUNT_INCIDENTS_BY_EXTRACT = """
+SELECT 'incidents_2010_2019' AS source, count(*) AS row_count FROM incidents_2010_2019
+UNION ALL SELECT 'incidents_2020_on', count(*) FROM incidents_2020_on
+UNION ALL SELECT 'all', (SELECT count(*) FROM incidents_2010_2019) + (SELECT count(*) FROM incidents_2020_on)
+"""
+
+MONTHLY_COUNTS_BY_AREA = f"""
+SELECT area, CAST(year(d) AS INTEGER) AS year, CAST(month(d) AS INTEGER) AS month, count(*) AS incident_count
+FROM (SELECT area, {_OCC} AS d FROM {INCIDENTS} i) WHERE d IS NOT NULL GROUP BY ALL
+"""
+
+PEAK_MONTHS_BY_AREA = f"""
+SELECT * FROM (SELECT area, year, month, crime_total,
+  CAST(rank() OVER (PARTITION BY area, year ORDER BY crime_total DESC) AS INTEGER) AS month_rank
+  FROM (SELECT area, CAST(year(d) AS INTEGER) AS year, CAST(month(d) AS INTEGER) AS month, count(*) AS crime_total
+        FROM (SELECT area, {_OCC} AS d FROM {INCIDENTS} i) WHERE d IS NOT NULL GROUP BY ALL))
+WHERE month_rank <= 3
+"""
+
+PART_OF_DAY_BY_PREMISE = f"""
+SELECT premis_desc, {part_of_day()} AS part_of_day, count(*) AS incident_count FROM {INCIDENTS} i GROUP BY ALL
+"""
+
+PART_OF_DAY_BY_YEAR = f"""
+SELECT CAST(year({_OCC}) AS INTEGER) AS year, {part_of_day()} AS part_of_day, count(*) AS incident_count
+FROM {INCIDENTS} i WHERE premis_desc = 'STREET' GROUP BY ALL
+"""
+
+FIREARM_SHARE_BY_AREA_YEAR = f"""
+SELECT area, year, count(*) AS incident_count, count(*) FILTER (WHERE f) AS firearm_count,
+       (count(*) FILTER (WHERE f))::DOUBLE / count(*) AS firearm_share
+FROM (SELECT area, CAST(year({_RPTD}) AS INTEGER) AS year, coalesce({FIREARM}, false) AS f FROM {INCIDENTS} i)
+WHERE year IS NOT NULL GROUP BY area, year
+"""
+
+STATION_MONTHLY_LOAD = f"""
+SELECT s.division, CAST(year(d) AS INTEGER) AS year, CAST(month(d) AS INTEGER) AS month, count(*) AS incident_count
+FROM (SELECT area, {_RPTD} AS d FROM {INCIDENTS} i) x JOIN police_stations s ON x.area = s.prec
+WHERE d IS NOT NULL GROUP BY ALL
+"""
+
+MOCODE_FREQUENCY = f"""
+SELECT mocode, count(*) AS occurrences, count(DISTINCT rid) AS incident_rows FROM (
+  SELECT rid, unnest(regexp_split_to_array(mocodes, '\s+')) AS mocode
+  FROM (SELECT row_number() OVER () AS rid, mocodes FROM {INCIDENTS} i WHERE mocodes IS NOT NULL))
+WHERE mocode <> '' GROUP BY mocode
+"""
+
+BUSIEST_DIVISIONS_TOP_N = f"""
+SELECT division, incident_count, CAST(row_number() OVER (ORDER BY incident_count DESC, division) AS INTEGER) AS position
+FROM (SELECT s.division, count(*) AS incident_count FROM {INCIDENTS} i JOIN police_stations s ON i.area = s.prec
+      WHERE {FIREARM} GROUP BY s.division)
+ORDER BY position LIMIT 20
+"""
+
+DESCENT_BY_ZIP = f"""
+SELECT TRY_CAST(g.zipcode AS INTEGER) AS zip_code, {descent('i.vict_descent')} AS vict_descent, count(*) AS incident_count
+FROM {INCIDENTS} i JOIN geocodes g ON i.lat = g.lat AND i.lon = g.lon
+WHERE i.vict_descent IS NOT NULL AND TRY_CAST(g.zipcode AS INTEGER) IS NOT NULL GROUP BY ALL
+"""
+
+INCIDENTS_BY_INCOME_BAND = f"""
+SELECT CASE WHEN z.zip_code IS NULL THEN 'no income row' WHEN z.income IS NULL THEN 'unknown'
+            WHEN z.income < 40000 THEN 'low' WHEN z.income < 80000 THEN 'middle'
+            WHEN z.income < 120000 THEN 'upper' ELSE 'high' END AS income_band, count(*) AS incident_count
+FROM {INCIDENTS} i JOIN geocodes g ON i.lat = g.lat AND i.lon = g.lon
+LEFT JOIN {_INCOMES} z ON TRY_CAST(g.zipcode AS INTEGER) = z.zip_code GROUP BY 1
+"""
+
+_DELAYS = f"(SELECT area, occ, rptd, CAST(rptd - occ AS INTEGER) AS delay FROM (SELECT area, {_OCC} AS occ, {_RPTD} AS rptd FROM {INCIDENTS} i) WHERE occ IS NOT NULL AND rptd IS NOT NULL)"
+
+REPORT_DELAY_BY_YEAR = f"""
+SELECT CAST(year(occ) AS INTEGER) AS year, count(*) AS incident_count, avg(delay)::DOUBLE AS mean_delay_days,
+       max(delay) AS max_delay_days, (count(*) FILTER (WHERE delay > 30))::DOUBLE / count(*) AS late_share,
+       count(*) FILTER (WHERE delay < 0) AS negative_count
+FROM {_DELAYS} GROUP BY 1
+"""
+
+LATE_REPORTS_BY_AREA = f"""
+SELECT area, CAST(year(rptd) AS INTEGER) AS year, count(*) AS late_count, max(delay) AS max_delay_days
+FROM {_DELAYS} WHERE delay > 365 GROUP BY ALL
+"""
+
+CLEAN_INCOMES = f"SELECT zip_code, community, income FROM {_INCOMES}"
+
+INCOME_EXTREME_ZIPS = f"""
+SELECT 'top' AS side, CAST(row_number() OVER (ORDER BY income DESC NULLS LAST, zip_code) AS INTEGER) AS position, zip_code, income
+FROM {_INCOMES} QUALIFY position <= 3
+UNION ALL
+SELECT 'bottom', CAST(row_number() OVER (ORDER BY income ASC NULLS FIRST, zip_code) AS INTEGER) AS position, zip_code, income
+FROM {_INCOMES} QUALIFY position <= 3
+"""
+
+REVERSE_GEOCODE_INCIDENTS = f"""
+SELECT i.dr_no, i.lat, i.lon, g.zipcode FROM {INCIDENTS} i JOIN geocodes g ON i.lat = g.lat AND i.lon = g.lon
+"""
+
+INCIDENT_STATION_DISTANCE = "SELECT dr_no, area, distance_km FROM (" + with_distance(
+    f"SELECT i.dr_no, i.area, i.lat, i.lon, s.y, s.x FROM {INCIDENTS} i JOIN police_stations s ON i.area = s.prec",
+    "lat", "lon", "y", "x", "distance_km") + ")"
+
+NEAREST_STATION_PER_INCIDENT = f"""
+SELECT dr_no, area, CAST(arg_min(prec, struct_pack(d := d, p := prec)) AS INTEGER) AS nearest_prec, min(d) AS nearest_km FROM (
+  {with_distance(f"SELECT r.*, s.prec, s.x, s.y FROM (SELECT dr_no, area, lat, lon, row_number() OVER () AS rid FROM {INCIDENTS} i WHERE {VALID_COORDS}) r CROSS JOIN police_stations s",
+                 "lat", "lon", "y", "x", "d")}
+) GROUP BY rid, dr_no, area
+"""
+
+INCIDENT_TIMESTAMPS = f"""
+SELECT dr_no, {parse_timestamp('date_occ')} AS occurred_at, {parse_timestamp('date_rptd')} AS reported_at,
+       CAST(epoch({parse_timestamp('date_occ')}) AS BIGINT) AS occurred_epoch,
+       strftime({parse_timestamp('date_occ')}, '%Y-%m-%d %H:%M:%S') AS occurred_text
+FROM {INCIDENTS} i
+"""
+
+LOAD_INCIDENTS = f"""
+SELECT * REPLACE ({_RPTD} AS date_rptd, {_OCC} AS date_occ) FROM {INCIDENTS} i
+"""
+
+
 # Statement per job name.
 CHECKS = {
     "peak_months": PEAK_MONTHS,
@@ -196,4 +320,24 @@ CHECKS = {
     "assigned_distance_by_division": ASSIGNED_DISTANCE_BY_DIVISION,
     "nearest_distance_by_year": NEAREST_DISTANCE_BY_YEAR,
     "nearest_distance_by_division": NEAREST_DISTANCE_BY_DIVISION,
+    "count_incidents_by_extract": COUNT_INCIDENTS_BY_EXTRACT,
+    "monthly_counts_by_area": MONTHLY_COUNTS_BY_AREA,
+    "peak_months_by_area": PEAK_MONTHS_BY_AREA,
+    "part_of_day_by_premise": PART_OF_DAY_BY_PREMISE,
+    "part_of_day_by_year": PART_OF_DAY_BY_YEAR,
+    "firearm_share_by_area_year": FIREARM_SHARE_BY_AREA_YEAR,
+    "station_monthly_load": STATION_MONTHLY_LOAD,
+    "mocode_frequency": MOCODE_FREQUENCY,
+    "busiest_divisions_top_n": BUSIEST_DIVISIONS_TOP_N,
+    "descent_by_zip": DESCENT_BY_ZIP,
+    "incidents_by_income_band": INCIDENTS_BY_INCOME_BAND,
+    "report_delay_by_year": REPORT_DELAY_BY_YEAR,
+    "late_reports_by_area": LATE_REPORTS_BY_AREA,
+    "clean_incomes": CLEAN_INCOMES,
+    "income_extreme_zips": INCOME_EXTREME_ZIPS,
+    "reverse_geocode_incidents": REVERSE_GEOCODE_INCIDENTS,
+    "incident_station_distance": INCIDENT_STATION_DISTANCE,
+    "nearest_station_per_incident": NEAREST_STATION_PER_INCIDENT,
+    "incident_timestamps": INCIDENT_TIMESTAMPS,
+    "load_incidents": LOAD_INCIDENTS,
 }

@@ -20,7 +20,7 @@ from blotter.functions.labels import FIREARM_PREFIX, NIGHT, PART_OF_DAY_RANGES,
 from blotter.operators.joins import zip_as_int
 from blotter.operators.nearest import load_facilities, with_nearest
 from blotter.operators.ranking import top_k_with_ties
-from blotter.functions.geodesic import with_geodesic_km
+from blotter.operators.locations import with_assigned_distance
 from blotter.plans.prepared import firearm_rows, income_extremes
 
 
@@ -127,10 +127,8 @@ def descent_by_income_extremes(incidents: DataFrame, geocodes: DataFrame, income
 
 def assigned_distances(incidents: DataFrame, stations: DataFrame, prefix: str = FIREARM_PREFIX) -> DataFrame:
     """Firearm rows with their assigned station and the distance to it (km)."""
-    rows = firearm_rows(incidents, prefix)
-    st = stations.select("prec", "division", "x", "y")
-    joined = rows.join(st, rows.area == st.prec)
-    return with_geodesic_km(joined, "lat", "lon", "y", "x", "distance").drop("prec", "x", "y")
+    rows = with_assigned_distance(firearm_rows(incidents, prefix), stations)
+    return rows.withColumnRenamed("assigned_km", "distance")
 
 
 def nearest_distances(incidents: DataFrame, stations: DataFrame, prefix: str = FIREARM_PREFIX) -> DataFrame:
