@@ -309,6 +309,113 @@ SELECT * REPLACE ({_RPTD} AS date_rptd, {_OCC} AS date_occ) FROM {INCIDENTS} i
 """
 
 
+_COLS = ("dr_no, date_rptd, date_occ, time_occ, area, area_name, rpt_dist_no, part_1_2, crm_cd, crm_cd_desc, "
+         "mocodes, vict_age, vict_sex, vict_descent, premis_cd, premis_desc, weapon_used_cd, weapon_desc, status, "
+         "status_desc, crm_cd_1, crm_cd_2, crm_cd_3, crm_cd_4, location, cross_street, lat, lon")
+
+DUPLICATE_INCIDENT_IDS = f"""
+WITH t AS (SELECT {_COLS}, 'old' AS src FROM incidents_2010_2019 UNION ALL SELECT {_COLS}, 'new' FROM incidents_2020_on)
+SELECT dr_no, count(*) AS row_count,
+       (SELECT count(*) FROM (SELECT DISTINCT {_COLS} FROM t t2 WHERE t2.dr_no IS NOT DISTINCT FROM t1.dr_no)) AS distinct_versions,
+       bool_or(src = 'old') AND bool_or(src = 'new') AS in_both
+FROM t t1 GROUP BY dr_no HAVING count(*) >= 2
+"""
+
+DISTINCT_INCIDENTS = f"SELECT DISTINCT {_COLS} FROM {INCIDENTS} i"
+
+MERGE_INCIDENT_EXTRACTS = f"""
+WITH v AS (SELECT DISTINCT {_COLS} FROM {INCIDENTS} i)
+SELECT dr_no, date_rptd, date_occ, area, status, lat, lon FROM v
+WHERE dr_no IN (SELECT dr_no FROM v GROUP BY dr_no HAVING count(*) = 1)
+"""
+
+_TIME_BAD = "(time_occ IS NULL OR time_occ % 100 > 59 OR floor(time_occ / 100) > 23)"
+_COORD_BAD = "(lat IS NULL OR lon IS NULL OR lat = 0 OR lon = 0)"
+
+QUARANTINE_INVALID_INCIDENTS = f"""
+SELECT dr_no, reasons FROM (SELECT dr_no, list_filter([
+  CASE WHEN {_OCC} IS NULL THEN 'bad_occ_date' END,
+  CASE WHEN {_RPTD} IS NULL THEN 'bad_rptd_date' END,
+  CASE WHEN {_RPTD} < {_OCC} THEN 'rptd_before_occ' END,
+  CASE WHEN {_TIME_BAD} THEN 'bad_time' END,
+  CASE WHEN {_COORD_BAD} THEN 'bad_coordinates' END,
+  CASE WHEN vict_age < 0 OR vict_age > 110 THEN 'bad_age' END], lambda x: x IS NOT NULL) AS reasons
+  FROM {INCIDENTS} i) WHERE len(reasons) > 0
+"""
+
+
+def _quality_row(table: str) -> str:
+    return f"""
+SELECT '{table}' AS source, count(*) AS row_count,
+  count(*) FILTER (WHERE {_OCC} IS NULL) AS bad_occ_date,
+  count(*) FILTER (WHERE {_RPTD} IS NULL) AS bad_rptd_date,
+  count(*) FILTER (WHERE {_COORD_BAD}) AS zero_or_null_coordinates,
+  count(*) FILTER (WHERE vict_descent IS NULL) AS null_descent,
+  count(*) FILTER (WHERE {_RPTD} < {_OCC}) AS rptd_before_occ,
+  count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {table})) AS repeated_rows,
+  (SELECT count(*) FROM (SELECT dr_no FROM {table} GROUP BY dr_no HAVING count(*) >= 2)) AS repeated_ids
+FROM {table} i"""
+
+
+DATA_QUALITY_SUMMARY = _quality_row("incidents_2010_2019") + "\nUNION ALL" + _quality_row("incidents_2020_on")
+
+
+def _conflicts(kind: str, code: str, desc: str) -> str:
+    return f"""
+SELECT '{kind}' AS code_kind, CAST({code} AS INTEGER) AS code,
+       list_sort(list_distinct(list({desc}) FILTER (WHERE {desc} IS NOT NULL))) AS descriptions, count(*) AS row_count
+FROM {INCIDENTS} i WHERE {code} IS NOT NULL GROUP BY {code}
+HAVING count(DISTINCT {desc}) + max(CASE WHEN {desc} IS NULL THEN 1 ELSE 0 END) >= 2"""
+
+
+CRIME_CODE_DESCRIPTION_CONFLICTS = " UNION ALL ".join([
+    _conflicts("crime", "crm_cd", "crm_cd_desc"), _conflicts("premise", "premis_cd", "premis_desc"),
+    _conflicts("weapon", "weapon_used_cd", "weapon_desc")])
+
+PREMISE_TEXT_VARIANTS = f"""
+SELECT normal, list_sort(list_distinct(list(premis_desc))) AS variants, count(*) AS row_count
+FROM (SELECT premis_desc, upper(trim(regexp_replace(premis_desc, '\s+', ' ', 'g'))) AS normal
+      FROM {INCIDENTS} i WHERE premis_desc IS NOT NULL)
+GROUP BY normal HAVING count(DISTINCT premis_desc) >= 2
+"""
+
+ENRICH_INCOME_ZIP = f"""
+WITH sel AS ({_SELECTED_ZIPS})
+SELECT i.dr_no, i.lat, i.lon, g.zipcode, sel.zip_code, sel.income
+FROM incidents_2010_2019 i JOIN geocodes g ON i.lat = g.lat AND i.lon = g.lon
+JOIN sel ON TRY_CAST(g.zipcode AS INTEGER) = sel.zip_code
+"""
+
+ENRICH_ASSIGNED_STATION = f"""
+SELECT i.dr_no, i.area, i.date_rptd, i.lat, i.lon, s.fid, s.division, s.x, s.y
+FROM {INCIDENTS} i JOIN police_stations s ON i.area = s.prec
+"""
+
+ENRICH_NEAREST_DISTANCE = f"SELECT dr_no, year, area, lat, lon, min_distance, division FROM ({_NEAREST})"
+
+_ZIP_BY_LOCATION = """(SELECT lat, lon, CASE WHEN count(DISTINCT TRY_CAST(zipcode AS INTEGER)) = 1
+  THEN min(TRY_CAST(zipcode AS INTEGER)) END AS zip_code FROM geocodes GROUP BY lat, lon)"""
+
+_FULL_BASE = f"""
+SELECT i.dr_no, {_OCC} AS occ_date, {_RPTD} AS rptd_date, z.zip_code, inc.income, s.division, i.lat, i.lon, s.x, s.y,
+       row_number() OVER () AS rid
+FROM {INCIDENTS} i LEFT JOIN {_ZIP_BY_LOCATION} z ON i.lat = z.lat AND i.lon = z.lon
+LEFT JOIN {_INCOMES} inc ON z.zip_code = inc.zip_code
+LEFT JOIN police_stations s ON i.area = s.prec
+"""
+
+INCIDENT_ENRICHMENT_FULL = f"""
+WITH base AS ({with_distance(_FULL_BASE, "lat", "lon", "y", "x", "assigned_km")}),
+near AS (SELECT rid, min(d) AS nearest_km FROM ({with_distance(
+    f"SELECT b.rid, b.lat, b.lon, s.y AS sy, s.x AS sx FROM ({_FULL_BASE}) b CROSS JOIN police_stations s", "lat", "lon", "sy", "sx", "d")})
+    GROUP BY rid)
+SELECT dr_no, occ_date, rptd_date, zip_code, income, division,
+       CASE WHEN {VALID_COORDS} THEN assigned_km END AS assigned_km,
+       CASE WHEN {VALID_COORDS} THEN near.nearest_km END AS nearest_km
+FROM base LEFT JOIN near USING (rid)
+"""
+
+
 # Statement per job name.
 CHECKS = {
     "peak_months": PEAK_MONTHS,
@@ -340,4 +447,15 @@ CHECKS = {
     "nearest_station_per_incident": NEAREST_STATION_PER_INCIDENT,
     "incident_timestamps": INCIDENT_TIMESTAMPS,
     "load_incidents": LOAD_INCIDENTS,
+    "duplicate_incident_ids": DUPLICATE_INCIDENT_IDS,
+    "distinct_incidents": DISTINCT_INCIDENTS,
+    "merge_incident_extracts": MERGE_INCIDENT_EXTRACTS,
+    "quarantine_invalid_incidents": QUARANTINE_INVALID_INCIDENTS,
+    "data_quality_summary": DATA_QUALITY_SUMMARY,
+    "crime_code_description_conflicts": CRIME_CODE_DESCRIPTION_CONFLICTS,
+    "premise_text_variants": PREMISE_TEXT_VARIANTS,
+    "enrich_income_zip": ENRICH_INCOME_ZIP,
+    "enrich_assigned_station": ENRICH_ASSIGNED_STATION,
+    "enrich_nearest_distance": ENRICH_NEAREST_DISTANCE,
+    "incident_enrichment_full": INCIDENT_ENRICHMENT_FULL,
 }
