@@ -26,7 +26,7 @@ WGS84_A_KM = 6378.137
 WGS84_F = 1 / 298.257223563
 WGS84_B_KM = WGS84_A_KM * (1 - WGS84_F)
 
-DEFAULT_ITERATIONS = 8
+DEFAULT_ITERATIONS = 10
 
 _counter = itertools.count()
 
@@ -87,6 +87,7 @@ def with_geodesic_km_many(df: DataFrame, pairs, iterations: int = DEFAULT_ITERAT
     df = df.withColumns({n["lam"]: F.col(n["L"]) for n in names})
 
     def sigma_step(d):
+        """From the auxiliary longitude, the angular terms sin, cos and the azimuth sine."""
         cols = {}
         for n in names:
             su1, cu1, su2, cu2 = (F.col(n[k]) for k in ("su1", "cu1", "su2", "cu2"))
@@ -96,28 +97,30 @@ def with_geodesic_km_many(df: DataFrame, pairs, iterations: int = DEFAULT_ITERAT
             cols[n["ss"]] = ss
             cols[n["cs"]] = su1 * su2 + cu1 * cu2 * cl
             cols[n["sa"]] = F.coalesce(F.try_divide(cu1 * cu2 * sl, ss), F.lit(0.0))
-        d = d.withColumns(cols)
-        cols = {}
-        for n in names:
-            ss, cs, sa = F.col(n["ss"]), F.col(n["cs"]), F.col(n["sa"])
-            su1, su2 = F.col(n["su1"]), F.col(n["su2"])
-            c2a = F.lit(1.0) - sa * sa
-            cols[n["sig"]] = F.atan2(ss, cs)
-            cols[n["c2a"]] = c2a
-            cols[n["c2sm"]] = F.when(c2a == 0, F.lit(0.0)).otherwise(
-                cs - F.try_divide(2 * su1 * su2, c2a))
         return d.withColumns(cols)
 
+    def terms(n):
+        ss, cs, sa = F.col(n["ss"]), F.col(n["cs"]), F.col(n["sa"])
+        su1, su2 = F.col(n["su1"]), F.col(n["su2"])
+        c2a = F.lit(1.0) - sa * sa
+        c2sm = F.when(c2a == 0, F.lit(0.0)).otherwise(cs - F.try_divide(2 * su1 * su2, c2a))
+        return ss, cs, sa, F.atan2(ss, cs), c2a, c2sm
+
     for _ in range(iterations):
         df = sigma_step(df)
         cols = {}
         for n in names:
-            ss, cs, sa, sig, c2a, c2sm = (F.col(n[k]) for k in ("ss", "cs", "sa", "sig", "c2a", "c2sm"))
+            ss, cs, sa, sig, c2a, c2sm = terms(n)
             c = f / 16 * c2a * (4 + f * (4 - 3 * c2a))
             cols[n["lam"]] = F.col(n["L"]) + (1 - c) * f * sa * (
                 sig + c * ss * (c2sm + c * cs * (-1 + 2 * c2sm * c2sm)))
         df = df.withColumns(cols)
     df = sigma_step(df)
+    final = {}
+    for n in names:
+        ss, cs, sa, sig, c2a, c2sm = terms(n)
+        final[n["sig"]], final[n["c2a"]], final[n["c2sm"]] = sig, c2a, c2sm
+    df = df.withColumns(final)
 
     a2, b2 = WGS84_A_KM ** 2, WGS84_B_KM ** 2
     outs = {}

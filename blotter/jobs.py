@@ -12,11 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.operators.joins import STRATEGIES
-from blotter.plans import enrichment, prepared, quality, reports, summaries
+from blotter.plans import (approximate, distances, enrichment, learning, prepared, quality, reports, spatial,
+                           summaries)
 from blotter.sources.schemas import EXTRACTS, OLDER_EXTRACT
 from blotter.sources.sinks import write_and_read, write_table
 from blotter.sources.tables import Tables
-from blotter.sources.workspace import output_dir
+from blotter.sources.workspace import output_dir, shared_dir
 
 
 def peak_months(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -289,3 +290,74 @@ def publish_reports(spark: SparkSession, data_dir: str, out_root: str | None = N
         written = write_and_read(spark, fn(spark, data_dir), f"{root.rstrip('/')}/{name}")
         counts.append((name, written.count()))
     return spark.createDataFrame(counts, "report string, row_count bigint")
+
+
+# ------------------------------------------------------ distances and spatial
+
+def nearest_vs_assigned_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return distances.nearest_vs_assigned_mismatch(t.incidents, t.stations)
+
+
+def division_distance_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return distances.division_distance_percentiles(t.incidents, t.stations)
+
+
+def monthly_firearm_distance_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return distances.monthly_firearm_distance_trend(t.incidents, t.stations)
+
+
+def hotspot_grid_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    shared_dir(spark)
+    return spatial.hotspot_grid_clusters(Tables(spark, data_dir).incidents, factor=5)
+
+
+def new_station_site_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    shared_dir(spark)
+    t = Tables(spark, data_dir)
+    return spatial.new_station_site_search(t.incidents, t.stations, t.geocodes, k=3)
+
+
+def incident_hotspot_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spatial.incident_hotspot_kmeans(Tables(spark, data_dir).incidents)
+
+
+# --------------------------------------------------------------- approximate
+
+def approx_distinct_locations_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approximate.approx_distinct_locations_by_area(Tables(spark, data_dir).incidents)
+
+
+def approx_median_nearest_distance_by_division(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return approximate.approx_median_nearest_distance_by_division(t.incidents, t.stations)
+
+
+def approx_report_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approximate.approx_report_delay_quantiles(Tables(spark, data_dir).incidents)
+
+
+def heavy_hitter_crime_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approximate.heavy_hitter_crime_codes(Tables(spark, data_dir).incidents)
+
+
+def stratified_incident_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approximate.stratified_sample(Tables(spark, data_dir).incidents, fraction=0.01)
+
+
+# -------------------------------------------------------------------- models
+
+def firearm_use_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return learning.firearm_use_classifier(t.older, t.newer, output_dir(spark, "models/firearm_use"))
+
+
+def case_status_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return learning.case_status_classifier(t.older, t.newer, output_dir(spark, "models/case_status"))
+
+
+def daily_count_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return learning.daily_count_forecast(Tables(spark, data_dir).incidents)

@@ -66,7 +66,7 @@ def _sigma_terms(lam: str):
     return ss, cs, sa, sig, c2a, c2sm
 
 
-def with_distance(src: str, lat1: str, lon1: str, lat2: str, lon2: str, out: str, iterations: int = 8) -> str:
+def with_distance(src: str, lat1: str, lon1: str, lat2: str, lon2: str, out: str, iterations: int = 10) -> str:
     """A SELECT adding ``out``: Vincenty's distance in km.
 
     The iteration runs as a recursive CTE, one row step per iteration, with
@@ -416,6 +416,41 @@ FROM base LEFT JOIN near USING (rid)
 """
 
 
+_VALID_WITH_STATION = f"""
+SELECT i.area, i.lat, i.lon, s.division, s.y, s.x, row_number() OVER () AS rid
+FROM {INCIDENTS} i JOIN police_stations s ON i.area = s.prec WHERE {VALID_COORDS}
+"""
+
+NEAREST_VS_ASSIGNED_MISMATCH = f"""
+WITH a AS ({with_distance(_VALID_WITH_STATION, "lat", "lon", "y", "x", "assigned_km")}),
+n AS (SELECT rid, min(d) AS nearest_km FROM ({with_distance(
+    f"SELECT v.rid, v.lat, v.lon, s.y AS sy, s.x AS sx FROM ({_VALID_WITH_STATION}) v CROSS JOIN police_stations s",
+    "lat", "lon", "sy", "sx", "d")}) GROUP BY rid)
+SELECT division, count(*) AS incident_count, count(*) FILTER (WHERE nearest_km < assigned_km) AS mismatched_count,
+       (count(*) FILTER (WHERE nearest_km < assigned_km))::DOUBLE / count(*) AS mismatched_share,
+       avg(assigned_km - nearest_km) FILTER (WHERE nearest_km < assigned_km) AS mean_extra_km
+FROM a JOIN n USING (rid) GROUP BY division
+"""
+
+DIVISION_DISTANCE_PERCENTILES = f"""
+SELECT division, count(*) AS incident_count,
+       max(CASE WHEN pos = ceil(n * 0.5) THEN distance END) AS p50_km,
+       max(CASE WHEN pos = ceil(n * 0.9) THEN distance END) AS p90_km
+FROM (SELECT division, distance, row_number() OVER (PARTITION BY division ORDER BY distance) AS pos,
+             count(*) OVER (PARTITION BY division) AS n FROM ({_ASSIGNED}))
+GROUP BY division
+"""
+
+MONTHLY_FIREARM_DISTANCE_TREND = f"""
+SELECT year, month, avg(distance) AS average_distance, count(*) AS incident_count FROM ({_ASSIGNED}) GROUP BY year, month
+"""
+
+HEAVY_HITTER_CRIME_CODES = f"""
+SELECT crm_cd, count(*) AS approx_count FROM {INCIDENTS} i GROUP BY crm_cd
+HAVING count(*) >= 0.01 * (SELECT count(*) FROM {INCIDENTS} j)
+"""
+
+
 # Statement per job name.
 CHECKS = {
     "peak_months": PEAK_MONTHS,
@@ -458,4 +493,8 @@ CHECKS = {
     "enrich_assigned_station": ENRICH_ASSIGNED_STATION,
     "enrich_nearest_distance": ENRICH_NEAREST_DISTANCE,
     "incident_enrichment_full": INCIDENT_ENRICHMENT_FULL,
+    "nearest_vs_assigned_mismatch": NEAREST_VS_ASSIGNED_MISMATCH,
+    "division_distance_percentiles": DIVISION_DISTANCE_PERCENTILES,
+    "monthly_firearm_distance_trend": MONTHLY_FIREARM_DISTANCE_TREND,
+    "heavy_hitter_crime_codes": HEAVY_HITTER_CRIME_CODES,
 }
