@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from blotter.operators.joins import STRATEGIES
 from blotter.plans import (approximate, distances, enrichment, learning, prepared, quality, reports, spatial,
                            summaries)
-from blotter.sources.schemas import EXTRACTS, OLDER_EXTRACT
+from blotter.sources.schemas import EXTRACTS, NEWER_EXTRACT, OLDER_EXTRACT
 from blotter.sources.sinks import write_and_read, write_table
 from blotter.sources.tables import Tables
-from blotter.sources.workspace import output_dir, shared_dir
+from blotter.sources.workspace import fresh_dir, output_dir, shared_dir
+from blotter.streaming import jobs as streams
 
 
 def peak_months(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -361,3 +362,70 @@ def case_status_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_count_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return learning.daily_count_forecast(Tables(spark, data_dir).incidents)
+
+
+# ----------------------------------------------------------------- streaming
+
+def _stream_dirs(spark: SparkSession, name: str):
+    root = fresh_dir(spark, f"streams/{name}")
+    return f"{root}/checkpoint", f"{root}/output"
+
+
+def _newer_stream_source(data_dir: str) -> str:
+    return f"{data_dir.rstrip('/')}/{NEWER_EXTRACT}*.parquet"
+
+
+def stream_daily_counts_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    ck, out = _stream_dirs(spark, "daily_counts_by_area")
+    streams.run_daily_counts_by_area(spark, _newer_stream_source(data_dir), ck, out)
+    return spark.read.parquet(out)
+
+
+def stream_peak_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    ck, out = _stream_dirs(spark, "peak_months")
+    streams.run_peak_months(spark, _newer_stream_source(data_dir), ck, out)
+    return spark.read.parquet(out)
+
+
+def stream_part_of_day_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    ck, out = _stream_dirs(spark, "part_of_day_counts")
+    streams.run_part_of_day_counts(spark, _newer_stream_source(data_dir), ck, out)
+    return spark.read.parquet(out)
+
+
+def stream_assigned_distance_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    ck, out = _stream_dirs(spark, "assigned_distance_by_year")
+    streams.run_assigned_distance_by_year(spark, _newer_stream_source(data_dir), Tables(spark, data_dir).stations,
+                                          ck, out)
+    return spark.read.parquet(out)
+
+
+def stream_dedup_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    ck, out = _stream_dirs(spark, "dedup_incidents")
+    streams.run_dedup_incidents(spark, _newer_stream_source(data_dir), ck, out)
+    return streams.read_dedup_incidents(spark, out)
+
+
+def stream_weekly_report_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    ck, out = _stream_dirs(spark, "weekly_report_windows")
+    streams.run_weekly_report_windows(spark, _newer_stream_source(data_dir), ck, out)
+    return spark.read.parquet(out)
+
+
+def stream_district_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    ck, out = _stream_dirs(spark, "district_sessions")
+    streams.run_district_sessions(spark, _newer_stream_source(data_dir), ck, out)
+    return spark.read.parquet(out)
+
+
+def stream_late_report_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    ck, out = _stream_dirs(spark, "late_report_alerts")
+    streams.run_late_report_alerts(spark, _newer_stream_source(data_dir), ck, out)
+    return spark.read.parquet(out)
+
+
+def incremental_load_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream both extract files into the typed table; return the loaded key columns."""
+    ck, out = _stream_dirs(spark, "incremental_load")
+    streams.run_incremental_load(spark, f"{data_dir.rstrip('/')}/incidents_*.parquet", ck, out)
+    return spark.read.parquet(out).select("dr_no", "date_rptd", "date_occ", "area", "lat", "lon")

@@ -451,6 +451,63 @@ HAVING count(*) >= 0.01 * (SELECT count(*) FROM {INCIDENTS} j)
 """
 
 
+_NEWER = "incidents_2020_on"
+
+STREAM_DAILY_COUNTS_BY_AREA = f"""
+SELECT area, d AS report_date, count(*) AS incident_count
+FROM (SELECT area, {_RPTD} AS d FROM {_NEWER} i) WHERE d IS NOT NULL GROUP BY ALL
+"""
+
+STREAM_PEAK_MONTHS = f"""
+SELECT * FROM (SELECT year, month, crime_total,
+  CAST(rank() OVER (PARTITION BY year ORDER BY crime_total DESC) AS INTEGER) AS month_rank
+  FROM (SELECT CAST(year(d) AS INTEGER) AS year, CAST(month(d) AS INTEGER) AS month, count(*) AS crime_total
+        FROM (SELECT {_OCC} AS d FROM {_NEWER} i) WHERE d IS NOT NULL GROUP BY ALL))
+WHERE month_rank <= 3
+"""
+
+STREAM_PART_OF_DAY_COUNTS = f"""
+SELECT {part_of_day()} AS part_of_day, count(*) AS incident_count FROM {_NEWER} i WHERE premis_desc = 'STREET' GROUP BY 1
+"""
+
+STREAM_ASSIGNED_DISTANCE_BY_YEAR = f"""
+SELECT year, round(avg(distance), 3) AS average_distance, count(*) AS incident_count FROM ({with_distance(
+    f"SELECT CAST(year({_RPTD}) AS INTEGER) AS year, i.lat, i.lon, s.y, s.x FROM {_NEWER} i "
+    f"JOIN police_stations s ON i.area = s.prec WHERE {VALID_COORDS} AND {FIREARM} AND {_RPTD} IS NOT NULL",
+    "lat", "lon", "y", "x", "distance")}) GROUP BY year
+"""
+
+STREAM_DEDUP_INCIDENTS = f"""
+SELECT dr_no, count(*) AS row_count, min({_RPTD}) AS first_report_date FROM {_NEWER} i
+WHERE dr_no IS NOT NULL GROUP BY dr_no
+"""
+
+STREAM_WEEKLY_REPORT_WINDOWS = f"""
+SELECT CAST(date_trunc('week', d) AS DATE) AS week_start, area, count(*) AS incident_count
+FROM (SELECT area, {_RPTD} AS d FROM {_NEWER} i) WHERE d IS NOT NULL GROUP BY ALL
+"""
+
+STREAM_DISTRICT_SESSIONS = f"""
+WITH days AS (SELECT rpt_dist_no, d, count(*) AS n FROM (SELECT rpt_dist_no, {_OCC} AS d FROM {_NEWER} i)
+              WHERE d IS NOT NULL GROUP BY ALL),
+marked AS (SELECT *, CASE WHEN d - lag(d) OVER (PARTITION BY rpt_dist_no ORDER BY d) > 2 THEN 0
+                          WHEN lag(d) OVER (PARTITION BY rpt_dist_no ORDER BY d) IS NULL THEN 1 ELSE 0 END AS first_row,
+                  CASE WHEN d - lag(d) OVER (PARTITION BY rpt_dist_no ORDER BY d) > 2 THEN 1 ELSE 0 END AS gap FROM days),
+numbered AS (SELECT *, sum(first_row + gap) OVER (PARTITION BY rpt_dist_no ORDER BY d ROWS UNBOUNDED PRECEDING) AS sid
+             FROM marked)
+SELECT rpt_dist_no, min(d) AS session_start, max(d) AS session_end, sum(n)::BIGINT AS incident_count
+FROM numbered GROUP BY rpt_dist_no, sid
+"""
+
+STREAM_LATE_REPORT_ALERTS = f"""
+SELECT dr_no, area, occ_date, rptd_date, CAST(rptd_date - occ_date AS INTEGER) AS delay_days
+FROM (SELECT dr_no, area, {_OCC} AS occ_date, {_RPTD} AS rptd_date FROM {_NEWER} i)
+WHERE rptd_date - occ_date > 365
+"""
+
+INCREMENTAL_LOAD_INCIDENTS = f"SELECT dr_no, {_RPTD} AS date_rptd, {_OCC} AS date_occ, area, lat, lon FROM {INCIDENTS} i"
+
+
 # Statement per job name.
 CHECKS = {
     "peak_months": PEAK_MONTHS,
@@ -497,4 +554,13 @@ CHECKS = {
     "division_distance_percentiles": DIVISION_DISTANCE_PERCENTILES,
     "monthly_firearm_distance_trend": MONTHLY_FIREARM_DISTANCE_TREND,
     "heavy_hitter_crime_codes": HEAVY_HITTER_CRIME_CODES,
+    "stream_daily_counts_by_area": STREAM_DAILY_COUNTS_BY_AREA,
+    "stream_peak_months": STREAM_PEAK_MONTHS,
+    "stream_part_of_day_counts": STREAM_PART_OF_DAY_COUNTS,
+    "stream_assigned_distance_by_year": STREAM_ASSIGNED_DISTANCE_BY_YEAR,
+    "stream_dedup_incidents": STREAM_DEDUP_INCIDENTS,
+    "stream_weekly_report_windows": STREAM_WEEKLY_REPORT_WINDOWS,
+    "stream_district_sessions": STREAM_DISTRICT_SESSIONS,
+    "stream_late_report_alerts": STREAM_LATE_REPORT_ALERTS,
+    "incremental_load_incidents": INCREMENTAL_LOAD_INCIDENTS,
 }
