@@ -232,7 +232,7 @@ WHERE d IS NOT NULL GROUP BY ALL
 
 MOCODE_FREQUENCY = f"""
 SELECT mocode, count(*) AS occurrences, count(DISTINCT rid) AS incident_rows FROM (
-  SELECT rid, unnest(regexp_split_to_array(mocodes, '\s+')) AS mocode
+  SELECT rid, unnest(regexp_split_to_array(mocodes, '[[:space:]]+')) AS mocode
   FROM (SELECT row_number() OVER () AS rid, mocodes FROM {INCIDENTS} i WHERE mocodes IS NOT NULL))
 WHERE mocode <> '' GROUP BY mocode
 """
@@ -374,7 +374,7 @@ CRIME_CODE_DESCRIPTION_CONFLICTS = " UNION ALL ".join([
 
 PREMISE_TEXT_VARIANTS = f"""
 SELECT normal, list_sort(list_distinct(list(premis_desc))) AS variants, count(*) AS row_count
-FROM (SELECT premis_desc, upper(trim(regexp_replace(premis_desc, '\s+', ' ', 'g'))) AS normal
+FROM (SELECT premis_desc, upper(trim(regexp_replace(premis_desc, '[[:space:]]+', ' ', 'g'))) AS normal
       FROM {INCIDENTS} i WHERE premis_desc IS NOT NULL)
 GROUP BY normal HAVING count(DISTINCT premis_desc) >= 2
 """

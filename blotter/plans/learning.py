@@ -45,24 +45,26 @@ def _pipeline(categorical, numeric, reg: float = 0.01):
     return Pipeline(stages=[idx, ohe, vec, lr])
 
 
-def _probability_of_one(scored: DataFrame, out: str) -> DataFrame:
+def _probability_of_one(scored: DataFrame, out: str, keep=()) -> DataFrame:
     from pyspark.ml.functions import vector_to_array
-    return scored.select("dr_no", vector_to_array("probability")[1].alias(out))
+    return scored.select("dr_no", vector_to_array("probability")[1].alias(out), *keep)
 
 
-def firearm_use_classifier(older: DataFrame, newer: DataFrame, model_path: str | None = None) -> DataFrame:
+def firearm_use_classifier(older: DataFrame, newer: DataFrame, model_path: str | None = None,
+                           keep=()) -> DataFrame:
     """Fit on the older extract; score every newer row with ``firearm_probability``.
 
-    Only :data:`FIREARM_INPUT_COLUMNS` are read from the newer extract, so
-    its weapon columns are never scanned.
+    Only :data:`FIREARM_INPUT_COLUMNS` (and any ``keep`` columns carried
+    through unchanged) are read from the newer extract, so its weapon
+    columns are never scanned by the job.
     """
     train = _features(older.select(*FIREARM_INPUT_COLUMNS, is_firearm("weapon_used_cd").cast("double").alias("label")),
                       FIREARM_FEATURES_CATEGORICAL, FIREARM_FEATURES_NUMERIC)
     model = _pipeline(FIREARM_FEATURES_CATEGORICAL, FIREARM_FEATURES_NUMERIC).fit(train)
     if model_path:
         model.write().overwrite().save(model_path)
-    test = _features(newer.select(*FIREARM_INPUT_COLUMNS), FIREARM_FEATURES_CATEGORICAL, FIREARM_FEATURES_NUMERIC)
-    return _probability_of_one(model.transform(test), "firearm_probability")
+    test = _features(newer.select(*FIREARM_INPUT_COLUMNS, *keep), FIREARM_FEATURES_CATEGORICAL, FIREARM_FEATURES_NUMERIC)
+    return _probability_of_one(model.transform(test), "firearm_probability", keep)
 
 
 def case_status_classifier(older: DataFrame, newer: DataFrame, model_path: str | None = None) -> DataFrame:
