@@ -91,3 +91,31 @@ def valid_coordinates(lat="lat", lon="lon") -> Column:
 def income_band(income) -> Column:
     income = _col(income)
     return F.when(income.isNull(), UNKNOWN_INCOME).otherwise(bucket(income, INCOME_BANDS, UNKNOWN_INCOME))
+
+
+# Weapon groups as inclusive code ranges; a null code is 'none', others 'unlisted'.
+WEAPON_GROUPS = [(100, 199, "firearm"), (200, 299, "cutting"), (300, 399, "blunt"),
+                 (400, 499, "bodily force"), (500, 599, "other")]
+NO_WEAPON = "none"
+UNLISTED_WEAPON = "unlisted"
+
+# Victim age bands as inclusive ranges; 0 means unknown, negative or null is invalid.
+AGE_BANDS = [(1, 17, "minor"), (18, 34, "18-34"), (35, 54, "35-54"), (55, 120, "55+"), (0, 0, "unknown")]
+INVALID_AGE = "invalid"
+
+
+def inclusive_bucket(value, ranges, default, null_label=None) -> Column:
+    """Label a value by the first inclusive range ``[lo, hi]`` holding it."""
+    value = _col(value)
+    expr = F.when(value.isNull(), F.lit(null_label if null_label is not None else default))
+    for lo, hi, label in ranges:
+        expr = expr.when((value >= lo) & (value <= hi), label)
+    return expr.otherwise(default)
+
+
+def weapon_group(code="weapon_used_cd") -> Column:
+    return inclusive_bucket(code, WEAPON_GROUPS, UNLISTED_WEAPON, NO_WEAPON)
+
+
+def age_band(age="vict_age") -> Column:
+    return inclusive_bucket(age, AGE_BANDS, INVALID_AGE, INVALID_AGE)

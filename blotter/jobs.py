@@ -160,6 +160,37 @@ def load_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_and_read(spark, typed, path)
 
 
+def top_crime_codes_per_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.top_crime_codes_per_area(Tables(spark, data_dir).incidents, k=5)
+
+
+def weapon_group_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.weapon_group_by_year(Tables(spark, data_dir).incidents)
+
+
+def victim_age_band_by_sex(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.victim_age_band_by_sex(Tables(spark, data_dir).incidents)
+
+
+def year_over_year_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.year_over_year_change(Tables(spark, data_dir).incidents)
+
+
+def zip_incident_income(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return summaries.zip_incident_income(t.incidents, t.geocodes, t.incomes)
+
+
+def unmatched_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return summaries.unmatched_coordinates(t.incidents, t.geocodes)
+
+
+def zip_without_income(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return summaries.zip_without_income(t.incidents, t.geocodes, t.incomes)
+
+
 # ------------------------------------------------------------------- quality
 
 def duplicate_incident_ids(spark: SparkSession, data_dir: str) -> DataFrame:

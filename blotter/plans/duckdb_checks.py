@@ -508,6 +508,61 @@ WHERE rptd_date - occ_date > 365
 INCREMENTAL_LOAD_INCIDENTS = f"SELECT dr_no, {_RPTD} AS date_rptd, {_OCC} AS date_occ, area, lat, lon FROM {INCIDENTS} i"
 
 
+TOP_CRIME_CODES_PER_AREA = f"""
+SELECT * FROM (SELECT area, crm_cd, count(*) AS incident_count,
+  CAST(rank() OVER (PARTITION BY area ORDER BY count(*) DESC) AS INTEGER) AS code_rank
+  FROM {INCIDENTS} i GROUP BY area, crm_cd) WHERE code_rank <= 5
+"""
+
+WEAPON_GROUP_BY_YEAR = f"""
+SELECT CAST(year({_OCC}) AS INTEGER) AS year,
+  CASE WHEN weapon_used_cd IS NULL THEN 'none' WHEN weapon_used_cd BETWEEN 100 AND 199 THEN 'firearm'
+       WHEN weapon_used_cd BETWEEN 200 AND 299 THEN 'cutting' WHEN weapon_used_cd BETWEEN 300 AND 399 THEN 'blunt'
+       WHEN weapon_used_cd BETWEEN 400 AND 499 THEN 'bodily force' WHEN weapon_used_cd BETWEEN 500 AND 599 THEN 'other'
+       ELSE 'unlisted' END AS weapon_group, count(*) AS incident_count
+FROM {INCIDENTS} i WHERE {_OCC} IS NOT NULL GROUP BY ALL
+"""
+
+VICTIM_AGE_BAND_BY_SEX = f"""
+SELECT CASE WHEN vict_age BETWEEN 1 AND 17 THEN 'minor' WHEN vict_age BETWEEN 18 AND 34 THEN '18-34'
+            WHEN vict_age BETWEEN 35 AND 54 THEN '35-54' WHEN vict_age BETWEEN 55 AND 120 THEN '55+'
+            WHEN vict_age = 0 THEN 'unknown' ELSE 'invalid' END AS age_band, vict_sex, count(*) AS incident_count
+FROM {INCIDENTS} i GROUP BY ALL
+"""
+
+YEAR_OVER_YEAR_CHANGE = f"""
+WITH c AS (SELECT area, CAST(year({_OCC}) AS INTEGER) AS year, count(*) AS incident_count
+           FROM {INCIDENTS} i WHERE {_OCC} IS NOT NULL GROUP BY ALL)
+SELECT c.area, c.year, c.incident_count, p.incident_count AS prev_count, c.incident_count - p.incident_count AS change
+FROM c LEFT JOIN c p ON p.area = c.area AND p.year = c.year - 1
+"""
+
+ZIP_INCIDENT_INCOME = f"""
+WITH inc AS {_INCOMES},
+pairs AS (SELECT TRY_CAST(g.zipcode AS INTEGER) AS zip_code FROM {INCIDENTS} i JOIN geocodes g ON i.lat = g.lat AND i.lon = g.lon)
+SELECT inc.zip_code, inc.income,
+       CAST(CASE WHEN inc.income IS NOT NULL THEN 1 + (SELECT count(*) FROM inc i2 WHERE i2.income > inc.income) END AS INTEGER) AS income_rank,
+       (SELECT count(*) FROM pairs WHERE pairs.zip_code = inc.zip_code) AS incident_count
+FROM inc
+"""
+
+UNMATCHED_COORDINATES = f"""
+SELECT area, count(*) AS valid_count, count(*) FILTER (WHERE NOT matched) AS unmatched_count,
+       count(DISTINCT CASE WHEN NOT matched THEN (lat, lon) END) AS unmatched_locations
+FROM (SELECT i.area, i.lat, i.lon, EXISTS (SELECT 1 FROM geocodes g WHERE g.lat = i.lat AND g.lon = i.lon) AS matched
+      FROM {INCIDENTS} i WHERE {VALID_COORDS})
+GROUP BY area
+"""
+
+ZIP_WITHOUT_INCOME = f"""
+SELECT g.zipcode, count(*) AS incident_count
+FROM {INCIDENTS} i JOIN geocodes g ON i.lat = g.lat AND i.lon = g.lon
+WHERE TRY_CAST(g.zipcode AS INTEGER) IS NULL
+   OR TRY_CAST(g.zipcode AS INTEGER) NOT IN (SELECT zip_code FROM zip_incomes WHERE zip_code IS NOT NULL)
+GROUP BY g.zipcode
+"""
+
+
 # Statement per job name.
 CHECKS = {
     "peak_months": PEAK_MONTHS,
@@ -563,4 +618,11 @@ CHECKS = {
     "stream_district_sessions": STREAM_DISTRICT_SESSIONS,
     "stream_late_report_alerts": STREAM_LATE_REPORT_ALERTS,
     "incremental_load_incidents": INCREMENTAL_LOAD_INCIDENTS,
+    "top_crime_codes_per_area": TOP_CRIME_CODES_PER_AREA,
+    "weapon_group_by_year": WEAPON_GROUP_BY_YEAR,
+    "victim_age_band_by_sex": VICTIM_AGE_BAND_BY_SEX,
+    "year_over_year_change": YEAR_OVER_YEAR_CHANGE,
+    "zip_incident_income": ZIP_INCIDENT_INCOME,
+    "unmatched_coordinates": UNMATCHED_COORDINATES,
+    "zip_without_income": ZIP_WITHOUT_INCOME,
 }

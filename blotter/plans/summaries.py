@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.dates import days_between, epoch_seconds, format_timestamp, parse_date, parse_local_timestamp
-from blotter.functions.labels import (NO_INCOME_ROW, descent_label, has_code_prefix, income_band, is_firearm,
-                                      part_of_day, valid_coordinates)
+from blotter.functions.labels import (NO_INCOME_ROW, age_band, descent_label, has_code_prefix, income_band,
+                                      is_firearm, part_of_day, valid_coordinates, weapon_group)
 from blotter.operators.joins import zip_as_int
 from blotter.operators.locations import with_assigned_distance
 from blotter.operators.nearest import load_facilities, with_nearest
@@ -170,3 +170,69 @@ def typed_incidents(incidents: DataFrame) -> DataFrame:
 
 def firearm_flag(code: str = "weapon_used_cd", prefix: str = "1"):
     return has_code_prefix(code, prefix)
+
+
+def top_crime_codes_per_area(incidents: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` most frequent offence codes of each area, ties kept."""
+    counts = incidents.groupBy("area", "crm_cd").agg(F.count(F.lit(1)).alias("incident_count"))
+    return top_k_with_ties(counts, ["area"], "incident_count", k, out="code_rank").select(
+        "area", "crm_cd", "incident_count", "code_rank")
+
+
+def weapon_group_by_year(incidents: DataFrame) -> DataFrame:
+    return (incidents.select(F.year(parse_date("date_occ")).alias("year"), weapon_group("weapon_used_cd").alias("weapon_group"))
+            .where(F.col("year").isNotNull())
+            .groupBy("year", "weapon_group").agg(F.count(F.lit(1)).alias("incident_count")))
+
+
+def victim_age_band_by_sex(incidents: DataFrame) -> DataFrame:
+    return (incidents.groupBy(age_band("vict_age").alias("age_band"), "vict_sex")
+            .agg(F.count(F.lit(1)).alias("incident_count")))
+
+
+def year_over_year_change(incidents: DataFrame) -> DataFrame:
+    """Each (area, year) count beside the same area's count in the year before."""
+    counts = (incidents.select("area", F.year(parse_date("date_occ")).alias("year")).where(F.col("year").isNotNull())
+              .groupBy("area", "year").agg(F.count(F.lit(1)).alias("incident_count")))
+    prev = counts.select("area", (F.col("year") + 1).alias("year"), F.col("incident_count").alias("prev_count"))
+    return (counts.join(prev, ["area", "year"], "left")
+            .withColumn("change", F.col("incident_count") - F.col("prev_count")))
+
+
+def _zip_pairings(incidents: DataFrame, geocodes: DataFrame) -> DataFrame:
+    """Incident-to-geocode pairings per geocode row: zipcode text, integer ZIP, count."""
+    per_loc = incidents.groupBy("lat", "lon").agg(F.count(F.lit(1)).alias("c"))
+    geo = geocodes.select("lat", "lon", "zipcode", zip_as_int("zipcode").alias("zip_code"))
+    return per_loc.join(geo, ["lat", "lon"])
+
+
+def zip_incident_income(incidents: DataFrame, geocodes: DataFrame, incomes: DataFrame) -> DataFrame:
+    """Per income row: income, its rank (1 = richest, ties share) and geocoded incidents."""
+    inc = clean_incomes(incomes).select("zip_code", "income")
+    ranked = inc.withColumn("income_rank", F.when(
+        F.col("income").isNotNull(), F.rank().over(Window.orderBy(F.desc_nulls_last("income")))).cast("int"))
+    per_zip = (_zip_pairings(incidents, geocodes).where(F.col("zip_code").isNotNull())
+               .groupBy("zip_code").agg(F.sum("c").cast("bigint").alias("incident_count")))
+    return (ranked.join(per_zip, "zip_code", "left")
+            .select("zip_code", "income", "income_rank", F.coalesce("incident_count", F.lit(0)).alias("incident_count")))
+
+
+def unmatched_coordinates(incidents: DataFrame, geocodes: DataFrame) -> DataFrame:
+    """Per area: valid-coordinate incidents, those the geocodes do not know, and their locations."""
+    per_loc = (incidents.where(valid_coordinates()).groupBy("area", "lat", "lon")
+               .agg(F.count(F.lit(1)).alias("c")))
+    known = geocodes.select("lat", "lon").distinct().withColumn("__known", F.lit(True))
+    flagged = per_loc.join(known, ["lat", "lon"], "left")
+    miss = F.col("__known").isNull()
+    return (flagged.groupBy("area")
+            .agg(F.sum("c").cast("bigint").alias("valid_count"),
+                 F.coalesce(F.sum(F.when(miss, F.col("c"))), F.lit(0)).cast("bigint").alias("unmatched_count"),
+                 F.count_if(miss).alias("unmatched_locations")))
+
+
+def zip_without_income(incidents: DataFrame, geocodes: DataFrame, incomes: DataFrame) -> DataFrame:
+    """ZIP texts of geocoded incidents with no usable income row, with their pairings."""
+    pairs = _zip_pairings(incidents, geocodes)
+    known = incomes.select(F.col("zip_code").alias("__zip")).distinct()
+    orphan = pairs.join(known, pairs.zip_code == known["__zip"], "left_anti")
+    return orphan.groupBy("zipcode").agg(F.sum("c").cast("bigint").alias("incident_count"))
