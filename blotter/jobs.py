@@ -191,6 +191,41 @@ def zip_without_income(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.zip_without_income(t.incidents, t.geocodes, t.incomes)
 
 
+def street_by_part_of_day_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Street incidents per part of the day, labelled in Arrow batches."""
+    return reports.street_by_part_of_day_batches(Tables(spark, data_dir).incidents)
+
+
+def station_distance_by_sql_function(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return summaries.station_distance_by_sql_function(spark, t.incidents, t.stations)
+
+
+def station_distance_by_vectorised_udf(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return summaries.station_distance_by_vectorised_udf(t.incidents, t.stations)
+
+
+def assigned_station_by_broadcast(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return enrichment.enrich_assigned_station(t.incidents, t.stations, "broadcast")
+
+
+def assigned_station_by_sort_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return enrichment.enrich_assigned_station(t.incidents, t.stations, "merge")
+
+
+def assigned_station_by_shuffle_hash(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return enrichment.enrich_assigned_station(t.incidents, t.stations, "shuffle_hash")
+
+
+def assigned_station_by_nested_loop(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = Tables(spark, data_dir)
+    return enrichment.enrich_assigned_station(t.incidents, t.stations, "shuffle_replicate_nl")
+
+
 # ------------------------------------------------------------------- quality
 
 def duplicate_incident_ids(spark: SparkSession, data_dir: str) -> DataFrame:

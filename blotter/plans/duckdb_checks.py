@@ -563,6 +563,9 @@ GROUP BY g.zipcode
 """
 
 
+RAW_INCIDENTS = f"SELECT {_COLS} FROM {INCIDENTS} i"
+
+
 # Statement per job name.
 CHECKS = {
     "peak_months": PEAK_MONTHS,
@@ -625,4 +628,11 @@ CHECKS = {
     "zip_incident_income": ZIP_INCIDENT_INCOME,
     "unmatched_coordinates": UNMATCHED_COORDINATES,
     "zip_without_income": ZIP_WITHOUT_INCOME,
+    "street_by_part_of_day_batches": STREET_BY_PART_OF_DAY,
+    "station_distance_by_sql_function": INCIDENT_STATION_DISTANCE,
+    "station_distance_by_vectorised_udf": INCIDENT_STATION_DISTANCE,
+    "assigned_station_by_broadcast": ENRICH_ASSIGNED_STATION,
+    "assigned_station_by_sort_merge": ENRICH_ASSIGNED_STATION,
+    "assigned_station_by_shuffle_hash": ENRICH_ASSIGNED_STATION,
+    "assigned_station_by_nested_loop": ENRICH_ASSIGNED_STATION,
 }

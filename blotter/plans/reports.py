@@ -172,3 +172,29 @@ def nearest_distance_by_division(incidents: DataFrame, stations: DataFrame, pref
     """Grouped by the assigned division, not the nearest station's."""
     return (_average_by(nearest_distances(incidents, stations, prefix), "division", "min_distance")
             .orderBy(F.desc("incident_count"), "division"))
+
+
+def street_by_part_of_day_batches(incidents: DataFrame, premise: str = "STREET") -> DataFrame:
+    """The street part-of-day counts with the classifier run on Arrow batches.
+
+    The matching rows' times are labelled batch by batch in Python
+    (``mapInPandas``), then counted by Spark with a map-side combine.
+    """
+    ranges = list(PART_OF_DAY_RANGES)
+    night = NIGHT
+
+    def label_batches(batches):
+        import numpy as np
+        import pandas as pd
+        for pdf in batches:
+            t = pdf["time_occ"].to_numpy(dtype="float64", na_value=np.nan)
+            hour = np.trunc(t / 100)
+            out = np.full(len(pdf), night, dtype=object)
+            for lo, hi, label in ranges:
+                out[(hour >= lo) & (hour < hi)] = label
+            yield pd.DataFrame({"part_of_day": out})
+
+    times = incidents.where(F.col("premis_desc") == premise).select("time_occ")
+    labelled = times.mapInPandas(label_batches, "part_of_day string")
+    return (labelled.groupBy("part_of_day").agg(F.count(F.lit(1)).alias("incident_count"))
+            .orderBy(F.desc("incident_count"), "part_of_day"))

@@ -236,3 +236,23 @@ def zip_without_income(incidents: DataFrame, geocodes: DataFrame, incomes: DataF
     known = incomes.select(F.col("zip_code").alias("__zip")).distinct()
     orphan = pairs.join(known, pairs.zip_code == known["__zip"], "left_anti")
     return orphan.groupBy("zipcode").agg(F.sum("c").cast("bigint").alias("incident_count"))
+
+
+def station_distance_by_sql_function(spark, incidents: DataFrame, stations: DataFrame,
+                                     function_name: str = "geodesic_km") -> DataFrame:
+    """Distance to the assigned station through a SQL-registered vectorised function."""
+    from blotter.functions.geodesic import register_geodesic_function
+    register_geodesic_function(spark, function_name)
+    incidents.createOrReplaceTempView("incidents")
+    stations.createOrReplaceTempView("police_stations")
+    return spark.sql(f"""
+        SELECT i.dr_no, i.area, {function_name}(i.lat, i.lon, s.y, s.x) AS distance_km
+        FROM incidents i JOIN police_stations s ON i.area = s.prec""")
+
+
+def station_distance_by_vectorised_udf(incidents: DataFrame, stations: DataFrame) -> DataFrame:
+    """Distance to the assigned station with the Arrow-batched distance function as a column."""
+    from blotter.functions.geodesic import vincenty_udf
+    st = stations.select("prec", "y", "x")
+    joined = incidents.select("dr_no", "area", "lat", "lon").join(st, F.col("area") == F.col("prec"))
+    return joined.select("dr_no", "area", vincenty_udf()("lat", "lon", "y", "x").alias("distance_km"))

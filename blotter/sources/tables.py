@@ -49,14 +49,19 @@ def normalise_headers(df: DataFrame) -> DataFrame:
     return df.toDF(*[snake_case(c) for c in df.columns])
 
 
-def read_incident_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_incident_csv(spark: SparkSession, path: str, null_value: str | None = None) -> DataFrame:
     """Read an incident CSV extract with a header, normalising drifting headers.
 
-    The header row only supplies names; the values are typed with the
-    declared incident schema (bad numbers become null), without an
-    inference pass over the data.
+    The header row only supplies names; every value is read as text and
+    typed with the declared incident schema (bad numbers become null), so
+    there is no inference pass over the data.  ``null_value`` is the text
+    that marks a null cell, when the files use one, so that empty text
+    stays empty text.
     """
-    raw = spark.read.option("header", True).option("enforceSchema", False).csv(path)
+    reader = spark.read.option("header", True).option("inferSchema", False)
+    if null_value is not None:
+        reader = reader.option("nullValue", null_value)
+    raw = reader.csv(path)
     raw = normalise_headers(raw)
     types = {f.name: f.dataType for f in INCIDENT_SCHEMA.fields}
     return raw.select(*[F.col(n).try_cast(types[n]).alias(n) if n in raw.columns
