@@ -9,8 +9,7 @@ separate projections (it will not inline an expensive expression that is
 used more than once), so the plan stays small, runs inside whole-stage
 code generation and never calls Python.
 
-Many pairs can be solved side by side in the same projections, which is
-how one incident is measured against every station in a single pass.
+Many pairs can be solved side by side in the same projections.
 """
 
 import itertools
@@ -57,85 +56,103 @@ def with_geodesic_km(df: DataFrame, lat1, lon1, lat2, lon2, out: str,
 
 
 def with_geodesic_km_many(df: DataFrame, pairs, iterations: int = DEFAULT_ITERATIONS) -> DataFrame:
-    """Solve several distances per row in the same projections."""
-    f = WGS84_F
+    """Solve several distances per row in the same projections.
+
+    Each step's expressions are written as SQL text, so building the plan
+    costs a handful of calls per step rather than one per operator.
+    """
+    f = repr(WGS84_F)
     tag = f"__geo{next(_counter)}"
     temps = []
-
-    def name(j, what):
-        n = f"{tag}_{j}_{what}"
-        temps.append(n)
-        return n
-
-    prep = {}
+    inputs = {}
     names = []
     for j, p in enumerate(pairs):
-        lat1, lon1, lat2, lon2 = _col(p.lat1), _col(p.lon1), _col(p.lat2), _col(p.lon2)
-        u1 = F.atan((1 - f) * F.tan(F.radians(lat1)))
-        u2 = F.atan((1 - f) * F.tan(F.radians(lat2)))
-        n = {k: name(j, k) for k in ("ok", "su1", "cu1", "su2", "cu2", "L", "lam",
-                                     "ss", "cs", "sa", "sig", "c2a", "c2sm")}
+        ends = []
+        for k, c in zip(("lat1", "lon1", "lat2", "lon2"), (p.lat1, p.lon1, p.lat2, p.lon2)):
+            n = f"{tag}_{j}_{k}"
+            inputs[n] = _col(c).cast("double")
+            temps.append(n)
+            ends.append(n)
+        n = {k: f"{tag}_{j}_{k}" for k in ("ok", "su1", "cu1", "su2", "cu2", "L", "lam", "ss", "cs", "sa",
+                                            "sig", "c2a", "c2sm")}
+        n.update(dict(zip(("lat1", "lon1", "lat2", "lon2"), ends)))
+        temps.extend(v for k, v in n.items() if k not in ("lat1", "lon1", "lat2", "lon2"))
         names.append(n)
-        prep[n["ok"]] = (lat1.isNotNull() & lon1.isNotNull() & lat2.isNotNull() & lon2.isNotNull()
-                         & (F.abs(lat1) <= 90) & (F.abs(lat2) <= 90))
-        prep[n["su1"]] = F.sin(u1)
-        prep[n["cu1"]] = F.cos(u1)
-        prep[n["su2"]] = F.sin(u2)
-        prep[n["cu2"]] = F.cos(u2)
-        prep[n["L"]] = F.radians(lon2 - lon1)
-    df = df.withColumns(prep)
-    df = df.withColumns({n["lam"]: F.col(n["L"]) for n in names})
-
-    def sigma_step(d):
-        """From the auxiliary longitude, the angular terms sin, cos and the azimuth sine."""
-        cols = {}
+    df = df.withColumns(inputs)
+
+    def step(d, exprs):
+        return d.withColumns({k: F.expr(v) for k, v in exprs.items()})
+
+    prep = {}
+    for n in names:
+        prep[n["ok"]] = (f"{n['lat1']} IS NOT NULL AND {n['lon1']} IS NOT NULL AND {n['lat2']} IS NOT NULL "
+                         f"AND {n['lon2']} IS NOT NULL AND abs({n['lat1']}) <= 90 AND abs({n['lat2']}) <= 90")
+        u1 = f"atan((1 - {f}) * tan(radians({n['lat1']})))"
+        u2 = f"atan((1 - {f}) * tan(radians({n['lat2']})))"
+        prep[n["su1"]], prep[n["cu1"]] = f"sin({u1})", f"cos({u1})"
+        prep[n["su2"]], prep[n["cu2"]] = f"sin({u2})", f"cos({u2})"
+        prep[n["L"]] = f"radians({n['lon2']} - {n['lon1']})"
+    df = step(df, prep)
+    df = step(df, {n["lam"]: n["L"] for n in names})
+
+    def sigma(d):
+        """From the auxiliary longitude, the angular terms and the azimuth sine."""
+        exprs = {}
         for n in names:
-            su1, cu1, su2, cu2 = (F.col(n[k]) for k in ("su1", "cu1", "su2", "cu2"))
-            lam = F.col(n["lam"])
-            sl, cl = F.sin(lam), F.cos(lam)
-            ss = F.sqrt((cu2 * sl) ** 2 + (cu1 * su2 - su1 * cu2 * cl) ** 2)
-            cols[n["ss"]] = ss
-            cols[n["cs"]] = su1 * su2 + cu1 * cu2 * cl
-            cols[n["sa"]] = F.coalesce(F.try_divide(cu1 * cu2 * sl, ss), F.lit(0.0))
-        return d.withColumns(cols)
+            sl, cl = f"sin({n['lam']})", f"cos({n['lam']})"
+            ss = f"sqrt(power({n['cu2']} * {sl}, 2) + power({n['cu1']} * {n['su2']} - {n['su1']} * {n['cu2']} * {cl}, 2))"
+            exprs[n["ss"]] = ss
+            exprs[n["cs"]] = f"{n['su1']} * {n['su2']} + {n['cu1']} * {n['cu2']} * {cl}"
+            exprs[n["sa"]] = f"coalesce(try_divide({n['cu1']} * {n['cu2']} * {sl}, {ss}), 0D)"
+        return step(d, exprs)
 
     def terms(n):
-        ss, cs, sa = F.col(n["ss"]), F.col(n["cs"]), F.col(n["sa"])
-        su1, su2 = F.col(n["su1"]), F.col(n["su2"])
-        c2a = F.lit(1.0) - sa * sa
-        c2sm = F.when(c2a == 0, F.lit(0.0)).otherwise(cs - F.try_divide(2 * su1 * su2, c2a))
-        return ss, cs, sa, F.atan2(ss, cs), c2a, c2sm
+        c2a = f"(1D - {n['sa']} * {n['sa']})"
+        c2sm = (f"(CASE WHEN {c2a} = 0 THEN 0D ELSE {n['cs']} - try_divide(2 * {n['su1']} * {n['su2']}, {c2a}) END)")
+        return f"atan2({n['ss']}, {n['cs']})", c2a, c2sm
 
     for _ in range(iterations):
-        df = sigma_step(df)
-        cols = {}
+        df = sigma(df)
+        exprs = {}
         for n in names:
-            ss, cs, sa, sig, c2a, c2sm = terms(n)
-            c = f / 16 * c2a * (4 + f * (4 - 3 * c2a))
-            cols[n["lam"]] = F.col(n["L"]) + (1 - c) * f * sa * (
-                sig + c * ss * (c2sm + c * cs * (-1 + 2 * c2sm * c2sm)))
-        df = df.withColumns(cols)
-    df = sigma_step(df)
+            sig, c2a, c2sm = terms(n)
+            c = f"({f} / 16 * {c2a} * (4 + {f} * (4 - 3 * {c2a})))"
+            exprs[n["lam"]] = (f"{n['L']} + (1 - {c}) * {f} * {n['sa']} * ({sig} + {c} * {n['ss']} * "
+                               f"({c2sm} + {c} * {n['cs']} * (-1 + 2 * {c2sm} * {c2sm})))")
+        df = step(df, exprs)
+    df = sigma(df)
     final = {}
     for n in names:
-        ss, cs, sa, sig, c2a, c2sm = terms(n)
+        sig, c2a, c2sm = terms(n)
         final[n["sig"]], final[n["c2a"]], final[n["c2sm"]] = sig, c2a, c2sm
-    df = df.withColumns(final)
+    df = step(df, final)
 
-    a2, b2 = WGS84_A_KM ** 2, WGS84_B_KM ** 2
+    ep = repr((WGS84_A_KM ** 2 - WGS84_B_KM ** 2) / WGS84_B_KM ** 2)
     outs = {}
     for p, n in zip(pairs, names):
-        ss, cs, sig, c2a, c2sm = (F.col(n[k]) for k in ("ss", "cs", "sig", "c2a", "c2sm"))
-        u2 = c2a * ((a2 - b2) / b2)
-        big_a = 1 + u2 / 16384 * (4096 + u2 * (-768 + u2 * (320 - 175 * u2)))
-        big_b = u2 / 1024 * (256 + u2 * (-128 + u2 * (74 - 47 * u2)))
-        dsig = big_b * ss * (c2sm + big_b / 4 * (
-            cs * (-1 + 2 * c2sm * c2sm) - big_b / 6 * c2sm * (-3 + 4 * ss * ss) * (-3 + 4 * c2sm * c2sm)))
-        dist = WGS84_B_KM * big_a * (sig - dsig)
-        outs[p.out] = (F.when(~F.col(n["ok"]), F.lit(None).cast("double"))
-                       .when(ss == 0, F.lit(0.0)).otherwise(dist))
-    df = df.withColumns(outs)
-    return df.drop(*temps)
+        ss, cs, sig, c2sm = n["ss"], n["cs"], n["sig"], n["c2sm"]
+        u2 = f"({n['c2a']} * {ep})"
+        big_a = f"(1 + {u2} / 16384 * (4096 + {u2} * (-768 + {u2} * (320 - 175 * {u2}))))"
+        big_b = f"({u2} / 1024 * (256 + {u2} * (-128 + {u2} * (74 - 47 * {u2}))))"
+        dsig = (f"({big_b} * {ss} * ({c2sm} + {big_b} / 4 * ({cs} * (-1 + 2 * {c2sm} * {c2sm}) "
+                f"- {big_b} / 6 * {c2sm} * (-3 + 4 * {ss} * {ss}) * (-3 + 4 * {c2sm} * {c2sm}))))")
+        outs[p.out] = (f"CASE WHEN NOT {n['ok']} THEN CAST(NULL AS DOUBLE) WHEN {ss} = 0 THEN 0D "
+                       f"ELSE {WGS84_B_KM!r} * {big_a} * ({sig} - {dsig}) END")
+    df = step(df, outs).drop(*temps)
+    return _constraint_barrier(df)
+
+
+def _constraint_barrier(df: DataFrame) -> DataFrame:
+    """Pass the rows through a one-element ``inline`` so the optimizer stops here.
+
+    Above a long projection chain, Catalyst's constraint inference
+    substitutes every alias into every constraint, and a filter or join on
+    a distance then costs time and memory exponential in the chain length.
+    A generator does not forward its child's constraints, so one row in,
+    one row out through ``inline`` keeps planning linear at the price of a
+    trivial per-row step inside the same code-generated stage.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(f"`{c}`") for c in df.columns]))))
 
 
 def vincenty_udf(iterations: int = 50):

@@ -24,20 +24,54 @@ def nearest_vs_assigned_mismatch(incidents: DataFrame, stations: DataFrame) -> D
                     (F.col("mismatched_count") / F.col("incident_count")).alias("mismatched_share"), "mean_extra_km"))
 
 
-def exact_percentiles(df: DataFrame, key: str, value: str, quantiles) -> DataFrame:
+def exact_percentiles(df: DataFrame, key: str, value: str, quantiles, bins: int = 1024,
+                      band_rows: int = 100_000, max_rounds: int = 32) -> DataFrame:
     """Exact nearest-rank percentiles per group: the value at position ceil(q n).
 
-    Group sizes come from an aggregate; positions from a row number over a
-    sort within each group, which spills to disk for a very large group
-    instead of holding it in memory.
+    No group is ever sorted or gathered whole, so a group holding a large
+    share of the rows does not land in one task.  For every (group,
+    quantile) the search keeps a value band known to hold the target rank.
+    Each round counts the band's rows per histogram bin (a map-side-combined
+    aggregate) and keeps the bin holding the rank.  Once every band holds at
+    most ``band_rows`` rows, only those rows are sorted.  Null values are
+    ignored.
     """
-    sizes = df.groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
-    ranked = df.select(key, value).withColumn(
-        "__pos", F.row_number().over(Window.partitionBy(key).orderBy(value)))
-    ranked = ranked.join(sizes, key)
-    aggs = [F.max(F.when(F.col("__pos") == F.ceil(F.col("__n") * F.lit(q)), F.col(value))).alias(name)
-            for name, q in quantiles]
-    return ranked.groupBy(key).agg(F.first("__n").alias("incident_count"), *aggs)
+    rows = df.select(F.col(key).alias("__k"), F.col(value).cast("double").alias("__v")).where(F.col("__v").isNotNull())
+    sizes = rows.groupBy("__k").agg(F.count(F.lit(1)).alias("__n"), F.min("__v").alias("__lo"), F.max("__v").alias("__hi"))
+    qs = F.array(*[F.struct(F.lit(name).alias("q"), F.lit(float(q)).alias("p")) for name, q in quantiles])
+    state = (sizes.select("*", F.explode(qs).alias("__qp"))
+             .select("__k", F.col("__qp.q").alias("__q"), "__n", "__lo", "__hi",
+                     F.ceil(F.col("__n") * F.col("__qp.p")).cast("bigint").alias("__r"),
+                     F.col("__n").alias("__band")))
+    state = state.checkpoint()
+    for _ in range(max_rounds):
+        wide = state.where((F.col("__band") > band_rows) & (F.col("__hi") > F.col("__lo")))
+        if wide.isEmpty():
+            break
+        narrow = state.join(wide.select("__k", "__q"), ["__k", "__q"], "left_anti")
+        width = (F.col("__hi") - F.col("__lo")) / bins
+        in_band = rows.join(F.broadcast(wide), "__k").where((F.col("__v") >= F.col("__lo")) & (F.col("__v") <= F.col("__hi")))
+        binned = in_band.withColumn("__b", F.least(F.floor((F.col("__v") - F.col("__lo")) / width), F.lit(bins - 1)))
+        hist = binned.groupBy("__k", "__q", "__b").agg(
+            F.count(F.lit(1)).alias("__c"), F.min("__v").alias("__blo"), F.max("__v").alias("__bhi"))
+        w = Window.partitionBy("__k", "__q").orderBy("__b")
+        hist = hist.withColumn("__cum", F.sum("__c").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+        picked = (hist.join(wide.select("__k", "__q", "__n", "__r"), ["__k", "__q"])
+                  .where((F.col("__cum") >= F.col("__r")) & (F.col("__cum") - F.col("__c") < F.col("__r")))
+                  .select("__k", "__q", "__n", F.col("__blo").alias("__lo"), F.col("__bhi").alias("__hi"),
+                          (F.col("__r") - (F.col("__cum") - F.col("__c"))).alias("__r"), F.col("__c").alias("__band")))
+        state = narrow.unionByName(picked).checkpoint()
+    else:
+        raise RuntimeError("percentile search did not converge")
+    # A band holding one value is the answer; the other bands are small, so sort only their rows.
+    single = state.where(F.col("__hi") == F.col("__lo")).select("__k", "__q", F.col("__lo").alias("__v"))
+    small = state.where(F.col("__hi") > F.col("__lo"))
+    band = rows.join(F.broadcast(small), "__k").where((F.col("__v") >= F.col("__lo")) & (F.col("__v") <= F.col("__hi")))
+    ranked = band.withColumn("__pos", F.row_number().over(Window.partitionBy("__k", "__q").orderBy("__v")))
+    chosen = ranked.where(F.col("__pos") == F.col("__r")).select("__k", "__q", "__v").unionByName(single)
+    wide_out = chosen.groupBy("__k").pivot("__q", [name for name, _ in quantiles]).agg(F.first("__v"))
+    return (sizes.join(wide_out, "__k", "left")
+            .select(F.col("__k").alias(key), F.col("__n").alias("incident_count"), *[name for name, _ in quantiles]))
 
 
 def division_distance_percentiles(incidents: DataFrame, stations: DataFrame) -> DataFrame:
