@@ -95,3 +95,26 @@ def test_distinct_incidents_keeps_differing_rows(spark):
     df = incidents(spark, [{"dr_no": 1}, {"dr_no": 1}, {"dr_no": 1, "status": "AA"}])
     assert quality.distinct_incidents(df).count() == 2
     assert quality.distinct_incidents(df).columns == INCIDENT_NAMES
+
+
+def test_exact_percentiles_with_a_hot_group(spark):
+    import random
+    rng = random.Random(5)
+    data = ([("hot", rng.random()) for _ in range(6000)] + [("hot", 0.5)] * 2000
+            + [("cold", v) for v in (1.0, 2.0, 2.0, 7.0)] + [("one", 3.0)] + [("none", None)])
+    df = spark.createDataFrame(data, "k string, v double")
+    qs = [("p50", 0.5), ("p90", 0.9), ("p01", 0.01)]
+    for band_rows in (100_000, 300):
+        got = {r.k: r for r in exact_percentiles(df, "k", "v", qs, bins=16, band_rows=band_rows).collect()}
+        for k in ("hot", "cold", "one"):
+            values = sorted(v for kk, v in data if kk == k)
+            for name, q in qs:
+                assert got[k][name] == values[math.ceil(q * len(values)) - 1]
+        assert "none" not in got
+
+
+def test_command_line_lists_jobs_and_writes(spark, tiny, scratch):
+    from blotter.__main__ import job_names, main
+    assert "peak_months" in job_names() and "stream_peak_months" in job_names()
+    main(["street_by_part_of_day", tiny, "--out", f"{scratch}/out", "--format", "csv"])
+    assert spark.read.option("header", True).csv(f"{scratch}/out").count() == 4
