@@ -17,7 +17,7 @@ from blotter.plans import (approximate, distances, enrichment, learning, prepare
 from blotter.sources.schemas import EXTRACTS, NEWER_EXTRACT, OLDER_EXTRACT
 from blotter.sources.sinks import write_and_read, write_table
 from blotter.sources.tables import Tables
-from blotter.sources.workspace import fresh_dir, output_dir, shared_dir
+from blotter.sources.workspace import fresh_dir, output_dir
 from blotter.streaming import jobs as streams
 
 
@@ -377,12 +377,10 @@ def monthly_firearm_distance_trend(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def hotspot_grid_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    shared_dir(spark)
     return spatial.hotspot_grid_clusters(Tables(spark, data_dir).incidents, factor=5)
 
 
 def new_station_site_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    shared_dir(spark)
     t = Tables(spark, data_dir)
     return spatial.new_station_site_search(t.incidents, t.stations, t.geocodes, k=3)
 

@@ -9,6 +9,7 @@ from blotter.functions.labels import valid_coordinates
 from blotter.operators.locations import with_assigned_distance
 from blotter.operators.nearest import load_facilities, nearest_by_location
 from blotter.plans.reports import assigned_distances
+from blotter.sources.workspace import checkpoint
 
 
 def nearest_vs_assigned_mismatch(incidents: DataFrame, stations: DataFrame) -> DataFrame:
@@ -43,7 +44,7 @@ def exact_percentiles(df: DataFrame, key: str, value: str, quantiles, bins: int
              .select("__k", F.col("__qp.q").alias("__q"), "__n", "__lo", "__hi",
                      F.ceil(F.col("__n") * F.col("__qp.p")).cast("bigint").alias("__r"),
                      F.col("__n").alias("__band")))
-    state = state.checkpoint()
+    state = checkpoint(state)
     for _ in range(max_rounds):
         wide = state.where((F.col("__band") > band_rows) & (F.col("__hi") > F.col("__lo")))
         if wide.isEmpty():
@@ -60,7 +61,7 @@ def exact_percentiles(df: DataFrame, key: str, value: str, quantiles, bins: int
                   .where((F.col("__cum") >= F.col("__r")) & (F.col("__cum") - F.col("__c") < F.col("__r")))
                   .select("__k", "__q", "__n", F.col("__blo").alias("__lo"), F.col("__bhi").alias("__hi"),
                           (F.col("__r") - (F.col("__cum") - F.col("__c"))).alias("__r"), F.col("__c").alias("__band")))
-        state = narrow.unionByName(picked).checkpoint()
+        state = checkpoint(narrow.unionByName(picked))
     else:
         raise RuntimeError("percentile search did not converge")
     # A band holding one value is the answer; the other bands are small, so sort only their rows.

@@ -9,6 +9,7 @@ from blotter.functions.geodesic import with_geodesic_km
 from blotter.functions.labels import valid_coordinates
 from blotter.operators.nearest import load_facilities, nearest_by_location
 from blotter.plans.prepared import firearm_rows
+from blotter.sources.workspace import checkpoint
 
 # The eight neighbouring grid offsets and the cell itself.
 NEIGHBOUR_OFFSETS = [(dy, dx) for dy in (-1, 0, 1) for dx in (-1, 0, 1)]
@@ -30,14 +31,14 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     labels across edges and keeps the smallest; the loop ends when no label
     changes.  Labels are checkpointed every round to cut the lineage.
     """
-    labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
+    labels = checkpoint(nodes.select("node", F.col("node").alias("label")))
     for _ in range(max_rounds):
         spread = (edges.join(labels.withColumnRenamed("node", "src"), "src")
                   .groupBy(F.col("dst").alias("node")).agg(F.min("label").alias("label")))
         changed = spread.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") < F.col("old"))
         if changed.isEmpty():
             return labels
-        labels = spread.checkpoint()
+        labels = checkpoint(spread)
     raise RuntimeError("connected components did not converge")
 
 
@@ -101,11 +102,11 @@ def new_station_site_search(incidents: DataFrame, stations: DataFrame, geocodes:
     spark = incidents.sparkSession
     demand = firearm_rows(incidents).groupBy("lat", "lon").agg(F.count(F.lit(1)).alias("w"))
     best = nearest_by_location(demand, load_facilities(stations), km_out="cur", key_out="__k").drop("__k")
-    demand = demand.join(best, ["lat", "lon"]).checkpoint()
+    demand = checkpoint(demand.join(best, ["lat", "lon"]))
     total_w = demand.agg(F.sum("w")).first()[0] or 0
     cands = (geocodes.select(F.col("lat").alias("clat"), F.col("lon").alias("clon")).distinct()
              .withColumns({"cy": F.floor(F.col("clat") / cell_deg), "cx": F.floor(F.col("clon") / cell_deg)}))
-    cands = cands.checkpoint()
+    cands = checkpoint(cands)
     steps = []
     for step in range(1, k + 1):
         probe = demand.select("lat", "lon", "w", "cur",
@@ -122,7 +123,7 @@ def new_station_site_search(incidents: DataFrame, stations: DataFrame, geocodes:
         lat0, lon0 = float(pick["clat"]), float(pick["clon"])
         demand = with_geodesic_km(demand.withColumns({"__slat": F.lit(lat0), "__slon": F.lit(lon0)}),
                                   "lat", "lon", "__slat", "__slon", "__d")
-        demand = demand.select("lat", "lon", "w", F.least("cur", "__d").alias("cur")).checkpoint()
+        demand = checkpoint(demand.select("lat", "lon", "w", F.least("cur", "__d").alias("cur")))
         cost = demand.agg(F.sum(F.col("w") * F.col("cur"))).first()[0] or 0.0
         steps.append((step, lat0, lon0, cost / total_w if total_w else None))
     return spark.createDataFrame(steps, "step int, lat double, lon double, mean_nearest_km double")
