@@ -226,6 +226,11 @@ def assigned_station_by_nested_loop(spark: SparkSession, data_dir: str) -> DataF
     return enrichment.enrich_assigned_station(t.incidents, t.stations, "shuffle_replicate_nl")
 
 
+def repeat_location_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-repeat incidents per area (same location within 30 days)."""
+    return summaries.repeat_location_incidents(Tables(spark, data_dir).incidents, window_days=30)
+
+
 # ------------------------------------------------------------------- quality
 
 def duplicate_incident_ids(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -563,6 +563,18 @@ GROUP BY g.zipcode
 """
 
 
+REPEAT_LOCATION_INCIDENTS = f"""
+WITH days AS (SELECT area, lat, lon, d, count(*) AS n FROM (SELECT area, lat, lon, {_OCC} AS d FROM {INCIDENTS} i WHERE {VALID_COORDS})
+              WHERE d IS NOT NULL GROUP BY ALL),
+marked AS (SELECT *, CASE WHEN d - lag(d) OVER (PARTITION BY area, lat, lon ORDER BY d) <= 30 THEN n ELSE n - 1 END AS repeats
+           FROM days),
+per_loc AS (SELECT area, lat, lon, sum(n) AS n, sum(repeats) AS repeats FROM marked GROUP BY ALL)
+SELECT area, sum(n)::BIGINT AS incident_count, sum(repeats)::BIGINT AS repeat_count,
+       sum(repeats)::DOUBLE / sum(n) AS repeat_share, count(*) FILTER (WHERE repeats > 0) AS repeat_locations
+FROM per_loc GROUP BY area
+"""
+
+
 RAW_INCIDENTS = f"SELECT {_COLS} FROM {INCIDENTS} i"
 
 
@@ -628,6 +640,7 @@ CHECKS = {
     "zip_incident_income": ZIP_INCIDENT_INCOME,
     "unmatched_coordinates": UNMATCHED_COORDINATES,
     "zip_without_income": ZIP_WITHOUT_INCOME,
+    "repeat_location_incidents": REPEAT_LOCATION_INCIDENTS,
     "street_by_part_of_day_batches": STREET_BY_PART_OF_DAY,
     "station_distance_by_sql_function": INCIDENT_STATION_DISTANCE,
     "station_distance_by_vectorised_udf": INCIDENT_STATION_DISTANCE,

@@ -256,3 +256,29 @@ def station_distance_by_vectorised_udf(incidents: DataFrame, stations: DataFrame
     st = stations.select("prec", "y", "x")
     joined = incidents.select("dr_no", "area", "lat", "lon").join(st, F.col("area") == F.col("prec"))
     return joined.select("dr_no", "area", vincenty_udf()("lat", "lon", "y", "x").alias("distance_km"))
+
+
+def repeat_location_incidents(incidents: DataFrame, window_days: int = 30) -> DataFrame:
+    """Near-repeat incidents per area: incidents at a location hit within the previous ``window_days``.
+
+    An incident is a repeat when an earlier incident at the same area and
+    coordinates occurred on the same day (all but the day's first) or on a
+    day at most ``window_days`` before.  Incidents are first counted per
+    (area, location, day), so the window runs over at most one row per day
+    of each location, however many incidents a hot location has.
+    """
+    d = parse_date("date_occ")
+    days = (incidents.where(valid_coordinates()).select("area", "lat", "lon", d.alias("d"))
+            .where(F.col("d").isNotNull())
+            .groupBy("area", "lat", "lon", "d").agg(F.count(F.lit(1)).alias("n")))
+    w = Window.partitionBy("area", "lat", "lon").orderBy("d")
+    gap = F.datediff("d", F.lag("d").over(w))
+    marked = days.withColumn("repeats", F.when(gap <= window_days, F.col("n")).otherwise(F.col("n") - 1))
+    per_loc = (marked.groupBy("area", "lat", "lon")
+               .agg(F.sum("n").alias("n"), F.sum("repeats").alias("repeats")))
+    return (per_loc.groupBy("area")
+            .agg(F.sum("n").cast("bigint").alias("incident_count"),
+                 F.sum("repeats").cast("bigint").alias("repeat_count"),
+                 F.count_if(F.col("repeats") > 0).alias("repeat_locations"))
+            .withColumn("repeat_share", F.col("repeat_count") / F.col("incident_count"))
+            .select("area", "incident_count", "repeat_count", "repeat_share", "repeat_locations"))

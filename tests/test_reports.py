@@ -103,3 +103,15 @@ def test_reports_return_every_row_in_full(spark):
 
 def test_normalise_helper_sorts_rows():
     assert normalise([(2, 1.0000000001), (1, None)]) == [(1, None), (2, 1.0)]
+
+
+def test_repeat_location_counts_same_day_and_thirty_day_repeats(spark):
+    from blotter.plans.summaries import repeat_location_incidents
+    at = {"area": 3, "lat": 34.1, "lon": -118.2}
+    rows = [{**at, "dr_no": 1, "date_occ": day(1, 1)}, {**at, "dr_no": 2, "date_occ": day(1, 1)},  # same day: 1 repeat
+            {**at, "dr_no": 3, "date_occ": day(1, 31)},                                            # 30 days later: repeat
+            {**at, "dr_no": 4, "date_occ": day(3, 15)},                                            # 43 days later: not
+            {"area": 3, "lat": 34.2, "lon": -118.2, "dr_no": 5, "date_occ": day(1, 2)},            # other place
+            {**at, "dr_no": 6, "date_occ": "junk"}, {"area": 3, "lat": 0.0, "lon": -118.2, "dr_no": 7, "date_occ": day(1, 1)}]
+    got = repeat_location_incidents(incidents(spark, rows)).first()
+    assert (got.incident_count, got.repeat_count, got.repeat_locations) == (5, 2, 1)
