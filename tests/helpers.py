@@ -22,3 +22,23 @@ def normalise(rows, digits=9):
             return tuple(v)
         return v
     return sorted((tuple(cell(v) for v in r) for r in rows), key=repr)
+
+
+def assert_same_rows(got, want, tol=1e-9):
+    """Equal as multisets, floats within ``tol`` (engines may differ in the last bits)."""
+    def key(r):
+        return tuple(repr(round(v, 5)) if isinstance(v, float) else repr(v) for v in r)
+
+    def plain(r):
+        return tuple(tuple(v) if isinstance(v, list) else v for v in r)
+
+    a = sorted((plain(r) for r in got), key=key)
+    b = sorted((plain(r) for r in want), key=key)
+    assert len(a) == len(b), (len(a), len(b))
+    for x, y in zip(a, b):
+        assert len(x) == len(y), (x, y)
+        for u, v in zip(x, y):
+            if isinstance(u, float) and isinstance(v, float):
+                assert abs(u - v) <= tol * max(1.0, abs(v)), (x, y)
+            else:
+                assert u == v, (x, y)

@@ -5,7 +5,7 @@ import pytest
 
 from blotter import jobs
 from blotter.plans.duckdb_checks import CHECKS
-from helpers import normalise
+from helpers import assert_same_rows
 
 TABLES = ["incidents_2010_2019", "incidents_2020_on", "police_stations", "geocodes", "zip_incomes"]
 
@@ -22,7 +22,7 @@ def duck(tiny):
 def test_job_matches_duckdb(spark, duck, tiny, name):
     got = getattr(jobs, name)(spark, tiny)
     want = duck.execute(CHECKS[name]).fetchall()
-    assert normalise(got.collect()) == normalise(want)
+    assert_same_rows(got.collect(), want)
 
 
 def test_ordered_reports_are_sorted(spark, tiny):

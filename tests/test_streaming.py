@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from blotter.plans.duckdb_checks import CHECKS
 from blotter.sources.tables import read_table
 from blotter.streaming import jobs as streams
-from helpers import normalise
+from helpers import assert_same_rows
 
 
 def split_into_files(spark, tiny, folder, parts):
@@ -63,7 +63,7 @@ def test_stream_over_many_batches_with_restart(spark, tiny, staged, name, run, r
         os.rename(f"{src}/{f}", f"{live}/{f}")
     run(spark, f"{live}/*", ck, out, max_files=2)
     got = read(spark, out) if read else spark.read.parquet(out)
-    assert normalise(got.collect()) == normalise(duck_rows(tiny, CHECKS[name]))
+    assert_same_rows(got.collect(), duck_rows(tiny, CHECKS[name]))
 
 
 def test_incremental_load_writes_each_row_once(spark, tiny, scratch):
@@ -76,4 +76,4 @@ def test_incremental_load_writes_each_row_once(spark, tiny, scratch):
     read_table(spark, tiny, "incidents_2020_on").write.parquet(f"{live}/newer")
     streams.run_incremental_load(spark, f"{live}/*", ck, out)
     got = spark.read.parquet(out).select("dr_no", "date_rptd", "date_occ", "area", "lat", "lon")
-    assert normalise(got.collect()) == normalise(duck_rows(tiny, CHECKS["incremental_load_incidents"]))
+    assert_same_rows(got.collect(), duck_rows(tiny, CHECKS["incremental_load_incidents"]))
