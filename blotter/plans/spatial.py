@@ -137,7 +137,6 @@ def incident_hotspot_kmeans(incidents: DataFrame, k: int = 8, seed: int = 42, ma
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
-    from pyspark.ml.functions import vector_to_array
 
     points = VectorAssembler(inputCols=["lat", "lon"], outputCol="features").transform(
         incidents.where(valid_coordinates()).select("lat", "lon"))

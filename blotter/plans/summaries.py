@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.dates import days_between, epoch_seconds, format_timestamp, parse_date, parse_local_timestamp
-from blotter.functions.labels import (NO_INCOME_ROW, age_band, descent_label, has_code_prefix, income_band,
-                                      is_firearm, part_of_day, valid_coordinates, weapon_group)
+from blotter.functions.labels import (NO_INCOME_ROW, age_band, descent_label, income_band, is_firearm,
+                                      part_of_day, valid_coordinates, weapon_group)
 from blotter.operators.joins import zip_as_int
 from blotter.operators.locations import with_assigned_distance
 from blotter.operators.nearest import load_facilities, with_nearest
@@ -168,10 +168,6 @@ def typed_incidents(incidents: DataFrame) -> DataFrame:
     return incidents.withColumns({"date_rptd": parse_date("date_rptd"), "date_occ": parse_date("date_occ")})
 
 
-def firearm_flag(code: str = "weapon_used_cd", prefix: str = "1"):
-    return has_code_prefix(code, prefix)
-
-
 def top_crime_codes_per_area(incidents: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` most frequent offence codes of each area, ties kept."""
     counts = incidents.groupBy("area", "crm_cd").agg(F.count(F.lit(1)).alias("incident_count"))
