@@ -65,9 +65,88 @@ def with_nearest(df: DataFrame, sites, lat: str = "lat", lon: str = "lon",
                  km_out: str = "nearest_km", key_out: str | None = "nearest_prec") -> DataFrame:
     """Add the nearest facility's distance (and key) to every row.
 
-    Rows with a null coordinate get nulls.
+    ``sites`` is a facility list from :func:`load_facilities` or a facility
+    DataFrame with columns (prec, y, x).  Rows with a null coordinate get
+    nulls.
     """
     key_name = key_out or "__nearest_key"
-    best = nearest_by_location(df, sites, lat, lon, km_out, key_name)
+    best = nearest_facility(df, sites, lat, lon, km_out, key_name)
     out = df.join(best, [lat, lon], "left")
     return out if key_out else out.drop(key_name)
+
+
+def nearest_facility(points: DataFrame, facilities, lat: str = "lat", lon: str = "lon",
+                     km_out: str = "nearest_km", key_out: str = "nearest_prec",
+                     key: str = "prec", f_lat: str = "y", f_lon: str = "x",
+                     max_facilities: int = MAX_FACILITIES) -> DataFrame:
+    """Nearest facility per distinct location, choosing the method by the facility count.
+
+    ``facilities`` may be an already-loaded list or a DataFrame.  Up to
+    ``max_facilities`` rows are paired with every location through a
+    literal array; a larger table is searched through the grid pyramid of
+    :func:`nearest_by_grid`, which never broadcasts it or pairs it whole.
+    """
+    if not isinstance(facilities, DataFrame):
+        return nearest_by_location(points, facilities, lat, lon, km_out, key_out)
+    small = facilities.select(key, f_lat, f_lon).where(F.col(f_lat).isNotNull() & F.col(f_lon).isNotNull())
+    if small.limit(max_facilities + 1).count() <= max_facilities:
+        return nearest_by_location(points, load_facilities(facilities, key, f_lat, f_lon, max_facilities),
+                                   lat, lon, km_out, key_out)
+    return nearest_by_grid(points, facilities, lat, lon, km_out, key_out, key, f_lat, f_lon)
+
+
+# Lower bound on km per degree of latitude, and per degree of longitude at the equator.
+_KM_PER_DEG_LAT = 110.0
+_KM_PER_DEG_LON = 111.0
+
+
+def nearest_by_grid(points: DataFrame, facilities: DataFrame, lat: str = "lat", lon: str = "lon",
+                    km_out: str = "nearest_km", key_out: str = "nearest_prec", key: str = "prec",
+                    f_lat: str = "y", f_lon: str = "x", base_deg: float = 0.05, levels: int = 13) -> DataFrame:
+    """Exact nearest facility per distinct location for facility tables of any size.
+
+    Facilities are bucketed into a pyramid of grid levels whose cells double
+    in size.  For each location, the finest level whose 3 x 3 block of
+    cells around it holds any facility gives an upper bound: the distance
+    to the nearest facility in that block.  Only facilities in cells within
+    that bound are then measured, and the minimum (ties to the smaller key)
+    is exact.  Every step is an equi-join on cell numbers or an aggregate;
+    nothing is broadcast unless Spark finds it small, and no location is
+    paired with the whole table.
+    """
+    sizes = [base_deg * 2 ** j for j in range(levels)]
+    locs = points.select(lat, lon).where(F.col(lat).isNotNull() & F.col(lon).isNotNull()).distinct()
+    fac = facilities.select(F.col(key).alias("site_key"), F.col(f_lat).cast("double").alias("slat"),
+                            F.col(f_lon).cast("double").alias("slon")) \
+        .where(F.col("slat").isNotNull() & F.col("slon").isNotNull())
+    level_arr = F.array(*[F.struct(F.lit(j).alias("lv"), F.lit(g).alias("g")) for j, g in enumerate(sizes)])
+    occupied = (fac.select(F.explode(level_arr).alias("L"), "slat", "slon")
+                .select(F.col("L.lv").alias("lv"), F.floor(F.col("slat") / F.col("L.g")).alias("cy"),
+                        F.floor(F.col("slon") / F.col("L.g")).alias("cx")).distinct())
+    offsets = F.array(*[F.struct(F.lit(dy).alias("dy"), F.lit(dx).alias("dx")) for dy in (-1, 0, 1) for dx in (-1, 0, 1)])
+    probe = (locs.select(lat, lon, F.explode(level_arr).alias("L"))
+             .select(lat, lon, F.col("L.lv").alias("lv"), F.col("L.g").alias("g"), F.explode(offsets).alias("o"))
+             .select(lat, lon, "lv", "g", (F.floor(F.col(lat) / F.col("g")) + F.col("o.dy")).alias("cy"),
+                     (F.floor(F.col(lon) / F.col("g")) + F.col("o.dx")).alias("cx")))
+    level = (probe.join(occupied, ["lv", "cy", "cx"]).groupBy(lat, lon).agg(F.min("lv").alias("lv")))
+    # Facilities in the 3 x 3 block at that level give the bound.
+    block = (probe.join(level, [lat, lon, "lv"]).select(lat, lon, "lv", "g", "cy", "cx"))
+    fac_cells = fac.select("site_key", "slat", "slon", F.explode(level_arr).alias("L")).select(
+        "site_key", "slat", "slon", F.col("L.lv").alias("lv"),
+        F.floor(F.col("slat") / F.col("L.g")).alias("cy"), F.floor(F.col("slon") / F.col("L.g")).alias("cx"))
+    near = with_geodesic_km(block.join(fac_cells, ["lv", "cy", "cx"]), lat, lon, "slat", "slon", "km")
+    bound = near.groupBy(lat, lon, "lv").agg(F.min("km").alias("bound"))
+    # Every facility within the bound, searched on cells of the same level.
+    r = F.col("bound") * 1.05 + 1e-9
+    dlat = r / _KM_PER_DEG_LAT
+    phi = F.least(F.abs(F.col(lat)) + dlat, F.lit(89.0))
+    dlon = F.least(r / (_KM_PER_DEG_LON * F.cos(F.radians(phi))), F.lit(180.0))
+    g = F.element_at(F.array(*[F.lit(x) for x in sizes]), F.col("lv") + 1)
+    ys = F.sequence(F.floor((F.col(lat) - dlat) / g), F.floor((F.col(lat) + dlat) / g))
+    xs = F.sequence(F.floor((F.col(lon) - dlon) / g), F.floor((F.col(lon) + dlon) / g))
+    cells = F.flatten(F.transform(ys, lambda y: F.transform(xs, lambda x: F.struct(y.alias("cy"), x.alias("cx")))))
+    search = bound.select(lat, lon, "lv", F.explode(cells).alias("c")).select(
+        lat, lon, "lv", F.col("c.cy").alias("cy"), F.col("c.cx").alias("cx"))
+    pairs = with_geodesic_km(search.join(fac_cells, ["lv", "cy", "cx"]), lat, lon, "slat", "slon", "km")
+    best = pairs.groupBy(lat, lon).agg(F.min(F.struct("km", "site_key")).alias("__best"))
+    return best.select(lat, lon, F.col("__best.km").alias(km_out), F.col("__best.site_key").alias(key_out))

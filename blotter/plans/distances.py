@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.labels import valid_coordinates
 from blotter.operators.locations import with_assigned_distance
-from blotter.operators.nearest import load_facilities, nearest_by_location
+from blotter.operators.nearest import nearest_facility
 from blotter.plans.reports import assigned_distances
 from blotter.sources.workspace import checkpoint
 
@@ -15,7 +15,7 @@ from blotter.sources.workspace import checkpoint
 def nearest_vs_assigned_mismatch(incidents: DataFrame, stations: DataFrame) -> DataFrame:
     """Per assigned division: incidents lying strictly nearer to another station."""
     rows = with_assigned_distance(incidents.where(valid_coordinates()).select("area", "lat", "lon"), stations)
-    best = nearest_by_location(rows, load_facilities(stations), km_out="nearest_km", key_out="nearest_prec")
+    best = nearest_facility(rows, stations, km_out="nearest_km", key_out="nearest_prec")
     rows = rows.join(best, ["lat", "lon"])
     mism = F.col("nearest_km") < F.col("assigned_km")
     return (rows.groupBy("division")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from blotter.operators.joins import STRATEGIES, join_with_strategy, validate_strategy, zip_as_int
 from blotter.operators.locations import with_assigned_distance, zip_by_location
-from blotter.operators.nearest import load_facilities, nearest_by_location
+from blotter.operators.nearest import nearest_facility
 from blotter.plans.prepared import clean_incomes, firearm_rows, income_extremes, with_dates
 from blotter.functions.labels import valid_coordinates
 
@@ -48,7 +48,7 @@ def enrich_nearest_distance(incidents: DataFrame, stations: DataFrame, strategy:
     """Firearm rows with the nearest-station distance (shared per ``dr_no``) and assigned division."""
     validate_strategy(strategy)
     rows = firearm_rows(incidents).where(F.col("dr_no").isNotNull()).drop("month")
-    best = nearest_by_location(rows, load_facilities(stations), km_out="nearest_km", key_out="nearest_prec")
+    best = nearest_facility(rows, stations, km_out="nearest_km", key_out="nearest_prec")
     rows = rows.join(best.drop("nearest_prec"), ["lat", "lon"])
     per_id = rows.groupBy("dr_no").agg(F.min("nearest_km").alias("min_distance"))
     shared = join_with_strategy(rows.drop("nearest_km"), per_id, "dr_no", strategy)
@@ -75,7 +75,7 @@ def incident_enrichment_full(incidents: DataFrame, stations: DataFrame, geocodes
     rows = rows.join(zips, ["lat", "lon"], "left")
     rows = with_assigned_distance(rows, stations, how="left")
     valid = valid_coordinates("lat", "lon")
-    best = nearest_by_location(rows.where(valid), load_facilities(stations), km_out="nearest_km", key_out="__np")
+    best = nearest_facility(rows.where(valid), stations, km_out="nearest_km", key_out="__np")
     rows = rows.join(best.drop("__np"), ["lat", "lon"], "left")
     return rows.select("dr_no", "occ_date", "rptd_date", "zip_code", "income", "division",
                        F.when(valid, F.col("assigned_km")).alias("assigned_km"),

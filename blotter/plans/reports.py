@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from blotter.functions.dates import DATE_PATTERN, parse_date
 from blotter.functions.labels import FIREARM_PREFIX, NIGHT, PART_OF_DAY_RANGES, descent_label, part_of_day
 from blotter.operators.joins import zip_as_int
-from blotter.operators.nearest import load_facilities, with_nearest
+from blotter.operators.nearest import with_nearest
 from blotter.operators.ranking import top_k_with_ties
 from blotter.operators.locations import with_assigned_distance
 from blotter.plans.prepared import firearm_rows, income_extremes
@@ -141,9 +141,8 @@ def nearest_distances(incidents: DataFrame, stations: DataFrame, prefix: str = F
     adaptive execution splits a hot identifier's partition when skewed.
     Rows then need a station with ``prec = area``.
     """
-    sites = load_facilities(stations)
     rows = with_nearest(firearm_rows(incidents, prefix).where(F.col("dr_no").isNotNull()),
-                        sites, km_out="nearest_km", key_out=None)
+                        stations, km_out="nearest_km", key_out=None)
     per_id = rows.groupBy("dr_no").agg(F.min("nearest_km").alias("min_distance"))
     shared = rows.join(per_id, "dr_no").drop("nearest_km")
     st = stations.select("prec", "division")

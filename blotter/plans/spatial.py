@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.geodesic import with_geodesic_km
 from blotter.functions.labels import valid_coordinates
-from blotter.operators.nearest import load_facilities, nearest_by_location
+from blotter.operators.nearest import nearest_facility
 from blotter.plans.prepared import firearm_rows
 from blotter.sources.workspace import checkpoint
 
@@ -101,7 +101,7 @@ def new_station_site_search(incidents: DataFrame, stations: DataFrame, geocodes:
     """
     spark = incidents.sparkSession
     demand = firearm_rows(incidents).groupBy("lat", "lon").agg(F.count(F.lit(1)).alias("w"))
-    best = nearest_by_location(demand, load_facilities(stations), km_out="cur", key_out="__k").drop("__k")
+    best = nearest_facility(demand, stations, km_out="cur", key_out="__k").drop("__k")
     demand = checkpoint(demand.join(best, ["lat", "lon"]))
     total_w = demand.agg(F.sum("w")).first()[0] or 0
     cands = (geocodes.select(F.col("lat").alias("clat"), F.col("lon").alias("clon")).distinct()

@@ -16,7 +16,7 @@ from blotter.functions.labels import (NO_INCOME_ROW, age_band, descent_label, in
                                       part_of_day, valid_coordinates, weapon_group)
 from blotter.operators.joins import zip_as_int
 from blotter.operators.locations import with_assigned_distance
-from blotter.operators.nearest import load_facilities, with_nearest
+from blotter.operators.nearest import with_nearest
 from blotter.operators.ranking import top_k_with_ties
 from blotter.plans.prepared import clean_incomes
 from blotter.plans.reports import monthly_counts
@@ -152,7 +152,7 @@ def incident_station_distance(incidents: DataFrame, stations: DataFrame) -> Data
 
 def nearest_station_per_incident(incidents: DataFrame, stations: DataFrame) -> DataFrame:
     rows = incidents.where(valid_coordinates()).select("dr_no", "area", "lat", "lon")
-    out = with_nearest(rows, load_facilities(stations), km_out="nearest_km", key_out="nearest_prec")
+    out = with_nearest(rows, stations, km_out="nearest_km", key_out="nearest_prec")
     return out.select("dr_no", "area", F.col("nearest_prec").cast("int").alias("nearest_prec"), "nearest_km")
 
 

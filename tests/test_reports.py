@@ -115,3 +115,20 @@ def test_repeat_location_counts_same_day_and_thirty_day_repeats(spark):
             {**at, "dr_no": 6, "date_occ": "junk"}, {"area": 3, "lat": 0.0, "lon": -118.2, "dr_no": 7, "date_occ": day(1, 1)}]
     got = repeat_location_incidents(incidents(spark, rows)).first()
     assert (got.incident_count, got.repeat_count, got.repeat_locations) == (5, 2, 1)
+
+
+def test_grid_search_equals_literal_pairing_for_large_facility_sets(spark):
+    import random
+    from blotter.operators.nearest import load_facilities, nearest_by_grid, nearest_by_location
+    rng = random.Random(11)
+    # made-up facilities and points, plus far-away ones on other continents
+    fac = [(i, rng.uniform(33.6, 34.4), rng.uniform(-118.8, -118.0)) for i in range(120)] + [(500, 10.0, 10.0)]
+    pts = [(rng.uniform(33.5, 34.5), rng.uniform(-118.9, -117.9)) for _ in range(300)] + [(0.5, 0.5), (60.0, -100.0)]
+    fdf = spark.createDataFrame(fac, "prec int, y double, x double")
+    pdf = spark.createDataFrame(pts, "lat double, lon double")
+    grid = {(r.lat, r.lon): (r.nearest_prec, r.nearest_km) for r in nearest_by_grid(pdf, fdf).collect()}
+    full = {(r.lat, r.lon): (r.nearest_prec, r.nearest_km) for r in
+            nearest_by_location(pdf, load_facilities(fdf)).collect()}
+    assert grid.keys() == full.keys()
+    for k, (prec, km) in full.items():
+        assert grid[k][0] == prec and abs(grid[k][1] - km) < 1e-9
