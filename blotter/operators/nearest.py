@@ -88,10 +88,11 @@ def nearest_facility(points: DataFrame, facilities, lat: str = "lat", lon: str =
     """
     if not isinstance(facilities, DataFrame):
         return nearest_by_location(points, facilities, lat, lon, km_out, key_out)
-    small = facilities.select(key, f_lat, f_lon).where(F.col(f_lat).isNotNull() & F.col(f_lon).isNotNull())
-    if small.limit(max_facilities + 1).count() <= max_facilities:
-        return nearest_by_location(points, load_facilities(facilities, key, f_lat, f_lon, max_facilities),
-                                   lat, lon, km_out, key_out)
+    rows = (facilities.select(key, f_lat, f_lon).where(F.col(f_lat).isNotNull() & F.col(f_lon).isNotNull())
+            .limit(max_facilities + 1).collect())
+    if len(rows) <= max_facilities:
+        sites = sorted(((r[0], float(r[1]), float(r[2])) for r in rows), key=lambda t: (t[0] is None, t[0]))
+        return nearest_by_location(points, sites, lat, lon, km_out, key_out)
     return nearest_by_grid(points, facilities, lat, lon, km_out, key_out, key, f_lat, f_lon)
 
 
