@@ -34,10 +34,12 @@ def exact_percentiles(df: DataFrame, key: str, value: str, quantiles, bins: int
     quantile) the search keeps a value band known to hold the target rank.
     Each round counts the band's rows per histogram bin (a map-side-combined
     aggregate) and keeps the bin holding the rank.  Once every band holds at
-    most ``band_rows`` rows, only those rows are sorted.  Null values are
-    ignored.
+    most ``band_rows`` rows, only those rows are sorted.  The two input
+    columns are materialised once, so the passes do not recompute them.
+    Null values are ignored.
     """
-    rows = df.select(F.col(key).alias("__k"), F.col(value).cast("double").alias("__v")).where(F.col("__v").isNotNull())
+    rows = checkpoint(df.select(F.col(key).alias("__k"), F.col(value).cast("double").alias("__v"))
+                      .where(F.col("__v").isNotNull()))
     sizes = rows.groupBy("__k").agg(F.count(F.lit(1)).alias("__n"), F.min("__v").alias("__lo"), F.max("__v").alias("__hi"))
     qs = F.array(*[F.struct(F.lit(name).alias("q"), F.lit(float(q)).alias("p")) for name, q in quantiles])
     state = (sizes.select("*", F.explode(qs).alias("__qp"))
@@ -51,7 +53,7 @@ def exact_percentiles(df: DataFrame, key: str, value: str, quantiles, bins: int
             break
         narrow = state.join(wide.select("__k", "__q"), ["__k", "__q"], "left_anti")
         width = (F.col("__hi") - F.col("__lo")) / bins
-        in_band = rows.join(F.broadcast(wide), "__k").where((F.col("__v") >= F.col("__lo")) & (F.col("__v") <= F.col("__hi")))
+        in_band = rows.join(wide, "__k").where((F.col("__v") >= F.col("__lo")) & (F.col("__v") <= F.col("__hi")))
         binned = in_band.withColumn("__b", F.least(F.floor((F.col("__v") - F.col("__lo")) / width), F.lit(bins - 1)))
         hist = binned.groupBy("__k", "__q", "__b").agg(
             F.count(F.lit(1)).alias("__c"), F.min("__v").alias("__blo"), F.max("__v").alias("__bhi"))
@@ -67,7 +69,7 @@ def exact_percentiles(df: DataFrame, key: str, value: str, quantiles, bins: int
     # A band holding one value is the answer; the other bands are small, so sort only their rows.
     single = state.where(F.col("__hi") == F.col("__lo")).select("__k", "__q", F.col("__lo").alias("__v"))
     small = state.where(F.col("__hi") > F.col("__lo"))
-    band = rows.join(F.broadcast(small), "__k").where((F.col("__v") >= F.col("__lo")) & (F.col("__v") <= F.col("__hi")))
+    band = rows.join(small, "__k").where((F.col("__v") >= F.col("__lo")) & (F.col("__v") <= F.col("__hi")))
     ranked = band.withColumn("__pos", F.row_number().over(Window.partitionBy("__k", "__q").orderBy("__v")))
     chosen = ranked.where(F.col("__pos") == F.col("__r")).select("__k", "__q", "__v").unionByName(single)
     wide_out = chosen.groupBy("__k").pivot("__q", [name for name, _ in quantiles]).agg(F.first("__v"))
