@@ -80,7 +80,9 @@ def test_stratified_sample_sizes_and_repeatability(spark, small):
     sizes = {r.area: r["count"] for r in inc.groupBy("area").count().collect()}
     got = {r.area: r["count"] for r in s1.groupBy("area").count().collect()}
     for area, n in sizes.items():
+        assert got.get(area, 0) == math.ceil(0.01 * n)
         assert abs(got.get(area, 0) - 0.01 * n) <= 3 * math.sqrt(0.01 * n) + 1
+    assert s1.select("dr_no", "area", "date_occ", "crm_cd").subtract(inc.select("dr_no", "area", "date_occ", "crm_cd")).count() == 0
 
 
 def test_firearm_classifier_beats_auc_floor(spark, small, scratch):
