@@ -65,21 +65,41 @@ def physical_plan(df: DataFrame) -> str:
     return buf.getvalue()
 
 
-def incident_enrichment_full(incidents: DataFrame, stations: DataFrame, geocodes: DataFrame,
-                             incomes: DataFrame) -> DataFrame:
-    """One wide row per incident row: dates, ZIP and income, division, distances."""
-    rows = with_dates(incidents.select("dr_no", "date_occ", "date_rptd", "area", "lat", "lon"))
+def location_lookup(points: DataFrame, stations: DataFrame, geocodes: DataFrame, incomes: DataFrame) -> DataFrame:
+    """Everything that depends only on (lat, lon, area), once per distinct triple.
+
+    Columns: lat, lon, area, zip_code, income, division, assigned_km,
+    nearest_km.  Distances are null unless both coordinates are present and
+    non-zero.
+    """
+    locs = points.select("lat", "lon", "area").distinct()
     zips = zip_by_location(geocodes)
     inc = clean_incomes(incomes).select(F.col("zip_code").alias("__zip"), "income")
     zips = zips.join(inc, zips.zip_code == inc["__zip"], "left").drop("__zip")
-    rows = rows.join(zips, ["lat", "lon"], "left")
-    rows = with_assigned_distance(rows, stations, how="left")
+    out = locs.join(zips, ["lat", "lon"], "left")
+    out = with_assigned_distance(out, stations, how="left")
     valid = valid_coordinates("lat", "lon")
-    best = nearest_facility(rows.where(valid), stations, km_out="nearest_km", key_out="__np")
-    rows = rows.join(best.drop("__np"), ["lat", "lon"], "left")
-    return rows.select("dr_no", "occ_date", "rptd_date", "zip_code", "income", "division",
-                       F.when(valid, F.col("assigned_km")).alias("assigned_km"),
-                       F.when(valid, F.col("nearest_km")).alias("nearest_km"))
+    best = nearest_facility(locs.where(valid), stations, km_out="nearest_km", key_out="__np").drop("__np")
+    out = out.join(best, ["lat", "lon"], "left")
+    return out.select("lat", "lon", "area", "zip_code", "income", "division",
+                      F.when(valid, F.col("assigned_km")).alias("assigned_km"),
+                      F.when(valid, F.col("nearest_km")).alias("nearest_km"))
+
+
+def incident_enrichment_full(incidents: DataFrame, stations: DataFrame, geocodes: DataFrame,
+                             incomes: DataFrame) -> DataFrame:
+    """One wide row per incident row: dates, ZIP and income, division, distances.
+
+    The incidents are read twice: once for their distinct (lat, lon, area)
+    triples, on which every lookup and distance is solved, and once to pick
+    up that answer through a single null-safe join.
+    """
+    rows = with_dates(incidents.select("dr_no", "date_occ", "date_rptd", "area", "lat", "lon"))
+    lookup = location_lookup(rows, stations, geocodes, incomes)
+    cond = [rows.lat.eqNullSafe(lookup.lat), rows.lon.eqNullSafe(lookup.lon), rows.area.eqNullSafe(lookup.area)]
+    joined = rows.join(lookup, cond, "left")
+    return joined.select(rows.dr_no, "occ_date", "rptd_date", "zip_code", "income", "division",
+                         "assigned_km", "nearest_km")
 
 
 __all__ = ["STRATEGIES", "enrich_income_zip", "enrich_assigned_station", "enrich_nearest_distance",
