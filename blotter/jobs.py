@@ -281,22 +281,31 @@ def premise_text_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- enrichment
 
+ENRICHMENT_PLANS = {
+    "enrich_income_zip": lambda t, s: enrichment.enrich_income_zip(t.extract(OLDER_EXTRACT), t.geocodes, t.incomes, s),
+    "enrich_assigned_station": lambda t, s: enrichment.enrich_assigned_station(t.incidents, t.stations, s),
+    "enrich_nearest_distance": lambda t, s: enrichment.enrich_nearest_distance(t.incidents, t.stations, s),
+}
+
+
+def _enrich(spark: SparkSession, data_dir: str, job: str, strategy: str) -> DataFrame:
+    df = ENRICHMENT_PLANS[job](Tables(spark, data_dir), strategy)
+    return write_and_read(spark, df, output_dir(spark, f"{job}/{strategy}"))
+
+
 def enrich_income_zip(spark: SparkSession, data_dir: str, strategy: str = "broadcast") -> DataFrame:
-    t = Tables(spark, data_dir)
-    df = enrichment.enrich_income_zip(t.extract(OLDER_EXTRACT), t.geocodes, t.incomes, strategy)
-    return write_and_read(spark, df, output_dir(spark, f"enrich_income_zip/{strategy}"))
+    """Older-extract incidents in the income-extreme ZIP codes, written under the chosen strategy."""
+    return _enrich(spark, data_dir, "enrich_income_zip", strategy)
 
 
 def enrich_assigned_station(spark: SparkSession, data_dir: str, strategy: str = "broadcast") -> DataFrame:
-    t = Tables(spark, data_dir)
-    df = enrichment.enrich_assigned_station(t.incidents, t.stations, strategy)
-    return write_and_read(spark, df, output_dir(spark, f"enrich_assigned_station/{strategy}"))
+    """Every incident with its assigned station, written under the chosen strategy."""
+    return _enrich(spark, data_dir, "enrich_assigned_station", strategy)
 
 
 def enrich_nearest_distance(spark: SparkSession, data_dir: str, strategy: str = "broadcast") -> DataFrame:
-    t = Tables(spark, data_dir)
-    df = enrichment.enrich_nearest_distance(t.incidents, t.stations, strategy)
-    return write_and_read(spark, df, output_dir(spark, f"enrich_nearest_distance/{strategy}"))
+    """Firearm incidents with nearest-station distance and assigned division, under the chosen strategy."""
+    return _enrich(spark, data_dir, "enrich_nearest_distance", strategy)
 
 
 def incident_enrichment_full(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -305,36 +314,24 @@ def incident_enrichment_full(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_and_read(spark, df, output_dir(spark, "incident_enrichment_full"))
 
 
-ENRICHMENT_JOBS = {
-    "enrich_income_zip": enrich_income_zip,
-    "enrich_assigned_station": enrich_assigned_station,
-    "enrich_nearest_distance": enrich_nearest_distance,
-}
-
-
 def join_strategy_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run each enrichment under every strategy; compare each output with broadcast's.
 
-    Each run's physical plan is written next to its output.  Outputs are
-    compared as multisets with ``exceptAll`` in both directions.
+    Each run's physical plan is written as JSON beside the outputs.  Outputs
+    are compared as multisets with ``exceptAll`` in both directions.
     """
     rows = []
     plan_root = output_dir(spark, "join_strategy_plans")
-    for job, fn in ENRICHMENT_JOBS.items():
-        outputs = {s: fn(spark, data_dir, s) for s in STRATEGIES}
+    tables = Tables(spark, data_dir)
+    for job in ENRICHMENT_PLANS:
+        outputs = {s: _enrich(spark, data_dir, job, s) for s in STRATEGIES}
         base = outputs["broadcast"]
-        for s, df in outputs.items():
-            t = Tables(spark, data_dir)
-            plan_df = {"enrich_income_zip": lambda: enrichment.enrich_income_zip(
-                           t.extract(OLDER_EXTRACT), t.geocodes, t.incomes, s),
-                       "enrich_assigned_station": lambda: enrichment.enrich_assigned_station(t.incidents, t.stations, s),
-                       "enrich_nearest_distance": lambda: enrichment.enrich_nearest_distance(t.incidents, t.stations, s),
-                       }[job]()
-            plan = enrichment.physical_plan(plan_df)
-            spark.createDataFrame([(job, s, plan)], "job string, strategy string, plan string") \
-                .write.mode("overwrite").json(f"{plan_root}/{job}/{s}")
+        for strategy, df in outputs.items():
+            plan = enrichment.physical_plan(ENRICHMENT_PLANS[job](tables, strategy))
+            spark.createDataFrame([(job, strategy, plan)], "job string, strategy string, plan string") \
+                .write.mode("overwrite").json(f"{plan_root}/{job}/{strategy}")
             same = df.exceptAll(base).isEmpty() and base.exceptAll(df).isEmpty()
-            rows.append((job, s, df.count(), same))
+            rows.append((job, strategy, df.count(), same))
     return spark.createDataFrame(rows, "job string, strategy string, row_count bigint, same_as_broadcast boolean")
 
 
