@@ -74,8 +74,10 @@ def has_code_prefix(code, prefix: str = FIREARM_PREFIX) -> Column:
     """True when an integer code written in decimal starts with ``prefix``.
 
     So prefix '1' matches 1, 10, 100-199 and 1000; a null code never matches.
+    The null test is written out so that it reaches the Parquet reader.
     """
-    return F.coalesce(_col(code).cast("string").startswith(prefix), F.lit(False))
+    code = _col(code)
+    return code.isNotNull() & code.cast("string").startswith(prefix)
 
 
 def is_firearm(code="weapon_used_cd") -> Column:
@@ -83,9 +85,12 @@ def is_firearm(code="weapon_used_cd") -> Column:
 
 
 def valid_coordinates(lat="lat", lon="lon") -> Column:
-    """Both coordinates present and neither is zero."""
+    """Both coordinates present and neither is zero (never null).
+
+    Written as plain comparisons so that the scan can skip row groups.
+    """
     lat, lon = _col(lat), _col(lon)
-    return F.coalesce((lat != 0) & (lon != 0), F.lit(False))
+    return lat.isNotNull() & lon.isNotNull() & (lat != 0) & (lon != 0)
 
 
 def income_band(income) -> Column:
