@@ -22,6 +22,7 @@ Three patterns are used:
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -173,18 +174,66 @@ def id_partials(batch: DataFrame) -> DataFrame:
 
 def run_dedup_incidents(spark, source, checkpoint, output, max_files=None, once=True):
     def write(batch: DataFrame, batch_id: int) -> None:
-        id_partials(batch).write.mode("overwrite").parquet(f"{output}/batch={batch_id}")
+        id_partials(batch).write.mode("overwrite").parquet(f"{output}/partials/batch={batch_id}")
     writer = read_incident_stream(spark, source, max_files).writeStream.foreachBatch(write)
     return _run(writer, checkpoint, once)
 
 
-def read_dedup_incidents(spark: SparkSession, output: str) -> DataFrame:
-    """One row per identifier, combining every batch's partials."""
-    parts = spark.read.schema("dr_no bigint, row_count bigint, first_report_date date, batch bigint").parquet(output)
+_PARTIAL_SCHEMA = "dr_no bigint, row_count bigint, first_report_date date, batch bigint"
+_SNAPSHOT_SCHEMA = "dr_no bigint, row_count bigint, first_report_date date, upto bigint"
+
+
+def _combine(parts: DataFrame) -> DataFrame:
     return parts.groupBy("dr_no").agg(F.sum("row_count").cast("bigint").alias("row_count"),
                                       F.min("first_report_date").alias("first_report_date"))
 
 
+def _latest_snapshot(spark: SparkSession, output: str):
+    """(last batch covered, snapshot table) of the newest snapshot, or (None, None)."""
+    try:
+        snaps = spark.read.schema(_SNAPSHOT_SCHEMA).parquet(f"{output}/snapshots")
+    except AnalysisException:
+        return None, None
+    return snaps.agg(F.max("upto")).first()[0], snaps
+
+
+def _since_snapshot(spark: SparkSession, output: str, until=None) -> DataFrame:
+    """The newest snapshot plus the partials after it (up to batch ``until`` when given)."""
+    upto, snaps = _latest_snapshot(spark, output)
+    parts = spark.read.schema(_PARTIAL_SCHEMA).parquet(f"{output}/partials")
+    if until is not None:
+        parts = parts.where(F.col("batch") <= until)
+    if upto is None:
+        return _combine(parts)
+    base = snaps.where(F.col("upto") == upto).drop("upto")
+    later = parts.where(F.col("batch") > upto).drop("batch")
+    return _combine(base.unionByName(later))
+
+
+def read_dedup_incidents(spark: SparkSession, output: str) -> DataFrame:
+    """One row per identifier: the latest snapshot plus the partials written after it.
+
+    Folder names carry the batch ids, so partials a snapshot already covers
+    are skipped by partition pruning without being read.
+    """
+    return _since_snapshot(spark, output)
+
+
+def compact_dedup_incidents(spark: SparkSession, output: str) -> int:
+    """Fold the partials written so far into a new snapshot; returns the last batch it covers.
+
+    Earlier snapshots and partials stay in place; readers stop reading what
+    the newest snapshot covers.  Partials that arrive while compacting are
+    left for the next snapshot.
+    """
+    last = spark.read.schema(_PARTIAL_SCHEMA).parquet(f"{output}/partials").agg(F.max("batch")).first()[0]
+    upto, _ = _latest_snapshot(spark, output)
+    if last is None or (upto is not None and upto >= last):
+        return upto if upto is not None else -1
+    _since_snapshot(spark, output, until=last).write.mode("overwrite").parquet(f"{output}/snapshots/upto={last}")
+    return last
+
+
 # --- appended rows -----------------------------------------------------------
 
 def late_report_alerts(stream: DataFrame, threshold_days: int = 365) -> DataFrame:

@@ -77,3 +77,22 @@ def test_incremental_load_writes_each_row_once(spark, tiny, scratch):
     streams.run_incremental_load(spark, f"{live}/*", ck, out)
     got = spark.read.parquet(out).select("dr_no", "date_rptd", "date_occ", "area", "lat", "lon")
     assert_same_rows(got.collect(), duck_rows(tiny, CHECKS["incremental_load_incidents"]))
+
+
+def test_dedup_compaction_keeps_the_answer(spark, tiny, staged):
+    scratch, src = staged
+    ck, out, live = f"{scratch}/ck", f"{scratch}/out", f"{scratch}/live"
+    os.makedirs(live)
+    files = sorted(os.listdir(src))
+    for f in files[:2]:
+        os.rename(f"{src}/{f}", f"{live}/{f}")
+    streams.run_dedup_incidents(spark, f"{live}/*", ck, out, max_files=1)
+    covered = streams.compact_dedup_incidents(spark, out)
+    assert covered == 1
+    for f in files[2:]:
+        os.rename(f"{src}/{f}", f"{live}/{f}")
+    streams.run_dedup_incidents(spark, f"{live}/*", ck, out, max_files=1)
+    want = duck_rows(tiny, CHECKS["stream_dedup_incidents"])
+    assert_same_rows(streams.read_dedup_incidents(spark, out).collect(), want)
+    assert streams.compact_dedup_incidents(spark, out) == 5
+    assert_same_rows(streams.read_dedup_incidents(spark, out).collect(), want)
