@@ -107,23 +107,31 @@ def quarantine_split(incidents: DataFrame):
 
 
 def data_quality_summary(extracts: dict) -> DataFrame:
-    tagged = quality_checks(tag_source(extracts))
-    base = tagged.groupBy("source").agg(
-        F.count(F.lit(1)).alias("row_count"),
-        F.count_if("bad_occ_date").alias("bad_occ_date"),
-        F.count_if("bad_rptd_date").alias("bad_rptd_date"),
-        F.count_if("bad_coordinates").alias("zero_or_null_coordinates"),
-        F.count_if(F.col("vict_descent").isNull()).alias("null_descent"),
-        F.count_if("rptd_before_occ").alias("rptd_before_occ"))
-    src = tag_source(extracts)
-    repeated_rows = (versions(src, ["source"]).groupBy("source")
-                     .agg((F.sum("n") - F.count(F.lit(1))).cast("bigint").alias("repeated_rows")))
-    repeated_ids = (src.groupBy("source", "dr_no").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= 2)
+    """Per extract: rows, bad dates, bad coordinates, null descent, reversed dates, repeats.
+
+    Every count depends only on a row's content, so the rows are first
+    reduced to distinct versions with their repeat count (one shuffle,
+    combined on the map side), and every check then runs once per version,
+    weighted by that count.
+    """
+    v = quality_checks(versions(tag_source(extracts), ["source"]))
+
+    def weighted(flag):
+        return F.sum(F.when(flag, F.col("n")).otherwise(0)).cast("bigint")
+
+    base = v.groupBy("source").agg(
+        F.sum("n").cast("bigint").alias("row_count"),
+        weighted(F.col("bad_occ_date")).alias("bad_occ_date"),
+        weighted(F.col("bad_rptd_date")).alias("bad_rptd_date"),
+        weighted(F.col("bad_coordinates")).alias("zero_or_null_coordinates"),
+        weighted(F.col("vict_descent").isNull()).alias("null_descent"),
+        weighted(F.col("rptd_before_occ")).alias("rptd_before_occ"),
+        (F.sum("n") - F.count(F.lit(1))).cast("bigint").alias("repeated_rows"))
+    repeated_ids = (v.groupBy("source", "dr_no").agg(F.sum("n").alias("c")).where(F.col("c") >= 2)
                     .groupBy("source").agg(F.count(F.lit(1)).alias("repeated_ids")))
-    return (base.join(repeated_rows, "source", "left").join(repeated_ids, "source", "left")
+    return (base.join(repeated_ids, "source", "left")
             .select("source", "row_count", "bad_occ_date", "bad_rptd_date", "zero_or_null_coordinates",
-                    "null_descent", "rptd_before_occ",
-                    F.coalesce("repeated_rows", F.lit(0)).cast("bigint").alias("repeated_rows"),
+                    "null_descent", "rptd_before_occ", "repeated_rows",
                     F.coalesce("repeated_ids", F.lit(0)).cast("bigint").alias("repeated_ids")))
 
 
