@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from blotter.functions.dates import days_between, epoch_seconds, format_timestamp, parse_date, parse_local_timestamp
 from blotter.functions.labels import (NO_INCOME_ROW, age_band, descent_label, income_band, is_firearm,
                                       part_of_day, valid_coordinates, weapon_group)
-from blotter.operators.joins import zip_as_int
+from blotter.operators.joins import join_on_coordinates, zip_as_int
 from blotter.operators.locations import with_assigned_distance
 from blotter.operators.nearest import with_nearest
 from blotter.operators.ranking import top_k_with_ties
@@ -142,7 +142,7 @@ def late_reports_by_area(incidents: DataFrame, threshold_days: int = 365) -> Dat
 
 def reverse_geocode(incidents: DataFrame, geocodes: DataFrame) -> DataFrame:
     rows = incidents.select("dr_no", "lat", "lon")
-    return rows.join(geocodes.select("lat", "lon", "zipcode"), ["lat", "lon"]).select("dr_no", "lat", "lon", "zipcode")
+    return join_on_coordinates(rows, geocodes.select("lat", "lon", "zipcode")).select("dr_no", "lat", "lon", "zipcode")
 
 
 def incident_station_distance(incidents: DataFrame, stations: DataFrame) -> DataFrame:

@@ -88,3 +88,29 @@ def test_native_distance_agrees_with_converged_udf(spark):
         (F.lit(33.7) + F.rand(3) * 0.6).alias("c"), (F.lit(-118.7) + F.rand(4) * 0.6).alias("d"))
     out = with_geodesic_km(df, "a", "b", "c", "d", "km").withColumn("u", vincenty_udf()("a", "b", "c", "d"))
     assert out.agg(F.max(F.abs(F.col("km") - F.col("u")))).first()[0] < 1e-9
+
+
+def test_epoch_round_trip_in_session_zone(spark):
+    from blotter.functions.dates import format_epoch, parse_epoch
+    df = one_col(spark, ["1/8/2020 12:30:00 PM", "junk"], "string")
+    got = df.select(parse_epoch("v").alias("e")).select("e", format_epoch("e").alias("t")).collect()
+    assert got[0].e == 1578486600 and got[0].t == "2020-01-08 12:30:00"
+    assert got[1].e is None and got[1].t is None
+
+
+def test_numbered_top_k_cuts_ties_by_tie_breaker(spark):
+    from blotter.operators.ranking import top_k_numbered, top_k_with_ties
+    df = spark.createDataFrame([(1, 1, 5), (1, 2, 4), (1, 3, 3), (1, 4, 3), (2, 1, 1)], "g int, m int, c int")
+    numbered = sorted((r.g, r.m) for r in top_k_numbered(df, ["g"], "c", [F.col("m")], 3).collect())
+    assert numbered == [(1, 1), (1, 2), (1, 3), (2, 1)]
+    tied = sorted((r.g, r.m) for r in top_k_with_ties(df, ["g"], "c", 3).collect())
+    assert tied == [(1, 1), (1, 2), (1, 3), (1, 4), (2, 1)]
+
+
+def test_coordinate_join_is_exact_and_repeats_fan_out(spark):
+    from blotter.operators.joins import join_on_coordinates
+    pts = spark.createDataFrame([(1, 34.0, -118.0), (2, 34.00001, -118.0), (3, None, -118.0)], "id int, lat double, lon double")
+    geo = spark.createDataFrame([(34.0, -118.0, "90001"), (34.0, -118.0, "90002"), (None, -118.0, "x")],
+                                "lat double, lon double, zipcode string")
+    got = sorted((r.id, r.zipcode) for r in join_on_coordinates(pts, geo).collect())
+    assert got == [(1, "90001"), (1, "90002")]
