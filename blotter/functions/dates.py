@@ -43,7 +43,16 @@ def epoch_seconds(ts) -> Column:
 
 
 def format_timestamp(ts, pattern: str = TEXT_PATTERN) -> Column:
-    return F.date_format(_col(ts), pattern)
+    """Format a timestamp as text.
+
+    The default pattern of a zone-free timestamp is produced by a plain
+    cast, so the text never shifts with the session time zone (not even
+    for a wall-clock time inside a daylight-saving gap).
+    """
+    ts = _col(ts)
+    if pattern == TEXT_PATTERN:
+        return ts.cast("timestamp_ntz").cast("string")
+    return F.date_format(ts, pattern)
 
 
 def parse_epoch(c, pattern: str = DATE_PATTERN) -> Column:

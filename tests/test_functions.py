@@ -114,3 +114,16 @@ def test_coordinate_join_is_exact_and_repeats_fan_out(spark):
                                 "lat double, lon double, zipcode string")
     got = sorted((r.id, r.zipcode) for r in join_on_coordinates(pts, geo).collect())
     assert got == [(1, "90001"), (1, "90002")]
+
+
+def test_incident_timestamps_do_not_shift_with_session_zone(spark):
+    from blotter.plans.summaries import incident_timestamps
+    from helpers import incidents
+    df = incidents(spark, [{"dr_no": 1, "date_occ": "1/8/2020 12:30:00 PM"}, {"dr_no": 2, "date_occ": "3/8/2020 02:30:00 AM"}])
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        got = sorted((r.dr_no, r.occurred_epoch, r.occurred_text) for r in incident_timestamps(df).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert got == [(1, 1578486600, "2020-01-08 12:30:00"), (2, 1583634600, "2020-03-08 02:30:00")]
