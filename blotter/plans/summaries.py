@@ -24,14 +24,13 @@ from blotter.plans.reports import monthly_counts
 
 
 def count_by_extract(extracts: dict) -> DataFrame:
-    """Rows per extract (by table name) and for all together."""
-    parts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("source"), "row_count")
-             for name, df in extracts.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    total = out.agg(F.sum("row_count").cast("bigint").alias("row_count")).select(F.lit("all").alias("source"), "row_count")
-    return out.unionByName(total)
+    """Rows per extract (by table name) and for all together, in one pass (a rollup)."""
+    tagged = None
+    for name, df in extracts.items():
+        part = df.select(F.lit(name).alias("source"))
+        tagged = part if tagged is None else tagged.unionByName(part)
+    return (tagged.rollup("source").agg(F.count(F.lit(1)).alias("row_count"))
+            .select(F.coalesce("source", F.lit("all")).alias("source"), "row_count"))
 
 
 def monthly_counts_by_area(incidents: DataFrame) -> DataFrame:
