@@ -132,3 +132,17 @@ def test_grid_search_equals_literal_pairing_for_large_facility_sets(spark):
     assert grid.keys() == full.keys()
     for k, (prec, km) in full.items():
         assert grid[k][0] == prec and abs(grid[k][1] - km) < 1e-9
+
+
+def test_results_do_not_depend_on_partition_count(spark, tiny):
+    from blotter import jobs
+    names = ["peak_months", "nearest_distance_by_division", "duplicate_incident_ids", "repeat_location_incidents"]
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for parts in ("1", "7"):
+            spark.conf.set("spark.sql.shuffle.partitions", parts)
+            results.append({n: normalise(getattr(jobs, n)(spark, tiny).collect()) for n in names})
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
+    assert results[0] == results[1]
