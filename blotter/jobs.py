@@ -48,21 +48,25 @@ def descent_by_income_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def assigned_distance_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean km from firearm incidents to their assigned station, per report year."""
     t = Tables(spark, data_dir)
     return reports.assigned_distance_by_year(t.incidents, t.stations)
 
 
 def assigned_distance_by_division(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean km from firearm incidents to their assigned station, per division."""
     t = Tables(spark, data_dir)
     return reports.assigned_distance_by_division(t.incidents, t.stations)
 
 
 def nearest_distance_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean km from firearm incidents to the nearest station, per report year."""
     t = Tables(spark, data_dir)
     return reports.nearest_distance_by_year(t.incidents, t.stations)
 
 
 def nearest_distance_by_division(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean km to the nearest station, grouped by the assigned division."""
     t = Tables(spark, data_dir)
     return reports.nearest_distance_by_division(t.incidents, t.stations)
 
@@ -70,86 +74,105 @@ def nearest_distance_by_division(spark: SparkSession, data_dir: str) -> DataFram
 # ----------------------------------------------------------------- summaries
 
 def count_incidents_by_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of each extract and of both together."""
     t = Tables(spark, data_dir)
     return summaries.count_by_extract({n: t.extract(n) for n in EXTRACTS})
 
 
 def monthly_counts_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incidents per area, occurrence year and month."""
     return summaries.monthly_counts_by_area(Tables(spark, data_dir).incidents)
 
 
 def peak_months_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top-three occurrence months of each area and year, ties kept."""
     return summaries.peak_months_by_area(Tables(spark, data_dir).incidents)
 
 
 def part_of_day_by_premise(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incidents per premise description and part of the day."""
     return summaries.part_of_day_by_premise(Tables(spark, data_dir).incidents)
 
 
 def part_of_day_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Street incidents per occurrence year and part of the day."""
     return summaries.part_of_day_by_year(Tables(spark, data_dir).incidents)
 
 
 def firearm_share_by_area_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of firearm incidents per area and report year."""
     return summaries.firearm_share_by_area_year(Tables(spark, data_dir).incidents)
 
 
 def station_monthly_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incidents per police division and report month."""
     t = Tables(spark, data_dir)
     return summaries.station_monthly_load(t.incidents, t.stations)
 
 
 def mocode_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Occurrences of each modus operandi code, and rows carrying it."""
     return summaries.mocode_frequency(Tables(spark, data_dir).incidents)
 
 
 def busiest_divisions_top_n(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty divisions with the most firearm incidents."""
     t = Tables(spark, data_dir)
     return summaries.busiest_divisions(t.incidents, t.stations, n=20)
 
 
 def descent_by_zip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Victim descent counts per geocoded ZIP code."""
     t = Tables(spark, data_dir)
     return summaries.descent_by_zip(t.incidents, t.geocodes)
 
 
 def incidents_by_income_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Geocoded incidents per income band of their ZIP code."""
     t = Tables(spark, data_dir)
     return summaries.incidents_by_income_band(t.incidents, t.geocodes, t.incomes)
 
 
 def report_delay_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reporting delay statistics per occurrence year."""
     return summaries.report_delay_by_year(Tables(spark, data_dir).incidents)
 
 
 def late_reports_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incidents reported more than a year late, per area and report year."""
     return summaries.late_reports_by_area(Tables(spark, data_dir).incidents)
 
 
 def clean_incomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ZIP-code incomes as integers."""
     return prepared.clean_incomes(Tables(spark, data_dir).incomes)
 
 
 def income_extreme_zips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three richest and three poorest ZIP codes."""
     return prepared.income_extremes(Tables(spark, data_dir).incomes, 3)
 
 
 def reverse_geocode_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ZIP code text of every incident by exact coordinate match."""
     t = Tables(spark, data_dir)
     return summaries.reverse_geocode(t.incidents, t.geocodes)
 
 
 def incident_station_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Km from every incident to its assigned station."""
     t = Tables(spark, data_dir)
     return summaries.incident_station_distance(t.incidents, t.stations)
 
 
 def nearest_station_per_incident(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nearest station and its distance for every incident with valid coordinates."""
     t = Tables(spark, data_dir)
     return summaries.nearest_station_per_incident(t.incidents, t.stations)
 
 
 def incident_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both date texts as local timestamps, with epoch seconds and text."""
     return summaries.incident_timestamps(Tables(spark, data_dir).incidents)
 
 
@@ -161,32 +184,39 @@ def load_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_crime_codes_per_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five most frequent offence codes of each area, ties kept."""
     return summaries.top_crime_codes_per_area(Tables(spark, data_dir).incidents, k=5)
 
 
 def weapon_group_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incidents per occurrence year and weapon group."""
     return summaries.weapon_group_by_year(Tables(spark, data_dir).incidents)
 
 
 def victim_age_band_by_sex(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incidents per victim age band and sex."""
     return summaries.victim_age_band_by_sex(Tables(spark, data_dir).incidents)
 
 
 def year_over_year_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each area's yearly count beside the previous year's."""
     return summaries.year_over_year_change(Tables(spark, data_dir).incidents)
 
 
 def zip_incident_income(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ZIP code: income, income rank and geocoded incidents."""
     t = Tables(spark, data_dir)
     return summaries.zip_incident_income(t.incidents, t.geocodes, t.incomes)
 
 
 def unmatched_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per area, valid-coordinate incidents the geocodes do not know."""
     t = Tables(spark, data_dir)
     return summaries.unmatched_coordinates(t.incidents, t.geocodes)
 
 
 def zip_without_income(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Geocoded ZIP texts without an income row, with their incidents."""
     t = Tables(spark, data_dir)
     return summaries.zip_without_income(t.incidents, t.geocodes, t.incomes)
 
@@ -197,31 +227,37 @@ def street_by_part_of_day_batches(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def station_distance_by_sql_function(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Assigned-station distance through a SQL-registered vectorised function."""
     t = Tables(spark, data_dir)
     return summaries.station_distance_by_sql_function(spark, t.incidents, t.stations)
 
 
 def station_distance_by_vectorised_udf(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Assigned-station distance through a vectorised column function."""
     t = Tables(spark, data_dir)
     return summaries.station_distance_by_vectorised_udf(t.incidents, t.stations)
 
 
 def assigned_station_by_broadcast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incidents with their assigned station by broadcast hash join."""
     t = Tables(spark, data_dir)
     return enrichment.enrich_assigned_station(t.incidents, t.stations, "broadcast")
 
 
 def assigned_station_by_sort_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incidents with their assigned station by sort-merge join."""
     t = Tables(spark, data_dir)
     return enrichment.enrich_assigned_station(t.incidents, t.stations, "merge")
 
 
 def assigned_station_by_shuffle_hash(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incidents with their assigned station by shuffled hash join."""
     t = Tables(spark, data_dir)
     return enrichment.enrich_assigned_station(t.incidents, t.stations, "shuffle_hash")
 
 
 def assigned_station_by_nested_loop(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incidents with their assigned station by filtered Cartesian product against the small station table."""
     t = Tables(spark, data_dir)
     return enrichment.enrich_assigned_station(t.incidents, t.stations, "shuffle_replicate_nl")
 
@@ -234,11 +270,13 @@ def repeat_location_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------------- quality
 
 def duplicate_incident_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Identifiers on two or more rows, with their distinct versions."""
     t = Tables(spark, data_dir)
     return quality.duplicate_incident_ids({n: t.extract(n) for n in EXTRACTS})
 
 
 def distinct_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incident rows with exact repeats removed."""
     return quality.distinct_incidents(Tables(spark, data_dir).incidents)
 
 
@@ -267,15 +305,18 @@ def quarantine_invalid_incidents(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def data_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of each data problem per extract."""
     t = Tables(spark, data_dir)
     return quality.data_quality_summary({n: t.extract(n) for n in EXTRACTS})
 
 
 def crime_code_description_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Codes seen with more than one description."""
     return quality.code_description_conflicts(Tables(spark, data_dir).incidents)
 
 
 def premise_text_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Premise descriptions differing only in case or spacing."""
     return quality.premise_text_variants(Tables(spark, data_dir).incidents)
 
 
@@ -309,6 +350,7 @@ def enrich_nearest_distance(spark: SparkSession, data_dir: str, strategy: str =
 
 
 def incident_enrichment_full(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One wide row per incident: dates, ZIP, income, division and distances (written)."""
     t = Tables(spark, data_dir)
     df = enrichment.incident_enrichment_full(t.incidents, t.stations, t.geocodes, t.incomes)
     return write_and_read(spark, df, output_dir(spark, "incident_enrichment_full"))
@@ -364,69 +406,83 @@ def publish_reports(spark: SparkSession, data_dir: str, out_root: str | None = N
 # ------------------------------------------------------ distances and spatial
 
 def nearest_vs_assigned_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per division, incidents lying nearer to another station."""
     t = Tables(spark, data_dir)
     return distances.nearest_vs_assigned_mismatch(t.incidents, t.stations)
 
 
 def division_distance_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact median and 90th percentile of firearm distance per division."""
     t = Tables(spark, data_dir)
     return distances.division_distance_percentiles(t.incidents, t.stations)
 
 
 def monthly_firearm_distance_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean firearm distance to the assigned station per report month."""
     t = Tables(spark, data_dir)
     return distances.monthly_firearm_distance_trend(t.incidents, t.stations)
 
 
 def hotspot_grid_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dense 0.01-degree cells and the clusters they form."""
     return spatial.hotspot_grid_clusters(Tables(spark, data_dir).incidents, factor=5)
 
 
 def new_station_site_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three new station sites chosen greedily among geocoded locations."""
     t = Tables(spark, data_dir)
     return spatial.new_station_site_search(t.incidents, t.stations, t.geocodes, k=3)
 
 
 def incident_hotspot_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """K-means clusters of incident locations."""
     return spatial.incident_hotspot_kmeans(Tables(spark, data_dir).incidents)
 
 
 # --------------------------------------------------------------- approximate
 
 def approx_distinct_locations_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct locations per area."""
     return approximate.approx_distinct_locations_by_area(Tables(spark, data_dir).incidents)
 
 
 def approx_median_nearest_distance_by_division(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of nearest distance per division."""
     t = Tables(spark, data_dir)
     return approximate.approx_median_nearest_distance_by_division(t.incidents, t.stations)
 
 
 def approx_report_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate reporting-delay quantiles per occurrence year."""
     return approximate.approx_report_delay_quantiles(Tables(spark, data_dir).incidents)
 
 
 def heavy_hitter_crime_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offence codes making up at least 1% of incidents."""
     return approximate.heavy_hitter_crime_codes(Tables(spark, data_dir).incidents)
 
 
 def stratified_incident_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A 1% random sample of each area."""
     return approximate.stratified_sample(Tables(spark, data_dir).incidents, fraction=0.01)
 
 
 # -------------------------------------------------------------------- models
 
 def firearm_use_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Firearm probability for every newer incident, from a model fitted on the older extract."""
     t = Tables(spark, data_dir)
     return learning.firearm_use_classifier(t.older, t.newer, output_dir(spark, "models/firearm_use"))
 
 
 def case_status_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arrest probability for every newer incident, from a model fitted on the older extract."""
     t = Tables(spark, data_dir)
     return learning.case_status_classifier(t.older, t.newer, output_dir(spark, "models/case_status"))
 
 
 def daily_count_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected daily incidents per area for four weeks ahead."""
     return learning.daily_count_forecast(Tables(spark, data_dir).incidents)
 
 
@@ -442,24 +498,28 @@ def _newer_stream_source(data_dir: str) -> str:
 
 
 def stream_daily_counts_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streamed running incident counts per area and report date."""
     ck, out = _stream_dirs(spark, "daily_counts_by_area")
     streams.run_daily_counts_by_area(spark, _newer_stream_source(data_dir), ck, out)
     return spark.read.parquet(out)
 
 
 def stream_peak_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streamed top-three occurrence months of each year."""
     ck, out = _stream_dirs(spark, "peak_months")
     streams.run_peak_months(spark, _newer_stream_source(data_dir), ck, out)
     return spark.read.parquet(out)
 
 
 def stream_part_of_day_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streamed street incident counts per part of the day."""
     ck, out = _stream_dirs(spark, "part_of_day_counts")
     streams.run_part_of_day_counts(spark, _newer_stream_source(data_dir), ck, out)
     return spark.read.parquet(out)
 
 
 def stream_assigned_distance_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streamed mean firearm distance to the assigned station per report year."""
     ck, out = _stream_dirs(spark, "assigned_distance_by_year")
     streams.run_assigned_distance_by_year(spark, _newer_stream_source(data_dir), Tables(spark, data_dir).stations,
                                           ck, out)
@@ -467,24 +527,28 @@ def stream_assigned_distance_by_year(spark: SparkSession, data_dir: str) -> Data
 
 
 def stream_dedup_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streamed per-identifier row counts and first report dates."""
     ck, out = _stream_dirs(spark, "dedup_incidents")
     streams.run_dedup_incidents(spark, _newer_stream_source(data_dir), ck, out)
     return streams.read_dedup_incidents(spark, out)
 
 
 def stream_weekly_report_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streamed weekly counts per area, late rows counted in their own week."""
     ck, out = _stream_dirs(spark, "weekly_report_windows")
     streams.run_weekly_report_windows(spark, _newer_stream_source(data_dir), ck, out)
     return spark.read.parquet(out)
 
 
 def stream_district_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streamed activity sessions per reporting district."""
     ck, out = _stream_dirs(spark, "district_sessions")
     streams.run_district_sessions(spark, _newer_stream_source(data_dir), ck, out)
     return spark.read.parquet(out)
 
 
 def stream_late_report_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streamed alerts for incidents reported over a year late."""
     ck, out = _stream_dirs(spark, "late_report_alerts")
     streams.run_late_report_alerts(spark, _newer_stream_source(data_dir), ck, out)
     return spark.read.parquet(out)
