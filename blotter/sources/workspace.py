@@ -13,13 +13,22 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
+_CHOSEN: dict[str, str] = {}
+
+
 def shared_dir(spark: SparkSession) -> str:
-    """The session's shared folder, registered as the checkpoint directory."""
+    """The session's shared folder, registered as the checkpoint directory.
+
+    ``spark.checkpoint.dir`` when the session names one.  Otherwise (a local
+    run or a test) the context's checkpoint folder if one was set, else a
+    new temporary folder; the choice is remembered for the application, so
+    every job of the run uses the same folder.  Core settings cannot be
+    changed on a running session, so the setting itself is never written.
+    """
     sc = spark.sparkContext
-    path = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        path = tempfile.mkdtemp(prefix="blotter-")
-        spark.conf.set("spark.checkpoint.dir", path)
+        path = _CHOSEN.setdefault(sc.applicationId, sc.getCheckpointDir() or tempfile.mkdtemp(prefix="blotter-"))
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(path)
     return path.rstrip("/")
