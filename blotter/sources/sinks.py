@@ -20,7 +20,12 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by=Non
 
 
 def write_and_read(spark: SparkSession, df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
-    """Write ``df`` and return the written table (cuts the lineage)."""
+    """Write ``df`` and return the written table (cuts the lineage).
+
+    The returned DataFrame reads the files written now; a later run that
+    replaces the folder makes it stale, as with any replaced table, so read
+    the folder again after a rerun.
+    """
     write_table(df, path, fmt)
     reader = spark.read.format(fmt).schema(df.schema)
     if fmt == "csv":

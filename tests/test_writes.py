@@ -18,10 +18,11 @@ def test_publish_reports_replaces_output_and_repeats_rows(spark, tiny, scratch):
 
 def test_load_incidents_writes_one_row_per_input_row(spark, tiny):
     typed = jobs.load_incidents(spark, tiny)
-    assert typed.count() == Tables(spark, tiny).incidents.count()
+    rows = typed.count()
+    assert rows == Tables(spark, tiny).incidents.count()
     assert dict(typed.dtypes)["date_occ"] == "date" and dict(typed.dtypes)["date_rptd"] == "date"
-    again = jobs.load_incidents(spark, tiny)
-    assert again.count() == typed.count()
+    # a rerun replaces the files, so only the DataFrame it returns is read from here on
+    assert jobs.load_incidents(spark, tiny).count() == rows
 
 
 def test_quarantine_job_writes_clean_and_quarantine_tables(spark, tiny):
