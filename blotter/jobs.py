@@ -329,9 +329,9 @@ ENRICHMENT_PLANS = {
 }
 
 
-def _enrich(spark: SparkSession, data_dir: str, job: str, strategy: str) -> DataFrame:
+def _enrich(spark: SparkSession, data_dir: str, job: str, strategy: str, folder: str | None = None) -> DataFrame:
     df = ENRICHMENT_PLANS[job](Tables(spark, data_dir), strategy)
-    return write_and_read(spark, df, output_dir(spark, f"{job}/{strategy}"))
+    return write_and_read(spark, df, output_dir(spark, folder or f"{job}/{strategy}"))
 
 
 def enrich_income_zip(spark: SparkSession, data_dir: str, strategy: str = "broadcast") -> DataFrame:
@@ -366,7 +366,7 @@ def join_strategy_study(spark: SparkSession, data_dir: str) -> DataFrame:
     plan_root = output_dir(spark, "join_strategy_plans")
     tables = Tables(spark, data_dir)
     for job in ENRICHMENT_PLANS:
-        outputs = {s: _enrich(spark, data_dir, job, s) for s in STRATEGIES}
+        outputs = {s: _enrich(spark, data_dir, job, s, f"join_strategy_study/{job}/{s}") for s in STRATEGIES}
         base = outputs["broadcast"]
         for strategy, df in outputs.items():
             plan = enrichment.physical_plan(ENRICHMENT_PLANS[job](tables, strategy))
