@@ -17,23 +17,23 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.llm.text import SPACE, bind, filled, held_out, materialise, table, words
+from blotter.llm.text import SPACE, bind, filled, held_out, table, words
 
 #: Words in a window whose second occurrence counts as repetition.
 WINDOW = 8
 
-#: What a learned rule may test: name and expression over the statistics.
+#: What a learned rule may test: name and SQL expression over the statistics.
 FEATURES = {
-    "n_words": F.col("n_words"),
-    "mean_word_chars": F.col("word_chars") / F.greatest("n_words", F.lit(1)),
-    "symbols_per_word": F.col("n_symbols") / F.greatest("n_words", F.lit(1)),
-    "dup_lines_share": F.col("n_dup_lines") / F.greatest("n_lines", F.lit(1)),
-    "repeat_share": F.col("n_repeat_words") / F.greatest("n_words", F.lit(1)),
-    "capitals_share": F.col("n_capitals") / F.greatest("word_chars", F.lit(1)),
-    "digits_share": F.col("n_digits") / F.greatest("word_chars", F.lit(1)),
-    "exclamations_per_word": F.col("n_exclamations") / F.greatest("n_words", F.lit(1)),
-    "words_per_line": F.col("n_words") / F.greatest("n_lines", F.lit(1)),
-    "distinct_share": F.col("n_distinct_words") / F.greatest("n_words", F.lit(1)),
+    "n_words": "n_words",
+    "mean_word_chars": "word_chars / greatest(n_words, 1)",
+    "symbols_per_word": "n_symbols / greatest(n_words, 1)",
+    "dup_lines_share": "n_dup_lines / greatest(n_lines, 1)",
+    "repeat_share": "n_repeat_words / greatest(n_words, 1)",
+    "capitals_share": "n_capitals / greatest(word_chars, 1)",
+    "digits_share": "n_digits / greatest(word_chars, 1)",
+    "exclamations_per_word": "n_exclamations / greatest(n_words, 1)",
+    "words_per_line": "n_words / greatest(n_lines, 1)",
+    "distinct_share": "n_distinct_words / greatest(n_words, 1)",
 }
 
 
@@ -119,7 +119,7 @@ class Condition:
         return column > self.threshold if self.above else column <= self.threshold
 
     def column(self) -> Column:
-        value = FEATURES[self.feature]
+        value = F.expr(FEATURES[self.feature])
         return value > self.threshold if self.above else value <= self.threshold
 
 
@@ -192,42 +192,46 @@ def verdict(rules: list[list[Condition]]) -> Column:
     return found
 
 
-def fit(statistics: DataFrame, labels: DataFrame, sample_rows: int = 20_000) -> list[list[Condition]]:
+def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000, id_col: str = "doc_id",
+        text_col: str = "text") -> list[list[Condition]]:
     """Learn rules from labelled documents that pass the fixed limits.
 
-    ``statistics`` has doc_id and the counts; ``labels`` has doc_id and quality
-    (1 good, 0 bad; null is ignored).  At most ``sample_rows`` labelled
-    documents, chosen by the hash of their id, reach the driver.
+    ``labels`` has doc_id and quality (1 good, 0 bad; null is ignored; of
+    several labels the lowest counts).  At most ``sample_rows`` documents,
+    chosen by the hash of their id, are measured and reach the driver.
     """
-    labelled = (labels.where(F.col("quality").isNotNull()).groupBy("doc_id").agg(F.min("quality").alias("quality"))
-                .join(statistics.where(~base_failed()), "doc_id")
-                .select((F.col("quality") == 0).alias("bad"), *[f.cast("double").alias(n) for n, f in FEATURES.items()],
-                        F.xxhash64("doc_id").alias("draw")))
-    rows = labelled.orderBy("draw", *FEATURES).limit(sample_rows).drop("draw").collect()
+    sample = (labels.where("quality is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))
+              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows))
+    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    rows = (with_statistics(texts.join(F.broadcast(sample), "doc_id"))  # sample_rows pairs of numbers at most
+            .select("doc_id", "quality", "stats.*").where(~base_failed())
+            .select((F.col("quality") == 0).cast("double"), *[F.expr(f).cast("double") for f in FEATURES.values()])
+            .collect())
     if not rows:
         return []
-    data = np.array(rows, float)
+    data = np.array(sorted(rows), float)
     return learn_rules(data[:, 1:], data[:, 0] == 1, list(FEATURES))
 
 
-def judge(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Statistics and verdict for each document.
+def judge(docs: DataFrame, rules: list[list[Condition]], text_col: str = "text") -> DataFrame:
+    """Add ``verdict``: the counts, base_failed, rule (number of the rule that rejects the text, else null), kept.
 
-    Returns one row per input row: id, the counts, base_failed, rule (number
-    of the learned rule that rejects it, else null) and kept.  Null and empty
-    texts have no words and fail the fixed limits.  Without usable labels only
-    the fixed limits apply.  Repeated rows are judged alike.
+    All rows and other columns stay.  Null and empty texts have no words and
+    fail the fixed limits.  Without rules only the fixed limits apply.  Equal
+    texts are judged alike.
     """
-    stats = materialise(with_statistics(docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")))
-                        .select("doc_id", "stats.*"), "text-statistics")
-    return (stats.withColumn("base_failed", base_failed()).withColumn("rule", verdict(fit(stats, labels)))
-            .withColumn("kept", ~F.col("base_failed") & F.col("rule").isNull())
-            .withColumnRenamed("doc_id", id_col))
+    judged = with_statistics(docs.select(F.struct("*").alias("row"), F.col(text_col).alias("text")))
+    judged = (judged.select("row", "stats.*").withColumn("base_failed", base_failed())
+              .withColumn("rule", verdict(rules)).withColumn("kept", ~F.col("base_failed") & F.col("rule").isNull()))
+    fields = [c for c in judged.columns if c != "row"]
+    return judged.select(*[F.col("row")[c].alias(c) for c in docs.columns if c != "verdict"],
+                         F.struct(*fields).alias("verdict"))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Verdict on every document, with rules learned from the labelled ones outside the held-out quarter."""
     labels = table(spark, folder, "labels").where(~held_out(F.col("doc_id")))
-    judged = judge(table(spark, folder, "documents"), labels)
-    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-                         "base_failed", "kept", "rule")
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    return judge(docs, fit(docs, labels)).select(
+        "doc_id", *[f"verdict.{c}" for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                                             "base_failed", "kept", "rule")])

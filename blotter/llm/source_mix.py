@@ -48,24 +48,20 @@ def target_sizes(sources: DataFrame, weights=(1, 2, 3), most_repeats: float = 3.
             .select("source", "source_size", "target"))
 
 
-def mix(docs: DataFrame, weights=(1, 2, 3), most_repeats: float = 3.0, id_col: str = "doc_id",
-        text_col: str = "text", source_col: str = "source", seed: int = 17) -> DataFrame:
-    """How often the mix takes each document.
+def position(document: Column, seed: int) -> Column:
+    """A document's fixed place between 0 and 2 ** (2 * BUCKET_BITS)."""
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), document), 64 - 2 * BUCKET_BITS)
 
-    Returns one row per input row: id, source, size (words), source_size,
-    target (words wanted of its source), copies, taken (size times copies).
-    A source's taken words miss its target by at most about half of one
-    document, the one at the threshold.  The same input and seed give the same
-    mix, however the data is partitioned.
 
-    Null texts have size 0; a null source is a source of its own; rows that
-    repeat an id are taken or left together; a source without any word gets
-    target 0.  An empty input gives an empty result.
-    """
-    position = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(id_col)), 64 - 2 * BUCKET_BITS)
-    sized = materialise(docs.select(
+def measured(docs: DataFrame, id_col: str, text_col: str, source_col: str, seed: int) -> DataFrame:
+    """Id, source, size and position of every document: the only reading of the texts."""
+    return materialise(docs.select(
         F.col(id_col).alias("id"), F.col(source_col).alias("source"), word_count(text_col).alias("size"),
-        position.alias("position")), "document-sizes")
+        position(F.col(id_col), seed).alias("position")), "document-sizes")
+
+
+def thresholds(sized: DataFrame, weights, most_repeats: float) -> DataFrame:
+    """Per source: source_size, target, whole (copies that every document gets) and the threshold for one more."""
     coarse = F.shiftright("position", BUCKET_BITS).alias("bucket")
     histogram = materialise(sized.groupBy("source", coarse).agg(F.sum("size").alias("mass")), "size-histogram")
     targets = target_sizes(histogram.groupBy("source").agg(F.sum("mass").alias("source_size")), weights, most_repeats)
@@ -84,16 +80,52 @@ def mix(docs: DataFrame, weights=(1, 2, 3), most_repeats: float = 3.0, id_col: s
     # Inside it, positions are taken as long as that brings the sum nearer to the budget.
     inner = (_running(fine, "position").where(F.col("reached") - F.col("mass") / 2 <= F.col("rest"))
              .groupBy("source").agg((F.max("position") + 1).alias("inside")))
-    thresholds = (budgets.alias("b")
-                  .join(boundary.alias("c"), F.col("b.source").eqNullSafe(F.col("c.source")), "left")
-                  .join(inner.alias("i"), F.col("b.source").eqNullSafe(F.col("i.source")), "left")
-                  .select("b.source", "source_size", "target", "whole",
-                          F.coalesce("inside", F.shiftleft("bucket", BUCKET_BITS), F.lit(0)).alias("threshold")))
-    thresholds = materialise(thresholds, "mix-thresholds")
-    copies = F.col("whole") + F.when(F.col("position") < F.col("threshold"), 1).otherwise(0)
-    return (sized.alias("s").join(thresholds.alias("t"), F.col("s.source").eqNullSafe(F.col("t.source")))
+    found = (budgets.alias("b")
+             .join(boundary.alias("c"), F.col("b.source").eqNullSafe(F.col("c.source")), "left")
+             .join(inner.alias("i"), F.col("b.source").eqNullSafe(F.col("i.source")), "left")
+             .select("b.source", "source_size", "target", "whole",
+                     F.coalesce("inside", F.shiftleft("bucket", BUCKET_BITS), F.lit(0)).alias("threshold")))
+    return materialise(found, "mix-thresholds")
+
+
+def copies() -> Column:
+    return F.col("whole") + F.when(F.col("position") < F.col("threshold"), 1).otherwise(0)
+
+
+def mix(docs: DataFrame, weights=(1, 2, 3), most_repeats: float = 3.0, id_col: str = "doc_id",
+        text_col: str = "text", source_col: str = "source", seed: int = 17) -> DataFrame:
+    """How often the mix takes each document.
+
+    Returns one row per input row: id, source, size (words), source_size,
+    target (words wanted of its source), copies, taken (size times copies).
+    A source's taken words miss its target by at most about half of one
+    document, the one at the threshold.  The same input and seed give the same
+    mix, however the data is partitioned.
+
+    Null texts have size 0; a null source is a source of its own; rows that
+    repeat an id are taken or left together; a source without any word gets
+    target 0.  An empty input gives an empty result.
+    """
+    sized = measured(docs, id_col, text_col, source_col, seed)
+    limits = thresholds(sized, weights, most_repeats)
+    return (sized.alias("s").join(limits.alias("t"), F.col("s.source").eqNullSafe(F.col("t.source")))
+            .withColumn("copies", copies())
             .select(F.col("id").alias(id_col), F.col("s.source").alias(source_col), "size", "source_size", "target",
-                    copies.alias("copies"), (F.col("size") * copies).alias("taken")))
+                    "copies", (F.col("size") * F.col("copies")).alias("taken")))
+
+
+def mixed(docs: DataFrame, weights=(1, 2, 3), most_repeats: float = 3.0, id_col: str = "doc_id",
+          text_col: str = "text", source_col: str = "source", seed: int = 17) -> DataFrame:
+    """The mix itself: each input row as often as ``mix`` takes it, with all its columns.
+
+    Texts stay where they are: only the few rows of thresholds travel.
+    """
+    limits = thresholds(measured(docs, id_col, text_col, source_col, seed), weights, most_repeats)
+    rows = docs.select(F.struct("*").alias("row"), F.col(source_col).alias("own"),
+                       position(F.col(id_col), seed).alias("position"))
+    taken = rows.join(limits, F.col("own").eqNullSafe(F.col("source"))).withColumn("copies", copies().cast("int"))
+    return (taken.where("copies > 0").select("row", F.explode(F.sequence(F.lit(1), "copies")))
+            .select(*[F.col("row")[c].alias(c) for c in docs.columns]))
 
 
 def _running(histogram: DataFrame, by: str) -> DataFrame:
