@@ -60,9 +60,11 @@ def deduplicate(docs: DataFrame, index: str, id_col: str = "doc_id", text_col: s
     spark = docs.sparkSession
     rows = materialise(docs.select(F.col(id_col).alias("id"), F.unhex(text_digest(text_col)).alias("digest")),
                        "digests")
-    groups = rows.groupBy("digest").agg(F.min("id").alias("first_id"), F.count(F.lit(1)).alias("group_size"))
+    # Stored, because Spark would otherwise join single rows before it counts them.
+    groups = materialise(rows.groupBy("digest").agg(F.min("id").alias("first_id"),
+                                                    F.count(F.lit(1)).alias("group_size")), "digest-groups")
     known = spark.table(index).hint("merge")
-    found = materialise(groups.join(known, "digest", "left"), "digest-groups")
+    found = materialise(groups.join(known, "digest", "left"), "known-digests")
     buckets = int(spark.sql(f"DESCRIBE EXTENDED {index}").where("col_name = 'Num Buckets'").first()["data_type"])
     (groups.join(known, "digest", "left_anti").select("digest", F.col("first_id").alias("keep_id"))
      .repartition(buckets, "digest").write.insertInto(index))

@@ -235,25 +235,26 @@ def build_lexicon(docs: DataFrame, tokenizer: str, text_col: str = "text", most_
     arrays = minimal_automaton(lexicon) | {
         "ids": np.frombuffer(b"".join(ids), "<i4"), "ends": np.cumsum([0, *[len(x) // 4 for x in ids]])}
     name = f"lexicon-{uuid.uuid4().hex}"
-    folder = os.path.join(tempfile.mkdtemp(), name)  # only a source for addFile, which sends it to executors
-    os.makedirs(folder)
+    folder = tempfile.mkdtemp()  # only the source of addFile, which sends the files to every executor
     for key, array in arrays.items():
-        np.save(os.path.join(folder, f"{key}.npy"), array)
-    with open(os.path.join(folder, "tokenizer.json"), "w", encoding="utf-8") as file:
+        np.save(os.path.join(folder, f"{name}-{key}.npy"), array)
+    with open(os.path.join(folder, f"{name}-tokenizer.json"), "w", encoding="utf-8") as file:
         json.dump(definition, file)
-    docs.sparkSession.sparkContext.addFile(folder, recursive=True)
+    for file_name in sorted(os.listdir(folder)):
+        docs.sparkSession.sparkContext.addFile(os.path.join(folder, file_name))
     return name
 
 
 class Lexicon:
     """The mapped files of one lexicon, and the ids of words met lately."""
 
-    def __init__(self, folder: str):
-        with open(os.path.join(folder, "tokenizer.json"), encoding="utf-8") as file:
+    def __init__(self, path: str):
+        """``path`` is what the names of the lexicon's files start with."""
+        with open(f"{path}-tokenizer.json", encoding="utf-8") as file:
             definition = json.load(file)
         self.merger = Merger(definition)
-        self.arrays = {x[:-4]: np.asarray(np.load(os.path.join(folder, x), mmap_mode="r"))
-                       for x in os.listdir(folder) if x.endswith(".npy")}
+        self.arrays = {key: np.asarray(np.load(f"{path}-{key}.npy", mmap_mode="r"))
+                       for key in ("keys", "targets", "passed", "accepts", "start", "ids", "ends")}
         added = {x["content"]: x["id"] for x in definition["added_tokens"]}
         self.added = {text: np.array([i], "<i4").tobytes() for text, i in added.items()}
         self.marks = re.compile("(" + "|".join(map(re.escape, sorted(added, key=len, reverse=True))) + ")")

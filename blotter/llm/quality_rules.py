@@ -204,13 +204,11 @@ def fit(docs: DataFrame, labels: DataFrame, sample_rows: int = 20_000, id_col: s
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows))
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     rows = (with_statistics(texts.join(F.broadcast(sample), "doc_id"))  # sample_rows pairs of numbers at most
-            .select("doc_id", "quality", "stats.*").where(~base_failed())
-            .select((F.col("quality") == 0).cast("double"), *[F.expr(f).cast("double") for f in FEATURES.values()])
+            .select("quality", "stats.*")
+            .select(base_failed(), F.col("quality") == 0, *[F.expr(f).cast("double") for f in FEATURES.values()])
             .collect())
-    if not rows:
-        return []
-    data = np.array(sorted(rows), float)
-    return learn_rules(data[:, 1:], data[:, 0] == 1, list(FEATURES))
+    data = np.array(sorted(r for r in rows if not r[0]), float)
+    return learn_rules(data[:, 2:], data[:, 1] == 1, list(FEATURES)) if len(data) else []
 
 
 def judge(docs: DataFrame, rules: list[list[Condition]], text_col: str = "text") -> DataFrame:
@@ -228,6 +226,14 @@ def judge(docs: DataFrame, rules: list[list[Condition]], text_col: str = "text")
                          F.struct(*fields).alias("verdict"))
 
 
+def kept(docs: DataFrame, rules: list[list[Condition]], text_col: str = "text") -> DataFrame:
+    """The input rows that pass, with all their columns."""
+    judged = judge(docs.select(F.struct("*").alias("row"), F.col(text_col).alias("text")), rules)
+    # Unlike a filter, which Spark would evaluate on its own below, this computes the verdict once.
+    once = judged.select("row", F.explode(F.when(F.col("verdict.kept"), F.array(F.lit(1)))))
+    return once.select(*[F.col("row")[c].alias(c) for c in docs.columns])
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Verdict on every document, with rules learned from the labelled ones outside the held-out quarter."""
     labels = table(spark, folder, "labels").where(~held_out(F.col("doc_id")))
