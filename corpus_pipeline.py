@@ -19,7 +19,7 @@ from blotter.sources.workspace import fresh_dir
 def drop_low_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that pass the fixed limits and the rules learned from the labelled ones."""
     rules = quality_rules.fit(docs, table(spark, folder, "labels"))
-    return quality_rules.judge(docs, rules).where("verdict.kept").drop("verdict")
+    return quality_rules.kept(docs, rules)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
