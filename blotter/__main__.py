@@ -1,6 +1,6 @@
 """Run one job from the command line.
 
-    spark-submit --py-files blotter.zip -m blotter JOB DATA_DIR [--out PATH] [--format parquet|csv]
+    spark-submit --py-files blotter.zip -m blotter JOB DATA_DIR [--out PATH] [--format parquet|csv] [--strategy NAME]
     python -m blotter peak_months /data/register --out /data/reports/peak_months --format csv
 
 Without ``--out`` the result is printed (every row, full cell text).
@@ -14,6 +14,7 @@ import inspect
 from pyspark.sql import SparkSession
 
 from blotter import jobs
+from blotter.operators.joins import STRATEGIES
 from blotter.sources.sinks import write_table
 
 
@@ -29,9 +30,13 @@ def main(argv=None) -> None:
     parser.add_argument("data_dir", help="folder holding the tables as Parquet")
     parser.add_argument("--out", help="folder to write the result to (replaced)")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv"])
+    parser.add_argument("--strategy", choices=STRATEGIES, help="join strategy, for jobs that accept one")
     args = parser.parse_args(argv)
+    options = {"strategy": args.strategy} if args.strategy else {}
+    if options and "strategy" not in inspect.signature(getattr(jobs, args.job)).parameters:
+        parser.error(f"{args.job} takes no join strategy")
     spark = SparkSession.builder.appName(f"blotter-{args.job}").getOrCreate()
-    result = getattr(jobs, args.job)(spark, args.data_dir)
+    result = getattr(jobs, args.job)(spark, args.data_dir, **options)
     if args.out:
         write_table(result, args.out, args.format)
     else:

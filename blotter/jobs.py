@@ -9,6 +9,8 @@ wrote.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.operators.joins import STRATEGIES
@@ -16,10 +18,12 @@ from blotter.plans import (approximate, distances, enrichment, learning, prepare
                            summaries)
 from blotter.sources.schemas import EXTRACTS, NEWER_EXTRACT, OLDER_EXTRACT
 from blotter.sources.sinks import write_and_read, write_table
-from blotter.sources.tables import Tables
+from blotter.sources.tables import Tables, read_keyed_incidents
 from blotter.sources.workspace import fresh_dir, output_dir
 from blotter.streaming import jobs as streams
 
+log = logging.getLogger(__name__)
+
 
 def peak_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Busiest three months of each occurrence year, ties kept."""
@@ -177,10 +181,12 @@ def incident_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the typed, stacked incident table and return it as written."""
-    path = output_dir(spark, "typed_incidents")
+    """Write the typed, stacked incident table, log its row count and return it as written."""
+    path = output_dir(spark, data_dir, "typed_incidents")
     typed = summaries.typed_incidents(Tables(spark, data_dir).incidents)
-    return write_and_read(spark, typed, path)
+    written = write_and_read(spark, typed, path)
+    log.info("loaded %d incidents into %s", written.count(), path)
+    return written
 
 
 def top_crime_codes_per_area(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -287,7 +293,7 @@ def merge_incident_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns the merged table as written.
     """
     t = Tables(spark, data_dir)
-    root = output_dir(spark, "merged_incidents")
+    root = output_dir(spark, data_dir, "merged_incidents")
     table, conflicts = quality.upsert_by_id(None, t.older)
     first = write_and_read(spark, table, f"{root}/step1")
     table, later_conflicts = quality.upsert_by_id(first, t.incidents)
@@ -298,7 +304,7 @@ def merge_incident_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_invalid_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the clean and quarantined rows; return the quarantine (dr_no, reasons)."""
-    root = output_dir(spark, "quarantine")
+    root = output_dir(spark, data_dir, "quarantine")
     clean, bad = quality.quarantine_split(Tables(spark, data_dir).incidents)
     write_table(clean, f"{root}/clean")
     return write_and_read(spark, bad, f"{root}/quarantine").select("dr_no", "reasons")
@@ -331,7 +337,7 @@ ENRICHMENT_PLANS = {
 
 def _enrich(spark: SparkSession, data_dir: str, job: str, strategy: str, folder: str | None = None) -> DataFrame:
     df = ENRICHMENT_PLANS[job](Tables(spark, data_dir), strategy)
-    return write_and_read(spark, df, output_dir(spark, folder or f"{job}/{strategy}"))
+    return write_and_read(spark, df, output_dir(spark, data_dir, folder or f"{job}/{strategy}"))
 
 
 def enrich_income_zip(spark: SparkSession, data_dir: str, strategy: str = "broadcast") -> DataFrame:
@@ -353,7 +359,7 @@ def incident_enrichment_full(spark: SparkSession, data_dir: str) -> DataFrame:
     """One wide row per incident: dates, ZIP, income, division and distances (written)."""
     t = Tables(spark, data_dir)
     df = enrichment.incident_enrichment_full(t.incidents, t.stations, t.geocodes, t.incomes)
-    return write_and_read(spark, df, output_dir(spark, "incident_enrichment_full"))
+    return write_and_read(spark, df, output_dir(spark, data_dir, "incident_enrichment_full"))
 
 
 def join_strategy_study(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -363,7 +369,7 @@ def join_strategy_study(spark: SparkSession, data_dir: str) -> DataFrame:
     are compared as multisets with ``exceptAll`` in both directions.
     """
     rows = []
-    plan_root = output_dir(spark, "join_strategy_plans")
+    plan_root = output_dir(spark, data_dir, "join_strategy_plans")
     tables = Tables(spark, data_dir)
     for job in ENRICHMENT_PLANS:
         outputs = {s: _enrich(spark, data_dir, job, s, f"join_strategy_study/{job}/{s}") for s in STRATEGIES}
@@ -395,7 +401,7 @@ def publish_reports(spark: SparkSession, data_dir: str, out_root: str | None = N
 
     Returns one row per report with the number of rows written.
     """
-    root = out_root or output_dir(spark, "reports")
+    root = out_root or output_dir(spark, data_dir, "reports")
     counts = []
     for name, fn in REPORTS.items():
         written = write_and_read(spark, fn(spark, data_dir), f"{root.rstrip('/')}/{name}")
@@ -464,7 +470,7 @@ def heavy_hitter_crime_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stratified_incident_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A 1% random sample of each area."""
-    return approximate.stratified_sample(Tables(spark, data_dir).incidents, fraction=0.01)
+    return approximate.stratified_sample(read_keyed_incidents(spark, data_dir), fraction=0.01)
 
 
 # -------------------------------------------------------------------- models
@@ -472,13 +478,13 @@ def stratified_incident_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 def firearm_use_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Firearm probability for every newer incident, from a model fitted on the older extract."""
     t = Tables(spark, data_dir)
-    return learning.firearm_use_classifier(t.older, t.newer, output_dir(spark, "models/firearm_use"))
+    return learning.firearm_use_classifier(t.older, t.newer, output_dir(spark, data_dir, "models/firearm_use"))
 
 
 def case_status_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arrest probability for every newer incident, from a model fitted on the older extract."""
     t = Tables(spark, data_dir)
-    return learning.case_status_classifier(t.older, t.newer, output_dir(spark, "models/case_status"))
+    return learning.case_status_classifier(t.older, t.newer, output_dir(spark, data_dir, "models/case_status"))
 
 
 def daily_count_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,17 +23,6 @@ from blotter.functions.geodesic import DEFAULT_ITERATIONS, with_geodesic_km
 MAX_FACILITIES = 4096
 
 
-def load_facilities(facilities: DataFrame, key: str = "prec", lat: str = "y", lon: str = "x",
-                    max_facilities: int = MAX_FACILITIES):
-    """Read the (key, lat, lon) rows of a bounded facility table, ordered by key."""
-    rows = (facilities.select(key, lat, lon)
-            .where(F.col(lat).isNotNull() & F.col(lon).isNotNull())
-            .limit(max_facilities + 1).collect())
-    if len(rows) > max_facilities:
-        raise ValueError(f"facility table has more than {max_facilities} rows")
-    return sorted(((r[0], float(r[1]), float(r[2])) for r in rows), key=lambda t: (t[0] is None, t[0]))
-
-
 def facility_array(sites):
     """The facilities as one literal array of (key, lat, lon) structs."""
     return F.array(*[F.struct(F.lit(k).alias("key"), F.lit(la).alias("lat"), F.lit(lo).alias("lon"))
@@ -65,8 +54,8 @@ def with_nearest(df: DataFrame, sites, lat: str = "lat", lon: str = "lon",
                  km_out: str = "nearest_km", key_out: str | None = "nearest_prec") -> DataFrame:
     """Add the nearest facility's distance (and key) to every row.
 
-    ``sites`` is a facility list from :func:`load_facilities` or a facility
-    DataFrame with columns (prec, y, x).  Rows with a null coordinate get
+    ``sites`` is a list of (key, lat, lon) or a DataFrame with columns
+    (prec, y, x).  Rows with a null coordinate get
     nulls.
     """
     key_name = key_out or "__nearest_key"
@@ -120,6 +109,8 @@ def nearest_by_grid(points: DataFrame, facilities: DataFrame, lat: str = "lat",
     fac = facilities.select(F.col(key).alias("site_key"), F.col(f_lat).cast("double").alias("slat"),
                             F.col(f_lon).cast("double").alias("slon")) \
         .where(F.col("slat").isNotNull() & F.col("slon").isNotNull())
+    # The same places one turn further east and west, so that cells join across longitude 180.
+    fac = fac.withColumn("slon", F.explode(F.array(*[F.col("slon") + turn for turn in (-360.0, 0.0, 360.0)])))
     level_arr = F.array(*[F.struct(F.lit(j).alias("lv"), F.lit(g).alias("g")) for j, g in enumerate(sizes)])
     occupied = (fac.select(F.explode(level_arr).alias("L"), "slat", "slon")
                 .select(F.col("L.lv").alias("lv"), F.floor(F.col("slat") / F.col("L.g")).alias("cy"),

@@ -20,6 +20,11 @@ from blotter.plans.prepared import clean_incomes, firearm_rows, income_extremes,
 from blotter.functions.labels import valid_coordinates
 
 
+def for_growing_side(strategy: str) -> str | None:
+    """The strategy for a side that grows with the data: Spark broadcasts it only if it measures it as small."""
+    return None if strategy == "broadcast" else strategy
+
+
 def enrich_income_zip(incidents: DataFrame, geocodes: DataFrame, incomes: DataFrame,
                       strategy: str = "broadcast", k: int = 3) -> DataFrame:
     """Incidents geocoded into the k richest and k poorest ZIP codes.
@@ -32,7 +37,7 @@ def enrich_income_zip(incidents: DataFrame, geocodes: DataFrame, incomes: DataFr
     points = geocodes.select("lat", "lon", "zipcode", zip_as_int("zipcode").alias("__zip"))
     selected = join_with_strategy(points, chosen, points["__zip"] == chosen.zip_code, strategy).drop("__zip")
     rows = incidents.select("dr_no", "lat", "lon")
-    return join_with_strategy(rows, selected, ["lat", "lon"], strategy).select(
+    return join_with_strategy(rows, selected, ["lat", "lon"], for_growing_side(strategy)).select(
         "dr_no", "lat", "lon", "zipcode", "zip_code", "income")
 
 
@@ -51,7 +56,7 @@ def enrich_nearest_distance(incidents: DataFrame, stations: DataFrame, strategy:
     best = nearest_facility(rows, stations, km_out="nearest_km", key_out="nearest_prec")
     rows = rows.join(best.drop("nearest_prec"), ["lat", "lon"])
     per_id = rows.groupBy("dr_no").agg(F.min("nearest_km").alias("min_distance"))
-    shared = join_with_strategy(rows.drop("nearest_km"), per_id, "dr_no", strategy)
+    shared = join_with_strategy(rows.drop("nearest_km"), per_id, "dr_no", for_growing_side(strategy))
     st = stations.select("prec", "division")
     return join_with_strategy(shared, st, shared.area == st.prec, strategy).select(
         "dr_no", "year", "area", "lat", "lon", "min_distance", "division")

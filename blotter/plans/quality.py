@@ -129,10 +129,11 @@ def data_quality_summary(extracts: dict) -> DataFrame:
         (F.sum("n") - F.count(F.lit(1))).cast("bigint").alias("repeated_rows"))
     repeated_ids = (v.groupBy("source", "dr_no").agg(F.sum("n").alias("c")).where(F.col("c") >= 2)
                     .groupBy("source").agg(F.count(F.lit(1)).alias("repeated_ids")))
-    return (base.join(repeated_ids, "source", "left")
-            .select("source", "row_count", "bad_occ_date", "bad_rptd_date", "zero_or_null_coordinates",
-                    "null_descent", "rptd_before_occ", "repeated_rows",
-                    F.coalesce("repeated_ids", F.lit(0)).cast("bigint").alias("repeated_ids")))
+    names = v.sparkSession.createDataFrame([(n,) for n in extracts], "source string")  # empty extracts too
+    counts = ["row_count", "bad_occ_date", "bad_rptd_date", "zero_or_null_coordinates", "null_descent",
+              "rptd_before_occ", "repeated_rows", "repeated_ids"]
+    return (names.join(base, "source", "left").join(repeated_ids, "source", "left")
+            .select("source", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in counts]))
 
 
 # Code columns and their description columns, by kind.

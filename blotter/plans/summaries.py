@@ -24,13 +24,15 @@ from blotter.plans.reports import monthly_counts
 
 
 def count_by_extract(extracts: dict) -> DataFrame:
-    """Rows per extract (by table name) and for all together, in one pass (a rollup)."""
+    """Rows per extract (by table name) and for all together, in one pass (a rollup); an empty extract has 0."""
     tagged = None
     for name, df in extracts.items():
         part = df.select(F.lit(name).alias("source"))
         tagged = part if tagged is None else tagged.unionByName(part)
-    return (tagged.rollup("source").agg(F.count(F.lit(1)).alias("row_count"))
-            .select(F.coalesce("source", F.lit("all")).alias("source"), "row_count"))
+    counts = (tagged.rollup("source").agg(F.count(F.lit(1)).alias("row_count"))
+              .select(F.coalesce("source", F.lit("all")).alias("source"), "row_count"))
+    names = tagged.sparkSession.createDataFrame([(n,) for n in [*extracts, "all"]], "source string")
+    return names.join(counts, "source", "left").select("source", F.coalesce("row_count", F.lit(0)).alias("row_count"))
 
 
 def monthly_counts_by_area(incidents: DataFrame) -> DataFrame:

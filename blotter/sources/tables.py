@@ -12,8 +12,9 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from blotter.sources.schemas import EXTRACTS, INCIDENT_NAMES, INCIDENT_SCHEMA, SCHEMAS
+from blotter.sources.schemas import EXTRACTS, INCIDENT_SCHEMA, SCHEMAS
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -39,6 +40,13 @@ def read_incidents(spark: SparkSession, data_dir: str, extracts=EXTRACTS) -> Dat
     return stack_extracts(*[read_extract(spark, data_dir, e) for e in extracts])
 
 
+def read_keyed_incidents(spark: SparkSession, data_dir: str, extracts=EXTRACTS) -> DataFrame:
+    """The stacked incidents with ``row_key``: extract, file and row number, which never change for the same files."""
+    key = F.concat_ws(":", "_metadata.file_name", "_metadata.row_index")
+    return stack_extracts(*[read_extract(spark, data_dir, e).withColumn("row_key", F.concat_ws(":", F.lit(e), key))
+                            for e in extracts])
+
+
 def snake_case(name: str) -> str:
     """Normalise a raw header: trim, lower-case, non-alphanumerics to '_'."""
     return re.sub(r"[^0-9a-z]+", "_", name.strip().lower()).strip("_")
@@ -63,9 +71,22 @@ def read_incident_csv(spark: SparkSession, path: str, null_value: str | None = N
         reader = reader.option("nullValue", null_value)
     raw = reader.csv(path)
     raw = normalise_headers(raw)
-    types = {f.name: f.dataType for f in INCIDENT_SCHEMA.fields}
-    return raw.select(*[F.col(n).try_cast(types[n]).alias(n) if n in raw.columns
-                        else F.lit(None).cast(types[n]).alias(n) for n in INCIDENT_NAMES])
+    return _typed(raw, INCIDENT_SCHEMA, path)
+
+
+def read_lookup_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read a lookup table (``police_stations``, ``geocodes`` or ``zip_incomes``) from CSV with a header."""
+    raw = normalise_headers(spark.read.option("header", True).option("inferSchema", False).csv(path))
+    if name == "police_stations" and "station_location" not in raw.columns:
+        raw = raw.withColumnRenamed("location", "station_location")
+    return _typed(raw, SCHEMAS[name], path)
+
+
+def _typed(raw: DataFrame, schema: StructType, path: str) -> DataFrame:
+    """The schema's columns with their types; bad numbers become null, a missing column is an error."""
+    if missing := [f.name for f in schema.fields if f.name not in raw.columns]:
+        raise ValueError(f"{path} has no column for {', '.join(missing)}")
+    return raw.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 class Tables:

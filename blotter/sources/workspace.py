@@ -1,12 +1,14 @@
 """The shared folder where jobs write tables and checkpoints.
 
 On a cluster this is the folder named by ``spark.checkpoint.dir``, which
-every executor can reach.  Only when the session names none (a local run
-or a test) is a fresh temporary folder created and registered.
+every executor can reach; without it jobs that write stop with an error.
+Only a local run gets a fresh temporary folder when the session names none.
 """
 
 from __future__ import annotations
 
+import hashlib
+import re
 import tempfile
 import uuid
 
@@ -27,6 +29,8 @@ def shared_dir(spark: SparkSession) -> str:
     """
     sc = spark.sparkContext
     path = spark.conf.get("spark.checkpoint.dir", None)
+    if not path and not sc.getCheckpointDir() and not re.match(r"local(\[|$)", sc.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if not path:
         path = _CHOSEN.setdefault(sc.applicationId, sc.getCheckpointDir() or tempfile.mkdtemp(prefix="blotter-"))
     if not sc.getCheckpointDir():
@@ -44,9 +48,10 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def output_dir(spark: SparkSession, name: str) -> str:
-    """Stable folder for one job's output; reruns replace its contents."""
-    return f"{shared_dir(spark)}/blotter/{name}"
+def output_dir(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Stable folder for one job's output over one data folder; reruns replace its contents."""
+    source = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    return f"{shared_dir(spark)}/blotter/{source}/{name}"
 
 
 def fresh_dir(spark: SparkSession, name: str) -> str:

@@ -6,7 +6,7 @@ from blotter.plans import approximate, learning, quality
 from blotter.plans.distances import exact_percentiles
 from blotter.plans.summaries import _delays
 from blotter.sources.schemas import INCIDENT_NAMES
-from blotter.sources.tables import Tables
+from blotter.sources.tables import Tables, read_keyed_incidents
 from helpers import incidents
 
 
@@ -73,9 +73,12 @@ def test_heavy_hitters_exact_enough(spark, small):
 
 
 def test_stratified_sample_sizes_and_repeatability(spark, small):
-    inc = Tables(spark, small).incidents
+    inc = read_keyed_incidents(spark, small)
     s1 = approximate.stratified_sample(inc, 0.01, seed=3)
-    s2 = approximate.stratified_sample(inc, 0.01, seed=3)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100k")  # other tasks, same sample
+    s2 = approximate.stratified_sample(read_keyed_incidents(spark, small), 0.01, seed=3)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", before)
     assert sorted(s1.collect()) == sorted(s2.collect())
     sizes = {r.area: r["count"] for r in inc.groupBy("area").count().collect()}
     got = {r.area: r["count"] for r in s1.groupBy("area").count().collect()}

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from blotter.plans import reports
 from blotter.plans.prepared import income_extremes
 from blotter.sources.tables import read_incident_csv, stack_extracts
+from blotter.sources.schemas import INCIDENT_NAMES
 from helpers import incidents, normalise
 
 
@@ -83,11 +84,12 @@ def test_nearest_is_shared_per_identifier_and_grouped_by_assigned_division(spark
 
 
 def test_csv_extracts_with_drifting_headers_stack_by_name(spark, scratch):
-    header_a = "DR_NO,AREA ,LAT,LON"
-    header_b = "DR_NO,AREA,LAT,LON"
-    for name, header in (("a", header_a), ("b", header_b)):
+    names = [n.upper() for n in INCIDENT_NAMES]
+    values = {"DR_NO": "1", "AREA": "5", "LAT": "34.1", "LON": "-118.2"}
+    for name, area in (("a", "AREA "), ("b", "AREA")):
         with open(f"{scratch}/{name}.csv", "w") as f:
-            f.write(header + "\n1,5,34.1,-118.2\n")
+            f.write(",".join(area if n == "AREA" else n for n in names) + "\n")
+            f.write(",".join(values.get(n, "") for n in names) + "\n")
     a = read_incident_csv(spark, f"{scratch}/a.csv")
     b = read_incident_csv(spark, f"{scratch}/b.csv")
     both = stack_extracts(a, b)
@@ -119,16 +121,16 @@ def test_repeat_location_counts_same_day_and_thirty_day_repeats(spark):
 
 def test_grid_search_equals_literal_pairing_for_large_facility_sets(spark):
     import random
-    from blotter.operators.nearest import load_facilities, nearest_by_grid, nearest_by_location
+    from blotter.operators.nearest import nearest_by_grid, nearest_by_location
     rng = random.Random(11)
     # made-up facilities and points, plus far-away ones on other continents
-    fac = [(i, rng.uniform(33.6, 34.4), rng.uniform(-118.8, -118.0)) for i in range(120)] + [(500, 10.0, 10.0)]
-    pts = [(rng.uniform(33.5, 34.5), rng.uniform(-118.9, -117.9)) for _ in range(300)] + [(0.5, 0.5), (60.0, -100.0)]
+    fac = [(i, rng.uniform(33.6, 34.4), rng.uniform(-118.8, -118.0)) for i in range(120)] + [(500, 10.0, 10.0), (501, 0.0, -179.9), (502, 0.0, 179.0)]
+    pts = [(rng.uniform(33.5, 34.5), rng.uniform(-118.9, -117.9)) for _ in range(300)] + [(0.5, 0.5), (60.0, -100.0), (0.0, 179.9)]
     fdf = spark.createDataFrame(fac, "prec int, y double, x double")
     pdf = spark.createDataFrame(pts, "lat double, lon double")
     grid = {(r.lat, r.lon): (r.nearest_prec, r.nearest_km) for r in nearest_by_grid(pdf, fdf).collect()}
     full = {(r.lat, r.lon): (r.nearest_prec, r.nearest_km) for r in
-            nearest_by_location(pdf, load_facilities(fdf)).collect()}
+            nearest_by_location(pdf, fac).collect()}
     assert grid.keys() == full.keys()
     for k, (prec, km) in full.items():
         assert grid[k][0] == prec and abs(grid[k][1] - km) < 1e-9
