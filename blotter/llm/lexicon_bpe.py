@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 from blotter.llm.batches import with_text_columns
-from blotter.llm.text import filled, table
+from blotter.llm.text import filled, materialise, table
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 #: Unicode white space, which separates words.
@@ -41,7 +41,7 @@ NO_MERGE = np.iinfo(np.int32).max
 #: Longer pieces are merged one by one.
 MATRIX_SYMBOLS = 48
 #: Words remembered by a worker; the memory starts anew beyond that.
-REMEMBERED = 500_000
+REMEMBERED = 300_000
 
 
 def byte_characters() -> list[str]:
@@ -89,8 +89,8 @@ class Merger:
             else:
                 short.setdefault((len(piece) + 3) // 4 * 4, []).append(k)  # similar lengths together
         for width, members in short.items():
-            for start in range(0, len(members), 50_000):
-                part = members[start:start + 50_000]
+            for start in range(0, len(members), 20_000):
+                part = members[start:start + 20_000]
                 for k, ids in zip(part, self._merge_matrix([pieces[k] for k in part], width), strict=True):
                     result[k] = ids
         return result
@@ -258,9 +258,6 @@ class Lexicon:
         added = {x["content"]: x["id"] for x in definition["added_tokens"]}
         self.added = {text: np.array([i], "<i4").tobytes() for text, i in added.items()}
         self.marks = re.compile("(" + "|".join(map(re.escape, sorted(added, key=len, reverse=True))) + ")")
-        tokens = definition["model"]["vocab"] | added
-        names = {i: token for token, i in tokens.items()}
-        self.names = pa.array([names.get(i) for i in range(max(names) + 1)])
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
@@ -299,6 +296,16 @@ def _opened(name: str) -> Lexicon:
     return Lexicon(SparkFiles.get(name))
 
 
+@functools.lru_cache(maxsize=2)
+def _token_names(name: str) -> pa.Array:
+    """The string of each token id."""
+    with open(SparkFiles.get(f"{name}-tokenizer.json"), encoding="utf-8") as file:
+        definition = json.load(file)
+    tokens = definition["model"]["vocab"] | {x["content"]: x["id"] for x in definition["added_tokens"]}
+    names = {i: token for token, i in tokens.items()}
+    return pa.array([names.get(i) for i in range(max(names) + 1)])
+
+
 def encode(docs: DataFrame, lexicon: str, text_col: str = "text", ids_col: str = "token_ids") -> DataFrame:
     """Add ``ids_col``, the token ids of the whole text; an existing column of that name is replaced.
 
@@ -314,12 +321,16 @@ def encode(docs: DataFrame, lexicon: str, text_col: str = "text", ids_col: str =
 
 
 def decode(encoded: DataFrame, lexicon: str, ids_col: str = "token_ids", text_col: str = "decoded") -> DataFrame:
-    """Add ``text_col``: the tokens' strings joined by spaces, as the vocabulary spells them.  Null ids give ``""``."""
+    """Add ``text_col``: the tokens' strings joined by spaces, as the vocabulary spells them.  Null ids give ``""``.
+
+    Decode stored ids rather than the plan of ``encode``: in one stage the two would keep twice as many Python
+    processes in memory.
+    """
     rest = encoded.drop(text_col)
     at = rest.columns.index(ids_col)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = _opened(lexicon).names
+        names = _token_names(lexicon)
         for batch in batches:
             ids = batch.column(at)
             offsets = pa.concat_arrays([pa.array([0], pa.int32()), pc.cumulative_sum(
@@ -339,7 +350,8 @@ def document_tokens(spark: SparkSession, folder: str, tokenizer: str | None = No
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     docs = table(spark, folder, "documents").select("doc_id", filled("text").alias("text"))
     lexicon = build_lexicon(docs, tokenizer)
-    decoded = decode(encode(docs, lexicon).select("doc_id", "token_ids"), lexicon)
+    encoded = materialise(encode(docs, lexicon).select("doc_id", "token_ids"), "token-ids")
+    decoded = decode(encoded, lexicon)
     return decoded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
                           F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
                           F.sha2("decoded", 256).alias("decoded_sha256"))
