@@ -1,4 +1,4 @@
-"""Running Python code over the texts of a DataFrame, a few megabytes at a time."""
+"""Running Python code over the texts of a DataFrame, about two megabytes at a time."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField, StructType
 
 #: Bytes of text handled at once; a longer text is handled alone.
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 2 << 20
 
 
 def small(batches: Iterator[pa.RecordBatch], at: int) -> Iterator[pa.RecordBatch]:

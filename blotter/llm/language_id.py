@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, StringType, StructField
 
 from blotter.llm.batches import with_text_columns
-from blotter.llm.text import held_out, table
+from blotter.llm.text import held_out, most_frequent, table
 
 ORDER = 5
 DISCOUNT = 0.75
@@ -150,7 +150,7 @@ def train(docs: DataFrame, most_words: int = 150_000, calibration_rows: int = 20
     labelled = docs.where("lang is not null and text is not null")
     counts = (labelled.select("lang", F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word"))
               .where("word <> '' and length(word) <= 40").groupBy("lang", "word").agg(F.count(F.lit(1)).alias("n")))
-    rows = counts.orderBy(F.desc("n"), "lang", "word").limit(most_words).toArrow().to_pydict()
+    rows = most_frequent(counts, most_words).orderBy("lang", "word").toArrow().to_pydict()
     if not rows["word"]:
         return None
     models = fit(rows["word"], rows["lang"], np.array(rows["n"]))

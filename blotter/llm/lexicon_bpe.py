@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 from blotter.llm.batches import with_text_columns
-from blotter.llm.text import filled, materialise, table
+from blotter.llm.text import filled, materialise, most_frequent, table
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 #: Unicode white space, which separates words.
@@ -215,10 +215,10 @@ def find_words(automaton: dict[str, np.ndarray], words: list[bytes]) -> np.ndarr
 
 
 def frequent_words(docs: DataFrame, text_col: str, most: int) -> list[str]:
-    """The ``most`` frequent lower-case words of all documents."""
+    """The most frequent lower-case words of all documents, up to ``most``."""
     counts = (docs.select(F.explode(F.split(F.lower(F.col(text_col)), r"\s+")).alias("word"))
               .groupBy("word").agg(F.count(F.lit(1)).alias("n")))
-    rows = counts.where("word <> '' and length(word) < 100 and n > 1").orderBy(F.desc("n"), "word").limit(most)
+    rows = most_frequent(counts.where("word <> '' and length(word) < 100 and n > 1"), most)
     return [r["word"] for r in rows.select("word").collect()]
 
 

@@ -36,6 +36,22 @@ def materialise(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def most_frequent(counts: DataFrame, most: int) -> DataFrame:
+    """Rows with the highest ``n``, at most ``most`` of them; rows with about equal ``n`` stay or go together.
+
+    Numbers of rows by the logarithm of ``n`` show where to stop, so no task sorts or sends more than what is kept.
+    """
+    counts = materialise(counts, "word-counts")
+    level = F.floor(F.log2("n") * 8)
+    least, total = 0, 0
+    for row in counts.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect():
+        total += row["count"]
+        if total > most:
+            least = row["level"] + 1
+            break
+    return counts.where(level >= least)
+
+
 def held_out(doc_id: Column) -> Column:
     """True for the quarter of documents that no model may learn from."""
     return F.coalesce(F.crc32(doc_id.cast("string")) % 4 == 2, F.lit(False))
