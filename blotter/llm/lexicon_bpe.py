@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
-from blotter.llm.batches import with_text_columns
+from blotter.llm.batches import small, with_text_columns
 from blotter.llm.text import filled, materialise, most_frequent, table
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -41,7 +41,7 @@ NO_MERGE = np.iinfo(np.int32).max
 #: Longer pieces are merged one by one.
 MATRIX_SYMBOLS = 48
 #: Words remembered by a worker; the memory starts anew beyond that.
-REMEMBERED = 300_000
+REMEMBERED = 100_000
 
 
 def byte_characters() -> list[str]:
@@ -291,12 +291,12 @@ class Lexicon:
         return WORDS.findall(text) if SEPARATORS.search(text) else text.split()
 
 
-@functools.lru_cache(maxsize=2)
+@functools.lru_cache(maxsize=1)
 def _opened(name: str) -> Lexicon:
     return Lexicon(SparkFiles.get(name))
 
 
-@functools.lru_cache(maxsize=2)
+@functools.lru_cache(maxsize=1)
 def _token_names(name: str) -> pa.Array:
     """The string of each token id."""
     with open(SparkFiles.get(f"{name}-tokenizer.json"), encoding="utf-8") as file:
@@ -306,18 +306,20 @@ def _token_names(name: str) -> pa.Array:
     return pa.array([names.get(i) for i in range(max(names) + 1)])
 
 
-def encode(docs: DataFrame, lexicon: str, text_col: str = "text", ids_col: str = "token_ids") -> DataFrame:
+def encode(docs: DataFrame, lexicon: str, text_col: str = "text", ids_col: str = "token_ids",
+           keep_text: bool = True) -> DataFrame:
     """Add ``ids_col``, the token ids of the whole text; an existing column of that name is replaced.
 
     Null and empty texts give no ids.  The strings of special tokens inside a
-    text become those tokens.  All columns and rows stay as they are.
+    text become those tokens.  All columns and rows stay as they are, but for
+    the text without ``keep_text``.
     """
     def ids(texts: list[str]) -> list[pa.Array]:
         packed = _opened(lexicon).encode(texts)
         ends = np.cumsum([0, *[len(p) // 4 for p in packed]], dtype=np.int32)
         return [pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(packed), "<i4"))]
 
-    return with_text_columns(docs, text_col, [StructField(ids_col, ArrayType(IntegerType()))], ids)
+    return with_text_columns(docs, text_col, [StructField(ids_col, ArrayType(IntegerType()))], ids, keep_text)
 
 
 def decode(encoded: DataFrame, lexicon: str, ids_col: str = "token_ids", text_col: str = "decoded") -> DataFrame:
@@ -331,7 +333,7 @@ def decode(encoded: DataFrame, lexicon: str, ids_col: str = "token_ids", text_co
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = _token_names(lexicon)
-        for batch in batches:
+        for batch in small(batches, at):
             ids = batch.column(at)
             offsets = pa.concat_arrays([pa.array([0], pa.int32()), pc.cumulative_sum(
                 pc.fill_null(pc.list_value_length(ids), 0)).cast(pa.int32())])
@@ -350,7 +352,7 @@ def document_tokens(spark: SparkSession, folder: str, tokenizer: str | None = No
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     docs = table(spark, folder, "documents").select("doc_id", filled("text").alias("text"))
     lexicon = build_lexicon(docs, tokenizer)
-    encoded = materialise(encode(docs, lexicon).select("doc_id", "token_ids"), "token-ids")
+    encoded = materialise(encode(docs, lexicon, keep_text=False), "token-ids")
     decoded = decode(encoded, lexicon)
     return decoded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
                           F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
