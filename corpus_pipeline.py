@@ -42,7 +42,7 @@ def encode_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
     """Token ids of each text, and the text as the ids spell it."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], lexicon_bpe.TOKENIZER_FILE)
     lexicon = lexicon_bpe.build_lexicon(docs, tokenizer)
-    encoded = materialise(lexicon_bpe.encode(docs, lexicon).drop("text", "n_chars"), "encoded")
+    encoded = materialise(lexicon_bpe.encode(docs.drop("n_chars"), lexicon, keep_text=False), "encoded")
     return lexicon_bpe.decode(encoded, lexicon).withColumn("n_tokens", F.size("token_ids"))
 
 
