@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.geodesic import DEFAULT_ITERATIONS, with_geodesic_km
+from blotter.sources.sinks import write_and_read
+from blotter.sources.workspace import fresh_dir
 
 MAX_FACILITIES = 4096
 
@@ -142,3 +144,21 @@ def nearest_by_grid(points: DataFrame, facilities: DataFrame, lat: str = "lat",
     pairs = with_geodesic_km(search.join(fac_cells, ["lv", "cy", "cx"]), lat, lon, "slat", "slon", "km")
     best = pairs.groupBy(lat, lon).agg(F.min(F.struct("km", "site_key")).alias("__best"))
     return best.select(lat, lon, F.col("__best.km").alias(km_out), F.col("__best.site_key").alias(key_out))
+
+
+def with_identifier_minimum(rows: DataFrame, stations: DataFrame, id_col: str = "dr_no",
+                            km_out: str = "min_distance") -> DataFrame:
+    """Add the distance (km) to the nearest station, the smallest one among all rows of an identifier.
+
+    Only identifiers seen at places with different distances are looked up;
+    every other row keeps its own.  Both lookups are stored first: Spark then
+    broadcasts them if their files are small, and otherwise joins plain tables,
+    where adaptive execution can split the rows of a hot identifier or place.
+    """
+    spark = rows.sparkSession
+    best = nearest_facility(rows, stations, km_out="__km", key_out="__key").drop("__key")
+    rows = rows.join(write_and_read(spark, best, fresh_dir(spark, "nearest-by-location")), ["lat", "lon"])
+    several = (rows.groupBy(id_col).agg(F.min("__km").alias(km_out), F.max("__km").alias("__most"))
+               .where(F.col(km_out) < F.col("__most")).drop("__most"))
+    several = write_and_read(spark, several, fresh_dir(spark, "nearest-by-identifier"))
+    return rows.join(several, id_col, "left").withColumn(km_out, F.coalesce(km_out, "__km")).drop("__km")

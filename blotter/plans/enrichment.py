@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from blotter.operators.joins import STRATEGIES, join_with_strategy, validate_strategy, zip_as_int
 from blotter.operators.locations import with_assigned_distance, zip_by_location
-from blotter.operators.nearest import nearest_facility
+from blotter.operators.nearest import nearest_facility, with_identifier_minimum
 from blotter.plans.prepared import clean_incomes, firearm_rows, income_extremes, with_dates
 from blotter.functions.labels import valid_coordinates
 
@@ -50,13 +50,14 @@ def enrich_assigned_station(incidents: DataFrame, stations: DataFrame, strategy:
 
 
 def enrich_nearest_distance(incidents: DataFrame, stations: DataFrame, strategy: str = "broadcast") -> DataFrame:
-    """Firearm rows with the nearest-station distance (shared per ``dr_no``) and assigned division."""
+    """Firearm rows with the nearest-station distance (shared per ``dr_no``) and assigned division.
+
+    The strategy holds for the join with the stations; Spark chooses how the
+    rows meet the distances, which grow with the data.
+    """
     validate_strategy(strategy)
     rows = firearm_rows(incidents).where(F.col("dr_no").isNotNull()).drop("month")
-    best = nearest_facility(rows, stations, km_out="nearest_km", key_out="nearest_prec")
-    rows = rows.join(best.drop("nearest_prec"), ["lat", "lon"])
-    per_id = rows.groupBy("dr_no").agg(F.min("nearest_km").alias("min_distance"))
-    shared = join_with_strategy(rows.drop("nearest_km"), per_id, "dr_no", for_growing_side(strategy))
+    shared = with_identifier_minimum(rows, stations)
     st = stations.select("prec", "division")
     return join_with_strategy(shared, st, shared.area == st.prec, strategy).select(
         "dr_no", "year", "area", "lat", "lon", "min_distance", "division")

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from blotter.functions.dates import DATE_PATTERN, parse_date
 from blotter.functions.labels import FIREARM_PREFIX, NIGHT, PART_OF_DAY_RANGES, descent_label, part_of_day
 from blotter.operators.joins import zip_as_int
-from blotter.operators.nearest import with_nearest
+from blotter.operators.nearest import with_identifier_minimum
 from blotter.operators.ranking import top_k_with_ties
 from blotter.operators.locations import with_assigned_distance
 from blotter.plans.prepared import firearm_rows, income_extremes
@@ -134,17 +134,13 @@ def assigned_distances(incidents: DataFrame, stations: DataFrame, prefix: str =
 def nearest_distances(incidents: DataFrame, stations: DataFrame, prefix: str = FIREARM_PREFIX) -> DataFrame:
     """Firearm rows with ``min_distance`` to the nearest station and the assigned division.
 
-    The nearest distance is solved once per distinct location, then the
+    The nearest distance is solved once per distinct location, and the
     smallest per ``dr_no`` is shared by every row of that identifier (rows
-    with a null identifier drop).  The per-identifier
-    minimum is a map-side-combined aggregate joined back on ``dr_no``;
-    adaptive execution splits a hot identifier's partition when skewed.
-    Rows then need a station with ``prec = area``.
+    with a null identifier drop).  Rows then need a station with
+    ``prec = area``.
     """
-    rows = with_nearest(firearm_rows(incidents, prefix).where(F.col("dr_no").isNotNull()),
-                        stations, km_out="nearest_km", key_out=None)
-    per_id = rows.groupBy("dr_no").agg(F.min("nearest_km").alias("min_distance"))
-    shared = rows.join(per_id, "dr_no").drop("nearest_km")
+    rows = firearm_rows(incidents, prefix).where(F.col("dr_no").isNotNull())
+    shared = with_identifier_minimum(rows, stations)
     st = stations.select("prec", "division")
     return shared.join(st, shared.area == st.prec).drop("prec")
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -54,7 +56,7 @@ def hotspot_grid_clusters(incidents: DataFrame, factor: float = 5) -> DataFrame:
         return cells.select("cell_y", "cell_x", "incident_count",
                             *[F.lit(None).cast("bigint").alias(c) for c in ("cluster_y", "cluster_x", "cluster_size")])
     # count >= factor * total / n, compared without rounding
-    dense = cells.where(F.col("incident_count") * F.lit(stats["n"]) >= F.lit(factor) * F.lit(stats["total"]))
+    dense = checkpoint(cells.where(F.col("incident_count") * F.lit(stats["n"]) >= F.lit(factor) * F.lit(stats["total"])))
     nodes = dense.select(F.struct("cell_y", "cell_x").alias("node"))
     offsets = F.array(*[F.struct(F.lit(dy).alias("dy"), F.lit(dx).alias("dx")) for dy, dx in NEIGHBOUR_OFFSETS])
     around = dense.select("cell_y", "cell_x", F.explode(offsets).alias("o"))
@@ -62,7 +64,7 @@ def hotspot_grid_clusters(incidents: DataFrame, factor: float = 5) -> DataFrame:
                            (F.col("cell_y") + F.col("o.dy")).alias("ny"), (F.col("cell_x") + F.col("o.dx")).alias("nx"))
     edges = around.join(dense.select(F.col("cell_y").alias("ny"), F.col("cell_x").alias("nx")), ["ny", "nx"]) \
         .select("src", F.struct(F.col("ny").alias("cell_y"), F.col("nx").alias("cell_x")).alias("dst"))
-    labels = connected_components(nodes, edges)
+    labels = connected_components(nodes, checkpoint(edges))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     out = dense.join(labels.select(F.col("node.cell_y").alias("cell_y"), F.col("node.cell_x").alias("cell_x"), "label"),
                      ["cell_y", "cell_x"]).join(sizes, "label")
@@ -73,17 +75,43 @@ def hotspot_grid_clusters(incidents: DataFrame, factor: float = 5) -> DataFrame:
 # Lower bounds on km per degree, used to widen a search box safely.
 KM_PER_DEGREE_LAT = 110.0
 KM_PER_DEGREE_LON_AT_EQUATOR = 111.0
+# A search radius spans at most this many cells.
+CELLS_PER_RADIUS = 4
+
+
+def _levels(cell_deg: float) -> int:
+    """How often cells must double in size until CELLS_PER_RADIUS of them span 180 degrees."""
+    return math.ceil(math.log2(max(180 / cell_deg / CELLS_PER_RADIUS, 1)))
+
+
+def _cells_of(lat, lon, cell_deg):
+    """A place's cell at every level, as an array."""
+    return F.array(*[F.struct(F.lit(n).alias("level"), F.floor(lat / (cell_deg * 2**n)).alias("cy"),
+                              F.floor(lon / (cell_deg * 2**n)).alias("cx")) for n in range(_levels(cell_deg) + 1)])
 
 
 def _search_cells(lat, lon, radius_km, cell_deg):
-    """Array of grid cells covering every point within ``radius_km`` of (lat, lon)."""
+    """Array of grid cells covering every point within ``radius_km`` of (lat, lon), each cell once.
+
+    The level grows with the radius, so a far outlier needs no more cells than
+    a point in town.  Longitudes go on at the other side of 180 degrees.
+    """
     r = radius_km * 1.05
-    dlat = r / KM_PER_DEGREE_LAT
-    phi = F.least(F.abs(lat) + dlat, F.lit(89.0))
-    dlon = F.least(r / (KM_PER_DEGREE_LON_AT_EQUATOR * F.cos(F.radians(phi))), F.lit(180.0))
-    ys = F.sequence(F.floor((lat - dlat) / cell_deg), F.floor((lat + dlat) / cell_deg))
-    xs = F.sequence(F.floor((lon - dlon) / cell_deg), F.floor((lon + dlon) / cell_deg))
-    return F.flatten(F.transform(ys, lambda y: F.transform(xs, lambda x: F.struct(y.alias("cy"), x.alias("cx")))))
+    dlat = F.least(r / KM_PER_DEGREE_LAT, F.lit(180.0))
+    phi = F.least(F.abs(lat) + dlat, F.lit(89.9))
+    dlon = F.when(F.abs(lat) + dlat > 89.9, 180.0).otherwise(
+        F.least(r / (KM_PER_DEGREE_LON_AT_EQUATOR * F.cos(F.radians(phi))), F.lit(180.0)))
+    level = F.ceil(F.log2(F.greatest(dlat, dlon, F.lit(cell_deg)) / (cell_deg * CELLS_PER_RADIUS)))
+    level = F.least(F.greatest(level, F.lit(0)), F.lit(_levels(cell_deg))).cast("int")
+    size = cell_deg * F.pow(F.lit(2.0), level)
+    cells = lambda low, high: F.sequence(F.floor(low / size), F.floor(high / size))
+    none, west, east = F.array().cast("array<bigint>"), lon - dlon, lon + dlon
+    xs = F.array_distinct(F.concat(
+        cells(F.greatest(west, F.lit(-180.0)), F.least(east, F.lit(180.0))),
+        F.when(west < -180, cells(west + 360, F.lit(180.0))).otherwise(none),
+        F.when(east > 180, cells(F.lit(-180.0), east - 360)).otherwise(none)))
+    return F.flatten(F.transform(cells(lat - dlat, lat + dlat), lambda y: F.transform(
+        xs, lambda x: F.struct(level.alias("level"), y.alias("cy"), x.alias("cx")))))
 
 
 def new_station_site_search(incidents: DataFrame, stations: DataFrame, geocodes: DataFrame, k: int = 3,
@@ -94,7 +122,8 @@ def new_station_site_search(incidents: DataFrame, stations: DataFrame, geocodes:
     candidate can only help a demand point that lies closer to it than the
     point's current nearest station, so each demand point is paired only
     with candidates in grid cells within that radius (an equi-join on the
-    cell, never a cross product); the pairing is exact, not capped.  The
+    cell, never a cross product); the pairing is exact, not capped.  Larger
+    radii use coarser cells.  The
     candidate with the largest total saving (ties: lower lat, then lon) is
     added, demand distances are updated and checkpointed, and the search
     repeats.
@@ -104,15 +133,16 @@ def new_station_site_search(incidents: DataFrame, stations: DataFrame, geocodes:
     best = nearest_facility(demand, stations, km_out="cur", key_out="__k").drop("__k")
     demand = checkpoint(demand.join(best, ["lat", "lon"]))
     total_w = demand.agg(F.sum("w")).first()[0] or 0
-    cands = (geocodes.select(F.col("lat").alias("clat"), F.col("lon").alias("clon")).distinct()
-             .withColumns({"cy": F.floor(F.col("clat") / cell_deg), "cx": F.floor(F.col("clon") / cell_deg)}))
+    cands = (geocodes.select(F.col("lat").alias("clat"), F.col("lon").alias("clon"))
+             .where("clat is not null and clon is not null").distinct())
     cands = checkpoint(cands)
+    in_cells = checkpoint(cands.select("clat", "clon", F.inline(_cells_of(F.col("clat"), F.col("clon"), cell_deg))))
     steps = []
     for step in range(1, k + 1):
         probe = demand.select("lat", "lon", "w", "cur",
                               F.explode(_search_cells(F.col("lat"), F.col("lon"), F.col("cur"), cell_deg)).alias("c"))
-        probe = probe.select("lat", "lon", "w", "cur", F.col("c.cy").alias("cy"), F.col("c.cx").alias("cx"))
-        pairs = with_geodesic_km(probe.join(cands, ["cy", "cx"]), "lat", "lon", "clat", "clon", "d")
+        probe = probe.select("lat", "lon", "w", "cur", "c.*")
+        pairs = with_geodesic_km(probe.join(in_cells, ["level", "cy", "cx"]), "lat", "lon", "clat", "clon", "d")
         saving = F.when(F.col("d") < F.col("cur"), F.col("w") * (F.col("cur") - F.col("d")))
         gains = pairs.groupBy("clat", "clon").agg(F.sum(saving).alias("gain"))
         ranked = cands.select("clat", "clon").join(gains, ["clat", "clon"], "left") \

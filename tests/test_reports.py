@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from blotter.operators.nearest import with_identifier_minimum
 from blotter.plans import reports
 from blotter.plans.prepared import income_extremes
 from blotter.sources.tables import read_incident_csv, stack_extracts
@@ -83,6 +84,33 @@ def test_nearest_is_shared_per_identifier_and_grouped_by_assigned_division(spark
     assert assigned.incident_count == 3 and by_div[0].average_distance <= assigned.average_distance
 
 
+def test_rows_of_a_hot_identifier_are_split_over_tasks(spark):
+    st = spark.createDataFrame([(-118.0, 34.0, 1, "A", "a", 1)],
+                               "x double, y double, fid int, division string, station_location string, prec int")
+    # made-up incidents, half of them with one identifier
+    rows = spark.range(0, 40_000, 1, 8).selectExpr(
+        "if(id % 2 = 0, 7, id) as dr_no", "1 as area", "2020 as year", "34 + id % 50 / 100 as lat", "-118.1D as lon",
+        "sha2(string(id), 256) as note")
+    rows = rows.withColumn("lat", rows.lat.cast("double"))
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        found = with_identifier_minimum(rows, st)
+        got = found.collect()
+        plan = found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert "skew=true" in plan.split("Initial Plan")[0]
+    assert len(got) == 40_000
+    assert len({r.min_distance for r in got if r.dr_no == 7}) == 1
+    assert len({r.min_distance for r in got if r.dr_no != 7}) == 25
+
+
 def test_csv_extracts_with_drifting_headers_stack_by_name(spark, scratch):
     names = [n.upper() for n in INCIDENT_NAMES]
     values = {"DR_NO": "1", "AREA": "5", "LAT": "34.1", "LON": "-118.2"}

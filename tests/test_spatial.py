@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pytest
 
 from blotter.plans import spatial
 from blotter.sources.tables import Tables
@@ -75,11 +76,16 @@ def vincenty(p1, l1, p2, l2):
     return b * big_a * (sig - ds)
 
 
-def test_site_search_matches_brute_force(spark, tiny):
+@pytest.mark.parametrize("outliers", [[], [(34.05, 118.25), (-33.9, 151.2), (34.05, -108.2), (89.95, 20.0)]])
+def test_site_search_matches_brute_force(spark, tiny, outliers):
     t = Tables(spark, tiny)
-    got = spatial.new_station_site_search(t.incidents, t.stations, t.geocodes, k=2).orderBy("step").collect()
+    # made-up incidents far from the city, as a wrong sign or digit gives
+    far = incidents(spark, [{"dr_no": -i, "lat": a, "lon": b, "date_rptd": t.incidents.first()["date_rptd"],
+                             "weapon_used_cd": 101} for i, (a, b) in enumerate(outliers)])
+    rows = t.incidents.unionByName(far, allowMissingColumns=True)
+    got = spatial.new_station_site_search(rows, t.stations, t.geocodes, k=2).orderBy("step").collect()
     from blotter.plans.prepared import firearm_rows
-    demand = firearm_rows(t.incidents).groupBy("lat", "lon").count().collect()
+    demand = firearm_rows(rows).groupBy("lat", "lon").count().collect()
     stations = [(r.y, r.x) for r in t.stations.collect()]
     cands = sorted({(r.lat, r.lon) for r in t.geocodes.collect()})
     w = np.array([r["count"] for r in demand], dtype=float)
@@ -90,4 +96,4 @@ def test_site_search_matches_brute_force(spark, tiny):
         best = min(range(len(cands)), key=lambda j: (round(costs[j], 6), cands[j]))
         assert (step.lat, step.lon) == cands[best]
         cur = np.minimum(cur, dist[:, best])
-        assert step.mean_nearest_km == __import__("pytest").approx((w * cur).sum() / w.sum(), rel=1e-9)
+        assert step.mean_nearest_km == pytest.approx((w * cur).sum() / w.sum(), rel=1e-9)
