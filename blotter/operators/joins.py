@@ -4,7 +4,8 @@ A strategy is one of Spark's join hints.  Spark silently ignores a hint it
 does not know, so names are validated here first.  Every strategy returns
 the same rows; only the physical operator differs:
 
-* ``broadcast`` - broadcast hash join (the hinted side must be small),
+* ``broadcast`` - broadcast hash join, if the hinted side has at most
+  ``BROADCAST_ROWS`` rows; beyond that Spark chooses,
 * ``merge`` - sort-merge join,
 * ``shuffle_hash`` - shuffled hash join,
 * ``shuffle_replicate_nl`` - Cartesian product filtered by the condition;
@@ -18,6 +19,9 @@ from pyspark.sql import functions as F
 
 STRATEGIES = ("broadcast", "merge", "shuffle_hash", "shuffle_replicate_nl")
 
+# A side with more rows is never broadcast by a hint.
+BROADCAST_ROWS = 100_000
+
 # Physical plan operator chosen by each strategy.
 PLAN_NODES = {
     "broadcast": "BroadcastHashJoin",
@@ -38,11 +42,13 @@ def join_with_strategy(left: DataFrame, right: DataFrame, on, strategy: str | No
     """Join ``left`` to ``right``, hinting ``right`` with the strategy.
 
     With no strategy, Catalyst chooses (broadcasting a side only when its
-    estimated size is under the session's broadcast threshold).
+    estimated size is under the session's broadcast threshold).  The same
+    holds for ``broadcast`` when ``right`` turns out to be too long for it.
     """
-    if strategy is None:
+    if strategy is not None:
+        validate_strategy(strategy)
+    if strategy is None or strategy == "broadcast" and right.limit(BROADCAST_ROWS + 1).count() > BROADCAST_ROWS:
         return left.join(right, on, how)
-    validate_strategy(strategy)
     return left.join(right.hint(strategy), on, how)
 
 

@@ -25,23 +25,22 @@ def grid_cells(incidents: DataFrame) -> DataFrame:
     return rows.groupBy(cy.alias("cell_y"), cx.alias("cell_x")).agg(F.count(F.lit(1)).alias("incident_count"))
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 10000) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Smallest-label propagation over an undirected graph held in Spark.
 
     ``nodes`` has a struct column ``node``; ``edges`` has ``src`` and ``dst``
     structs (both directions and self loops present).  Each round joins
-    labels across edges and keeps the smallest; the loop ends when no label
-    changes.  Labels are checkpointed every round to cut the lineage.
+    labels across edges and keeps the smallest; labels only ever fall, so the
+    loop ends, namely when none changes.  Labels are checkpointed every round to cut the lineage.
     """
     labels = checkpoint(nodes.select("node", F.col("node").alias("label")))
-    for _ in range(max_rounds):
+    while True:
         spread = (edges.join(labels.withColumnRenamed("node", "src"), "src")
                   .groupBy(F.col("dst").alias("node")).agg(F.min("label").alias("label")))
         changed = spread.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") < F.col("old"))
         if changed.isEmpty():
             return labels
         labels = checkpoint(spread)
-    raise RuntimeError("connected components did not converge")
 
 
 def hotspot_grid_clusters(incidents: DataFrame, factor: float = 5) -> DataFrame:

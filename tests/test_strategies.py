@@ -1,6 +1,6 @@
 import pytest
 
-from blotter.operators.joins import PLAN_NODES, STRATEGIES, validate_strategy
+from blotter.operators.joins import BROADCAST_ROWS, PLAN_NODES, STRATEGIES, join_with_strategy, validate_strategy
 from blotter.plans import enrichment
 from blotter.sources.tables import Tables
 from helpers import normalise
@@ -11,6 +11,14 @@ def test_unknown_strategy_is_rejected():
         validate_strategy("hash")
 
 
+def test_long_tables_are_not_broadcast_by_the_hint(spark):
+    joined = [join_with_strategy(spark.range(10), spark.range(n).selectExpr("id", "repeat('x', 2000) as note"), "id",
+                                 "broadcast") for n in (BROADCAST_ROWS, BROADCAST_ROWS + 1)]
+    hinted = ["rightHint=(strategy=broadcast)" in df._jdf.queryExecution().optimizedPlan().toString() for df in joined]
+    assert hinted == [True, False]
+    assert [df.count() for df in joined] == [10, 10]
+
+
 @pytest.mark.parametrize("strategy", STRATEGIES)
 def test_each_strategy_gives_same_rows_and_its_own_join(spark, tiny, strategy):
     t = Tables(spark, tiny)
