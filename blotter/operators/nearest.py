@@ -1,149 +1,108 @@
-"""Distance from points to the nearest of a small, fixed set of facilities.
-
-Distance depends only on where an incident lies, and the number of
-distinct incident locations is bounded by geography rather than by the
-number of incidents.  So the nearest facility is solved once per distinct
-location: the locations are de-duplicated (a map-side-combined
-aggregate), each is paired with every facility by exploding a literal
-array (the facility table is a lookup that does not grow; its size is
-checked before it is read), the distance runs as native expressions, and
-the minimum per location is taken with the facility key as tie-breaker.
-Incident rows then pick up their location's answer by an equi-join on the
-coordinates, which Spark broadcasts when the location table is small and
-shuffles (splitting skewed keys adaptively) when it is not.
+"""Distance from points to the nearest facility, for facility tables of any size.
+
+Distance depends only on where an incident lies, and the number of distinct
+places is bounded by geography rather than by the number of incidents.  So
+the nearest facility is solved once per place, and incident rows pick up
+their place's answer by an equi-join on the coordinates.
+
+Places share small grid cells.  A cheap spherical distance finds, for each
+cell, the few facilities that can be nearest to any place in it; only those
+are measured exactly.  Every step is an equi-join on cell numbers or an
+aggregate, so no place is paired with the whole table.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blotter.functions.geodesic import DEFAULT_ITERATIONS, with_geodesic_km
+from blotter.functions.geodesic import with_geodesic_km
 from blotter.sources.sinks import write_and_read
 from blotter.sources.workspace import fresh_dir
 
-MAX_FACILITIES = 4096
-
-
-def facility_array(sites):
-    """The facilities as one literal array of (key, lat, lon) structs."""
-    return F.array(*[F.struct(F.lit(k).alias("key"), F.lit(la).alias("lat"), F.lit(lo).alias("lon"))
-                     for k, la, lo in sites])
-
-
-def location_distances(locations: DataFrame, sites, lat: str = "lat", lon: str = "lon",
-                       iterations: int = DEFAULT_ITERATIONS) -> DataFrame:
-    """Every (location, facility) pair with ``site_key`` and ``km``."""
-    pairs = locations.select(lat, lon, F.explode(facility_array(sites)).alias("__site"))
-    pairs = pairs.select(lat, lon, F.col("__site.key").alias("site_key"),
-                         F.col("__site.lat").alias("__slat"), F.col("__site.lon").alias("__slon"))
-    return with_geodesic_km(pairs, lat, lon, "__slat", "__slon", "km", iterations).drop("__slat", "__slon")
-
-
-def nearest_by_location(points: DataFrame, sites, lat: str = "lat", lon: str = "lon",
-                        km_out: str = "nearest_km", key_out: str = "nearest_prec") -> DataFrame:
-    """Distinct non-null locations of ``points`` with their nearest facility.
-
-    Ties go to the facility with the smaller key.
-    """
-    locations = points.select(lat, lon).where(F.col(lat).isNotNull() & F.col(lon).isNotNull()).distinct()
-    best = (location_distances(locations, sites, lat, lon)
-            .groupBy(lat, lon).agg(F.min(F.struct("km", "site_key")).alias("__best")))
-    return best.select(lat, lon, F.col("__best.km").alias(km_out), F.col("__best.site_key").alias(key_out))
-
-
-def with_nearest(df: DataFrame, sites, lat: str = "lat", lon: str = "lon",
-                 km_out: str = "nearest_km", key_out: str | None = "nearest_prec") -> DataFrame:
-    """Add the nearest facility's distance (and key) to every row.
+#: Side of the smallest cells, in degrees.
+CELL_DEG = 0.01
+#: Cells double in size from level to level; the largest spans more than all longitudes.
+LEVELS = 16
+EARTH_KM = 6371.0
+KM_PER_DEGREE = 111.0
+#: No place in a smallest cell is further from its centre.
+CELL_REACH_KM = CELL_DEG * 112 * 0.5**0.5
+#: The sphere's distances differ from the ellipsoid's by less than 0.6%, which counts up to three times.
+SPHERE_MARGIN = 1.02
+
+
+def spherical_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
+    """Great-circle distance (haversine formula)."""
+    half = lambda a, b: F.pow(F.sin(F.radians(a - b) / 2), 2)
+    h = half(lat1, lat2) + F.cos(F.radians(lat1)) * F.cos(F.radians(lat2)) * half(lon1, lon2)
+    return 2 * EARTH_KM * F.asin(F.sqrt(F.least(h, F.lit(1.0))))
+
+
+def _cell(degrees: Column, level: Column) -> Column:
+    return F.floor(degrees / (CELL_DEG * F.pow(F.lit(2.0), level)))
+
+
+def _with_block(cells: DataFrame) -> DataFrame:
+    """Each row nine times, with the cells (ly, lx) of its ``level`` in and around which its centre lies."""
+    steps = F.array(*[F.struct(F.lit(dy).alias("dy"), F.lit(dx).alias("dx")) for dy in (-1, 0, 1) for dx in (-1, 0, 1)])
+    return (cells.withColumns({"ly": _cell(F.col("clat"), F.col("level")), "lx": _cell(F.col("clon"), F.col("level"))})
+            .select("*", F.inline(steps))
+            .withColumns({"ly": F.col("ly") + F.col("dy"), "lx": F.col("lx") + F.col("dx")}).drop("dy", "dx"))
+
+
+def _level_spanning(km: Column) -> Column:
+    """The finest level whose cells are at least as wide and high as ``km`` around a cell's centre."""
+    high = km / KM_PER_DEGREE
+    top = F.abs("clat") + high
+    wide = F.when(top < 89.9, high / F.cos(F.radians(top))).otherwise(180.0)
+    level = F.ceil(F.log2(F.greatest(high, F.least(wide, F.lit(180.0))) / CELL_DEG))
+    return F.least(F.greatest(level, F.lit(0)), F.lit(LEVELS - 1)).cast("int")
+
+
+def _candidates(cells: DataFrame, sites: DataFrame) -> DataFrame:
+    """For each cell (cy, cx), the sites that can be nearest to a place in it."""
+    cells = cells.withColumns({"clat": (F.col("cy") + 0.5) * CELL_DEG, "clon": (F.col("cx") + 0.5) * CELL_DEG})
+    # The same sites one turn further east and west, so that cells join across longitude 180.
+    turned = sites.withColumn("turned", F.explode(F.array(*[F.col("slon") + turn for turn in (-360, 0, 360)])))
+    placed = (turned.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(LEVELS - 1))))
+              .withColumns({"ly": _cell(F.col("slat"), F.col("level")), "lx": _cell(F.col("turned"), F.col("level"))}))
+    km = spherical_km(F.col("clat"), F.col("clon"), F.col("slat"), F.col("slon"))
+    # One site of each large and small cell around shows how far the nearest site can be at most.
+    some = placed.groupBy("level", "ly", "lx").agg(F.min(F.struct("slat", "slon")).alias("s")).select(
+        "level", "ly", "lx", "s.*")
+    around = _with_block(cells.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(LEVELS - 1)))))
+    limit = (around.join(some, ["level", "ly", "lx"]).groupBy("cy", "cx", "clat", "clon")
+             .agg(((F.min(km) + 2 * CELL_REACH_KM) * SPHERE_MARGIN).alias("limit")))
+    search = _with_block(limit.withColumn("level", _level_spanning(F.col("limit"))))
+    return search.join(placed, ["level", "ly", "lx"]).where(km <= F.col("limit")).select(
+        "cy", "cx", "site_key", "slat", "slon")
+
+
+def nearest_facility(points: DataFrame, facilities: DataFrame, lat: str = "lat", lon: str = "lon",
+                     km_out: str = "nearest_km", key_out: str = "nearest_prec",
+                     key: str = "prec", f_lat: str = "y", f_lon: str = "x") -> DataFrame:
+    """Distinct non-null places of ``points`` with their nearest facility; ties go to the smaller key.
 
-    ``sites`` is a list of (key, lat, lon) or a DataFrame with columns
-    (prec, y, x).  Rows with a null coordinate get
-    nulls.
+    Facilities without coordinates are left out.  The places are stored
+    first, so that ``points`` is read once.
     """
-    key_name = key_out or "__nearest_key"
-    best = nearest_facility(df, sites, lat, lon, km_out, key_name)
-    out = df.join(best, [lat, lon], "left")
-    return out if key_out else out.drop(key_name)
+    spark = points.sparkSession
+    places = points.select(lat, lon).where(F.col(lat).isNotNull() & F.col(lon).isNotNull()).distinct()
+    places = write_and_read(spark, places, fresh_dir(spark, "places"))
+    places = places.withColumns({"cy": F.floor(F.col(lat) / CELL_DEG), "cx": F.floor(F.col(lon) / CELL_DEG)})
+    sites = facilities.select(F.col(key).alias("site_key"), F.col(f_lat).cast("double").alias("slat"),
+                              F.col(f_lon).cast("double").alias("slon")).where("slat is not null and slon is not null")
+    pairs = places.join(_candidates(places.select("cy", "cx").distinct(), sites), ["cy", "cx"])
+    best = (with_geodesic_km(pairs, lat, lon, "slat", "slon", "km")
+            .groupBy(lat, lon).agg(F.min(F.struct("km", "site_key")).alias("best")))
+    return best.select(lat, lon, F.col("best.km").alias(km_out), F.col("best.site_key").alias(key_out))
 
 
-def nearest_facility(points: DataFrame, facilities, lat: str = "lat", lon: str = "lon",
-                     km_out: str = "nearest_km", key_out: str = "nearest_prec",
-                     key: str = "prec", f_lat: str = "y", f_lon: str = "x",
-                     max_facilities: int = MAX_FACILITIES) -> DataFrame:
-    """Nearest facility per distinct location, choosing the method by the facility count.
-
-    ``facilities`` may be an already-loaded list or a DataFrame.  Up to
-    ``max_facilities`` rows are paired with every location through a
-    literal array; a larger table is searched through the grid pyramid of
-    :func:`nearest_by_grid`, which never broadcasts it or pairs it whole.
-    """
-    if not isinstance(facilities, DataFrame):
-        return nearest_by_location(points, facilities, lat, lon, km_out, key_out)
-    rows = (facilities.select(key, f_lat, f_lon).where(F.col(f_lat).isNotNull() & F.col(f_lon).isNotNull())
-            .limit(max_facilities + 1).collect())
-    if len(rows) <= max_facilities:
-        sites = sorted(((r[0], float(r[1]), float(r[2])) for r in rows), key=lambda t: (t[0] is None, t[0]))
-        return nearest_by_location(points, sites, lat, lon, km_out, key_out)
-    return nearest_by_grid(points, facilities, lat, lon, km_out, key_out, key, f_lat, f_lon)
-
-
-# Lower bound on km per degree of latitude, and per degree of longitude at the equator.
-_KM_PER_DEG_LAT = 110.0
-_KM_PER_DEG_LON = 111.0
-
-
-def nearest_by_grid(points: DataFrame, facilities: DataFrame, lat: str = "lat", lon: str = "lon",
-                    km_out: str = "nearest_km", key_out: str = "nearest_prec", key: str = "prec",
-                    f_lat: str = "y", f_lon: str = "x", base_deg: float = 0.05, levels: int = 13) -> DataFrame:
-    """Exact nearest facility per distinct location for facility tables of any size.
-
-    Facilities are bucketed into a pyramid of grid levels whose cells double
-    in size.  For each location, the finest level whose 3 x 3 block of
-    cells around it holds any facility gives an upper bound: the distance
-    to the nearest facility in that block.  Only facilities in cells within
-    that bound are then measured, and the minimum (ties to the smaller key)
-    is exact.  Every step is an equi-join on cell numbers or an aggregate;
-    nothing is broadcast unless Spark finds it small, and no location is
-    paired with the whole table.
-    """
-    sizes = [base_deg * 2 ** j for j in range(levels)]
-    locs = points.select(lat, lon).where(F.col(lat).isNotNull() & F.col(lon).isNotNull()).distinct()
-    fac = facilities.select(F.col(key).alias("site_key"), F.col(f_lat).cast("double").alias("slat"),
-                            F.col(f_lon).cast("double").alias("slon")) \
-        .where(F.col("slat").isNotNull() & F.col("slon").isNotNull())
-    # The same places one turn further east and west, so that cells join across longitude 180.
-    fac = fac.withColumn("slon", F.explode(F.array(*[F.col("slon") + turn for turn in (-360.0, 0.0, 360.0)])))
-    level_arr = F.array(*[F.struct(F.lit(j).alias("lv"), F.lit(g).alias("g")) for j, g in enumerate(sizes)])
-    occupied = (fac.select(F.explode(level_arr).alias("L"), "slat", "slon")
-                .select(F.col("L.lv").alias("lv"), F.floor(F.col("slat") / F.col("L.g")).alias("cy"),
-                        F.floor(F.col("slon") / F.col("L.g")).alias("cx")).distinct())
-    offsets = F.array(*[F.struct(F.lit(dy).alias("dy"), F.lit(dx).alias("dx")) for dy in (-1, 0, 1) for dx in (-1, 0, 1)])
-    probe = (locs.select(lat, lon, F.explode(level_arr).alias("L"))
-             .select(lat, lon, F.col("L.lv").alias("lv"), F.col("L.g").alias("g"), F.explode(offsets).alias("o"))
-             .select(lat, lon, "lv", "g", (F.floor(F.col(lat) / F.col("g")) + F.col("o.dy")).alias("cy"),
-                     (F.floor(F.col(lon) / F.col("g")) + F.col("o.dx")).alias("cx")))
-    level = (probe.join(occupied, ["lv", "cy", "cx"]).groupBy(lat, lon).agg(F.min("lv").alias("lv")))
-    # Facilities in the 3 x 3 block at that level give the bound.
-    block = (probe.join(level, [lat, lon, "lv"]).select(lat, lon, "lv", "g", "cy", "cx"))
-    fac_cells = fac.select("site_key", "slat", "slon", F.explode(level_arr).alias("L")).select(
-        "site_key", "slat", "slon", F.col("L.lv").alias("lv"),
-        F.floor(F.col("slat") / F.col("L.g")).alias("cy"), F.floor(F.col("slon") / F.col("L.g")).alias("cx"))
-    near = with_geodesic_km(block.join(fac_cells, ["lv", "cy", "cx"]), lat, lon, "slat", "slon", "km")
-    bound = near.groupBy(lat, lon, "lv").agg(F.min("km").alias("bound"))
-    # Every facility within the bound, searched on cells of the same level.
-    r = F.col("bound") * 1.05 + 1e-9
-    dlat = r / _KM_PER_DEG_LAT
-    phi = F.least(F.abs(F.col(lat)) + dlat, F.lit(89.0))
-    dlon = F.least(r / (_KM_PER_DEG_LON * F.cos(F.radians(phi))), F.lit(180.0))
-    g = F.element_at(F.array(*[F.lit(x) for x in sizes]), F.col("lv") + 1)
-    ys = F.sequence(F.floor((F.col(lat) - dlat) / g), F.floor((F.col(lat) + dlat) / g))
-    xs = F.sequence(F.floor((F.col(lon) - dlon) / g), F.floor((F.col(lon) + dlon) / g))
-    cells = F.flatten(F.transform(ys, lambda y: F.transform(xs, lambda x: F.struct(y.alias("cy"), x.alias("cx")))))
-    search = bound.select(lat, lon, "lv", F.explode(cells).alias("c")).select(
-        lat, lon, "lv", F.col("c.cy").alias("cy"), F.col("c.cx").alias("cx"))
-    pairs = with_geodesic_km(search.join(fac_cells, ["lv", "cy", "cx"]), lat, lon, "slat", "slon", "km")
-    best = pairs.groupBy(lat, lon).agg(F.min(F.struct("km", "site_key")).alias("__best"))
-    return best.select(lat, lon, F.col("__best.km").alias(km_out), F.col("__best.site_key").alias(key_out))
+def with_nearest(df: DataFrame, facilities: DataFrame, lat: str = "lat", lon: str = "lon",
+                 km_out: str = "nearest_km", key_out: str = "nearest_prec") -> DataFrame:
+    """Add the nearest facility's distance and key to every row; rows with a null coordinate get nulls."""
+    return df.join(nearest_facility(df, facilities, lat, lon, km_out, key_out), [lat, lon], "left")
 
 
 def with_identifier_minimum(rows: DataFrame, stations: DataFrame, id_col: str = "dr_no",
@@ -151,11 +110,13 @@ def with_identifier_minimum(rows: DataFrame, stations: DataFrame, id_col: str =
     """Add the distance (km) to the nearest station, the smallest one among all rows of an identifier.
 
     Only identifiers seen at places with different distances are looked up;
-    every other row keeps its own.  Both lookups are stored first: Spark then
-    broadcasts them if their files are small, and otherwise joins plain tables,
-    where adaptive execution can split the rows of a hot identifier or place.
+    every other row keeps its own.  The rows are stored first, so that their
+    source is read once.  So are both lookups: Spark then broadcasts them if
+    their files are small, and otherwise joins plain tables, where adaptive
+    execution can split the rows of a hot identifier or place.
     """
     spark = rows.sparkSession
+    rows = write_and_read(spark, rows, fresh_dir(spark, "rows-to-place"))
     best = nearest_facility(rows, stations, km_out="__km", key_out="__key").drop("__key")
     rows = rows.join(write_and_read(spark, best, fresh_dir(spark, "nearest-by-location")), ["lat", "lon"])
     several = (rows.groupBy(id_col).agg(F.min("__km").alias(km_out), F.max("__km").alias("__most"))

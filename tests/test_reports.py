@@ -1,5 +1,8 @@
 """Reports on small hand-built rows covering ties, repeats, nulls and fan-out."""
 
+import random
+
+import pytest
 from pyspark.sql import functions as F
 
 from blotter.operators.nearest import with_identifier_minimum
@@ -147,21 +150,25 @@ def test_repeat_location_counts_same_day_and_thirty_day_repeats(spark):
     assert (got.incident_count, got.repeat_count, got.repeat_locations) == (5, 2, 1)
 
 
-def test_grid_search_equals_literal_pairing_for_large_facility_sets(spark):
-    import random
-    from blotter.operators.nearest import nearest_by_grid, nearest_by_location
-    rng = random.Random(11)
-    # made-up facilities and points, plus far-away ones on other continents
-    fac = [(i, rng.uniform(33.6, 34.4), rng.uniform(-118.8, -118.0)) for i in range(120)] + [(500, 10.0, 10.0), (501, 0.0, -179.9), (502, 0.0, 179.0)]
-    pts = [(rng.uniform(33.5, 34.5), rng.uniform(-118.9, -117.9)) for _ in range(300)] + [(0.5, 0.5), (60.0, -100.0), (0.0, 179.9)]
-    fdf = spark.createDataFrame(fac, "prec int, y double, x double")
-    pdf = spark.createDataFrame(pts, "lat double, lon double")
-    grid = {(r.lat, r.lon): (r.nearest_prec, r.nearest_km) for r in nearest_by_grid(pdf, fdf).collect()}
-    full = {(r.lat, r.lon): (r.nearest_prec, r.nearest_km) for r in
-            nearest_by_location(pdf, fac).collect()}
-    assert grid.keys() == full.keys()
-    for k, (prec, km) in full.items():
-        assert grid[k][0] == prec and abs(grid[k][1] - km) < 1e-9
+@pytest.mark.parametrize("count", [1, 21, 5000])
+def test_nearest_facility_matches_brute_force(spark, count):
+    from blotter.functions.geodesic import with_geodesic_km
+    from blotter.operators.nearest import nearest_facility
+    rng = random.Random(count)
+    # made-up facilities and points in one city, at longitude 180, at a pole and far from everything
+    far = [(9001, 10.0, 10.0), (9002, 0.0, -179.9), (9003, 0.0, 179.0), (9004, 89.9, 30.0)]
+    sites = [(k, rng.uniform(33.6, 34.4), rng.uniform(-118.8, -118.0)) for k in range(count)] + far * (count > 1)
+    sites += [(k + 10_000, y, x) for k, y, x in sites[:1]]  # the same place twice: the smaller key wins
+    points = [(rng.uniform(33.5, 34.5), rng.uniform(-118.9, -117.9)) for _ in range(60)]
+    points += [(0.5, 0.5), (60.0, -100.0), (0.0, 179.9), (0.0, -180.0), (89.95, -150.0), (-90.0, 0.0), (34.05, 118.25)]
+    facilities = spark.createDataFrame([*sites, (None, None, None)], "prec int, y double, x double")
+    places = spark.createDataFrame([*points, points[0], (None, 1.0)], "lat double, lon double")
+    got = {(r.lat, r.lon): (r.nearest_km, r.nearest_prec) for r in nearest_facility(places, facilities).collect()}
+    every = spark.createDataFrame([(*p, *s) for p in points for s in sites],
+                                  "lat double, lon double, prec int, y double, x double")
+    best = with_geodesic_km(every, "lat", "lon", "y", "x", "km").groupBy("lat", "lon").agg(
+        F.min(F.struct("km", "prec")).alias("best"))
+    assert got == {(r.lat, r.lon): tuple(r.best) for r in best.collect()}
 
 
 def test_results_do_not_depend_on_partition_count(spark, tiny):
