@@ -2,23 +2,31 @@
 
 Each language gets an interpolated Kneser-Ney model of the letters in its
 words.  The models live together in arrays sorted by n-gram hash, one column
-per language.  A text's language is the one whose model needs the fewest bits
-per letter.  Words repeat, so a worker scores each word once and remembers it.
+per language.  They grow with the training texts, so Spark counts and weighs
+the n-grams, and workers map the arrays from files.  A text's language is the
+one whose model needs the fewest bits per letter.  Words repeat, so a worker
+scores each word once and remembers it.
 """
 
 from __future__ import annotations
 
+import functools
+import os
+import tempfile
 import uuid
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 import regex
+from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, StringType, StructField
 
-from blotter.llm.batches import with_text_columns
-from blotter.llm.text import held_out, most_frequent, table
+from blotter.llm.batches import small, with_text_columns
+from blotter.llm.text import held_out, materialise, table
 
 ORDER = 5
 DISCOUNT = 0.75
@@ -50,33 +58,31 @@ def hashes(windows: np.ndarray, n: int, context: bool = False) -> np.ndarray:
     for k in range(n):
         value = (value + part[:, k]) * BASE
         value ^= value >> np.uint64(29)
-    return value
+    return value.view(np.int64)  # as Spark's columns have them
 
 
 @dataclass
 class LanguageModels:
-    """Sorted hashes with log-probabilities (of n-grams) or log-weights of backing off (of contexts) by language."""
+    """Languages, and the name of the files with their log-probabilities of n-grams and log-weights of backing off."""
 
+    name: str
     languages: list[str]
-    grams: np.ndarray
-    log_p: np.ndarray
-    contexts: np.ndarray
-    log_back: np.ndarray
     lowest: np.ndarray
     limits: np.ndarray | None = None  # bits per letter above which a text is rejected, by language
 
     def word_scores(self, words: list[str]) -> np.ndarray:
         """Log-probability of each word, end included, under each language."""
+        (grams, log_p), (contexts, log_back) = _opened(self.name, len(self.languages))
         windows, sizes = letter_windows(words)
         total = np.zeros((len(windows), len(self.languages)), np.float32)
         left = np.arange(len(windows))
         for n in range(ORDER, 0, -1):
-            at, known = _find(self.grams, hashes(windows[left], n))
-            total[left[known]] += self.log_p[at[known]]
+            at, known = _find(grams, hashes(windows[left], n))
+            total[left[known]] += log_p[at[known]]
             left = left[~known]
             if n > 1 and len(left):
-                at, seen = _find(self.contexts, hashes(windows[left], n - 1, context=True))
-                total[left[seen]] += self.log_back[at[seen]]
+                at, seen = _find(contexts, hashes(windows[left], n - 1, context=True))
+                total[left[seen]] += log_back[at[seen]]
         total[left] += self.lowest
         return np.add.reduceat(total, np.cumsum(sizes) - sizes, axis=0) if len(words) else total
 
@@ -86,74 +92,114 @@ def _find(table_: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return at, table_[at] == wanted
 
 
-def fit(words: list[str], languages: list[str], counts: np.ndarray) -> LanguageModels:
-    """Interpolated Kneser-Ney models from word counts: a row per word, its language and how often it occurs.
+@functools.lru_cache(maxsize=1)
+def _opened(name: str, languages: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Mapped keys and values of the n-grams and of the contexts."""
+    return [(np.asarray(np.memmap(SparkFiles.get(f"{name}-{part}-keys"), np.int64, "r")),
+             np.asarray(np.memmap(SparkFiles.get(f"{name}-{part}-values"), np.float32, "r")).reshape(-1, languages))
+            for part in ("grams", "contexts")]
+
+
+def _columns(n: int) -> list[str]:
+    """Hashes that an n-gram determines: its own, its context's, and those of the shorter n-grams at its end."""
+    return [name for k in range(n, 0, -1) for name in ([f"gram{k}", f"context{k}"] if k > 1 else ["gram1"])]
+
+
+def window_counts(words: DataFrame) -> DataFrame:
+    """How often each language has each ORDER-gram, from rows of lang, word and n."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small(batches, 1):
+            windows, sizes = letter_windows(batch.column(1).to_pylist())
+            owner = pa.array(np.repeat(np.arange(len(batch)), sizes))
+            made = [hashes(windows, k - (kind == "context"), kind == "context")
+                    for kind, k in ((name[:-1], int(name[-1])) for name in _columns(ORDER))]
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(owner), batch.column(2).take(owner), *map(pa.array, made)],
+                                             ["lang", "n", *_columns(ORDER)])
+
+    schema = "lang string, n bigint, " + ", ".join(f"{name} bigint" for name in _columns(ORDER))
+    return (words.select("lang", "word", "n").mapInArrow(run, schema)
+            .groupBy("lang", *_columns(ORDER)).agg(F.sum("n").alias("n")))
+
+
+def fit(words: DataFrame) -> LanguageModels | None:
+    """Interpolated Kneser-Ney models from rows of lang, word and n, how often it occurs; None without rows.
 
     The highest order uses counts, lower ones the number of different
     characters seen before an n-gram.  For every n-gram known to any language
     all languages get their probability, backing off where they never saw it.
     """
-    names = sorted(set(languages))
-    language = np.array([names.index(x) for x in languages])
-    windows, sizes = letter_windows(words)
-    owner, weight = np.repeat(language, sizes), np.repeat(counts.astype(float), sizes)
-    alphabet = len(np.unique(windows[:, -1])) + 1
-    grams, log_p, contexts, log_back = [], [], [], []
+    found = materialise(window_counts(words), "letter-windows")
+    languages = sorted(r["lang"] for r in found.select("lang").distinct().collect())
+    if not languages:
+        return None
+    each = lambda make: F.array(*[make(k) for k in range(len(languages))])
+    kinds = each(lambda k: F.sum(F.when(F.col("count")[k] > 0, 1.0).otherwise(0.0)))
+    counts = {ORDER: materialise(found.groupBy(*_columns(ORDER)).agg(
+        each(lambda k: F.sum(F.when(F.col("lang") == languages[k], F.col("n")).otherwise(0)).cast("double"))
+        .alias("count")), "letter-counts")}
+    for n in range(ORDER - 1, 0, -1):
+        counts[n] = materialise(counts[n + 1].groupBy(*_columns(n)).agg(kinds.alias("count")), "letter-counts")
+
     # From single characters upwards, so that each order can build on the one below.
-    lower = None  # function: windows -> probability by language under the order below
-    for n in range(1, ORDER + 1):
-        if n == ORDER:
-            seen, seen_by, amount = windows, owner, weight
-        else:  # one count for each different character before the n-gram
-            wider = hashes(windows, n + 1) ^ (owner.astype(np.uint64) * BASE)
-            first = np.unique(wider, return_index=True)[1]
-            seen, seen_by, amount = windows[first], owner[first], np.ones(len(first))
-        keys, example, back = np.unique(hashes(seen, n), return_index=True, return_inverse=True)
-        count = np.zeros((len(keys), len(names)))
-        np.add.at(count, (back, seen_by), amount)
-        heads = hashes(seen[example], n - 1, context=True)
-        head_keys, head = np.unique(heads, return_inverse=True)
-        total, kinds = np.zeros((len(head_keys), len(names))), np.zeros((len(head_keys), len(names)))
-        np.add.at(total, head, count)
-        np.add.at(kinds, head, count > 0)
-        share = np.where(total > 0, DISCOUNT * kinds / np.maximum(total, 1), 1.0)  # goes to the order below
-        below = np.full((len(keys), len(names)), 1 / alphabet) if lower is None else lower(seen[example])
-        p = np.maximum(count - DISCOUNT, 0) / np.maximum(total[head], 1) + share[head] * below
-        grams.append(keys)
-        log_p.append(np.log(p))
-        if n == 1:
-            lowest = np.log(share[0] / alphabet)
-        else:
-            contexts.append(head_keys)
-            log_back.append(np.log(share))
-
-        def lower(w, keys=keys, p=p, n=n):
-            return p[_find(keys, hashes(w, n))[0]]  # every n-gram's ending was seen as well
-
-    def ordered(keys, values):
-        keys, values = np.concatenate(keys), np.vstack(values).astype(np.float32)
-        order = np.argsort(keys)
-        return keys[order], values[order]
-
-    return LanguageModels(names, *ordered(grams, log_p), *ordered(contexts, log_back), lowest.astype(np.float32))
-
-
-def train(docs: DataFrame, most_words: int = 150_000, calibration_rows: int = 2000) -> LanguageModels | None:
+    discounted = lambda k: F.greatest(F.col("count")[k] - DISCOUNT, F.lit(0.0)) / F.greatest(F.col("total")[k], F.lit(1.0))
+    sums = [each(lambda k: F.sum(F.col("count")[k])).alias("total"), kinds.alias("kinds")]
+    share = each(lambda k: F.when(F.col("total")[k] > 0, DISCOUNT * F.col("kinds")[k] / F.greatest(F.col("total")[k], F.lit(1.0)))
+                 .otherwise(1.0)).alias("share")  # goes to the order below
+    alphabet = counts[1].count() + 1
+    first = counts[1].agg(*sums).select("total", share).first()
+    lowest = np.array(first["share"]) / alphabet
+    below = materialise(counts[1].withColumn("total", F.array(*map(F.lit, first["total"]))).select(
+        F.col("gram1").alias("key"), each(lambda k: discounted(k) + float(lowest[k])).alias("p")), "letter-models")
+    grams, contexts = [below], []
+    for n in range(2, ORDER + 1):
+        heads = materialise(counts[n].groupBy(f"context{n}").agg(*sums).select(f"context{n}", "total", share), "letter-contexts")
+        below = materialise(
+            counts[n].join(heads, f"context{n}").join(below.withColumnRenamed("key", f"gram{n - 1}"), f"gram{n - 1}")
+            .select(F.col(f"gram{n}").alias("key"),
+                    each(lambda k: discounted(k) + F.col("share")[k] * F.col("p")[k]).alias("p")), "letter-models")
+        grams.append(below)
+        contexts.append(heads.select(F.col(f"context{n}").alias("key"), F.col("share").alias("p")))
+    name = f"languages-{uuid.uuid4().hex}"
+    for part, tables in (("grams", grams), ("contexts", contexts)):
+        send_sorted(functools.reduce(DataFrame.union, tables), f"{name}-{part}")
+    return LanguageModels(name, languages, np.log(lowest).astype(np.float32))
+
+
+def send_sorted(rows: DataFrame, name: str) -> None:
+    """Hand keys, and logarithms of p, to all executors as two files in the order of the keys.
+
+    The driver holds a few thousand rows at a time.
+    """
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values = np.log(batch.column(1).flatten().to_numpy()).astype(np.float32)
+            yield pa.RecordBatch.from_arrays([pa.array([batch.column(0).to_numpy().tobytes()], pa.binary()),
+                                              pa.array([values.tobytes()], pa.binary())], ["keys", "values"])
+
+    folder = tempfile.mkdtemp()  # only the source of addFile, which sends the files to every executor
+    paths = [os.path.join(folder, f"{name}-{part}") for part in ("keys", "values")]
+    with open(paths[0], "wb") as keys, open(paths[1], "wb") as values:
+        for row in rows.select("key", "p").orderBy("key").mapInArrow(pack, "keys binary, values binary").toLocalIterator():
+            keys.write(row["keys"])
+            values.write(row["values"])
+    for path in paths:
+        rows.sparkSession.sparkContext.addFile(path)
+
+
+def train(docs: DataFrame, calibration_rows: int = 2000) -> LanguageModels | None:
     """Models from documents with text and lang; None if no document has both.
 
-    Words are counted over all documents.  The ``most_words`` most frequent
-    pairs of word and language reach the driver, which bounds the models.
+    They learn from every word of every document, whatever its length and
+    however rare it is, so that each language has all that its texts offer.
     Limits for rejection come from at most ``calibration_rows`` documents,
     chosen by the hash of their text: 1.15 times the bits per letter that 99%
     of a language's documents stay below.
     """
     labelled = docs.where("lang is not null and text is not null")
-    counts = (labelled.select("lang", F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word"))
-              .where("word <> '' and length(word) <= 40").groupBy("lang", "word").agg(F.count(F.lit(1)).alias("n")))
-    rows = most_frequent(counts, most_words).orderBy("lang", "word").toArrow().to_pydict()
-    if not rows["word"]:
+    models = fit(labelled.select("lang", F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word"))
+                 .where("word <> ''").groupBy("lang", "word").agg(F.count(F.lit(1)).alias("n")))
+    if models is None:
         return None
-    models = fit(rows["word"], rows["lang"], np.array(rows["n"]))
     sample = labelled.orderBy(F.xxhash64("text"), "text").limit(calibration_rows).select("lang", "text").collect()
     bits = Identifier(models).identify([r["text"] for r in sample])[2]
     models.limits = np.array([1.15 * np.quantile([b for b, r in zip(bits, sample) if r["lang"] == x] or [np.inf], 0.99)
@@ -207,14 +253,12 @@ def identify_language(docs: DataFrame, models: LanguageModels | None, text_col:
     if models is None:
         return docs.withColumns({"lang_pred": F.lit(UNKNOWN), "score": F.lit(0.0), "bits_per_letter": F.lit(0.0),
                                  "rejected": F.lit(True)})
-    name = uuid.uuid4().hex
-    shared = docs.sparkSession.sparkContext.broadcast(models)  # most_words bounds its size: about 30 MB
 
     def compute(texts: list[str]) -> list:
-        if name not in _IN_USE:
+        if models.name not in _IN_USE:
             _IN_USE.clear()
-            _IN_USE[name] = Identifier(shared.value)
-        return list(_IN_USE[name].identify(texts))
+            _IN_USE[models.name] = Identifier(models)
+        return list(_IN_USE[models.name].identify(texts))
 
     return with_text_columns(docs, text_col, fields, compute)
 

@@ -128,3 +128,14 @@ def test_languages_of_unseen_texts(spark):
     assert [r["lang_pred"] for r in rows[:4]] == ["x", "y", "und", "und"]
     assert rows[4]["rejected"] and not rows[0]["rejected"] and all(0 <= r["score"] <= 1 for r in rows)
     assert language_id.train(frame(spark, []).withColumn("lang", F.lit("x"))) is None
+
+
+def test_rare_languages_and_long_words_are_learned(spark):
+    # Made-up words: many different ones of a common language, and one long run of letters of a rare one.
+    draw = random.Random(7)
+    word = lambda parts, k: "".join(draw.choices(parts, k=k))
+    common = [" ".join(word("abcdefghij", 9) for _ in range(4000)) for _ in range(45)]
+    rows = [(text, "x") for text in common] + [(word(["ση", "μα", "το"], 300), "y")]
+    models = language_id.train(spark.createDataFrame(rows, "text string, lang string"))
+    got = language_id.identify_language(frame(spark, [word(["ση", "μα", "το"], 20), common[0][:200]]), models)
+    assert [r["lang_pred"] for r in got.orderBy("doc_id").collect()] == ["y", "x"]
