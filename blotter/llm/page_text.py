@@ -1,16 +1,17 @@
 """Main text of web pages by the distribution of text over lines.
 
 Markup is stripped so that each block becomes a line.  Summed over a sliding
-window of lines, the length of text outside links surges where the article
-starts and dives where it ends; everything between is kept.  Blocks that their
-markup declares to be navigation, advertising and the like weigh nothing, and
-neither do links, so a menu does not surge.
+window of lines, the length of text outside links surges in the article; links
+weigh nothing, so a menu does not surge.  That finds the element that holds the
+article, of which every line is kept, however short, except for parts that
+their markup declares to be navigation, advertising and the like.
 """
 
 from __future__ import annotations
 
 import re
 from html.parser import HTMLParser
+from math import inf
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +30,9 @@ BLOCKS = set("""address article aside blockquote body br caption center dd detai
     tbody td tfoot th thead tr ul""".split())
 NO_CONTENT = set("""aside button footer form head iframe menu nav noscript object script select style svg template
     textarea title""".split())
+#: Elements that can hold an article; others are parts of one.
+HOLDERS = {"", "body", "center", "div", "section", "td"}
+CELLS = {"table", "td", "th", "caption"}
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 #: Words in a class, id or role that declare a part not to be content.
 DECLARED = re.compile(r"(?:^|[\s_-])(ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?"
@@ -37,80 +41,125 @@ DECLARED = re.compile(r"(?:^|[\s_-])(ads?|advert\w*|banner|breadcrumbs?|comments
                       re.IGNORECASE)
 
 
+class Element:
+    """An element, numbered in the order of the page; ``last`` is the number of the last one inside it."""
+
+    __slots__ = ("tag", "parent", "number", "last", "skipped", "article")
+
+    def __init__(self, tag: str, parent: Element | None, number: int, skipped: bool):
+        self.tag, self.parent, self.number, self.last, self.skipped = tag, parent, number, inf, skipped
+        self.article = parent and parent.article or (self if tag in ("article", "main") else None)  # the outermost
+
+
 class Lines(HTMLParser):
-    """Lines of a page: text, and its length outside links."""
+    """Lines of a page outside parts that are no content: text, its length outside links, and the element it is in."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.lines: list[tuple[str, int]] = []
+        self.lines: list[tuple[str, int, Element]] = []
         self.parts: list[str] = []
         self.weight = 0
         self.link = False
-        self.skipped, self.depth = "", 0  # the element that is no content, and how deep its own kind is nested in it
-        self.article = 0
+        self.count = 0
+        self.open = Element("", None, 0, False)
+        self.tags: dict[str, int] = {}  # how many of each are open
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in ("article", "main"):
-            self.skipped, self.depth = "", 0  # never part of a menu, so that one was left open
-            self.article += 1
-        elif self.skipped:
-            self.depth += tag == self.skipped
+    def end(self, tags: set[str], stops: set[str]) -> None:
+        """End the innermost open element of these kinds, with all that is open inside it."""
+        if not any(self.tags.get(t) for t in tags):
             return
+        found = self.open
+        while found.tag not in tags:
+            if found.tag in stops or found.parent is None:
+                return
+            found = found.parent
+        self.leave(found)
+
+    def leave(self, element: Element) -> None:
+        while True:
+            left, self.open = self.open, self.open.parent
+            left.last = self.count
+            self.tags[left.tag] -= 1
+            if left is element:
+                return
+
+    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:
             self.end_line()
-        declared = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
-        if tag not in VOID and tag not in ("body", "html", "article", "main") and (
-                tag in NO_CONTENT or tag == "header" and not self.article or declared and DECLARED.search(declared)):
-            self.skipped, self.depth = tag, 1
-            if not self.article:  # a gap, which ends what surged before
-                self.lines.extend([("", 0)] * (2 * REACH + 1))
+        if tag in ("article", "main"):  # never part of a menu, so that one was left open
+            while self.open.skipped:
+                self.leave(self.open)
         if tag == "a":
             self.link = True
+        if tag in VOID:
+            return
+        declared = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
+        skipped = self.open.skipped or tag not in ("body", "html", "article", "main") and bool(
+            tag in NO_CONTENT or tag == "header" and not self.open.article or declared and DECLARED.search(declared))
+        if skipped or tag in BLOCKS:
+            self.count += 1
+            self.open = Element(tag, self.open, self.count, skipped)
+            self.tags[tag] = self.tags.get(tag, 0) + 1
 
     def handle_endtag(self, tag: str) -> None:
-        if self.skipped:
-            self.depth -= tag == self.skipped
-            if not self.depth:
-                self.skipped = ""
-            return
         if tag in BLOCKS:
             self.end_line()
-        if tag in ("article", "main"):
-            self.article = max(0, self.article - 1)
         if tag == "a":
             self.link = False
+        if tag in ("article", "main", "table", "body", "html"):
+            stops = set()
+        elif tag in BLOCKS or tag in NO_CONTENT:
+            stops = CELLS - {tag}
+        else:
+            stops = BLOCKS
+        self.end({tag}, stops)
 
     def handle_data(self, data: str) -> None:
-        if not self.skipped:
+        if not self.open.skipped:
             self.parts.append(data)
             self.weight += 0 if self.link else len(data.strip())
 
     def end_line(self) -> None:
         if text := " ".join("".join(self.parts).split()):
-            self.lines.append((text, self.weight))
+            self.lines.append((text, self.weight, self.open))
             self.link = False  # blocks do not continue in a link that was left open
         self.parts, self.weight = [], 0
 
 
+def window_sums(weights: list[int]) -> list[int]:
+    return [sum(weights[max(0, k - REACH):k + REACH + 1]) for k in range(len(weights))]
+
+
+def holders(lines: list[tuple[str, int, Element]]) -> list[Element]:
+    """The elements that hold the article: those marked as such in which text surges, or else the one around all surges."""
+    marked: dict[Element, list[int]] = {}
+    for _, weight, element in lines:
+        if element.article:
+            marked.setdefault(element.article, []).append(weight)
+    highest = {article: max(window_sums(weights)) for article, weights in marked.items()}
+    if most := max(highest.values(), default=0):
+        return [article for article, high in highest.items() if high >= min(SURGE, most)]
+    sums = window_sums([weight for _, weight, _ in lines])
+    if not (most := max(sums, default=0)):
+        return []
+    surging = [element for (_, weight, element), high in zip(lines, sums) if weight and high >= min(SURGE, most)]
+    holder, furthest = surging[0], max(e.number for e in surging)
+    first = min(e.number for e in surging)
+    while holder.tag not in HOLDERS or not holder.number <= first <= furthest <= holder.last:
+        holder = holder.parent
+    return [holder]
+
+
 def main_text(html: str) -> str:
     """The page's article, one line per block; empty if the page has no text outside menus and the like."""
     page = Lines()
     page.feed(html)
     page.close()
     page.end_line()
-    lines = page.lines
-    weights = [w for _, w in lines]
-    sums = [sum(weights[max(0, k - REACH):k + REACH + 1]) for k in range(len(lines))]
-    surge, kept, start = min(SURGE, max(sums, default=0)), [], 0
-    while start < len(lines):
-        if not sums[start]:
-            start += 1
-            continue
-        end = next((k for k in range(start, len(lines)) if not sums[k]), len(lines))  # the dive
-        if max(sums[start:end]) >= surge:
-            kept += [text for text, _ in lines[start:end] if text]
-        start = end
-    return "\n".join(kept)
+    found = holders(page.lines)
+    marked = {e for e in found if e.article}
+    return "\n".join(text for text, _, element in page.lines if element.article in marked or not marked and any(
+        e.number <= element.number <= e.last for e in found))
 
 
 def extract(pages: DataFrame, html_col: str = "html", text_col: str = "text") -> DataFrame:

@@ -54,6 +54,17 @@ def test_page_text_keeps_the_article_only(spark):
         "Big & small\nFirst part, long enough to count as text.\nSecond.", "", "", "plain", "open", "x"]
 
 
+def test_page_text_keeps_short_and_linked_lines_of_the_article():
+    # Made-up pages.
+    long = "A long paragraph that tells the whole story in more than eighty characters, as articles do."
+    parts = f"<p>{long}</p><ul><li><a>One</a></li><li><a>Two</a></li><li><a>Three</a></li></ul><p>The end.</p>"
+    lines = f"{long}\nOne\nTwo\nThree\nThe end."
+    assert page_text.main_text(f"<article>{parts}</article><p>Other</p>") == lines
+    advert = "<div class=ad>Buy!</div>"
+    page = f"<body><div><a>Home</a></div><div><h1>Title</h1>{advert}{parts[:-15]}{advert}<p>The end.</p></div></body>"
+    assert page_text.main_text(page) == f"Title\n{lines}"
+
+
 def test_patterns_match_plain_expressions():
     email = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
     ip = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
