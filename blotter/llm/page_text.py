@@ -32,7 +32,14 @@ NO_CONTENT = set("""aside button footer form head iframe menu nav noscript objec
     textarea title""".split())
 #: Elements that can hold an article; others are parts of one.
 HOLDERS = {"", "body", "center", "div", "section", "td"}
+#: Elements that a start tag ends if they are open, and those that it does not look beyond.
+TABLE = {"table"}
+ENDS = {"li": ({"li"}, BLOCKS - {"address", "div", "p"}), "td": ({"td", "th"}, TABLE), "th": ({"td", "th"}, TABLE),
+        "dd": ({"dd", "dt"}, BLOCKS - {"address", "div", "p"}), "dt": ({"dd", "dt"}, BLOCKS - {"address", "div", "p"}),
+        "tr": ({"tr"}, TABLE), **dict.fromkeys(("tbody", "thead", "tfoot"), ({"tbody", "thead", "tfoot"}, TABLE))}
 CELLS = {"table", "td", "th", "caption"}
+IN_PARAGRAPH = {"body", "br", "html", "legend", "option"} | set(ENDS) - {"li", "dd", "dt"}
+IN_HEAD = set("base link meta noscript script style template title".split())
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 #: Words in a class, id or role that declare a part not to be content.
 DECLARED = re.compile(r"(?:^|[\s_-])(ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?"
@@ -86,6 +93,12 @@ class Lines(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:
             self.end_line()
+        if tag not in IN_HEAD:
+            self.end({"head"}, {"noscript", "template"})
+        if tag in BLOCKS and tag not in IN_PARAGRAPH:
+            self.end({"p"}, CELLS | {"button"})
+        if tag in ENDS:
+            self.end(*ENDS[tag])
         if tag in ("article", "main"):  # never part of a menu, so that one was left open
             while self.open.skipped:
                 self.leave(self.open)
@@ -109,7 +122,7 @@ class Lines(HTMLParser):
         if tag in ("article", "main", "table", "body", "html"):
             stops = set()
         elif tag in BLOCKS or tag in NO_CONTENT:
-            stops = CELLS - {tag}
+            stops = TABLE if tag in CELLS or tag in ENDS and tag[0] == "t" else CELLS
         else:
             stops = BLOCKS
         self.end({tag}, stops)

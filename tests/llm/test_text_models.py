@@ -65,6 +65,13 @@ def test_page_text_keeps_short_and_linked_lines_of_the_article():
     assert page_text.main_text(page) == f"Title\n{lines}"
 
 
+def test_elements_without_end_tags_end_with_what_contains_them():
+    # Made-up pages.
+    assert page_text.main_text("<article><p>A</p><p class=ad>Buy<p>B</p><p>C</p></article>") == "A\nB\nC"
+    assert page_text.main_text("<article><ul><li>A<li class=ad>Buy<ul><li>now</ul><li>B</ul><p>C</article>") == "A\nB\nC"
+    assert page_text.main_text("<div><div><p class=ad>Buy</div><p>B</div>") == "B"
+
+
 def test_patterns_match_plain_expressions():
     email = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
     ip = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
