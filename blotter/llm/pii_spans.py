@@ -35,7 +35,8 @@ PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 TOKEN = re.compile(r"[^\W\d_]+|[0-9]+|[^\w\s]|_")
 #: What makes a place in a text worth a look.  Most texts have none.
 DIGIT, SIGNS = re.compile("[0-9]"), re.compile(r"[0-9@(\[]+")
-SPELLED_SIGN = re.compile(r"[(\[](?:at|dot)[)\]]")
+SPELLED_SIGN = re.compile(r"[(\[](?:at|dot)[)\]]", re.IGNORECASE)
+SPELLED_DOT = re.compile(r"[Dd](?<=\s[Dd])[Oo][Tt](?=\s)")
 #: Words looked at on either side of a sign.
 AROUND = 3
 
@@ -75,7 +76,7 @@ def span_features(span: str, before: str) -> list[float]:
     letters = sum(c.isalpha() for c in span)
     lower = span.lower()
     at = bool(re.search(r"@|[(\[]at[)\]]|\sat\s", lower))
-    dot = bool(re.search(r"[^\W_](\.|\s?[(\[]dot[)\]]\s?|\sdot\s)[a-z]{2,}$", lower))
+    dot = bool(re.search(r"[^\W_](\.|\s*[(\[]dot[)\]]\s*|\s+dot\s+)[a-z]{2,}$", lower))
     return [1.0, at, dot, at and dot and bool(re.match(r"[a-z0-9]", lower)), len(re.findall(r"@|\bat\b", lower)) > 1,
             len(groups) == 4 and not letters and all(int(g[:4]) <= 255 for g in groups),
             span.count(".") == 3 and len(groups) == 4,
@@ -204,20 +205,27 @@ def train(passages: int = 900, epochs: int = 12, rate: float = 0.3, seed: int =
 def passages(text: str) -> list[tuple[int, int]]:
     """Stretches of a few words around digits, at-signs and their spelled forms; close ones are one."""
     places = [m.span() for m in SIGNS.finditer(text) if m[0].strip("([") or SPELLED_SIGN.match(text, m.end() - 1)]
-    at = text.find(" dot ")
-    while at >= 0:
-        places.append((at + 1, at + 4))
-        at = text.find(" dot ", at + 4)
+    places += [m.span() for m in SPELLED_DOT.finditer(text)]
+    def after(end: int) -> int:
+        for _ in range(AROUND):
+            end = text.find(" ", end + 1) if text.find(" ", end + 1) >= 0 else len(text)
+        return end
+
+    places.sort()
     found: list[tuple[int, int]] = []
-    for start, end in sorted(places):
-        if found and end <= found[-1][1]:
-            continue
+    k = 0
+    while k < len(places):
+        start, end = places[k][0], after(places[k][1])
         for _ in range(AROUND):
             start = max(text.rfind(" ", 0, max(start - 1, 0)), 0)
-            end = text.find(" ", end + 1) if text.find(" ", end + 1) >= 0 else len(text)
+        while k + 1 < len(places) and places[k + 1][1] <= end:
+            while k + 1 < len(places) and places[k + 1][1] <= end:
+                k += 1
+            end = max(end, after(places[k][1]))  # the last sign inside has words after it as well
         if found and start <= found[-1][1]:
             start = found.pop()[0]
         found.append((start, end))
+        k += 1
     return found
 
 

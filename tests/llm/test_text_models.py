@@ -93,6 +93,14 @@ def test_the_model_adds_other_spellings_and_leaves_clean_text(spark):
     assert [r["spans"] for r in rows[2:5]] == ["", "", ""]
 
 
+@pytest.mark.parametrize("address", ["john (at) example (dot) com", "John (AT) example (DOT) com", "john[At]example[Dot]com",
+                                     "john at example DOT com", "john at example\ndot\ncom", "john at example\r\ndot\tcom"])
+def test_spelled_addresses_are_found_in_any_case_and_over_lines(address):
+    # Invented contact data.
+    _, added = pii_spans.find_spans(f"please mail {address} today", pii_spans.train())
+    assert added == [("email", 12, 12 + len(address))]
+
+
 def shingles(text):
     words = re.findall("[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     return {tuple(words[k:k + 5]) for k in range(max(1, len(words) - 4))} if words else set()
