@@ -181,8 +181,9 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     whole = (marked.where(F.size(suspects) == 0).drop(row_id, suspects)
              .withColumns({text_col: F.coalesce(text_col, F.lit("")), "n_dropped": F.lit(0).cast("bigint")}))
-    doubted_rows = marked.where(F.size(suspects) > 0).drop(suspects).join(losses, row_id, "left").drop(row_id)
-    return whole.unionByName(doubted_rows.mapInArrow(shorten, final_schema))
+    # What documents lose grows with them, so it is never broadcast.
+    doubted_rows = marked.where(F.size(suspects) > 0).drop(suspects).join(losses.hint("merge"), row_id, "left")
+    return whole.unionByName(doubted_rows.drop(row_id).mapInArrow(shorten, final_schema))
 
 
 def document_lines(spark: SparkSession, folder: str) -> DataFrame:
