@@ -27,6 +27,8 @@ SEPARATORS = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
 HELD_COUNTS = 400_000
 #: Words compared at once.
 BLOCK_TERMS = 2048
+#: The terms of one language are dealt over this many groups, which different tasks compare.
+TERM_GROUPS = 256
 #: Probabilities are whole numbers of this unit.
 UNIT = 10**9
 
@@ -155,7 +157,9 @@ def source_divergence(docs: DataFrame, least_docs: int = 10, most_terms: int = 1
                .groupBy("lang").agg(F.sort_array(F.collect_list(F.struct("source", "n"))).alias("sources")))
     sources = materialise(sources, "source-totals")
     totals = terms.groupBy("lang").agg(F.count(F.lit(1)).alias("terms"), F.sum("n").alias("total"))
-    found = materialise(terms.join(sources.join(totals, "lang"), "lang").mapInArrow(
+    about = sources.join(totals, "lang").withColumn("dealt", F.explode(F.sequence(F.lit(0), F.lit(TERM_GROUPS - 1))))
+    dealt = terms.withColumn("dealt", F.pmod(F.xxhash64("term"), F.lit(TERM_GROUPS)).cast("int"))
+    found = materialise(dealt.join(about, ["lang", "dealt"]).mapInArrow(
         _compare, "lang string, source string, part string, item string, value bigint"), "divergences")
     every = (sources.select("lang", F.explode("sources.source").alias("source"), "sources")
              .select("lang", "source", F.explode("sources.source").alias("item")).where("source <> item"))
