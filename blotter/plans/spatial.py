@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.geodesic import with_geodesic_km
 from blotter.functions.labels import valid_coordinates
+from blotter.operators.components import connected_components
 from blotter.operators.nearest import nearest_facility
 from blotter.plans.prepared import firearm_rows
 from blotter.sources.workspace import checkpoint
@@ -17,30 +18,16 @@ from blotter.sources.workspace import checkpoint
 NEIGHBOUR_OFFSETS = [(dy, dx) for dy in (-1, 0, 1) for dx in (-1, 0, 1)]
 
 
+def cell_number(degrees: str) -> Column:
+    """Number of the 0.01-degree row or column that holds a coordinate of four decimals."""
+    return F.floor(F.round(F.col(degrees) * 10000) / 100).cast("bigint")
+
+
 def grid_cells(incidents: DataFrame) -> DataFrame:
     """Incident counts per 0.01-degree cell of valid coordinates."""
     rows = incidents.where(valid_coordinates())
-    cy = F.floor(F.round(F.col("lat") * 10000) / 100).cast("bigint")
-    cx = F.floor(F.round(F.col("lon") * 10000) / 100).cast("bigint")
-    return rows.groupBy(cy.alias("cell_y"), cx.alias("cell_x")).agg(F.count(F.lit(1)).alias("incident_count"))
-
-
-def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Smallest-label propagation over an undirected graph held in Spark.
-
-    ``nodes`` has a struct column ``node``; ``edges`` has ``src`` and ``dst``
-    structs (both directions and self loops present).  Each round joins
-    labels across edges and keeps the smallest; labels only ever fall, so the
-    loop ends, namely when none changes.  Labels are checkpointed every round to cut the lineage.
-    """
-    labels = checkpoint(nodes.select("node", F.col("node").alias("label")))
-    while True:
-        spread = (edges.join(labels.withColumnRenamed("node", "src"), "src")
-                  .groupBy(F.col("dst").alias("node")).agg(F.min("label").alias("label")))
-        changed = spread.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") < F.col("old"))
-        if changed.isEmpty():
-            return labels
-        labels = checkpoint(spread)
+    return (rows.groupBy(cell_number("lat").alias("cell_y"), cell_number("lon").alias("cell_x"))
+            .agg(F.count(F.lit(1)).alias("incident_count")))
 
 
 def hotspot_grid_clusters(incidents: DataFrame, factor: float = 5) -> DataFrame:
@@ -56,14 +43,15 @@ def hotspot_grid_clusters(incidents: DataFrame, factor: float = 5) -> DataFrame:
                             *[F.lit(None).cast("bigint").alias(c) for c in ("cluster_y", "cluster_x", "cluster_size")])
     # count >= factor * total / n, compared without rounding
     dense = checkpoint(cells.where(F.col("incident_count") * F.lit(stats["n"]) >= F.lit(factor) * F.lit(stats["total"])))
-    nodes = dense.select(F.struct("cell_y", "cell_x").alias("node"))
     offsets = F.array(*[F.struct(F.lit(dy).alias("dy"), F.lit(dx).alias("dx")) for dy, dx in NEIGHBOUR_OFFSETS])
     around = dense.select("cell_y", "cell_x", F.explode(offsets).alias("o"))
     around = around.select(F.struct("cell_y", "cell_x").alias("src"),
                            (F.col("cell_y") + F.col("o.dy")).alias("ny"), (F.col("cell_x") + F.col("o.dx")).alias("nx"))
     edges = around.join(dense.select(F.col("cell_y").alias("ny"), F.col("cell_x").alias("nx")), ["ny", "nx"]) \
         .select("src", F.struct(F.col("ny").alias("cell_y"), F.col("nx").alias("cell_x")).alias("dst"))
-    labels = connected_components(nodes, checkpoint(edges))
+    alone = dense.select(F.struct("cell_y", "cell_x").alias("node"))
+    joined = connected_components(edges, "src", "dst")
+    labels = checkpoint(alone.join(joined, "node", "left").select("node", F.coalesce("label", "node").alias("label")))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     out = dense.join(labels.select(F.col("node.cell_y").alias("cell_y"), F.col("node.cell_x").alias("cell_x"), "label"),
                      ["cell_y", "cell_x"]).join(sizes, "label")
