@@ -14,11 +14,11 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.operators.joins import STRATEGIES
-from blotter.plans import (approximate, distances, enrichment, learning, prepared, quality, reports, spatial,
-                           summaries)
+from blotter.plans import (approximate, distances, enrichment, learning, offences, prepared, quality, release, repair,
+                           reports, series, spatial, station_areas, summaries)
 from blotter.sources.schemas import EXTRACTS, NEWER_EXTRACT, OLDER_EXTRACT
 from blotter.sources.sinks import write_and_read, write_table
-from blotter.sources.tables import Tables, read_keyed_incidents
+from blotter.sources.tables import Tables, lookup_entries, read_keyed_incidents, read_lookup_csv
 from blotter.sources.workspace import fresh_dir, output_dir
 from blotter.streaming import jobs as streams
 
@@ -326,6 +326,25 @@ def premise_text_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.premise_text_variants(Tables(spark, data_dir).incidents)
 
 
+def repair_incident_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all incidents with coordinates recovered from their address; return the report on the incomplete ones."""
+    incidents, report = repair.repaired_coordinates(Tables(spark, data_dir).incidents)
+    root = output_dir(spark, data_dir, "repaired_incidents")
+    write_table(incidents, f"{root}/incidents")
+    return write_and_read(spark, report, f"{root}/report")
+
+
+def load_lookup_files(spark: SparkSession, csv_dir: str) -> DataFrame:
+    """Write the lookups of a folder of CSV files as typed tables; return all their rows in one list.
+
+    The files are named after the tables: ``police_stations.csv``,
+    ``geocodes.csv`` and ``zip_incomes.csv``.
+    """
+    root = output_dir(spark, csv_dir, "lookups")
+    return lookup_entries(*[write_and_read(spark, read_lookup_csv(spark, f"{csv_dir.rstrip('/')}/{name}.csv", name),
+                                           f"{root}/{name}") for name in ("police_stations", "geocodes", "zip_incomes")])
+
+
 # ---------------------------------------------------------------- enrichment
 
 ENRICHMENT_PLANS = {
@@ -445,6 +464,41 @@ def incident_hotspot_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
     return spatial.incident_hotspot_kmeans(Tables(spark, data_dir).incidents)
 
 
+def balanced_station_areas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Map cells dealt to stations so that loads are balanced and distances short."""
+    t = Tables(spark, data_dir)
+    return station_areas.balanced_station_areas(t.incidents, t.stations)
+
+
+def police_distance_by_income(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean distance to the assigned and the nearest station per income quintile."""
+    t = Tables(spark, data_dir)
+    return distances.police_distance_by_income(t.incidents, t.stations, t.geocodes, t.incomes)
+
+
+# ------------------------------------------------------ offences and victims
+
+def linked_incident_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Series of incidents alike in offence, place, time and method."""
+    return series.linked_series(Tables(spark, data_dir).incidents)
+
+
+def mocode_pairs_by_offence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of modus operandi codes per offence, with lift."""
+    return offences.mocode_pairs_by_offence(Tables(spark, data_dir).incidents)
+
+
+def weekly_offence_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly counts per area and offence, with the baseline of the eight weeks before."""
+    return offences.weekly_offence_spikes(Tables(spark, data_dir).incidents)
+
+
+def anonymised_victim_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write victim counts without small groups, replacing the previous release, and return them."""
+    released = release.anonymised_victims(Tables(spark, data_dir).incidents)
+    return write_and_read(spark, released, output_dir(spark, data_dir, "victim_release"))
+
+
 # --------------------------------------------------------------- approximate
 
 def approx_distinct_locations_by_area(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from blotter.sources.sinks import write_and_read
+from blotter.sources.workspace import fresh_dir
+
 
 def rank_within(df: DataFrame, partition, value: str, out: str = "rank") -> DataFrame:
     """Rank rows within each group by ``value`` descending; ties share a rank and leave gaps."""
@@ -50,3 +55,19 @@ def extremes(df: DataFrame, by: str, key: str, k: int) -> DataFrame:
     bottom = bottom.withColumn("position", F.row_number().over(Window.orderBy(F.asc_nulls_first(by), F.asc(key))))
     return (top.withColumn("side", F.lit("top"))
             .unionByName(bottom.withColumn("side", F.lit("bottom"))))
+
+
+def with_position(df: DataFrame, order: list[str], out: str = "position") -> DataFrame:
+    """Number all rows from 1 in the order of some columns, without sorting them in one task.
+
+    Rows are dealt to tasks by ranges of the order and numbered there; the
+    sizes of the ranges before, one number for each task, give the rest.
+    """
+    spark = df.sparkSession
+    ranges = write_and_read(spark, df.repartitionByRange(*order).withColumn("range", F.spark_partition_id()),
+                            fresh_dir(spark, "ranges"))
+    sizes = ranges.groupBy("range").count().orderBy("range").collect()
+    before = [0, *accumulate(r["count"] for r in sizes)]
+    starts = spark.createDataFrame([(r["range"], n) for r, n in zip(sizes, before)], "range int, start bigint")
+    number = F.row_number().over(Window.partitionBy("range").orderBy(*order))
+    return ranges.join(starts, "range").withColumn(out, F.col("start") + number).drop("range", "start")

@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.labels import valid_coordinates
-from blotter.operators.locations import with_assigned_distance
+from blotter.operators.locations import assigned_station_distances, with_assigned_distance, zip_by_location
 from blotter.operators.nearest import nearest_facility
+from blotter.operators.ranking import with_position
+from blotter.plans.prepared import clean_incomes
 from blotter.plans.reports import assigned_distances
-from blotter.sources.workspace import checkpoint
+from blotter.sources.sinks import write_and_read
+from blotter.sources.workspace import checkpoint, fresh_dir
 
 
 def nearest_vs_assigned_mismatch(incidents: DataFrame, stations: DataFrame) -> DataFrame:
@@ -85,3 +88,35 @@ def division_distance_percentiles(incidents: DataFrame, stations: DataFrame) ->
 def monthly_firearm_distance_trend(incidents: DataFrame, stations: DataFrame) -> DataFrame:
     return (assigned_distances(incidents, stations).groupBy("year", "month")
             .agg(F.avg("distance").alias("average_distance"), F.count(F.lit(1)).alias("incident_count")))
+
+
+def police_distance_by_income(incidents: DataFrame, stations: DataFrame, geocodes: DataFrame, incomes: DataFrame,
+                              groups: int = 5) -> DataFrame:
+    """Mean distance to the police by income: ZIP codes in equal groups, from poorest to richest.
+
+    Counts incidents with valid coordinates, an assigned station and a place
+    that the geocodes give exactly one ZIP code with a known income.  Equal
+    incomes are ordered by ZIP code.  ``assigned_km`` and ``nearest_km`` are null
+    for a group without incidents.
+    """
+    spark = incidents.sparkSession
+    known = clean_incomes(incomes).where("income is not null").select("zip_code", "income")
+    placed = with_position(known, ["income", "zip_code"])
+    total = placed.count()
+    zips = placed.select("zip_code", "income", (F.floor(groups * (F.col("position") - 1) / F.lit(max(total, 1))) + 1)
+                         .cast("int").alias("quintile"))
+    zips = write_and_read(spark, zips, fresh_dir(spark, "income-groups"))
+    places = (incidents.where(valid_coordinates()).groupBy("lat", "lon", "area").agg(F.count(F.lit(1)).alias("n"))
+              .join(zip_by_location(geocodes), ["lat", "lon"]).join(zips, "zip_code")
+              .select("lat", "lon", "area", "n", "quintile"))
+    places = write_and_read(spark, places, fresh_dir(spark, "places-by-income"))
+    both = (places.join(assigned_station_distances(places, stations), ["lat", "lon", "area"])
+            .join(nearest_facility(places, stations), ["lat", "lon"]))
+    mean = lambda km: F.sum(F.col("n") * F.col(km)) / F.sum("n")
+    distances = both.groupBy("quintile").agg(F.sum("n").alias("incident_count"), mean("assigned_km").alias("assigned_km"),
+                                             mean("nearest_km").alias("nearest_km"))
+    return (zips.groupBy("quintile").agg(F.count(F.lit(1)).alias("zip_count"), F.min("income").alias("min_income"),
+                                         F.max("income").alias("max_income"))
+            .join(distances, "quintile", "left")
+            .select("quintile", "zip_count", "min_income", "max_income",
+                    F.coalesce("incident_count", F.lit(0)).alias("incident_count"), "assigned_km", "nearest_km"))

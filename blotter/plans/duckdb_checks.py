@@ -575,6 +575,83 @@ FROM per_loc GROUP BY area
 """
 
 
+_CODES = "list_sort(list_distinct(list_filter(string_split_regex(mocodes, '\\s+'), lambda c: c <> '')))"
+_CODED = f"(SELECT row_number() OVER () AS rid, crm_cd, {_CODES} AS codes FROM {INCIDENTS} i WHERE mocodes IS NOT NULL)"
+
+MOCODE_PAIRS_BY_OFFENCE = f"""
+WITH r AS (SELECT * FROM {_CODED} WHERE len(codes) > 0),
+one AS (SELECT rid, crm_cd, unnest(codes) AS code FROM r),
+n AS (SELECT crm_cd, count(*) AS n FROM r GROUP BY 1),
+c AS (SELECT crm_cd, code, count(*) AS n FROM one GROUP BY 1, 2),
+p AS (SELECT a.crm_cd, a.code AS code_a, b.code AS code_b, count(*) AS pair_count
+      FROM one a JOIN one b ON a.rid = b.rid AND a.code < b.code GROUP BY 1, 2, 3)
+SELECT p.crm_cd, code_a, code_b, pair_count, ca.n AS count_a, cb.n AS count_b, n.n::DOUBLE * pair_count / (ca.n::DOUBLE * cb.n) AS lift
+FROM p JOIN c ca ON ca.crm_cd = p.crm_cd AND ca.code = code_a JOIN c cb ON cb.crm_cd = p.crm_cd AND cb.code = code_b
+JOIN n ON n.crm_cd = p.crm_cd
+"""
+
+WEEKLY_OFFENCE_SPIKES = f"""
+WITH w AS (SELECT area, crm_cd, CAST(date_trunc('week', d) AS DATE) AS week_start, count(*) AS incident_count
+           FROM (SELECT area, crm_cd, {_OCC} AS d FROM {INCIDENTS} i) WHERE d IS NOT NULL GROUP BY 1, 2, 3),
+b AS (SELECT w.*, CASE WHEN week_start >= (SELECT min(week_start) FROM w) + 56 THEN coalesce((SELECT sum(o.incident_count)
+        FROM w o WHERE o.area = w.area AND o.crm_cd = w.crm_cd AND o.week_start < w.week_start
+          AND o.week_start >= w.week_start - 56), 0) / 8 END AS baseline_mean FROM w)
+SELECT *, coalesce(incident_count >= 5 AND incident_count > baseline_mean + 3 * sqrt(baseline_mean), false) AS is_spike FROM b
+"""
+
+
+def _release_level(level: int, keys: str) -> str:
+    """Rows still held back before a level (``r<level>``) with the size of their group in it."""
+    return f"g{level} AS (SELECT *, count(DISTINCT dr_no) OVER (PARTITION BY {keys}) AS n FROM r{level})"
+
+
+ANONYMISED_VICTIM_RELEASE = f"""
+WITH r1 AS (SELECT dr_no, area, CAST(year(d) AS INTEGER) AS year, CAST(month(d) AS INTEGER) AS month,
+  CASE WHEN vict_age BETWEEN 1 AND 17 THEN 'minor' WHEN vict_age BETWEEN 18 AND 34 THEN '18-34'
+       WHEN vict_age BETWEEN 35 AND 54 THEN '35-54' WHEN vict_age BETWEEN 55 AND 120 THEN '55+'
+       WHEN vict_age = 0 THEN 'unknown' ELSE 'invalid' END AS age_band, vict_sex,
+  CASE WHEN vict_descent IS NOT NULL THEN {descent()} END AS descent
+  FROM (SELECT *, {_RPTD} AS d FROM {INCIDENTS} i)),
+{_release_level(1, 'area, year, month, age_band, vict_sex, descent')},
+r2 AS (SELECT * EXCLUDE (n) FROM g1 WHERE n < 5), {_release_level(2, 'area, year, age_band, vict_sex, descent')},
+r3 AS (SELECT * EXCLUDE (n) FROM g2 WHERE n < 5), {_release_level(3, 'area, year, age_band, vict_sex')},
+r4 AS (SELECT * EXCLUDE (n) FROM g3 WHERE n < 5), {_release_level(4, 'area, year')}
+SELECT DISTINCT 1 AS level, area, year, month, age_band, vict_sex, descent, n AS incident_count FROM g1 WHERE n >= 5
+UNION ALL SELECT DISTINCT 2, area, year, NULL, age_band, vict_sex, descent, n FROM g2 WHERE n >= 5
+UNION ALL SELECT DISTINCT 3, area, year, NULL, age_band, vict_sex, NULL, n FROM g3 WHERE n >= 5
+UNION ALL SELECT DISTINCT 4, area, year, NULL, NULL, NULL, NULL, n FROM g4 WHERE n >= 5
+"""
+
+REPAIR_INCIDENT_COORDINATES = f"""
+WITH i AS (SELECT dr_no, upper(trim(regexp_replace(location, '\\s+', ' ', 'g'))) AS address, lat, lon,
+             {VALID_COORDS} AS valid FROM {INCIDENTS} i),
+p AS (SELECT address, lat, lon, count(*) AS n FROM i WHERE valid AND address <> '' GROUP BY 1, 2, 3),
+b AS (SELECT *, count(*) OVER (PARTITION BY address) - 1 AS other_pairs,
+        row_number() OVER (PARTITION BY address ORDER BY n DESC, lat, lon) AS place FROM p)
+SELECT i.dr_no, i.address, b.lat, b.lon, coalesce(b.n, 0) AS support, coalesce(other_pairs, 0) AS other_pairs
+FROM i LEFT JOIN b ON i.address = b.address AND place = 1 WHERE NOT coalesce(i.valid, false)
+"""
+
+_PLACED_BY_INCOME = f"""
+SELECT row_number() OVER () AS rid, q.quintile, i.lat, i.lon, s.y, s.x
+FROM {INCIDENTS} i JOIN {_ZIP_BY_LOCATION} z ON i.lat = z.lat AND i.lon = z.lon
+JOIN quintiles q ON q.zip_code = z.zip_code JOIN police_stations s ON s.prec = i.area
+WHERE i.lat <> 0 AND i.lon <> 0
+"""
+
+POLICE_DISTANCE_BY_INCOME = f"""
+WITH quintiles AS (SELECT *, CAST(5 * (row_number() OVER (ORDER BY income, zip_code) - 1) // count(*) OVER () + 1 AS INTEGER)
+                     AS quintile FROM {_INCOMES} WHERE income IS NOT NULL),
+rows AS MATERIALIZED ({_PLACED_BY_INCOME}),
+a AS (SELECT quintile, count(*) AS n, avg(km) AS km FROM ({with_distance("SELECT * FROM rows", "lat", "lon", "y", "x", "km")}) GROUP BY 1),
+m AS (SELECT quintile, avg(km) AS km FROM (SELECT rid, quintile, min(km) AS km FROM ({with_distance(
+    "SELECT r.rid, r.quintile, r.lat, r.lon, s.y, s.x FROM rows r CROSS JOIN police_stations s", "lat", "lon", "y", "x", "km")})
+    GROUP BY 1, 2) GROUP BY 1)
+SELECT quintile, count(*) AS zip_count, min(income) AS min_income, max(income) AS max_income,
+       coalesce(any_value(a.n), 0) AS incident_count, any_value(a.km) AS assigned_km, any_value(m.km) AS nearest_km
+FROM quintiles LEFT JOIN a USING (quintile) LEFT JOIN m USING (quintile) GROUP BY quintile
+"""
+
 RAW_INCIDENTS = f"SELECT {_COLS} FROM {INCIDENTS} i"
 
 
@@ -641,6 +718,11 @@ CHECKS = {
     "unmatched_coordinates": UNMATCHED_COORDINATES,
     "zip_without_income": ZIP_WITHOUT_INCOME,
     "repeat_location_incidents": REPEAT_LOCATION_INCIDENTS,
+    "mocode_pairs_by_offence": MOCODE_PAIRS_BY_OFFENCE,
+    "weekly_offence_spikes": WEEKLY_OFFENCE_SPIKES,
+    "anonymised_victim_release": ANONYMISED_VICTIM_RELEASE,
+    "repair_incident_coordinates": REPAIR_INCIDENT_COORDINATES,
+    "police_distance_by_income": POLICE_DISTANCE_BY_INCOME,
     "street_by_part_of_day_batches": STREET_BY_PART_OF_DAY,
     "station_distance_by_sql_function": INCIDENT_STATION_DISTANCE,
     "station_distance_by_vectorised_udf": INCIDENT_STATION_DISTANCE,

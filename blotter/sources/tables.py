@@ -74,14 +74,6 @@ def read_incident_csv(spark: SparkSession, path: str, null_value: str | None = N
     return _typed(raw, INCIDENT_SCHEMA, path)
 
 
-def read_lookup_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read a lookup table (``police_stations``, ``geocodes`` or ``zip_incomes``) from CSV with a header."""
-    raw = normalise_headers(spark.read.option("header", True).option("inferSchema", False).csv(path))
-    if name == "police_stations" and "station_location" not in raw.columns:
-        raw = raw.withColumnRenamed("location", "station_location")
-    return _typed(raw, SCHEMAS[name], path)
-
-
 def _typed(raw: DataFrame, schema: StructType, path: str) -> DataFrame:
     """The schema's columns with their types; bad numbers become null, a missing column is an error."""
     if missing := [f.name for f in schema.fields if f.name not in raw.columns]:
@@ -89,6 +81,47 @@ def _typed(raw: DataFrame, schema: StructType, path: str) -> DataFrame:
     return raw.select(*[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+#: Headers of lookup files whose columns have another name here.
+LOOKUP_HEADERS = {"police_stations": {"location": "station_location"}}
+#: Quotes inside a value are doubled; values may hold line breaks and outer spaces.
+CSV_FORMAT = {"header": True, "multiLine": True, "lineSep": "\n", "escape": '"', "ignoreLeadingWhiteSpace": False,
+              "ignoreTrailingWhiteSpace": False}
+
+
+def read_lookup_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read a lookup table (``police_stations``, ``geocodes`` or ``zip_incomes``) from CSV with a header.
+
+    Columns are found by their headers, in any order, whatever their case and
+    outer spaces; a missing one is an error.  Values come back exactly: an
+    empty cell is null, a quoted empty text stays one, and commas, quotes, line
+    breaks and spaces survive.
+    """
+    # With a null marker that no text holds, only an unquoted empty cell is null.
+    reader = spark.read.options(**CSV_FORMAT).option("nullValue", "\0").option("inferSchema", False)
+    raw = normalise_headers(reader.csv(path))
+    for header, own in LOOKUP_HEADERS.get(name, {}).items():
+        if header not in raw.columns and own not in raw.columns:
+            raise ValueError(f"{path} has no column for {header}")
+        raw = raw if own in raw.columns else raw.withColumnRenamed(header, own)
+    return _typed(raw, SCHEMAS[name], path)
+
+
+def lookup_entries(stations: DataFrame, geocodes: DataFrame, incomes: DataFrame) -> DataFrame:
+    """The three lookups in one list: source, lat, lon, fid, code, name and detail, null where a lookup has no such column."""
+    columns = {"source": "string", "lat": "double", "lon": "double", "fid": "int", "code": "int", "name": "string",
+               "detail": "string"}
+
+    def listed(df: DataFrame, source: str, **own: str) -> DataFrame:
+        return df.select(*[(F.lit(source) if c == "source" else F.col(own[c]) if c in own else F.lit(None)).cast(kind)
+                           .alias(c) for c, kind in columns.items()])
+
+    return stack_extracts(
+        listed(stations, "police_stations", lat="y", lon="x", fid="fid", code="prec", name="division",
+               detail="station_location"),
+        listed(geocodes, "geocodes", lat="lat", lon="lon", name="zipcode"),
+        listed(incomes, "zip_incomes", code="zip_code", name="community", detail="estimated_median_income"))
+
+
 class Tables:
     """Lazy accessors for the five tables in one data folder."""
 
