@@ -2,8 +2,8 @@
 
 Each language gets an interpolated Kneser-Ney model of the letters in its
 words.  The models live together in arrays sorted by n-gram hash, one column
-per language.  They grow with the training texts, so Spark counts and weighs
-the n-grams, and workers map the arrays from files.  A text's language is the
+per language.  Spark counts and weighs the n-grams, and workers map the arrays
+from files.  A text's language is the
 one whose model needs the fewest bits per letter.  Words repeat, so a worker
 scores each word once and remembers it.
 """
@@ -186,16 +186,26 @@ def send_sorted(rows: DataFrame, name: str) -> None:
         rows.sparkSession.sparkContext.addFile(path)
 
 
-def train(docs: DataFrame, calibration_rows: int = 2000) -> LanguageModels | None:
+def chosen_documents(docs: DataFrame, per_language: int) -> DataFrame:
+    """About ``per_language`` documents of each language, chosen by hash; all of a language that has no more."""
+    shares = {r["lang"]: per_language / r["count"] for r in docs.groupBy("lang").count().collect()}
+    if not shares:
+        return docs.select("lang", "text")
+    share = F.create_map(*[F.lit(x) for pair in shares.items() for x in pair])[F.col("lang")]
+    return docs.where(F.pmod(F.xxhash64(*docs.columns), F.lit(1 << 40)) / (1 << 40) < share).select("lang", "text")
+
+
+def train(docs: DataFrame, per_language: int = 20_000, calibration_rows: int = 2000) -> LanguageModels | None:
     """Models from documents with text and lang; None if no document has both.
 
-    They learn from every word of every document, whatever its length and
-    however rare it is, so that each language has all that its texts offer.
-    Limits for rejection come from at most ``calibration_rows`` documents,
+    They learn from every word of about ``per_language`` documents of each
+    language.  That bounds the models, which every executor holds, and leaves a
+    rare language all of its documents.  Limits for rejection come from at most ``calibration_rows`` documents,
     chosen by the hash of their text: 1.15 times the bits per letter that 99%
     of a language's documents stay below.
     """
-    labelled = docs.where("lang is not null and text is not null")
+    labelled = materialise(chosen_documents(docs.where("lang is not null and text is not null"), per_language),
+                           "language-samples")
     models = fit(labelled.select("lang", F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word"))
                  .where("word <> ''").groupBy("lang", "word").agg(F.count(F.lit(1)).alias("n")))
     if models is None:
@@ -266,7 +276,7 @@ def identify_language(docs: DataFrame, models: LanguageModels | None, text_col:
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Predict the language of every document with models that never saw the held-out quarter."""
     docs = table(spark, folder, "documents").select("doc_id", "text", "lang")
-    models = train(docs.where(~held_out(F.col("doc_id"))).select("text", "lang"))
+    models = train(docs.where(~held_out(F.col("doc_id"))))
     return (identify_language(docs.select("doc_id", "text"), models)
             .select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score", "bits_per_letter",
                     "rejected"))

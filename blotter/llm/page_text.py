@@ -4,7 +4,9 @@ Markup is stripped so that each block becomes a line.  Summed over a sliding
 window of lines, the length of text outside links surges in the article; links
 weigh nothing, so a menu does not surge.  That finds the element that holds the
 article, of which every line is kept, however short, except for parts that
-their markup declares to be navigation, advertising and the like.
+their markup declares to be navigation, advertising and the like.  Where no
+element sets the article apart, the points of surge and dive do: menus before
+the one and notices after the other are left out.
 """
 
 from __future__ import annotations
@@ -41,11 +43,27 @@ CELLS = {"table", "td", "th", "caption"}
 IN_PARAGRAPH = {"body", "br", "html", "legend", "option"} | set(ENDS) - {"li", "dd", "dt"}
 IN_HEAD = set("base link meta noscript script style template title".split())
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
-#: Words in a class, id or role that declare a part not to be content.
-DECLARED = re.compile(r"(?:^|[\s_-])(ads?|advert\w*|banner|breadcrumbs?|comments?|complementary|contentinfo|cookies?"
-                      r"|consent|disqus|footer|header|masthead|menu|nav\w*|newsletter|notices?|pagination|popup|promo\w*"
-                      r"|related|replies|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])",
-                      re.IGNORECASE)
+#: Words that declare a part not to be content when they make up a whole class, id or role ...
+DECLARED = set("""ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments
+    complementary consent contentinfo cookie cookies disqus footer header masthead menu nav navbar navigation newsletter
+    notice notices pagination popup promo promotion related replies respond share sharing sidebar social sponsor sponsored
+    subscribe toolbar widget widgets""".split())
+#: ... alone or with these, as in site-header or comments-area; but entry-header and with-sidebar declare nothing.
+AROUND = set("""area articles bar block bottom box buttons container form global inner items left links list main media
+    outer page panel policy posts primary right secondary section signup site slot stories sub top unit wrap wrapper""".split())
+#: Words in the class or id of a header that belongs to an article.
+OWN_HEADER = re.compile(r"(?:^|[\s_-])(?:article|entry|post|story)(?:$|[\s_-])", re.IGNORECASE)
+#: Lines that close a page, when they are its first or last.
+COPYRIGHT = re.compile(r"^\W*(?:©|\(c\)|copyright\b)|\ball rights reserved\W*$", re.IGNORECASE)
+
+
+def is_declared(names: str) -> bool:
+    """Whether any of the names, separated by spaces, says that an element is a menu, an advert or the like."""
+    for name in names.lower().split():
+        words = {w.rstrip("0123456789") for w in re.split("[_-]+", name)} - {""}
+        if words & DECLARED and words <= DECLARED | AROUND:
+            return True
+    return False
 
 
 class Element:
@@ -108,7 +126,8 @@ class Lines(HTMLParser):
             return
         declared = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
         skipped = self.open.skipped or tag not in ("body", "html", "article", "main") and bool(
-            tag in NO_CONTENT or tag == "header" and not self.open.article or declared and DECLARED.search(declared))
+            tag in NO_CONTENT or is_declared(declared)
+            or tag == "header" and not self.open.article and not OWN_HEADER.search(declared))
         if skipped or tag in BLOCKS:
             self.count += 1
             self.open = Element(tag, self.open, self.count, skipped)
@@ -163,6 +182,17 @@ def holders(lines: list[tuple[str, int, Element]]) -> list[Element]:
     return [holder]
 
 
+def between_surge_and_dive(lines: list[tuple[str, int, Element]]) -> list[tuple[str, int, Element]]:
+    """The lines without those before the text surges and after it dives: lines of links, and copyright notices.
+
+    Other short lines there are titles and closing words, and stay.
+    """
+    outside = lambda line: 3 * line[1] < len(line[0]) or COPYRIGHT.search(line[0])
+    surge = next((k for k, line in enumerate(lines) if not outside(line)), 0)
+    dive = next((k for k in range(len(lines), surge, -1) if not outside(lines[k - 1])), len(lines))
+    return lines[surge:dive]
+
+
 def main_text(html: str) -> str:
     """The page's article, one line per block; empty if the page has no text outside menus and the like."""
     page = Lines()
@@ -171,8 +201,12 @@ def main_text(html: str) -> str:
     page.end_line()
     found = holders(page.lines)
     marked = {e for e in found if e.article}
-    return "\n".join(text for text, _, element in page.lines if element.article in marked or not marked and any(
-        e.number <= element.number <= e.last for e in found))
+    if marked:
+        kept = [line for line in page.lines if line[2].article in marked]
+    else:
+        kept = between_surge_and_dive([line for line in page.lines if any(
+            e.number <= line[2].number <= e.last for e in found)])
+    return "\n".join(text for text, _, _ in kept)
 
 
 def extract(pages: DataFrame, html_col: str = "html", text_col: str = "text") -> DataFrame:

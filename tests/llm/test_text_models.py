@@ -165,3 +165,78 @@ def test_rare_languages_and_long_words_are_learned(spark):
     models = language_id.train(spark.createDataFrame(rows, "text string, lang string"))
     got = language_id.identify_language(frame(spark, [word(["ση", "μα", "το"], 20), common[0][:200]]), models)
     assert [r["lang_pred"] for r in got.orderBy("doc_id").collect()] == ["y", "x"]
+
+
+def test_probabilities_match_plain_kneser_ney(spark):
+    # Made-up words of two languages.
+    counts = {"x": {"kato": 3, "tori": 1, "ka": 2, "rito": 1}, "y": {"schung": 2, "berung": 1, "kato": 1}}
+    rows = [(lang, word, n) for lang, words in counts.items() for word, n in words.items()]
+    models = language_id.fit(spark.createDataFrame(rows, "lang string, word string, n bigint"))
+
+    order, discount = language_id.ORDER, language_id.DISCOUNT
+    windows = lambda word: [("^" * order + word + "$")[k - order + 1:k + 1] for k in range(order, order + len(word) + 1)]
+    known = {c for words in counts.values() for word in words for c in word + "$"}
+
+    def probability(lang, gram):
+        seen = {}
+        for word, n in counts[lang].items():
+            for w in windows(word):
+                seen[w] = seen.get(w, 0) + n
+        p = 1 / (len(known) + 1)
+        tables = [seen]
+        while len(tables) < order:  # below the highest order, different characters seen before count
+            lower = {}
+            for w in tables[0]:
+                lower[w[1:]] = lower.get(w[1:], 0) + 1
+            tables.insert(0, lower)
+        for n, table in enumerate(tables, 1):
+            end = gram[order - n:]
+            heads = {w: c for w, c in table.items() if w[:-1] == end[:-1]}
+            if heads:
+                total = sum(heads.values())
+                p = max(table.get(end, 0) - discount, 0) / total + discount * len(heads) / total * p
+        return p
+
+    words = ["kato", "schung", "rischto", "b", "qx"]
+    expected = [[sum(np.log(probability(lang, w)) for w in windows(word)) for lang in models.languages] for word in words]
+    assert models.word_scores(words) == pytest.approx(np.array(expected), rel=1e-4)
+
+
+def test_languages_learn_from_a_bounded_number_of_documents(spark):
+    rows = [(k, f"text {k}", "x") for k in range(4000)] + [(k, "selten", "y") for k in range(5)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    got = {r["lang"]: r["count"] for r in language_id.chosen_documents(docs, 1000).groupBy("lang").count().collect()}
+    assert got["y"] == 5 and 850 < got["x"] < 1150
+    assert language_id.chosen_documents(docs.limit(0), 10).count() == 0
+
+
+@pytest.mark.parametrize("labels", [[], [(0, 1)], [(0, 1), (1, 0)], [(0, 1), (1, 1)], [(7000, 1), (7001, 0), (0, 1)],
+                                    [(0, None), (1, 0)]])
+def test_every_document_is_scored_with_few_labels(spark, labels):
+    docs = frame(spark, ["good words", "bad words", None, ""]).drop("score").withColumn("lang", F.lit("en"))
+    known = spark.createDataFrame(labels, "doc_id bigint, toxic int")
+    for rows in (docs, docs.limit(0)):
+        scores = [r["score"] for r in toxicity.score_toxicity(rows, *toxicity.train(rows, known)).collect()]
+        assert len(scores) == rows.count() and all(0 <= s <= 1 for s in scores)
+
+
+STORY = "A long paragraph that tells the whole story in more than eighty characters, as articles do."
+
+
+@pytest.mark.parametrize("page, text", [
+    ("<article><header class='entry-header'><h1>Title</h1></header><p>{0}</p></article>", "Title\n{0}"),
+    ("<div class='content with-sidebar'><h1>Title</h1><p>{0}</p></div><div class='site-sidebar'>More</div>", "Title\n{0}"),
+    ("<article><p>{0}</p><section class='social-history'><p>{0}</p></section></article>", "{0}\n{0}"),
+    ("<body><a>Home</a> | <a>News</a><h1>Title</h1><p>{0}</p><p>The end.</p><p>&copy; 2024 Us</p></body>", "Title\n{0}\nThe end."),
+    ("<div class=post><header class='post-header'><h1>Title</h1></header><p>{0}</p></div><header>Us</header>", "Title\n{0}"),
+    ("<div><p>{0}</p></div><div class='comments-area'><p>{0}</p></div><div id=cookie-notice2><p>{0}</p></div>", "{0}")])
+def test_class_names_drop_only_what_they_declare(page, text):
+    # Made-up pages.
+    assert page_text.main_text(page.format(STORY)) == text.format(STORY)
+
+
+def test_window_sums_match_plain_addition():
+    draw = random.Random(8)
+    weights = [draw.randrange(200) for _ in range(50)]
+    plain = [sum(w for j, w in enumerate(weights) if abs(j - k) <= page_text.REACH) for k in range(50)]
+    assert page_text.window_sums(weights) == plain and page_text.window_sums([]) == []
