@@ -195,7 +195,7 @@ def chosen_documents(docs: DataFrame, per_language: int) -> DataFrame:
     return docs.where(F.pmod(F.xxhash64(*docs.columns), F.lit(1 << 40)) / (1 << 40) < share).select("lang", "text")
 
 
-def train(docs: DataFrame, per_language: int = 20_000, calibration_rows: int = 2000) -> LanguageModels | None:
+def train(docs: DataFrame, per_language: int = 5_000, calibration_rows: int = 2000) -> LanguageModels | None:
     """Models from documents with text and lang; None if no document has both.
 
     They learn from every word of about ``per_language`` documents of each
