@@ -17,7 +17,7 @@ from blotter.operators.joins import STRATEGIES
 from blotter.plans import (approximate, distances, enrichment, learning, offences, prepared, quality, release, repair,
                            reports, series, spatial, station_areas, summaries)
 from blotter.sources.schemas import EXTRACTS, NEWER_EXTRACT, OLDER_EXTRACT
-from blotter.sources.sinks import write_and_read, write_table
+from blotter.sources.sinks import add_version, latest_version, write_and_read, write_table
 from blotter.sources.tables import Tables, lookup_entries, read_keyed_incidents, read_lookup_csv
 from blotter.sources.workspace import fresh_dir, output_dir
 from blotter.streaming import jobs as streams
@@ -287,19 +287,17 @@ def distinct_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_incident_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the older extract, then upsert the newer one, keyed by ``dr_no``.
+    """Upsert both extracts into the stored table of incidents, keyed by ``dr_no``.
 
-    Conflicting identifiers and all their rows go to a quarantine table.
-    Returns the merged table as written.
+    A first run fills the table.  A later one replaces the identifiers that the
+    extracts hold and keeps all others.  Conflicting identifiers and all their
+    rows go to a quarantine table.  Returns the merged table as written.
     """
-    t = Tables(spark, data_dir)
     root = output_dir(spark, data_dir, "merged_incidents")
-    table, conflicts = quality.upsert_by_id(None, t.older)
-    first = write_and_read(spark, table, f"{root}/step1")
-    table, later_conflicts = quality.upsert_by_id(first, t.incidents)
-    merged = write_and_read(spark, table, f"{root}/table")
-    write_table(later_conflicts, f"{root}/conflicts")
-    return merged.select(*quality.MERGED_COLUMNS)
+    stored, number = latest_version(spark, f"{root}/table")
+    table, conflicts = quality.upsert_by_id(stored, Tables(spark, data_dir).incidents)
+    write_table(conflicts, f"{root}/conflicts")
+    return add_version(spark, table, f"{root}/table", number + 1).select(*quality.MERGED_COLUMNS)
 
 
 def quarantine_invalid_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -354,9 +352,9 @@ ENRICHMENT_PLANS = {
 }
 
 
-def _enrich(spark: SparkSession, data_dir: str, job: str, strategy: str, folder: str | None = None) -> DataFrame:
+def _enrich(spark: SparkSession, data_dir: str, job: str, strategy: str) -> DataFrame:
     df = ENRICHMENT_PLANS[job](Tables(spark, data_dir), strategy)
-    return write_and_read(spark, df, output_dir(spark, data_dir, folder or f"{job}/{strategy}"))
+    return write_and_read(spark, df, output_dir(spark, data_dir, f"{job}/{strategy}"))
 
 
 def enrich_income_zip(spark: SparkSession, data_dir: str, strategy: str = "broadcast") -> DataFrame:
@@ -390,13 +388,16 @@ def join_strategy_study(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = []
     plan_root = output_dir(spark, data_dir, "join_strategy_plans")
     tables = Tables(spark, data_dir)
-    for job in ENRICHMENT_PLANS:
-        outputs = {s: _enrich(spark, data_dir, job, s, f"join_strategy_study/{job}/{s}") for s in STRATEGIES}
+    for job, plan_of in ENRICHMENT_PLANS.items():
+        outputs = {}
+        for strategy in STRATEGIES:
+            df = plan_of(tables, strategy)
+            outputs[strategy] = write_and_read(spark, df, output_dir(spark, data_dir, f"join_strategy_study/{job}/{strategy}"))
+            plan = spark.createDataFrame([(job, strategy, enrichment.physical_plan(df))],
+                                         "job string, strategy string, plan string")
+            plan.write.mode("overwrite").json(f"{plan_root}/{job}/{strategy}")
         base = outputs["broadcast"]
         for strategy, df in outputs.items():
-            plan = enrichment.physical_plan(ENRICHMENT_PLANS[job](tables, strategy))
-            spark.createDataFrame([(job, strategy, plan)], "job string, strategy string, plan string") \
-                .write.mode("overwrite").json(f"{plan_root}/{job}/{strategy}")
             same = df.exceptAll(base).isEmpty() and base.exceptAll(df).isEmpty()
             rows.append((job, strategy, df.count(), same))
     return spark.createDataFrame(rows, "job string, strategy string, row_count bigint, same_as_broadcast boolean")

@@ -5,7 +5,7 @@ does not know, so names are validated here first.  Every strategy returns
 the same rows; only the physical operator differs:
 
 * ``broadcast`` - broadcast hash join, if the hinted side has at most
-  ``BROADCAST_ROWS`` rows; beyond that Spark chooses,
+  ``BROADCAST_ROWS`` rows and ``BROADCAST_BYTES``; beyond that Spark chooses,
 * ``merge`` - sort-merge join,
 * ``shuffle_hash`` - shuffled hash join,
 * ``shuffle_replicate_nl`` - Cartesian product filtered by the condition;
@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 
 STRATEGIES = ("broadcast", "merge", "shuffle_hash", "shuffle_replicate_nl")
 
-# A side with more rows is never broadcast by a hint.
+# A side with more rows, or more bytes of text, is never broadcast by a hint.
 BROADCAST_ROWS = 100_000
+BROADCAST_BYTES = 256 << 20
 
 # Physical plan operator chosen by each strategy.
 PLAN_NODES = {
@@ -37,17 +38,24 @@ def validate_strategy(strategy: str) -> str:
     return strategy
 
 
+def fits_broadcast(df: DataFrame) -> bool:
+    """Whether a table is small enough to be sent to every executor, by its rows written as text."""
+    size = F.octet_length(F.to_json(F.struct("*"))).cast("bigint")
+    found = df.limit(BROADCAST_ROWS + 1).agg(F.count(F.lit(1)).alias("rows"), F.sum(size).alias("bytes")).first()
+    return found["rows"] <= BROADCAST_ROWS and (found["bytes"] or 0) <= BROADCAST_BYTES
+
+
 def join_with_strategy(left: DataFrame, right: DataFrame, on, strategy: str | None = None,
                        how: str = "inner") -> DataFrame:
     """Join ``left`` to ``right``, hinting ``right`` with the strategy.
 
     With no strategy, Catalyst chooses (broadcasting a side only when its
     estimated size is under the session's broadcast threshold).  The same
-    holds for ``broadcast`` when ``right`` turns out to be too long for it.
+    holds for ``broadcast`` when ``right`` turns out to be too large for it.
     """
     if strategy is not None:
         validate_strategy(strategy)
-    if strategy is None or strategy == "broadcast" and right.limit(BROADCAST_ROWS + 1).count() > BROADCAST_ROWS:
+    if strategy is None or strategy == "broadcast" and not fits_broadcast(right):
         return left.join(right, on, how)
     return left.join(right.hint(strategy), on, how)
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by=None) -> None:
@@ -31,3 +33,25 @@ def write_and_read(spark: SparkSession, df: DataFrame, path: str, fmt: str = "pa
     if fmt == "csv":
         reader = reader.option("header", True)
     return reader.load(path)
+
+
+def latest_version(spark: SparkSession, path: str) -> tuple[DataFrame | None, int]:
+    """The rows and the number of the last version stored at ``path``; (None, 0) if there is none."""
+    try:
+        stored = spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None, 0
+    number = stored.agg(F.max("version")).first()[0]
+    return (stored.where(F.col("version") == number).drop("version"), number) if number else (None, 0)
+
+
+def add_version(spark: SparkSession, df: DataFrame, path: str, number: int) -> DataFrame:
+    """Store ``df`` beside the earlier versions, which it may read, and return the stored rows.
+
+    A version appears when all its rows are written.  Earlier ones stay until
+    the storage's own retention removes them.
+    """
+    df.withColumn("version", F.lit(number)).write.mode("append").partitionBy("version").parquet(path)
+    return spark.read.parquet(path).where(F.col("version") == number).drop("version")

@@ -1,5 +1,6 @@
 import pytest
 
+from blotter.operators import joins
 from blotter.operators.joins import BROADCAST_ROWS, PLAN_NODES, STRATEGIES, join_with_strategy, validate_strategy
 from blotter.plans import enrichment
 from blotter.sources.tables import Tables
@@ -19,6 +20,14 @@ def test_long_tables_are_not_broadcast_by_the_hint(spark):
     assert [df.count() for df in joined] == [10, 10]
 
 
+def test_wide_tables_are_not_broadcast_by_the_hint(spark, monkeypatch):
+    wide = spark.range(10).selectExpr("id", "repeat('é', 1000) as note", "array(id) as list")
+    for limit, fits in ((20_500, True), (20_000, False)):
+        monkeypatch.setattr(joins, "BROADCAST_BYTES", limit)
+        assert joins.fits_broadcast(wide) == fits
+    assert joins.fits_broadcast(wide.limit(0))
+
+
 @pytest.mark.parametrize("strategy", STRATEGIES)
 def test_each_strategy_gives_same_rows_and_its_own_join(spark, tiny, strategy):
     t = Tables(spark, tiny)

@@ -77,3 +77,18 @@ def test_clusters_need_a_shared_folder():
     session = SimpleNamespace(sparkContext=context, conf=SimpleNamespace(get=lambda key, default=None: default))
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_dir(session)
+
+
+def test_a_later_merge_replaces_changed_identifiers_and_keeps_the_others(spark, scratch):
+    from blotter.sources.schemas import INCIDENT_SCHEMA
+    from helpers import incidents
+    row = lambda n, status: {"dr_no": n, "status": status}
+    runs = [([row(1, "IC"), row(1, "IC"), row(2, "IC"), row(3, "IC")], {(1, "IC"), (2, "IC"), (3, "IC")}),
+            ([row(2, "AA"), row(3, "IC"), row(3, "AA"), row(4, "IC")], {(1, "IC"), (2, "AA"), (4, "IC")}),
+            ([row(3, "AA")], {(1, "IC"), (2, "AA"), (3, "AA"), (4, "IC")})]
+    spark.createDataFrame([], INCIDENT_SCHEMA).write.parquet(f"{scratch}/incidents_2010_2019.parquet")
+    for rows, expected in runs:
+        incidents(spark, rows).write.mode("overwrite").parquet(f"{scratch}/incidents_2020_on.parquet")
+        spark.catalog.clearCache()
+        got = jobs.merge_incident_extracts(spark, scratch)
+        assert sorted((r["dr_no"], r["status"]) for r in got.collect()) == sorted(expected)
