@@ -11,6 +11,8 @@ from __future__ import annotations
 import functools
 import random
 import re
+from bisect import bisect_left
+from itertools import accumulate
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -233,13 +235,14 @@ def find_spans(text: str, weights: np.ndarray) -> tuple[dict, list[tuple[str, in
     """Pattern matches by kind, and spans that only the model finds."""
     base = pattern_spans(text)
     taken = sorted(s for spans in base.values() for s in spans)
+    starts, reached = [a for a, _ in taken], [0, *accumulate((b for _, b in taken), max)]
     added = []
     for begin, finish in passages(text):
         tokens, spans, features = candidates(text[begin:finish])
         if spans:
             for k, kind in best_segmentation(len(tokens), spans, features @ weights - MARGIN):
                 start, end = begin + tokens[spans[k][0]][0], begin + tokens[spans[k][1] - 1][1]
-                if not any(a < end and start < b for a, b in taken):
+                if reached[bisect_left(starts, end)] <= start:  # no match that starts before its end reaches into it
                     added.append((KINDS[kind], start, end))
     return base, added
 

@@ -240,3 +240,11 @@ def test_window_sums_match_plain_addition():
     weights = [draw.randrange(200) for _ in range(50)]
     plain = [sum(w for j, w in enumerate(weights) if abs(j - k) <= page_text.REACH) for k in range(50)]
     assert page_text.window_sums(weights) == plain and page_text.window_sums([]) == []
+
+
+def test_spellings_between_many_plain_addresses_are_found():
+    # Invented contact data.
+    text = " ".join(f"write to user{k}@example.org or john (at) example (dot) com, thanks." for k in range(300))
+    base, added = pii_spans.find_spans(text, pii_spans.train())
+    assert len(base["email"]) == len(added) == 300
+    assert all(text[a:b] == "john (at) example (dot) com" for _, a, b in added)
