@@ -244,7 +244,7 @@ def test_window_sums_match_plain_addition():
 
 def test_spellings_between_many_plain_addresses_are_found():
     # Invented contact data.
-    text = " ".join(f"write to user{k}@example.org or john (at) example (dot) com, thanks." for k in range(300))
+    text = " ".join(f"write to user{k}@example.org; john (at) example (dot) com; thanks." for k in range(300))
     base, added = pii_spans.find_spans(text, pii_spans.train())
     assert len(base["email"]) == len(added) == 300
     assert all(text[a:b] == "john (at) example (dot) com" for _, a, b in added)
