@@ -14,8 +14,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.operators.joins import STRATEGIES
-from blotter.plans import (approximate, distances, enrichment, learning, offences, prepared, quality, release, repair,
-                           reports, series, spatial, station_areas, summaries)
+from blotter.plans import (approximate, cases, distances, enrichment, learning, near_repeats, offences, prepared, quality,
+                           release, repair, reports, series, spatial, station_areas, summaries)
 from blotter.sources.schemas import EXTRACTS, NEWER_EXTRACT, OLDER_EXTRACT
 from blotter.sources.sinks import add_version, latest_version, write_and_read, write_table
 from blotter.sources.tables import Tables, lookup_entries, read_keyed_incidents, read_lookup_csv
@@ -437,6 +437,12 @@ def nearest_vs_assigned_mismatch(spark: SparkSession, data_dir: str) -> DataFram
     return distances.nearest_vs_assigned_mismatch(t.incidents, t.stations)
 
 
+def station_workload_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station, the load it would gain and lose if incidents went to the nearest station."""
+    t = Tables(spark, data_dir)
+    return distances.station_workload_balance(t.incidents, t.stations)
+
+
 def division_distance_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact median and 90th percentile of firearm distance per division."""
     t = Tables(spark, data_dir)
@@ -500,6 +506,33 @@ def anonymised_victim_release(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_and_read(spark, released, output_dir(spark, data_dir, "victim_release"))
 
 
+def near_repeat_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per offence, whether incidents follow each other nearby and soon more often than by chance."""
+    return near_repeats.near_repeat_risk(Tables(spark, data_dir).incidents)
+
+
+def similar_solved_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every open case, the three solved cases committed most alike."""
+    return cases.similar_solved_cases(Tables(spark, data_dir).incidents, k=3)
+
+
+def adjusted_arrest_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arrests per area and year against those that its mix of offences leads to expect."""
+    return cases.adjusted_arrest_rates(Tables(spark, data_dir).incidents)
+
+
+def projected_month_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incidents per month so far, and projected for when late reports are in."""
+    return summaries.projected_month_counts(Tables(spark, data_dir).incidents)
+
+
+def complete_location_zips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every incident location with a ZIP code, replacing the previous table, and return it."""
+    t = Tables(spark, data_dir)
+    completed = repair.completed_zips(t.incidents, t.geocodes)
+    return write_and_read(spark, completed, output_dir(spark, data_dir, "location_zips"))
+
+
 # --------------------------------------------------------------- approximate
 
 def approx_distinct_locations_by_area(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ aggregate, so no place is paired with the whole table.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.geodesic import with_geodesic_km
@@ -60,45 +60,88 @@ def _level_spanning(km: Column) -> Column:
     return F.least(F.greatest(level, F.lit(0)), F.lit(LEVELS - 1)).cast("int")
 
 
-def _candidates(cells: DataFrame, sites: DataFrame) -> DataFrame:
-    """For each cell (cy, cx), the sites that can be nearest to a place in it."""
-    cells = cells.withColumns({"clat": (F.col("cy") + 0.5) * CELL_DEG, "clon": (F.col("cx") + 0.5) * CELL_DEG})
-    # The same sites one turn further east and west, so that cells join across longitude 180.
+def _with_centre(cells: DataFrame) -> DataFrame:
+    return cells.withColumns({"clat": (F.col("cy") + 0.5) * CELL_DEG, "clon": (F.col("cx") + 0.5) * CELL_DEG})
+
+
+def _placed(sites: DataFrame) -> DataFrame:
+    """The sites in their cells of every level, also one turn further east and west, to join across longitude 180."""
     turned = sites.withColumn("turned", F.explode(F.array(*[F.col("slon") + turn for turn in (-360, 0, 360)])))
-    placed = (turned.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(LEVELS - 1))))
-              .withColumns({"ly": _cell(F.col("slat"), F.col("level")), "lx": _cell(F.col("turned"), F.col("level"))}))
+    return (turned.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(LEVELS - 1))))
+            .withColumns({"ly": _cell(F.col("slat"), F.col("level")), "lx": _cell(F.col("turned"), F.col("level"))}))
+
+
+def _sites_within(cells: DataFrame, placed: DataFrame) -> DataFrame:
+    """For each cell (cy, cx), the sites at most ``limit`` km from its centre (clat, clon)."""
+    km = spherical_km(F.col("clat"), F.col("clon"), F.col("slat"), F.col("slon"))
+    search = _with_block(cells.withColumn("level", _level_spanning(F.col("limit"))))
+    return search.join(placed, ["level", "ly", "lx"]).where(km <= F.col("limit")).select(
+        "cy", "cx", "site_key", "slat", "slon")
+
+
+def _candidates(cells: DataFrame, sites: DataFrame, slack_km: float) -> DataFrame:
+    """For each cell (cy, cx), the sites that can be nearest to a place in it, or up to ``slack_km`` further."""
+    cells, placed = _with_centre(cells), _placed(sites)
     km = spherical_km(F.col("clat"), F.col("clon"), F.col("slat"), F.col("slon"))
     # One site of each large and small cell around shows how far the nearest site can be at most.
     some = placed.groupBy("level", "ly", "lx").agg(F.min(F.struct("slat", "slon")).alias("s")).select(
         "level", "ly", "lx", "s.*")
     around = _with_block(cells.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(LEVELS - 1)))))
     limit = (around.join(some, ["level", "ly", "lx"]).groupBy("cy", "cx", "clat", "clon")
-             .agg(((F.min(km) + 2 * CELL_REACH_KM) * SPHERE_MARGIN).alias("limit")))
-    search = _with_block(limit.withColumn("level", _level_spanning(F.col("limit"))))
-    return search.join(placed, ["level", "ly", "lx"]).where(km <= F.col("limit")).select(
-        "cy", "cx", "site_key", "slat", "slon")
+             .agg(((F.min(km) + 2 * CELL_REACH_KM + slack_km) * SPHERE_MARGIN).alias("limit")))
+    return _sites_within(limit, placed)
+
+
+def _in_cells(places: DataFrame, lat: str, lon: str) -> DataFrame:
+    return places.withColumns({"cy": F.floor(F.col(lat) / CELL_DEG), "cx": F.floor(F.col(lon) / CELL_DEG)})
+
+
+def _sites(facilities: DataFrame, key: str, lat: str, lon: str) -> DataFrame:
+    return facilities.select(F.col(key).alias("site_key"), F.col(lat).cast("double").alias("slat"),
+                             F.col(lon).cast("double").alias("slon")).where("slat is not null and slon is not null")
 
 
 def nearest_facility(points: DataFrame, facilities: DataFrame, lat: str = "lat", lon: str = "lon",
                      km_out: str = "nearest_km", key_out: str = "nearest_prec",
-                     key: str = "prec", f_lat: str = "y", f_lon: str = "x") -> DataFrame:
+                     key: str = "prec", f_lat: str = "y", f_lon: str = "x", tie_km: float = 0.0) -> DataFrame:
     """Distinct non-null places of ``points`` with their nearest facility; ties go to the smaller key.
 
+    Facilities less than ``tie_km`` further than the nearest tie with it.
     Facilities without coordinates are left out.  The places are stored
     first, so that ``points`` is read once.
     """
     spark = points.sparkSession
     places = points.select(lat, lon).where(F.col(lat).isNotNull() & F.col(lon).isNotNull()).distinct()
-    places = write_and_read(spark, places, fresh_dir(spark, "places"))
-    places = places.withColumns({"cy": F.floor(F.col(lat) / CELL_DEG), "cx": F.floor(F.col(lon) / CELL_DEG)})
-    sites = facilities.select(F.col(key).alias("site_key"), F.col(f_lat).cast("double").alias("slat"),
-                              F.col(f_lon).cast("double").alias("slon")).where("slat is not null and slon is not null")
-    pairs = places.join(_candidates(places.select("cy", "cx").distinct(), sites), ["cy", "cx"])
-    best = (with_geodesic_km(pairs, lat, lon, "slat", "slon", "km")
-            .groupBy(lat, lon).agg(F.min(F.struct("km", "site_key")).alias("best")))
+    places = _in_cells(write_and_read(spark, places, fresh_dir(spark, "places")), lat, lon)
+    sites = _sites(facilities, key, f_lat, f_lon)
+    pairs = places.join(_candidates(places.select("cy", "cx").distinct(), sites, tie_km), ["cy", "cx"])
+    measured = with_geodesic_km(pairs, lat, lon, "slat", "slon", "km")
+    first = F.min(F.struct("km", "site_key"))
+    if tie_km:
+        least = F.min("km").over(Window.partitionBy(lat, lon))
+        measured = measured.withColumn("least", least).where(F.col("km") < F.col("least") + tie_km)
+        first = F.min(F.struct("site_key", "km"))
+    best = measured.groupBy(lat, lon).agg(first.alias("best"))
     return best.select(lat, lon, F.col("best.km").alias(km_out), F.col("best.site_key").alias(key_out))
 
 
+def facilities_nearer_than(places: DataFrame, facilities: DataFrame, limit_km: str, lat: str = "lat", lon: str = "lon",
+                           km_out: str = "km", key_out: str = "nearer_prec",
+                           key: str = "prec", f_lat: str = "y", f_lon: str = "x") -> DataFrame:
+    """Each row of ``places`` once for every facility strictly nearer than its own ``limit_km``.
+
+    Rows without such a facility, a coordinate or a limit are left out.
+    ``places`` is read twice, so it should be a stored table.
+    """
+    placed = _in_cells(places.where(F.col(lat).isNotNull() & F.col(lon).isNotNull()), lat, lon)
+    widest = placed.groupBy("cy", "cx").agg(((F.max(limit_km) + CELL_REACH_KM) * SPHERE_MARGIN).alias("limit"))
+    near = _sites_within(_with_centre(widest.where("limit is not null")), _placed(_sites(facilities, key, f_lat, f_lon)))
+    near = near.distinct()  # a wide search meets a site and its turned copies
+    measured = with_geodesic_km(placed.join(near, ["cy", "cx"]), lat, lon, "slat", "slon", km_out)
+    return (measured.where(F.col(km_out) < F.col(limit_km)).withColumnRenamed("site_key", key_out)
+            .drop("cy", "cx", "slat", "slon"))
+
+
 def with_nearest(df: DataFrame, facilities: DataFrame, lat: str = "lat", lon: str = "lon",
                  km_out: str = "nearest_km", key_out: str = "nearest_prec") -> DataFrame:
     """Add the nearest facility's distance and key to every row; rows with a null coordinate get nulls."""

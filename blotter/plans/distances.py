@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.labels import valid_coordinates
 from blotter.operators.locations import assigned_station_distances, with_assigned_distance, zip_by_location
-from blotter.operators.nearest import nearest_facility
+from blotter.operators.nearest import facilities_nearer_than, nearest_facility
 from blotter.operators.ranking import with_position
 from blotter.plans.prepared import clean_incomes
 from blotter.plans.reports import assigned_distances
@@ -28,6 +28,33 @@ def nearest_vs_assigned_mismatch(incidents: DataFrame, stations: DataFrame) -> D
                     (F.col("mismatched_count") / F.col("incident_count")).alias("mismatched_share"), "mean_extra_km"))
 
 
+def station_workload_balance(incidents: DataFrame, stations: DataFrame) -> DataFrame:
+    """What each station would gain and lose if every incident went to its nearest station.
+
+    One row per station.  ``nearer_count`` counts incidents assigned elsewhere
+    that lie strictly nearer to the station than to their own;
+    ``gained_count`` only those to which no other station is nearer still
+    (ties go to the smaller number).  Incidents are counted per place and
+    area first, so distances are measured once for each of those.
+    """
+    spark = incidents.sparkSession
+    places = (incidents.where(valid_coordinates()).groupBy("area", "lat", "lon").agg(F.count(F.lit(1)).alias("n")))
+    places = write_and_read(spark, places, fresh_dir(spark, "places-by-area"))
+    assigned = places.join(assigned_station_distances(places, stations), ["lat", "lon", "area"])
+    assigned = write_and_read(spark, assigned.drop("division"), fresh_dir(spark, "assigned-places"))
+    nearer = write_and_read(spark, facilities_nearer_than(assigned, stations, "assigned_km"), fresh_dir(spark, "nearer-stations"))
+    moved = (nearer.groupBy("area", "lat", "lon", "n").agg(F.min(F.struct("km", "nearer_prec")).alias("to"))
+             .groupBy("area", "to.nearer_prec").agg(F.sum("n").alias("n")))
+    counts = ["assigned_count", "nearer_count", "gained_count", "lost_count"]
+    part = lambda rows, prec, name: rows.select(F.col(prec).alias("prec"), *[
+        (F.col("n") if c == name else F.lit(0).cast("bigint")).alias(c) for c in counts])
+    parts = (part(assigned, "area", "assigned_count").unionByName(part(nearer, "nearer_prec", "nearer_count"))
+             .unionByName(part(moved, "nearer_prec", "gained_count")).unionByName(part(moved, "area", "lost_count")))
+    totals = parts.groupBy("prec").agg(*[F.sum(c).alias(c) for c in counts])
+    return (stations.select("prec", "division").join(totals, "prec", "left").na.fill(0, counts)
+            .withColumn("balanced_count", F.expr("assigned_count + gained_count - lost_count")))
+
+
 def exact_percentiles(df: DataFrame, key: str, value: str, quantiles, bins: int = 1024,
                       band_rows: int = 100_000, max_rounds: int = 32) -> DataFrame:
     """Exact nearest-rank percentiles per group: the value at position ceil(q n).

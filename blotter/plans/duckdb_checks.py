@@ -652,6 +652,88 @@ SELECT quintile, count(*) AS zip_count, min(income) AS min_income, max(income) A
 FROM quintiles LEFT JOIN a USING (quintile) LEFT JOIN m USING (quintile) GROUP BY quintile
 """
 
+_EVERY_STATION = with_distance(
+    f"SELECT p.area, p.lat, p.lon, p.n, s.prec, s.y, s.x FROM (SELECT area, lat, lon, count(*) AS n FROM {INCIDENTS} i "
+    f"WHERE {VALID_COORDS} AND area IN (SELECT prec FROM police_stations) GROUP BY ALL) p CROSS JOIN police_stations s",
+    "lat", "lon", "y", "x", "km")
+
+STATION_WORKLOAD_BALANCE = f"""
+WITH d AS ({_EVERY_STATION}),
+e AS (SELECT *, min(km) FILTER (WHERE prec = area) OVER w AS own,
+             row_number() OVER (PARTITION BY area, lat, lon ORDER BY km, prec <> area, prec) AS place
+      FROM d WINDOW w AS (PARTITION BY area, lat, lon)),
+t AS (SELECT prec, coalesce(sum(n) FILTER (WHERE prec = area), 0) AS assigned_count,
+             coalesce(sum(n) FILTER (WHERE prec <> area AND km < own), 0) AS nearer_count,
+             coalesce(sum(n) FILTER (WHERE prec <> area AND place = 1), 0) AS gained_count,
+             coalesce(sum(n) FILTER (WHERE prec = area AND place > 1), 0) AS lost_count FROM e GROUP BY prec)
+SELECT s.prec, s.division, coalesce(assigned_count, 0), coalesce(nearer_count, 0), coalesce(gained_count, 0), coalesce(lost_count, 0),
+       coalesce(assigned_count + gained_count - lost_count, 0) FROM police_stations s LEFT JOIN t USING (prec)
+"""
+
+_ARREST = "coalesce(status IN ('AA', 'JA'), false)"
+
+ADJUSTED_ARREST_RATES = f"""
+WITH c AS (SELECT dr_no, area, crm_cd, CAST(year({_RPTD}) AS INTEGER) AS year, max(CAST({_ARREST} AS INTEGER)) AS arrest
+           FROM {INCIDENTS} i WHERE {_RPTD} IS NOT NULL GROUP BY ALL),
+u AS (SELECT crm_cd, year, avg(arrest) AS usual FROM c GROUP BY ALL)
+SELECT area, year, count(*) AS case_count, sum(arrest) AS arrest_count, sum(usual) AS expected_arrests,
+       CASE WHEN sum(usual) > 0 THEN sum(arrest) / sum(usual) END AS arrest_ratio
+FROM c JOIN u USING (crm_cd, year) GROUP BY area, year
+"""
+
+SIMILAR_SOLVED_CASES = f"""
+WITH i AS (SELECT dr_no, crm_cd, status, {_OCC} AS day, {_CODES} AS codes FROM {INCIDENTS} i),
+s AS (SELECT dr_no, bool_or({_ARREST}) AS solved, bool_or(status = 'IC') AS open FROM i GROUP BY dr_no),
+k AS (SELECT dr_no, crm_cd, max(day) AS day, list_distinct(flatten(list(codes) FILTER (WHERE codes IS NOT NULL))) AS codes,
+             any_value(solved) AS solved, any_value(open) AS open FROM i JOIN s USING (dr_no) GROUP BY dr_no, crm_cd),
+m AS (SELECT o.dr_no, o.crm_cd, p.dr_no AS solved_dr_no, p.day, len(list_intersect(o.codes, p.codes)) AS shared,
+             shared::DOUBLE / (len(o.codes) + len(p.codes) - shared) AS similarity
+      FROM k o JOIN k p ON o.crm_cd = p.crm_cd AND p.solved AND o.open AND NOT o.solved)
+SELECT dr_no, crm_cd, row_number() OVER (PARTITION BY dr_no, crm_cd ORDER BY similarity DESC, day DESC NULLS LAST, solved_dr_no)
+       AS match_rank, solved_dr_no, similarity FROM m WHERE shared > 0 QUALIFY match_rank <= 3
+"""
+
+NEAR_REPEAT_RISK = f"""
+WITH e AS (SELECT row_number() OVER () AS rid, * FROM (
+    SELECT DISTINCT dr_no, crm_cd, {_OCC} AS day, lat, lon FROM {INCIDENTS} i WHERE {VALID_COORDS} AND {_OCC} IS NOT NULL)),
+p AS (SELECT a.crm_cd, abs(a.day - b.day) AS days, greatest(abs(round(10000 * a.lat) - round(10000 * b.lat)),
+             abs(round(10000 * a.lon) - round(10000 * b.lon))) AS steps FROM e a JOIN e b ON a.crm_cd = b.crm_cd AND a.rid < b.rid),
+q AS (SELECT crm_cd, CASE WHEN steps = 0 THEN 0 WHEN steps <= 20 THEN 1 WHEN steps <= 40 THEN 2 END AS d,
+             CASE WHEN days <= 7 THEN 1 WHEN days <= 14 THEN 2 END AS t FROM p),
+r AS (SELECT crm_cd, db, tb, count(*) FILTER (WHERE d = db AND t = tb) AS observed,
+             (count(*) FILTER (WHERE d = db))::DOUBLE * count(*) FILTER (WHERE t = tb) / count(*) AS expected
+      FROM q, (SELECT unnest([0, 1, 2]) AS db), (SELECT unnest([1, 2]) AS tb) GROUP BY ALL)
+SELECT *, CASE WHEN expected > 0 THEN observed / expected END AS risk_ratio FROM r
+"""
+
+PROJECTED_MONTH_COUNTS = f"""
+WITH r AS (SELECT year(o) * 12 + month(o) - 1 AS m, year(p) * 12 + month(p) - 1 AS p
+           FROM (SELECT {_OCC} AS o, {_RPTD} AS p FROM {INCIDENTS} i) WHERE p >= o),
+c AS (SELECT m, p - m AS lag, (SELECT max(p) FROM r) - m AS age, count(*) AS n FROM r GROUP BY m, p),
+g AS (SELECT j, coalesce(sum(n) FILTER (WHERE lag <= j + 1) / nullif(sum(n) FILTER (WHERE lag <= j), 0), 1) AS growth
+      FROM c JOIN (SELECT unnest(range((SELECT max(age) FROM c))) AS j) ON age > j GROUP BY j),
+t AS (SELECT m, age, sum(n) AS n FROM c GROUP BY m, age)
+SELECT m // 12 AS year, m % 12 + 1 AS month, n AS reported_count, n * coalesce(product(growth), 1) AS projected_count
+FROM t LEFT JOIN g ON j >= age GROUP BY m, age, n
+"""
+
+_ON_EARTH = f"({VALID_COORDS} AND lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180)"
+_LOCATION_ZIPS = f"""
+WITH v AS (SELECT lat, lon, CAST(left(zipcode, 5) AS INTEGER) AS zip_code, count(*) AS n FROM geocodes
+           WHERE {_ON_EARTH} AND regexp_full_match(zipcode, '[0-9]{{5}}(-[0-9]{{4}})?') GROUP BY ALL),
+k AS (SELECT lat, lon, zip_code FROM v QUALIFY row_number() OVER (PARTITION BY lat, lon ORDER BY n DESC, zip_code) = 1),
+p AS (SELECT lat, lon, count(*) AS incident_count FROM {INCIDENTS} i WHERE {_ON_EARTH} GROUP BY lat, lon)
+SELECT p.*, k.lat AS klat, k.lon AS klon, k.zip_code FROM p LEFT JOIN k
+  ON (p.lat = k.lat AND p.lon = k.lon) OR NOT EXISTS (SELECT 1 FROM k o WHERE o.lat = p.lat AND o.lon = p.lon)
+"""
+
+COMPLETE_LOCATION_ZIPS = f"""
+WITH d AS ({with_distance(_LOCATION_ZIPS, "lat", "lon", "klat", "klon", "km")}),
+n AS (SELECT *, min(km) OVER (PARTITION BY lat, lon) AS least FROM d)
+SELECT lat, lon, incident_count, zip_code, km AS distance_km FROM n WHERE klat IS NULL OR km < least + 0.001
+QUALIFY row_number() OVER (PARTITION BY lat, lon ORDER BY klat, klon) = 1
+"""
+
 RAW_INCIDENTS = f"SELECT {_COLS} FROM {INCIDENTS} i"
 
 
@@ -723,6 +805,12 @@ CHECKS = {
     "anonymised_victim_release": ANONYMISED_VICTIM_RELEASE,
     "repair_incident_coordinates": REPAIR_INCIDENT_COORDINATES,
     "police_distance_by_income": POLICE_DISTANCE_BY_INCOME,
+    "station_workload_balance": STATION_WORKLOAD_BALANCE,
+    "adjusted_arrest_rates": ADJUSTED_ARREST_RATES,
+    "similar_solved_cases": SIMILAR_SOLVED_CASES,
+    "near_repeat_risk": NEAR_REPEAT_RISK,
+    "projected_month_counts": PROJECTED_MONTH_COUNTS,
+    "complete_location_zips": COMPLETE_LOCATION_ZIPS,
     "street_by_part_of_day_batches": STREET_BY_PART_OF_DAY,
     "station_distance_by_sql_function": INCIDENT_STATION_DISTANCE,
     "station_distance_by_vectorised_udf": INCIDENT_STATION_DISTANCE,

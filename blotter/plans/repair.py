@@ -1,4 +1,4 @@
-"""Missing coordinates filled in from other incidents at the same address."""
+"""Gaps filled from what is near: coordinates from the address, ZIP codes from the closest known place."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.functions.labels import valid_coordinates
+from blotter.operators.nearest import nearest_facility
 from blotter.sources.sinks import write_and_read
 from blotter.sources.workspace import fresh_dir
 
@@ -48,3 +49,39 @@ def repaired_coordinates(incidents: DataFrame) -> tuple[DataFrame, DataFrame]:
     report = broken.select("dr_no", "address", F.col("usual_lat").alias("lat"), F.col("usual_lon").alias("lon"),
                            *[F.coalesce(c, F.lit(0)).alias(c) for c in ("support", "other_pairs")])
     return incidents.where(valid_coordinates()).unionByName(filled.select(*incidents.columns)), report
+
+
+def known_zips(geocodes: DataFrame) -> DataFrame:
+    """The ZIP code (lat, lon, zip_code) that most readable rows of a geocoded place carry, of equals the lower.
+
+    Readable are five digits, also with a hyphen and four more.
+    """
+    readable = F.col("zipcode").rlike(r"\A[0-9]{5}(-[0-9]{4})?\z")
+    votes = (geocodes.where(_on_earth() & readable)
+             .groupBy("lat", "lon", F.substring("zipcode", 1, 5).cast("int").alias("zip_code")).agg(F.count(F.lit(1)).alias("n")))
+    best = F.min(F.struct((-F.col("n")).alias("fewest"), "zip_code"))
+    return votes.groupBy("lat", "lon").agg(best.alias("best")).select("lat", "lon", "best.zip_code")
+
+
+def _on_earth() -> Column:
+    return valid_coordinates() & F.col("lat").between(-90, 90) & F.col("lon").between(-180, 180)
+
+
+def completed_zips(incidents: DataFrame, geocodes: DataFrame, tie_km: float = 0.001) -> DataFrame:
+    """Every incident location with a ZIP code: its own, or else that of the nearest place that has one.
+
+    Places less than ``tie_km`` further than the nearest count as equally
+    near; the lower latitude, then longitude wins.  ``distance_km`` is 0 for a
+    location with its own code.  Without any known place both are null.
+    """
+    spark = incidents.sparkSession
+    known = write_and_read(spark, known_zips(geocodes), fresh_dir(spark, "known-zips"))
+    places = incidents.where(_on_earth()).groupBy("lat", "lon").agg(F.count(F.lit(1)).alias("incident_count"))
+    places = write_and_read(spark, places.join(known, ["lat", "lon"], "left"), fresh_dir(spark, "places-with-zips"))
+    points = known.select("lat", "lon", F.struct("lat", "lon", "zip_code").alias("point"))
+    nearest = nearest_facility(places.where("zip_code is null"), points, km_out="km", key_out="point", key="point",
+                               f_lat="lat", f_lon="lon", tie_km=tie_km)
+    own = F.when(F.col("zip_code").isNotNull(), 0.0)
+    return places.join(nearest, ["lat", "lon"], "left").select(
+        "lat", "lon", "incident_count", F.coalesce("zip_code", "point.zip_code").alias("zip_code"),
+        F.coalesce(own, "km").alias("distance_km"))

@@ -20,6 +20,8 @@ from blotter.operators.nearest import with_nearest
 from blotter.operators.ranking import top_k_with_ties
 from blotter.plans.prepared import clean_incomes
 from blotter.plans.reports import monthly_counts
+from blotter.sources.sinks import write_and_read
+from blotter.sources.workspace import fresh_dir
 
 
 
@@ -279,3 +281,39 @@ def repeat_location_incidents(incidents: DataFrame, window_days: int = 30) -> Da
                  F.count_if(F.col("repeats") > 0).alias("repeat_locations"))
             .withColumn("repeat_share", F.col("repeat_count") / F.col("incident_count"))
             .select("area", "incident_count", "repeat_count", "repeat_share", "repeat_locations"))
+
+
+def projected_month_counts(incidents: DataFrame) -> DataFrame:
+    """Incidents reported for each month so far, and how many there will be once late reports are in.
+
+    A month's age is the number of months from it to the latest report.  By
+    how much a month grows from one age to the next is taken from all older
+    months together, and a month's count is multiplied by its growth up to the
+    greatest age.  Incidents are counted per occurrence and report month
+    first; what follows handles one row per month of the calendar.
+    """
+    spark = incidents.sparkSession
+    number = lambda day: F.year(day) * 12 + F.month(day) - 1
+    dated = incidents.select(parse_date("date_occ").alias("occ"), parse_date("date_rptd").alias("rptd")).where("rptd >= occ")
+    counts = (dated.groupBy(number(F.col("occ")).alias("m"), number(F.col("rptd")).alias("reported"))
+              .agg(F.count(F.lit(1)).alias("n")))
+    counts = write_and_read(spark, counts, fresh_dir(spark, "report-months"))
+    first, latest = counts.agg(F.min("m"), F.max("reported")).first()
+    greatest = 0 if first is None else latest - first
+    counts = counts.withColumns({"lag": F.col("reported") - F.col("m"), "age": latest - F.col("m") if latest else F.lit(0)})
+
+    # A row counts at every age from its lag until its month's own age; running totals of these changes give the counts.
+    change = lambda age, now, later: F.struct(age.cast("bigint").alias("age"), now.alias("now"), later.alias("later"))
+    n, none = F.col("n"), F.lit(0).cast("bigint")
+    changes = counts.select(F.inline(F.array(
+        change(F.col("lag"), n, none), change(F.greatest(F.col("lag") - 1, F.lit(0)), none, n), change(F.col("age"), -n, -n))))
+    ages = spark.range(greatest + 1).select(F.col("id").alias("age"), none.alias("now"), none.alias("later"))
+    changes = changes.unionByName(ages).groupBy("age").agg(F.sum("now").alias("now"), F.sum("later").alias("later"))
+    so_far = Window.orderBy("age").rowsBetween(Window.unboundedPreceding, 0)
+    growth = changes.select("age", F.sum("now").over(so_far).alias("now"), F.sum("later").over(so_far).alias("later"))
+    growth = growth.select("age", F.when(F.col("now") > 0, F.col("later") / F.col("now")).otherwise(1.0).alias("growth"))
+    still = growth.select("age", F.product("growth").over(Window.orderBy(F.desc("age")).rowsBetween(
+        Window.unboundedPreceding, 0)).alias("still"))
+    return (counts.groupBy("m", "age").agg(F.sum("n").alias("reported_count")).join(still, "age")
+            .select(F.floor(F.col("m") / 12).cast("int").alias("year"), (F.col("m") % 12 + 1).cast("int").alias("month"),
+                    "reported_count", (F.col("reported_count") * F.col("still")).alias("projected_count")))
