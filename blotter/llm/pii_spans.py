@@ -39,6 +39,12 @@ TOKEN = re.compile(r"[^\W\d_]+|[0-9]+|[^\w\s]|_")
 DIGIT, SIGNS = re.compile("[0-9]"), re.compile(r"[0-9@(\[]+")
 SPELLED_SIGN = re.compile(r"[(\[](?:at|dot)[)\]]", re.IGNORECASE)
 SPELLED_DOT = re.compile(r"[Dd](?<=\s[Dd])[Oo][Tt](?=\s)")
+#: A second word that is no at-sign: the address starts later.
+SECOND_WORD = re.compile(r"[^\s@(\[]+\s+(?!at\b|[(\[]at[)\]]|@)\w")
+#: Two numbers with fractions, such as coordinates, which are none of the kinds.
+DECIMALS = re.compile(r"[0-9]\.[0-9]+[ ,;/]+-?[0-9]+\.[0-9]")
+#: How the digits of cards are grouped.
+CARD_GROUPS = [[4, 4, 4, 4], [16], [4, 6, 5], [15], [13], [19], [4, 4, 4, 4, 3]]
 #: Words looked at on either side of a sign.
 AROUND = 3
 
@@ -71,8 +77,8 @@ def pattern_spans(text: str) -> dict[str, list[tuple[int, int]]]:
     return found
 
 
-def span_features(span: str, before: str) -> list[float]:
-    """What the model sees of a candidate: properties of the whole span and the word before it."""
+def span_features(span: str, before: str, after: str) -> list[float]:
+    """What the model sees of a candidate: properties of the whole span, the word before it and the signs after it."""
     digits = re.sub("[^0-9]", "", span)
     groups = re.findall("[0-9]+", span)
     letters = sum(c.isalpha() for c in span)
@@ -86,7 +92,12 @@ def span_features(span: str, before: str) -> list[float]:
             span[0] in "+(", bool(re.fullmatch(r"[+(]?[0-9][0-9 ().\-/]*[0-9]", span)), len(groups) >= 3,
             letters == 0, letters > 0, min(len(digits), 20) / 20, len(span) > 40, span[0].isalnum() or span[0] in "+(",
             span[-1].isalnum(), bool(re.search(r"(phone|tel|call|mobile|fax)\W*$", before.lower())),
-            bool(re.search(r"(mail|contact|write)\W*$", before.lower())), "://" in span or "=" in span]
+            bool(re.search(r"(mail|contact|write)\W*$", before.lower())), "://" in span or "=" in span,
+            bool(re.search(r"\b(com|org|net|edu|gov|info|[a-z]{2})$", lower)), bool(SECOND_WORD.match(lower)),
+            len(groups) > 1 and all(len(g) == 3 for g in groups[1:]), len(groups) > 1 and len(groups[-1]) < 3,
+            [len(g) for g in groups] in CARD_GROUPS, [len(g) for g in groups[-3:]] == [3, 3, 4],
+            ":" in span, digits[:3] in ("978", "979") and len(digits) == 13,
+            bool(re.match("[-./:,][0-9]", after))]
 
 
 def candidates(passage: str) -> tuple[list[tuple[int, int]], list[tuple[int, int]], np.ndarray]:
@@ -97,8 +108,10 @@ def candidates(passage: str) -> tuple[list[tuple[int, int]], list[tuple[int, int
              if (a == 0 or tokens[a - 1][1] < tokens[a][0] or passage[tokens[a][0] - 1] in "(<[\"':;,")
              and (passage[tokens[b - 1][1] - 1].isalnum())
              and (b == len(tokens) or not passage[tokens[b][0]].isalnum() or tokens[b - 1][1] < tokens[b][0])
-             and re.search(r"[0-9@]|\bat\b", passage[tokens[a][0]:tokens[b - 1][1]], re.IGNORECASE)]
-    rows = [span_features(passage[tokens[a][0]:tokens[b - 1][1]], passage[max(0, tokens[a][0] - 12):tokens[a][0]]) for a, b in spans]
+             and re.search(r"[0-9@]|\bat\b", passage[tokens[a][0]:tokens[b - 1][1]], re.IGNORECASE)
+             and not DECIMALS.search(passage, tokens[a][0], tokens[b - 1][1])]
+    rows = [span_features(passage[tokens[a][0]:tokens[b - 1][1]], passage[max(0, tokens[a][0] - 12):tokens[a][0]],
+                          passage[tokens[b - 1][1]:tokens[b - 1][1] + 2]) for a, b in spans]
     return tokens, spans, np.array(rows, float)
 
 
@@ -168,9 +181,13 @@ def generated_passage(draw: random.Random) -> tuple[str, tuple[int, int, int] |
         item = draw.choice([f"+1 ({a}) {b}-{c}", f"({a}) {b}-{c}", f"{a}{gap}{b}{gap}{c}", f"00{number(2)} {a} {b} {c}"])
     else:
         item = draw.choice([f"{number(4)}", f"version {number(1)}.{number(1)}.{number(2)}", f"{number(2)}:{number(2)}",
+                            f"20{number(2)}-0{number(1)}-1{number(1)} 1{number(1)}:{number(2)}:{number(2)}",
                             f"20{number(2)}-0{number(1)}-1{number(1)}", f"{word()}={number(6)}{word()}{number(9)}",
                             f"{number(3)},{number(3)},{number(3)}", f"{word()}{number(8)}", number(16), number(10),
                             f"{word()} at {word()} {number(2)}", f"{word()} dot {word()}", f"token {number(20)}",
+                            f"{word()} at {word()} dot {word()}", f"{draw.randint(1, 9)} {number(3)} {number(3)} {number(3)}",
+                            f"978-{number(1)}-{number(3)}-{number(5)}-{number(1)}", f"{number(1)}-{number(3)}-{number(5)}-{number(1)}",
+                            f"{number(2)}.{number(4)} {number(3)}.{number(4)}", f"{number(2)}.{number(4)}, -{number(3)}.{number(4)}",
                             f"{number(3)} {number(3)}", f"pages {number(3)}-{number(3)}", f"https://{word()}.com/{number(4)}"])
     before = " ".join([word() for _ in range(draw.randint(0, 3))] + draw.choice([[], [], ["call"], ["mail"]]))
     before += " " if before else ""
@@ -179,7 +196,7 @@ def generated_passage(draw: random.Random) -> tuple[str, tuple[int, int, int] |
 
 
 @functools.lru_cache(maxsize=1)
-def train(passages: int = 900, epochs: int = 12, rate: float = 0.3, seed: int = 11) -> np.ndarray:
+def train(passages: int = 1200, epochs: int = 12, rate: float = 0.3, seed: int = 11) -> np.ndarray:
     """Weights by feature and kind that maximise the likelihood of generated passages."""
     draw, data = random.Random(seed), []
     for _ in range(passages):

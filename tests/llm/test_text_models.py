@@ -101,6 +101,23 @@ def test_spelled_addresses_are_found_in_any_case_and_over_lines(address):
     assert added == [("email", 12, 12 + len(address))]
 
 
+@pytest.mark.parametrize("text", ["about 3 120 455 890 people", "see ISBN 978-0-306-40615-7 in print", "at 34.0522 118.2437 on the map",
+                                  "look at example dot product now", "1 250 000 000 euros", "on 2024-05-06 12:30:45 it rained"])
+def test_numbers_and_phrases_that_are_no_personal_data(text):
+    assert pii_spans.find_spans(text, pii_spans.train())[1] == []
+
+
+def test_spans_of_passages_not_trained_on():
+    draw, right, found, there = random.Random(77), 0, 0, 0
+    for _ in range(1000):
+        text, item = pii_spans.generated_passage(draw)
+        base, added = pii_spans.find_spans(text, pii_spans.train())
+        got = {*added, *((kind, *span) for kind in base for span in base[kind])}
+        want = {(pii_spans.KINDS[item[2]], *item[:2])} if item else set()
+        right, found, there = right + len(got & want), found + len(got), there + len(want)
+    assert right > 0.93 * found and right > 0.97 * there
+
+
 def shingles(text):
     words = re.findall("[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     return {tuple(words[k:k + 5]) for k in range(max(1, len(words) - 4))} if words else set()
