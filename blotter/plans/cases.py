@@ -83,6 +83,10 @@ def similar_solved_cases(incidents: DataFrame, k: int = 3) -> DataFrame:
     most.  Open cases with the same codes are matched once.  Cases of more than
     ``MOST_LISTED`` codes have too many selections and are compared by the
     codes they share.
+
+    Listed selections are many times larger than the stored lists they come
+    from, by whose size Spark would broadcast them; they are always sorted and
+    merged.
     """
     spark = incidents.sparkSession
     cases = write_and_read(spark, _coded_cases(incidents), fresh_dir(spark, "coded-cases"))
@@ -101,11 +105,12 @@ def similar_solved_cases(incidents: DataFrame, k: int = 3) -> DataFrame:
                                                              F.inline(_combinations("solved_codes")))
     offered = first(offered, ["crm_cd", "part"], F.asc("n"), *later).drop("match_rank", "shared")
     listed = (wanted.where(F.size("codes") <= MOST_LISTED).select("crm_cd", "codes", F.inline(_combinations("codes")))
-              .join(offered, ["crm_cd", "part"]).select("crm_cd", "codes", "day", "solved_dr_no", "n", "shared"))
+              .join(offered.hint("merge"), ["crm_cd", "part"]).select("crm_cd", "codes", "day", "solved_dr_no", "n", "shared"))
 
     by_code = lambda rows, codes: rows.withColumn("code", F.explode(codes))
     long_open, long_solved = F.size("codes") > MOST_LISTED, F.col("n") > MOST_LISTED
-    shares = [by_code(a, "codes").join(by_code(b.drop("match_rank"), "solved_codes").drop("solved_codes"), ["crm_cd", "code"])
+    shares = [by_code(a, "codes").join(by_code(b.drop("match_rank"), "solved_codes").drop("solved_codes").hint("merge"),
+                                       ["crm_cd", "code"])
               for a, b in ((wanted.where(long_open), solved), (wanted.where(~long_open), solved.where(long_solved)))]
     compared = (shares[0].unionByName(shares[1]).groupBy("crm_cd", "codes", "day", "solved_dr_no", "n")
                 .agg(F.count(F.lit(1)).cast("int").alias("shared")))
@@ -115,5 +120,5 @@ def similar_solved_cases(incidents: DataFrame, k: int = 3) -> DataFrame:
                .agg(F.max(alike).alias("similarity")))
     matches = first(matches, ["crm_cd", "codes"], F.desc("similarity"), *later)
     matches = write_and_read(spark, matches.drop("day"), fresh_dir(spark, "matched-codes"))
-    return (cases.where("open and not solved").join(matches, ["crm_cd", "codes"])
+    return (cases.where("open and not solved").join(matches.hint("merge"), ["crm_cd", "codes"])
             .select("dr_no", "crm_cd", "match_rank", "solved_dr_no", "similarity"))

@@ -8,6 +8,7 @@ import pytest
 from blotter.functions.geodesic import with_geodesic_km
 from blotter.operators.nearest import facilities_nearer_than, nearest_facility
 from blotter.plans import cases, distances, near_repeats, repair, summaries
+from blotter.plans.enrichment import physical_plan
 from helpers import incidents
 
 
@@ -47,6 +48,16 @@ def test_similar_cases_match_a_full_comparison(spark, monkeypatch, most_listed):
     assert len(got) == len(set(got)) and set(got) == plain_matches(rows, 2)
 
 
+def test_code_selections_are_never_broadcast(spark, monkeypatch):
+    plans = []
+    store = cases.write_and_read
+    monkeypatch.setattr(cases, "write_and_read", lambda s, df, path: plans.append(physical_plan(df)) or store(s, df, path))
+    rows = [{"dr_no": n, "crm_cd": 1, "status": status, "mocodes": "1001 1002"} for n, status in enumerate(["IC", "AA"])]
+    plans.append(physical_plan(cases.similar_solved_cases(incidents(spark, rows))))
+    assert sum("SortMergeJoin" in plan for plan in plans) == 2
+    assert not any("BroadcastExchange" in plan for plan in plans)
+
+
 def test_arrests_are_compared_with_the_mix_of_offences(spark):
     of = lambda dr_no, area, crm_cd, status: {"dr_no": dr_no, "area": area, "crm_cd": crm_cd, "status": status,
                                               "date_rptd": "1/5/2020 12:00:00 AM"}
