@@ -2,7 +2,9 @@
 
 Repeated rows are found by grouping on all 28 columns (grouping treats
 nulls as equal), which Spark pre-aggregates on the map side; a hot
-identifier is then combined per task before it is shuffled.
+identifier is then combined per task before it is shuffled.  Only rows whose
+identifier occurs again can repeat, so all others are set apart first and
+never shuffled.
 """
 
 from __future__ import annotations
@@ -14,7 +16,11 @@ from pyspark.sql import functions as F
 
 from blotter.functions.dates import parse_date
 from blotter.sources.schemas import INCIDENT_NAMES
+from blotter.sources.sinks import write_and_read
+from blotter.sources.workspace import fresh_dir
 
+#: Longer lists of identifiers are not sent to every executor (some 200 MB there).
+MOST_SENT = 4_000_000
 
 # Reason codes of the quarantine checks, in the order they are reported.
 REASONS = ["bad_occ_date", "bad_rptd_date", "rptd_before_occ", "bad_time", "bad_coordinates", "bad_age"]
@@ -26,6 +32,29 @@ def tag_source(extracts: dict) -> DataFrame:
                   [df.withColumn("source", F.lit(name)) for name, df in extracts.items()])
 
 
+def _stored_ids(ids: DataFrame) -> tuple[DataFrame, bool]:
+    """The identifiers as a stored table, and whether they are few enough to be sent to every executor."""
+    ids = write_and_read(ids.sparkSession, ids, fresh_dir(ids.sparkSession, "identifiers"))
+    few = ids.count() <= MOST_SENT
+    return (ids.hint("broadcast") if few else ids), few
+
+
+def single_and_repeated(incidents: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(single, repeated): rows whose ``dr_no`` is on no other row, and all others with those without one.
+
+    Only identifiers are shuffled.  When very many repeat, all rows count as
+    repeated, since setting some apart would cost as much as grouping them.
+    """
+    ids, few = _stored_ids(incidents.where("dr_no is not null").groupBy("dr_no").agg(F.count(F.lit(1)).alias("n"))
+                           .where("n > 1").select("dr_no"))
+    if not few:
+        return incidents.where(F.lit(False)), incidents
+    names = incidents.columns
+    single = incidents.where("dr_no is not null").join(ids, "dr_no", "left_anti").select(*names)
+    repeated = incidents.join(ids, "dr_no", "left_semi").select(*names)
+    return single, repeated.unionByName(incidents.where("dr_no is null"))
+
+
 def versions(incidents: DataFrame, extra=()) -> DataFrame:
     """Distinct rows over the 28 columns with their repeat count ``n``."""
     return incidents.groupBy(*INCIDENT_NAMES, *extra).agg(F.count(F.lit(1)).alias("n"))
@@ -52,12 +81,13 @@ def distinct_incidents(incidents: DataFrame) -> DataFrame:
 def split_by_agreement(incidents: DataFrame):
     """(merged, conflicts): identifiers whose rows all agree, one row each; and
     every row of identifiers with two or more distinct versions."""
-    v = versions(incidents)
+    single, repeated = single_and_repeated(incidents.select(*INCIDENT_NAMES))
+    v = versions(repeated)
     per_id = v.groupBy("dr_no").agg(F.count(F.lit(1)).alias("__versions"))
     merged = v.join(per_id.where(F.col("__versions") == 1).select("dr_no"), "dr_no").select(*INCIDENT_NAMES)
     conflicting = per_id.where(F.col("__versions") > 1).select("dr_no")
-    conflicts = incidents.join(conflicting, "dr_no").select(*INCIDENT_NAMES)
-    return merged, conflicts
+    conflicts = repeated.join(conflicting, "dr_no").select(*INCIDENT_NAMES)
+    return single.unionByName(merged), conflicts
 
 
 MERGED_COLUMNS = ["dr_no", "date_rptd", "date_occ", "area", "status", "lat", "lon"]
@@ -74,7 +104,8 @@ def upsert_by_id(existing: DataFrame | None, batch: DataFrame) -> tuple[DataFram
     merged, conflicts = split_by_agreement(batch)
     if existing is None:
         return merged, conflicts
-    kept = existing.join(batch.select("dr_no").distinct(), "dr_no", "left_anti").select(*INCIDENT_NAMES)
+    others, _ = _stored_ids(existing.select("dr_no").join(batch.select("dr_no").distinct(), "dr_no", "left_anti"))
+    kept = existing.join(others, "dr_no", "left_semi").select(*INCIDENT_NAMES)
     return kept.unionByName(merged), conflicts
 
 

@@ -1,9 +1,11 @@
 import math
 
+import pytest
 from pyspark.sql import functions as F
 
 from blotter.plans import approximate, learning, quality
 from blotter.plans.distances import exact_percentiles
+from blotter.plans.enrichment import physical_plan
 from blotter.plans.summaries import _delays
 from blotter.sources.schemas import INCIDENT_NAMES
 from blotter.sources.tables import Tables, read_keyed_incidents
@@ -40,6 +42,24 @@ def test_duplicate_ids_count_versions_with_nulls_equal(spark):
     assert got == [(1, 2, 1, False), (2, 2, 2, True)]
 
 
+#: Jobs over two halves of a table, with their results for the rows below.
+REPEATS = {
+    "merge": (lambda a, b: quality.upsert_by_id(None, a.unionByName(b))[0].select("dr_no", "area"), [(1, 1), (3, 1)]),
+}
+
+
+@pytest.mark.parametrize("job", REPEATS)
+def test_only_rows_of_repeated_identifiers_are_compared(spark, monkeypatch, job):
+    run, want = REPEATS[job]
+    halves = [incidents(spark, [{"dr_no": n, "area": area} for n, area in rows])
+              for rows in ([(1, 1), (1, 1), (2, 1), (2, 2)], [(3, 1), (None, 1), (None, 1), (None, 2)])]
+    for most_sent, apart in ((100, True), (0, False)):
+        monkeypatch.setattr(quality, "MOST_SENT", most_sent)
+        got = run(*halves)
+        assert ("LeftSemi" in physical_plan(got)) == apart
+        assert sorted(map(tuple, got.collect()), key=repr) == sorted(want, key=repr)
+
+
 def test_approx_distinct_within_five_percent(spark, small):
     inc = Tables(spark, small).incidents
     exact = {r.area: r.n for r in inc.where(F.col("lat").isNotNull() & F.col("lon").isNotNull())
