@@ -140,30 +140,25 @@ def quarantine_split(incidents: DataFrame):
 def data_quality_summary(extracts: dict) -> DataFrame:
     """Per extract: rows, bad dates, bad coordinates, null descent, reversed dates, repeats.
 
-    Every count depends only on a row's content, so the rows are first
-    reduced to distinct versions with their repeat count (one shuffle,
-    combined on the map side), and every check then runs once per version,
-    weighted by that count.
+    The checks are counted where the rows are read.  Repeats are counted per
+    identifier, then added up.
     """
-    v = quality_checks(versions(tag_source(extracts), ["source"]))
-
-    def weighted(flag):
-        return F.sum(F.when(flag, F.col("n")).otherwise(0)).cast("bigint")
-
-    base = v.groupBy("source").agg(
-        F.sum("n").cast("bigint").alias("row_count"),
-        weighted(F.col("bad_occ_date")).alias("bad_occ_date"),
-        weighted(F.col("bad_rptd_date")).alias("bad_rptd_date"),
-        weighted(F.col("bad_coordinates")).alias("zero_or_null_coordinates"),
-        weighted(F.col("vict_descent").isNull()).alias("null_descent"),
-        weighted(F.col("rptd_before_occ")).alias("rptd_before_occ"),
-        (F.sum("n") - F.count(F.lit(1))).cast("bigint").alias("repeated_rows"))
-    repeated_ids = (v.groupBy("source", "dr_no").agg(F.sum("n").alias("c")).where(F.col("c") >= 2)
-                    .groupBy("source").agg(F.count(F.lit(1)).alias("repeated_ids")))
-    names = v.sparkSession.createDataFrame([(n,) for n in extracts], "source string")  # empty extracts too
+    tagged = tag_source(extracts)
+    base = quality_checks(tagged).groupBy("source").agg(
+        F.count(F.lit(1)).alias("row_count"),
+        F.count_if("bad_occ_date").alias("bad_occ_date"),
+        F.count_if("bad_rptd_date").alias("bad_rptd_date"),
+        F.count_if("bad_coordinates").alias("zero_or_null_coordinates"),
+        F.count_if(F.col("vict_descent").isNull()).alias("null_descent"),
+        F.count_if("rptd_before_occ").alias("rptd_before_occ"))
+    _, repeated = single_and_repeated(tagged)
+    repeats = (versions(repeated, ["source"]).groupBy("source", "dr_no").agg(F.sum("n").alias("c"), F.count(F.lit(1)).alias("v"))
+               .groupBy("source").agg(F.sum(F.col("c") - F.col("v")).alias("repeated_rows"),
+                                      F.count_if(F.col("c") >= 2).alias("repeated_ids")))
+    names = tagged.sparkSession.createDataFrame([(n,) for n in extracts], "source string")  # empty extracts too
     counts = ["row_count", "bad_occ_date", "bad_rptd_date", "zero_or_null_coordinates", "null_descent",
               "rptd_before_occ", "repeated_rows", "repeated_ids"]
-    return (names.join(base, "source", "left").join(repeated_ids, "source", "left")
+    return (names.join(base, "source", "left").join(repeats, "source", "left")
             .select("source", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in counts]))
 
 

@@ -45,6 +45,8 @@ def test_duplicate_ids_count_versions_with_nulls_equal(spark):
 #: Jobs over two halves of a table, with their results for the rows below.
 REPEATS = {
     "merge": (lambda a, b: quality.upsert_by_id(None, a.unionByName(b))[0].select("dr_no", "area"), [(1, 1), (3, 1)]),
+    "summary": (lambda a, b: quality.data_quality_summary({"a": a, "b": b}).select("source", "row_count", "repeated_rows", "repeated_ids"),
+                [("a", 4, 1, 2), ("b", 4, 1, 1)]),
 }
 
 
