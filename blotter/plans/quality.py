@@ -63,7 +63,7 @@ def versions(incidents: DataFrame, extra=()) -> DataFrame:
 def duplicate_incident_ids(extracts: dict) -> DataFrame:
     """Identifiers on two or more rows, with distinct versions and presence in both extracts."""
     names = list(extracts)
-    tagged = tag_source(extracts)
+    _, tagged = single_and_repeated(tag_source(extracts))
     flags = [F.max(F.col("source") == n).alias(f"__in{i}") for i, n in enumerate(names)]
     v = tagged.groupBy(*INCIDENT_NAMES).agg(F.count(F.lit(1)).alias("n"), *flags)
     per_id = v.groupBy("dr_no").agg(

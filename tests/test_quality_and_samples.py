@@ -47,6 +47,7 @@ REPEATS = {
     "merge": (lambda a, b: quality.upsert_by_id(None, a.unionByName(b))[0].select("dr_no", "area"), [(1, 1), (3, 1)]),
     "summary": (lambda a, b: quality.data_quality_summary({"a": a, "b": b}).select("source", "row_count", "repeated_rows", "repeated_ids"),
                 [("a", 4, 1, 2), ("b", 4, 1, 1)]),
+    "ids": (lambda a, b: quality.duplicate_incident_ids({"a": a, "b": b}), [(1, 2, 1, False), (2, 2, 2, False), (None, 3, 2, False)]),
 }
 
 
