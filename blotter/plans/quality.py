@@ -75,7 +75,9 @@ def duplicate_incident_ids(extracts: dict) -> DataFrame:
 
 
 def distinct_incidents(incidents: DataFrame) -> DataFrame:
-    return incidents.select(*INCIDENT_NAMES).distinct()
+    """Every different row once."""
+    single, repeated = single_and_repeated(incidents.select(*INCIDENT_NAMES))
+    return single.unionByName(repeated.distinct())
 
 
 def split_by_agreement(incidents: DataFrame):

@@ -48,6 +48,8 @@ REPEATS = {
     "summary": (lambda a, b: quality.data_quality_summary({"a": a, "b": b}).select("source", "row_count", "repeated_rows", "repeated_ids"),
                 [("a", 4, 1, 2), ("b", 4, 1, 1)]),
     "ids": (lambda a, b: quality.duplicate_incident_ids({"a": a, "b": b}), [(1, 2, 1, False), (2, 2, 2, False), (None, 3, 2, False)]),
+    "distinct": (lambda a, b: quality.distinct_incidents(a.unionByName(b)).select("dr_no", "area"),
+                 [(1, 1), (2, 1), (2, 2), (3, 1), (None, 1), (None, 2)]),
 }
 
 
