@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import contextlib
 import io
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,8 +22,12 @@ from blotter.functions.labels import valid_coordinates
 
 
 def for_growing_side(strategy: str) -> str | None:
-    """The strategy for a side that grows with the data: Spark broadcasts it only if it measures it as small."""
-    return None if strategy == "broadcast" else strategy
+    """The strategy for a side that grows with the data.
+
+    Spark broadcasts it only if it measures it as small, and never pairs each
+    of its rows with each of the other side's: that is quadratic.
+    """
+    return None if strategy in ("broadcast", "shuffle_replicate_nl") else strategy
 
 
 def enrich_income_zip(incidents: DataFrame, geocodes: DataFrame, incomes: DataFrame,
@@ -30,7 +35,8 @@ def enrich_income_zip(incidents: DataFrame, geocodes: DataFrame, incomes: DataFr
     """Incidents geocoded into the k richest and k poorest ZIP codes.
 
     The short ZIP list meets the geocodes first, then the incidents meet
-    the resulting points; both joins use the chosen strategy.
+    the resulting points.  The strategy holds for the join with the list, and
+    for the other one where it suits two sides that grow.
     """
     validate_strategy(strategy)
     chosen = income_extremes(incomes, k).select("zip_code", "income")
@@ -71,6 +77,19 @@ def physical_plan(df: DataFrame) -> str:
     return buf.getvalue()
 
 
+def compared_outputs(outputs: dict[str, DataFrame], base: str) -> list[tuple[str, int, bool]]:
+    """For each named output its number of rows, and whether it holds the same rows as ``base``, equally often.
+
+    All outputs are counted together, row by row, in one shuffle.
+    """
+    tagged = reduce(lambda a, b: a.unionByName(b), [df.withColumn("__output", F.lit(n)) for n, df in outputs.items()])
+    times = tagged.groupBy(*outputs[base].columns).agg(*[F.count_if(F.col("__output") == n).alias(f"__{n}") for n in outputs])
+    found = times.agg(*[F.coalesce(F.sum(f"__{n}"), F.lit(0)).alias(f"rows_{n}") for n in outputs],
+                      *[F.coalesce(F.bool_and(F.col(f"__{n}") == F.col(f"__{base}")), F.lit(True)).alias(f"same_{n}")
+                        for n in outputs]).first()
+    return [(n, found[f"rows_{n}"], found[f"same_{n}"]) for n in outputs]
+
+
 def location_lookup(points: DataFrame, stations: DataFrame, geocodes: DataFrame, incomes: DataFrame) -> DataFrame:
     """Everything that depends only on (lat, lon, area), once per distinct triple.
 

@@ -40,3 +40,16 @@ def test_each_strategy_gives_same_rows_and_its_own_join(spark, tiny, strategy):
         df = job(strategy)
         assert PLAN_NODES[strategy] in enrichment.physical_plan(df)
         assert normalise(df.collect()) == normalise(job("broadcast").collect())
+
+
+def test_growing_tables_are_never_paired_row_by_row(spark, tiny):
+    t = Tables(spark, tiny)
+    plan = enrichment.enrich_income_zip(t.older, t.geocodes, t.incomes, "shuffle_replicate_nl")._jdf.queryExecution()
+    assert plan.optimizedPlan().toString().count("strategy=shuffle_replicate_nl") == 1
+
+
+def test_outputs_are_compared_as_multisets(spark):
+    of = lambda *values: spark.createDataFrame([(v,) for v in values], "v double")
+    found = enrichment.compared_outputs({"a": of(1.0, 1.0, None), "b": of(None, 1.0, 1.0), "c": of(1.0, None, None), "d": of()}, "a")
+    assert found == [("a", 3, True), ("b", 3, True), ("c", 3, False), ("d", 0, False)]
+    assert enrichment.compared_outputs({"a": of(), "b": of()}, "a") == [("a", 0, True), ("b", 0, True)]
