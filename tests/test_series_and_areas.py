@@ -6,6 +6,7 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from blotter.operators.components import connected_components
 from blotter.plans import series, station_areas
@@ -90,6 +91,19 @@ def test_a_hot_place_costs_as_many_links_as_it_has_rows(spark):
     assert {(r["series_id"], r["series_size"]) for r in series.linked_series(df).collect()} == {(0, 3000)}
 
 
+def test_neighbouring_cells_share_a_block_although_cells_are_sent_twice_only(spark):
+    cells = spark.range(-4, 8).select(F.col("id").alias("days"))
+    cells = cells.join(cells.select(F.col("days").alias("rows"))).join(cells.select(F.col("days").alias("columns")))
+    blocks = defaultdict(set)
+    for r in series._in_blocks(cells).collect():
+        blocks[r["days"], r["rows"], r["columns"]].add((r["days_block"], r["rows_block"], r["columns_block"]))
+    assert len(blocks) == 12 ** 3 and sum(map(len, blocks.values())) < 2 * len(blocks)
+    for cell, own in blocks.items():
+        for step in series.LATER_CELLS:
+            other = tuple(c + s for c, s in zip(cell, step))
+            assert other not in blocks or own & blocks[other]
+
+
 # ------------------------------------------------------------------- areas
 
 def least_shared_km(loads, km, limit, steps=40_000):
