@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from blotter.functions.geodesic import with_geodesic_km
 from blotter.functions.labels import valid_coordinates
 from blotter.operators.components import connected_components
-from blotter.operators.nearest import nearest_facility
+from blotter.operators.nearest import nearest_facility, spherical_km
 from blotter.plans.prepared import firearm_rows
-from blotter.sources.workspace import checkpoint
+from blotter.sources.sinks import write_and_read
+from blotter.sources.workspace import checkpoint, fresh_dir
 
 # The eight neighbouring grid offsets and the cell itself.
 NEIGHBOUR_OFFSETS = [(dy, dx) for dy in (-1, 0, 1) for dx in (-1, 0, 1)]
@@ -64,6 +65,11 @@ KM_PER_DEGREE_LAT = 110.0
 KM_PER_DEGREE_LON_AT_EQUATOR = 111.0
 # A search radius spans at most this many cells.
 CELLS_PER_RADIUS = 4
+# Side of the squares of candidates that are judged together, in degrees, and a bound on their centre's distance to a corner.
+SQUARE_DEG = 0.005
+SQUARE_REACH_KM = SQUARE_DEG * 112 * 0.5**0.5
+# Distances on the sphere and on the ellipsoid differ by less than this factor.
+SPHERE_FACTOR = 1.006
 
 
 def _levels(cell_deg: float) -> int:
@@ -101,6 +107,53 @@ def _search_cells(lat, lon, radius_km, cell_deg):
         xs, lambda x: F.struct(level.alias("level"), y.alias("cy"), x.alias("cx")))))
 
 
+def _in_reach(demand: DataFrame, sites: DataFrame, reach_km: float, cell_deg: float) -> DataFrame:
+    """Demand points paired with the sites (clat, clon) at most ``reach_km`` further away than their nearest station."""
+    tasks = 4 * demand.sparkSession.sparkContext.defaultParallelism  # few rows, but much work for each
+    cells = _search_cells(F.col("lat"), F.col("lon"), F.col("cur") + reach_km, cell_deg)
+    probe = demand.repartition(tasks).select("lat", "lon", "w", "cur", F.inline(cells))
+    placed = sites.select("clat", "clon", F.inline(_cells_of(F.col("clat"), F.col("clon"), cell_deg)))
+    return probe.join(placed, ["level", "cy", "cx"])
+
+
+def _saving(km: Column) -> Column:
+    """What a site at this distance saves a demand point."""
+    return F.sum(F.col("w") * F.greatest(F.col("cur") - km, F.lit(0.0)))
+
+
+def _saving_bounds(demand: DataFrame, sites: DataFrame, reach_km: float, cell_deg: float) -> DataFrame:
+    """Add the ``least`` and ``most`` that any place up to ``reach_km`` from each site can save, from cheap distances."""
+    km = spherical_km(F.col("lat"), F.col("lon"), F.col("clat"), F.col("clon"))
+    found = (_in_reach(demand, sites, reach_km, cell_deg).withColumn("km", km).groupBy("clat", "clon")
+             .agg(_saving(F.col("km") * SPHERE_FACTOR + reach_km).alias("least"),
+                  _saving(F.greatest(F.col("km") / SPHERE_FACTOR - reach_km, F.lit(0.0))).alias("most")))
+    bounds = sites.join(found, ["clat", "clon"], "left").fillna(0.0, ["least", "most"])
+    return write_and_read(demand.sparkSession, bounds, fresh_dir(demand.sparkSession, "site-bounds"))
+
+
+def _best_site(demand: DataFrame, cands: DataFrame, squares: DataFrame, cell_deg: float):
+    """The candidate with the largest saving (ties: lower lat, then lon); None without candidates.
+
+    Whole squares of candidates are ruled out first, then single candidates,
+    when the most they can save is less than another one saves at least.  Only
+    the few that are left are measured exactly.
+    """
+    judged = _saving_bounds(demand, squares, SQUARE_REACH_KM, cell_deg)
+    top = judged.orderBy(F.desc("most"), "sy", "sx").first()
+    if top is None:
+        return None
+    saved = lambda bounds: bounds.agg(F.max("least")).first()[0]
+    possible = lambda least: F.col("most") >= least * (1 - 1e-9)  # sums differ in their last digits
+    least = saved(_saving_bounds(demand, cands.where((F.col("sy") == top["sy"]) & (F.col("sx") == top["sx"])), 0.0, cell_deg))
+    kept = cands.join(judged.where(possible(least)).select("sy", "sx"), ["sy", "sx"])
+    kept = _saving_bounds(demand, kept, 0.0, cell_deg)
+    kept = kept.where(possible(saved(kept))).select("clat", "clon")
+    measured = with_geodesic_km(_in_reach(demand, kept, 0.0, cell_deg), "lat", "lon", "clat", "clon", "d")
+    gains = measured.groupBy("clat", "clon").agg(_saving(F.col("d")).alias("gain"))
+    return (kept.join(gains, ["clat", "clon"], "left").fillna(0.0, ["gain"])
+            .orderBy(F.desc("gain"), "clat", "clon").first())
+
+
 def new_station_site_search(incidents: DataFrame, stations: DataFrame, geocodes: DataFrame, k: int = 3,
                             cell_deg: float = 0.02) -> DataFrame:
     """Greedily add ``k`` sites from the geocoded locations, each minimising total nearest distance.
@@ -109,11 +162,11 @@ def new_station_site_search(incidents: DataFrame, stations: DataFrame, geocodes:
     candidate can only help a demand point that lies closer to it than the
     point's current nearest station, so each demand point is paired only
     with candidates in grid cells within that radius (an equi-join on the
-    cell, never a cross product); the pairing is exact, not capped.  Larger
-    radii use coarser cells.  The
-    candidate with the largest total saving (ties: lower lat, then lon) is
-    added, demand distances are updated and checkpointed, and the search
-    repeats.
+    cell, never a cross product).  Larger radii use coarser cells.  Bounds
+    rule out most candidates before distances are measured; the result is
+    exact, not capped.  The candidate with the largest total saving (ties:
+    lower lat, then lon) is added, demand distances are updated and
+    checkpointed, and the search repeats.
     """
     spark = incidents.sparkSession
     demand = firearm_rows(incidents).groupBy("lat", "lon").agg(F.count(F.lit(1)).alias("w"))
@@ -121,20 +174,14 @@ def new_station_site_search(incidents: DataFrame, stations: DataFrame, geocodes:
     demand = checkpoint(demand.join(best, ["lat", "lon"]))
     total_w = demand.agg(F.sum("w")).first()[0] or 0
     cands = (geocodes.select(F.col("lat").alias("clat"), F.col("lon").alias("clon"))
-             .where("clat is not null and clon is not null").distinct())
-    cands = checkpoint(cands)
-    in_cells = checkpoint(cands.select("clat", "clon", F.inline(_cells_of(F.col("clat"), F.col("clon"), cell_deg))))
+             .where("clat is not null and clon is not null").distinct()
+             .withColumns({"sy": F.floor(F.col("clat") / SQUARE_DEG), "sx": F.floor(F.col("clon") / SQUARE_DEG)}))
+    cands = write_and_read(spark, cands, fresh_dir(spark, "site-candidates"))
+    squares = cands.select("sy", "sx").distinct().withColumns(
+        {"clat": (F.col("sy") + 0.5) * SQUARE_DEG, "clon": (F.col("sx") + 0.5) * SQUARE_DEG})
     steps = []
     for step in range(1, k + 1):
-        probe = demand.select("lat", "lon", "w", "cur",
-                              F.explode(_search_cells(F.col("lat"), F.col("lon"), F.col("cur"), cell_deg)).alias("c"))
-        probe = probe.select("lat", "lon", "w", "cur", "c.*")
-        pairs = with_geodesic_km(probe.join(in_cells, ["level", "cy", "cx"]), "lat", "lon", "clat", "clon", "d")
-        saving = F.when(F.col("d") < F.col("cur"), F.col("w") * (F.col("cur") - F.col("d")))
-        gains = pairs.groupBy("clat", "clon").agg(F.sum(saving).alias("gain"))
-        ranked = cands.select("clat", "clon").join(gains, ["clat", "clon"], "left") \
-            .select("clat", "clon", F.coalesce("gain", F.lit(0.0)).alias("gain"))
-        pick = ranked.orderBy(F.desc("gain"), "clat", "clon").first()
+        pick = _best_site(demand, cands, squares, cell_deg)
         if pick is None:
             break
         lat0, lon0 = float(pick["clat"]), float(pick["clon"])

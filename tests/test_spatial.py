@@ -5,6 +5,7 @@ import math
 import numpy as np
 import pytest
 
+from blotter.functions.geodesic import with_geodesic_km
 from blotter.plans import spatial
 from blotter.sources.tables import Tables
 from helpers import incidents
@@ -97,3 +98,22 @@ def test_site_search_matches_brute_force(spark, tiny, outliers):
         assert (step.lat, step.lon) == cands[best]
         cur = np.minimum(cur, dist[:, best])
         assert step.mean_nearest_km == pytest.approx((w * cur).sum() / w.sum(), rel=1e-9)
+
+
+def test_site_search_measures_few_candidates(spark, monkeypatch):
+    # made-up incidents around one place, far from the only station
+    rows = incidents(spark, [{"dr_no": k, "lat": 34.05 + k % 6 / 5000, "lon": -118.25 + k // 6 / 5000,
+                              "date_rptd": "01/02/2020 12:00:00 AM", "weapon_used_cd": 101} for k in range(30)])
+    stations = spark.createDataFrame([(1, 34.3, -118.25)], "prec int, y double, x double")
+    sites = [(round(33.95 + a / 200, 4), round(-118.35 + b / 200, 4)) for a in range(40) for b in range(40)]
+    measured = []
+
+    def measure(df, lat, lon, to_lat, to_lon, out):
+        if to_lat == "clat":
+            measured.append(df.count())
+        return with_geodesic_km(df, lat, lon, to_lat, to_lon, out)
+
+    monkeypatch.setattr(spatial, "with_geodesic_km", measure)
+    got = spatial.new_station_site_search(rows, stations, spark.createDataFrame(sites, "lat double, lon double"), k=1).first()
+    assert (got["lat"], got["lon"]) == (34.05, -118.25)
+    assert 0 < sum(measured) < 30 * len(sites) / 20
