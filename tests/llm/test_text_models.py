@@ -159,6 +159,21 @@ def test_toxicity_finds_telling_words_in_unseen_texts():
     assert toxicity.best_thresholds(scores[:600], labels[:600], ["en"] * 600)["en"] == pytest.approx(0.5, abs=0.49)
 
 
+def test_toxicity_learns_from_every_labelled_document(spark):
+    # Made-up words, each in one document only: a document that takes no part in training cannot be told.
+    word = lambda k: "".join(chr(97 + k // 26 ** j % 26) for j in range(4))
+    rows = [(k, word(k * 37), "en", k % 2) for k in range(10_000)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, toxic int")
+    model, _ = toxicity.train(docs.drop("toxic"), docs.select("doc_id", "toxic"))
+    scores = model.score([r[1] for r in rows])
+    assert np.mean((scores > 0.5) == [r[3] for r in rows]) > 0.85  # four fifths, and half of the rest by chance
+
+
+def test_thresholds_do_not_part_equal_scores():
+    scores, labels, counts = np.array([0.9, 0.0, 0.0]), np.array([1, 1, 0]), np.array([30, 1, 500])
+    assert toxicity.best_thresholds(scores, labels, ["en"] * 3, counts=counts) == {"en": 0.45, None: 0.45}
+
+
 def test_languages_of_unseen_texts(spark):
     # Made-up words from the letter pairs of two invented languages.
     draw = random.Random(6)
