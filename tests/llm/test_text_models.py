@@ -6,10 +6,12 @@ import re
 
 import numpy as np
 import pytest
+from pyspark import SparkFiles
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from blotter.llm import language_id, lexicon_bpe, page_text, pii_spans, shingle_join, toxicity
+from blotter.plans.enrichment import physical_plan
 
 TEXTS = ["Hello World's it'll 123 ΑΣ ΣΑΣ. İ ß é é \x1c a\x1fb \x85x don't", None, "", " ",
          "a <|endoftext|>b<|startoftext|><|x|>", "ab" * 3000, "the cat the cat", "日本語 😀😀 ١٢٣ ½ x​y", "the the"]
@@ -169,6 +171,18 @@ def test_toxicity_learns_from_every_labelled_document(spark):
     assert np.mean((scores > 0.5) == [r[3] for r in rows]) > 0.85  # four fifths, and half of the rest by chance
 
 
+def test_toxicity_shuffles_word_buckets_instead_of_texts(spark):
+    texts = ["One two, three", None, "", "four"]
+    docs = spark.createDataFrame([(k, t, "en") for k, t in enumerate(texts)], "doc_id bigint, text string, lang string")
+    labels = spark.createDataFrame([(k, k % 2) for k in range(4)], "doc_id bigint, toxic int")
+    labelled = toxicity.labelled_words(docs, labels)
+    assert "text" not in labelled.columns and "SortMergeJoin" in physical_plan(labelled)
+    got = sorted((r["toxic"], r["bytes"] or 0, bytes(r["words"])) for r in labelled.collect())
+    assert got == sorted((k % 2, len(t or ""), toxicity.packed_words([t or ""])[0]) for k, t in enumerate(texts))
+    whole = toxicity.word_buckets([t or "" for t in texts])
+    assert all(map(np.array_equal, toxicity.unpacked_words(toxicity.packed_words([t or "" for t in texts])), whole))
+
+
 def test_thresholds_do_not_part_equal_scores():
     scores, labels, counts = np.array([0.9, 0.0, 0.0]), np.array([1, 1, 0]), np.array([30, 1, 500])
     assert toxicity.best_thresholds(scores, labels, ["en"] * 3, counts=counts) == {"en": 0.45, None: 0.45}
