@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import functools
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.dates import parse_date
 from blotter.functions.labels import valid_coordinates
-from blotter.plans.series import LATER_CELLS
 from blotter.sources.sinks import write_and_read
 from blotter.sources.workspace import fresh_dir
 
@@ -15,6 +18,10 @@ from blotter.sources.workspace import fresh_dir
 STEPS = (20, 40)
 #: Largest number of days of each time band.
 DAYS = (7, 14)
+#: Side of a tile of places, in the same unit as the bands, and days of a period, that are counted together.
+TILE, PERIOD = 1280, 1400
+#: Pairs compared at once, about.
+AT_ONCE = 1 << 19
 
 
 def _within(n: str) -> Column:
@@ -22,30 +29,70 @@ def _within(n: str) -> Column:
     return (F.col(n) * (F.col(n) - 1) / 2).cast("bigint")
 
 
-def _near_pairs(events: DataFrame) -> DataFrame:
-    """Pairs of events per offence (crm_cd), distance_band and time_band, from events counted (n) by day, y and x.
+def _tiled(events: DataFrame, axes: dict[str, tuple[int, int]]) -> GroupedData:
+    """Events grouped by offence and tile, each also in every tile within reach; ``own`` marks the tile that it lies in.
+
+    ``axes`` gives the size of tiles and the reach along each column.
+    """
+    tile = lambda value, size: F.floor(value / size)
+    for axis, (size, reach) in axes.items():
+        events = events.select("*", F.explode(F.sequence(
+            tile(F.col(axis) - reach, size), tile(F.col(axis) + reach, size))).alias(f"{axis}_tile"))
+    own = functools.reduce(Column.__and__, [F.col(f"{axis}_tile") == tile(F.col(axis), size) for axis, (size, _) in axes.items()])
+    tiles = ["crm_cd", *[f"{axis}_tile" for axis in axes]]
+    # A tile takes some time however few rows it has, so small tables are spread over all tasks too.
+    tasks = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return events.withColumn("own", own).repartition(tasks, *tiles).groupBy(*tiles)
+
+
+def _pairs_of_places(key: tuple, rows: pa.Table) -> pa.Table:
+    """Pairs by distance band, each counted from both sides, from sums over all places below and left of each place."""
+    y, x, n, own = (rows[c].to_numpy() for c in ("y", "x", "n", "own"))
+    reach = STEPS[-1]
+    y, x = y - y.min() + reach + 1, x - x.min() + reach + 1
+    sums = np.zeros((y.max() + reach + 1, x.max() + reach + 1), np.int64)
+    sums[y, x] = n
+    sums = sums.cumsum(0).cumsum(1)
+    y, x, n = y[own], x[own], n[own]
+    near = [int(n @ (sums[y + r, x + r] - sums[y - r - 1, x + r] - sums[y + r, x - r - 1] + sums[y - r - 1, x - r - 1]))
+            for r in (0, *STEPS)]
+    return pa.table({"crm_cd": pa.array([key[0].as_py()] * 3, pa.int32()), "distance_band": pa.array([0, 1, 2], pa.int32()),
+                     "pairs": [near[0] - int(n.sum()), near[1] - near[0], near[2] - near[1]]})
+
+
+def _pairs_of_events(key: tuple, rows: pa.Table) -> pa.Table:
+    """Pairs by distance and time band, each counted from both sides.
 
-    Counts are multiplied, so a busy place and day is one row here.  Places
-    meet through boxes as large as the outermost bands: each box is paired
-    with itself and with half of those around it.
+    Events are sorted by strips of latitude and time as large as the outermost
+    bands, then by longitude, so that those near an event are a few runs of rows.
     """
-    boxed = events.withColumns({"days": F.floor(F.col("day") / DAYS[-1]), "rows": F.floor(F.col("y") / STEPS[-1]),
-                                "columns": F.floor(F.col("x") / STEPS[-1])})
-    steps = F.array(*[F.struct(*[F.lit(s).alias(c) for s, c in zip(step, ("dd", "dr", "dc"))])
-                      for step in [(0, 0, 0), *LATER_CELLS]])
-    one = (boxed.select("*", F.inline(steps))
-           .select("crm_cd", F.struct("day", "y", "x").alias("a"), F.col("n").alias("m"),
-                   (F.col("days") + F.col("dd")).alias("days"), (F.col("rows") + F.col("dr")).alias("rows"),
-                   (F.col("columns") + F.col("dc")).alias("columns"), F.expr("dd = 0 and dr = 0 and dc = 0").alias("same_box")))
-    other = boxed.select("crm_cd", F.struct("day", "y", "x").alias("b"), "n", "days", "rows", "columns")
-    apart = F.greatest(F.abs(F.col("a.y") - F.col("b.y")), F.abs(F.col("a.x") - F.col("b.x")))
-    days = F.abs(F.col("a.day") - F.col("b.day"))
-    pairs = (one.join(other, ["crm_cd", "days", "rows", "columns"])
-             .where((apart <= STEPS[-1]) & (days <= DAYS[-1]) & (~F.col("same_box") | (F.col("a") < F.col("b"))))
-             .select("crm_cd", F.when(apart == 0, 0).when(apart <= STEPS[0], 1).otherwise(2).alias("distance_band"),
-                     F.when(days <= DAYS[0], 1).otherwise(2).alias("time_band"), (F.col("m") * F.col("n")).alias("pairs")))
-    alone = events.select("crm_cd", F.lit(0).alias("distance_band"), F.lit(1).alias("time_band"), _within("n").alias("pairs"))
-    return pairs.unionByName(alone).groupBy("crm_cd", "distance_band", "time_band").agg(F.sum("pairs").alias("pairs"))
+    y, x, day, n, own = (rows[c].to_numpy() for c in ("y", "x", "day", "n", "own"))
+    reach = STEPS[-1]
+    row, time = y // reach, day // DAYS[-1]
+    row, time, x = row - row.min() + 1, time - time.min() + 1, x - x.min() + reach
+    times, width = int(time.max()) + 2, int(x.max()) + reach + 1
+    places = (row * times + time) * width + x
+    order = np.argsort(places)
+    places, own, n = places[order], np.flatnonzero(own[order]), n[order]
+    y, x, day = ((v - v.min())[order].astype(np.int32) for v in (y, x, day))
+    found = np.zeros(6)
+    for strip, sides in ((0, 1), (1, 2), (times - 1, 2), (times, 2), (times + 1, 2)):  # later strips stand for earlier ones too
+        at = places[own] + strip * width
+        first = np.searchsorted(places, at - reach)
+        many = np.searchsorted(places, at + reach, "right") - first
+        cuts = np.searchsorted(np.cumsum(many), np.arange(AT_ONCE, many.sum(), AT_ONCE))
+        for part in np.split(np.arange(len(own)), cuts):
+            runs = many[part]
+            a = np.repeat(own[part], runs)
+            b = np.arange(len(a)) + np.repeat(first[part] - np.cumsum(runs) + runs, runs)
+            apart, days = np.maximum(np.abs(y[a] - y[b]), np.abs(x[a] - x[b])), np.abs(day[a] - day[b])
+            near = np.flatnonzero((apart <= reach) & (days <= DAYS[-1]))
+            apart, days = apart[near], days[near]
+            band = 2 * ((apart > 0).astype(np.int8) + (apart > STEPS[0])) + (days > DAYS[0])
+            found += sides * np.bincount(band, n[a[near]] * n[b[near]], minlength=6)
+    found[0] -= n[own].sum()  # no event is a pair with itself
+    return pa.table({"crm_cd": pa.array([key[0].as_py()] * 6, pa.int32()), "distance_band": pa.array([0, 0, 1, 1, 2, 2], pa.int32()),
+                     "time_band": pa.array([1, 2] * 3, pa.int32()), "pairs": found.astype(np.int64)})
 
 
 def near_repeat_risk(incidents: DataFrame) -> DataFrame:
@@ -66,8 +113,15 @@ def near_repeat_risk(incidents: DataFrame) -> DataFrame:
               .groupBy("crm_cd", "day", grid("lat").alias("y"), grid("lon").alias("x")).agg(F.count(F.lit(1)).alias("n")))
     events = write_and_read(spark, events, fresh_dir(spark, "counted-events"))
 
-    places = events.groupBy("crm_cd", "y", "x").agg(F.sum("n").alias("n")).withColumn("day", F.lit(0))
-    at_distance = _near_pairs(places).select("crm_cd", "distance_band", F.col("pairs").alias("at_distance"))
+    half = (F.sum("pairs") / 2).cast("bigint")
+    side = (TILE, STEPS[-1])
+    places = events.groupBy("crm_cd", "y", "x").agg(F.sum("n").alias("n"))
+    at_distance = (_tiled(places, {"y": side, "x": side})
+                   .applyInArrow(_pairs_of_places, "crm_cd int, distance_band int, pairs bigint")
+                   .groupBy("crm_cd", "distance_band").agg(half.alias("at_distance")))
+    near = (_tiled(events, {"y": side, "x": side, "day": (PERIOD, DAYS[-1])})
+            .applyInArrow(_pairs_of_events, "crm_cd int, distance_band int, time_band int, pairs bigint")
+            .groupBy("crm_cd", "distance_band", "time_band").agg(half.alias("pairs")))
     daily = events.groupBy("crm_cd", "day").agg(F.sum("n").alias("n"))
     before = lambda first, last: F.coalesce(F.sum("n").over(
         Window.partitionBy("crm_cd").orderBy("day").rangeBetween(-last, -first)), F.lit(0)) * F.col("n")
@@ -81,7 +135,7 @@ def near_repeat_risk(incidents: DataFrame) -> DataFrame:
     in_time = F.when(F.col("time_band") == 1, F.col("soon")).otherwise(F.col("later"))
     expected = F.coalesce("at_distance", F.lit(0)).cast("double") * in_time / F.col("every")
     return (every.join(at_distance, ["crm_cd", "distance_band"], "left")
-            .join(_near_pairs(events), ["crm_cd", "distance_band", "time_band"], "left")
+            .join(near, ["crm_cd", "distance_band", "time_band"], "left")
             .select("crm_cd", "distance_band", "time_band", F.coalesce("pairs", F.lit(0)).alias("observed_pairs"),
                     expected.alias("expected_pairs"))
             .withColumn("risk_ratio", F.when(F.col("expected_pairs") > 0, F.col("observed_pairs") / F.col("expected_pairs"))))

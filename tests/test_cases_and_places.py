@@ -1,7 +1,9 @@
 """Solved cases that resemble open ones, repeats, projections, station loads and ZIP codes on small made-up rows."""
 
+import datetime
+import itertools
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -78,6 +80,30 @@ def test_near_repeats_at_the_edges_of_the_bands(spark):
     assert got[1, 1, 1][1] == pytest.approx(3 * 4 / 10) and got[1, 2, 2][1] == pytest.approx(2 * 2 / 10)
 
 
+def test_near_repeats_in_crowded_places_equal_every_pair(spark):
+    draw = random.Random(5)
+    # Around a corner of four tiles and the end of a period, with places and days that repeat.
+    y, x, day = 266 * near_repeats.TILE, -922 * near_repeats.TILE, 13 * near_repeats.PERIOD
+    events = [(draw.randint(1, 2), day + draw.randint(-25, 25), y + draw.randint(-70, 70), x + draw.randint(-70, 70)) for _ in range(700)]
+    events += events[:90]
+    date = lambda d: (datetime.date(1970, 1, 1) + datetime.timedelta(d)).strftime("%m/%d/%Y 12:00:00 AM")
+    rows = [{"dr_no": k, "crm_cd": c, "date_occ": date(d), "lat": a / 10000, "lon": b / 10000} for k, (c, d, a, b) in enumerate(events)]
+    observed, anywhen, soon, every = Counter(), Counter(), Counter(), Counter()
+    for (c, d, a, b), (other, e, f, g) in itertools.combinations(events, 2):
+        if c == other:
+            apart, days = max(abs(a - f), abs(b - g)), abs(d - e)
+            place, time = (0 if apart == 0 else 1 if apart <= 20 else 2 if apart <= 40 else None), (1 if days <= 7 else 2 if days <= 14 else None)
+            observed[c, place, time] += 1
+            anywhen[c, place] += 1
+            soon[c, time] += 1
+            every[c] += 1
+    got = near_repeats.near_repeat_risk(incidents(spark, rows)).collect()
+    assert len(got) == 12
+    for c, place, time, pairs, expected, _ in got:
+        assert pairs == observed[c, place, time]
+        assert expected == pytest.approx(anywhen[c, place] * soon[c, time] / every[c])
+
+
 def test_months_grow_as_older_ones_did(spark):
     late = lambda occurred, reported, n: [{"date_occ": f"{occurred}/1/2020 12:00:00 AM", "date_rptd": f"{reported}/2/2020 12:00:00 AM"}] * n
     rows = late(1, 1, 4) + late(1, 2, 2) + late(1, 4, 2) + late(3, 3, 6) + late(3, 4, 3) + late(4, 4, 10) + late(4, 3, 5)
