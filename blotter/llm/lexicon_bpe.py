@@ -65,6 +65,8 @@ class Merger:
         left, right, merged = np.array(pairs, np.int64).T
         order = np.argsort(left << 32 | right, kind="stable")
         self.keys, self.rank, self.merged = (left << 32 | right)[order], order.astype(np.int32), merged[order]
+        # The same for each pair of bytes, inside a piece (first) and at its end.
+        self.of_bytes = [self.ranks(*np.broadcast_arrays(self.inner[:, None], right)) for right in (self.inner, self.final)]
 
     def ranks(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Rank and result of merging each pair; NO_MERGE where the pair never merges."""
@@ -73,12 +75,23 @@ class Merger:
         known = (self.keys[at] == key) & (left >= 0) & (right >= 0)
         return np.where(known, self.rank[at], NO_MERGE), self.merged[at]
 
+    def _byte_ranks(self, raw: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """``ranks`` of neighbouring bytes in rows of ``n`` bytes each; the last column has no neighbour."""
+        rank, merged = np.full(raw.shape, NO_MERGE, np.int32), np.zeros(raw.shape, np.int64)
+        for own, at_end in zip(self.of_bytes, (False, True), strict=True):
+            ahead = n[:, None] - 2 - np.arange(raw.shape[1] - 1)
+            row, column = np.nonzero(ahead == 0 if at_end else ahead > 0)
+            pair = raw[row, column], raw[row, column + 1]
+            rank[row, column], merged[row, column] = own[0][pair], own[1][pair]
+        return rank, merged
+
     def encode_words(self, words: list[str]) -> list[bytes]:
         """Token ids (int32, packed) of each lower-case word."""
-        pieces = [self.pieces.findall(w) for w in words]
-        distinct = list(dict.fromkeys(p for parts in pieces for p in parts))
+        # Most words are ASCII letters only, which are one piece.
+        pieces = [None if w.isascii() and w.isalpha() else self.pieces.findall(w) for w in words]
+        distinct = list({p for w, parts in zip(words, pieces, strict=True) for p in ((w,) if parts is None else parts)})
         ids = dict(zip(distinct, self._merge([p.encode() for p in distinct]), strict=True))
-        return [b"".join([ids[p] for p in parts]) for parts in pieces]
+        return [ids[w] if parts is None else b"".join([ids[p] for p in parts]) for w, parts in zip(words, pieces, strict=True)]
 
     def _merge(self, pieces: list[bytes]) -> list[bytes]:
         result: list[bytes] = [b""] * len(pieces)
@@ -102,7 +115,7 @@ class Merger:
         symbols = np.where(np.arange(width) < n[:, None], self.inner[raw], -1)
         symbols[np.arange(len(n)), n - 1] = self.final[raw[np.arange(len(n)), n - 1]]
         symbols = np.hstack([symbols, np.full((len(n), 1), -1)])
-        rank, merged = self.ranks(symbols[:, :-1], symbols[:, 1:])
+        rank, merged = self._byte_ranks(raw, n)
         active, columns = np.arange(len(n)), np.arange(width + 1)
         while len(active):
             best = rank[active].argmin(1)
@@ -119,7 +132,9 @@ class Merger:
             for at in (np.maximum(best - 1, 0), best):
                 at = np.minimum(at, width - 1)
                 rank[active, at], merged[active, at] = self.ranks(symbols[active, at], symbols[active, at + 1])
-        return [row[row >= 0].astype("<i4").tobytes() for row in symbols]
+        kept = symbols >= 0
+        packed, ends = symbols[kept].astype("<i4").tobytes(), (4 * np.cumsum(kept.sum(1))).tolist()
+        return [packed[start:end] for start, end in zip([0, *ends], ends)]
 
     def _merge_long(self, piece: bytes) -> bytes:
         """The same for one long piece: a queue of pairs over a linked list, in n log n steps."""
@@ -259,6 +274,7 @@ class Lexicon:
         self.added = {text: np.array([i], "<i4").tobytes() for text, i in added.items()}
         self.marks = re.compile("(" + "|".join(map(re.escape, sorted(added, key=len, reverse=True))) + ")")
         self.known: dict[str, bytes] = {}
+        self.frequent: dict[str, bytes] = {}  # those of the lexicon, which stay known
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Packed ids of each text."""
@@ -266,12 +282,13 @@ class Lexicon:
         new = list({w for parts in split for w in parts if w not in self.known})
         if new:
             if len(self.known) + len(new) > REMEMBERED:
-                self.known = {}
-                new = list({w for parts in split for w in parts})
+                self.known = self.frequent.copy()
+                new = list({w for parts in split for w in parts if w not in self.known})
             place = find_words(self.arrays, [w.encode() for w in new])
             ids, ends = self.arrays["ids"], self.arrays["ends"]
             for k in np.flatnonzero(place >= 0).tolist():
-                self.known[new[k]] = ids[ends[place[k]]:ends[place[k] + 1]].tobytes()
+                self.frequent[new[k]] = ids[ends[place[k]]:ends[place[k] + 1]].tobytes()
+            self.known.update(self.frequent)
             unseen = [new[k] for k in np.flatnonzero(place < 0)]
             self.known.update(zip(unseen, self.merger.encode_words(unseen), strict=True))
             self.known.update(self.added)

@@ -35,6 +35,19 @@ def test_tokens_equal_the_library(spark):
     assert lexicon_bpe.encode(docs.limit(0), lexicon).count() == 0
 
 
+def test_frequent_words_stay_known_when_the_memory_starts_anew(spark, monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], lexicon_bpe.TOKENIZER_FILE)
+    library, texts = Tokenizer.from_file(path), ["often seen often seen", "rarely, it's éa b2c", "often again"]
+    lexicon = lexicon_bpe.Lexicon(SparkFiles.get(lexicon_bpe.build_lexicon(frame(spark, texts), path)))
+    monkeypatch.setattr(lexicon_bpe, "REMEMBERED", 3)
+    looked_up, find = [], lexicon_bpe.find_words
+    monkeypatch.setattr(lexicon_bpe, "find_words", lambda automaton, words: looked_up.extend(words) or find(automaton, words))
+    for text in texts:
+        expected = library.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(lexicon.encode([text])[0], "<i4").tolist() == expected
+    assert looked_up.count(b"often") == 1
+
+
 def test_automaton_finds_exactly_its_words():
     draw = random.Random(2)
     words = sorted({"".join(draw.choice("abc") for _ in range(draw.randint(1, 7))).encode() for _ in range(500)})
